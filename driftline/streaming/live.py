@@ -1,0 +1,44 @@
+"""Jobs that act by the wall clock, with Spark's keyed state and processing-time timers."""
+
+from collections.abc import Mapping
+from dataclasses import dataclass
+from typing import Self
+
+from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming.listener import StreamingQueryProgress
+
+from driftline.streaming.job import FanOutJob, Source
+
+# Timers need this state store. A query takes its copy of the settings when it starts.
+_STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+_POLL_SECONDS = 0.02
+
+
+@dataclass
+class LiveJob(FanOutJob):
+    """A job whose batches keep running while its input is silent, so that timers fire on time."""
+
+    def catch_up(self, **sources: Source) -> Self:
+        """Run until a batch finds nothing to do. Such a query would never end by itself."""
+        query = self.start(**sources)
+        try:
+            while not query.awaitTermination(_POLL_SECONDS):
+                if query.lastProgress and self.is_idle(query.lastProgress):
+                    break
+        finally:
+            query.stop()
+        return self
+
+    def is_idle(self, progress: StreamingQueryProgress) -> bool:
+        """Whether nothing is left to wait for after a batch."""
+        return progress.numInputRows == 0
+
+    def _launch(self, sources: Mapping[str, Source], **trigger) -> StreamingQuery:
+        usual = self.spark.conf.get(_STATE_STORE)
+        self.spark.conf.set(_STATE_STORE, _ROCKSDB)
+        try:
+            return super()._launch(sources, **trigger)
+        finally:
+            self.spark.conf.set(_STATE_STORE, usual)
