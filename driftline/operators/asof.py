@@ -4,7 +4,7 @@ No pairs of rows are formed. Both sides are merged into one timeline, along whic
 so far is carried.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from functools import reduce
 from operator import or_
 
@@ -19,6 +19,7 @@ from driftline.storage.scratch import materialize
 # Left rows have side 0. Right rows have the side that puts them first among rows of equal time.
 _SIDE = "_side"
 _LEFT = 0
+_BEST = "_best"
 
 
 def asof_join(
@@ -65,32 +66,37 @@ def known_asof_join(
     `left_id` must be unique and never null.
 
     A plain as-of join answers most rows, because its match was known in time. The others are
-    searched for in O(log n) blocks of their key's history.
+    searched for in O(log n) blocks of their key's history. The work is done at once, so the result
+    is cheap to read more than once.
     """
-    rows, order = _interleave(left, right, on, [left_time], [right_time], prefer, "_best")
+    rows, order = _interleave(left, right, on, [left_time], [right_time], prefer, _BEST)
     timeline = Timeline.of(rows, on, order)
     is_right = F.col(_SIDE) != _LEFT
+    scanned = scan(
+        rows, timeline, _rank=running_sum(F.when(is_right, 1)), _match=running_max(F.col(_BEST))
+    )
     scanned = materialize(
-        scan(rows, timeline, _rank=running_sum(F.when(is_right, 1)), _match=running_max(F.col("_best")))
-        .select(*left.columns, _SIDE, "_rank", F.coalesce("_best", "_match").alias("_best"))
+        scanned.select(*left.columns, _SIDE, "_rank", F.coalesce(_BEST, "_match").alias(_BEST))
     )
-    history = scanned.where(is_right).select(*on, "_rank", "_best.*")
-    matched = scanned.where(~is_right)
+    history = scanned.where(is_right).select(*on, "_rank", f"{_BEST}.*")
+    matched = scanned.where(~is_right).withColumn("_known", F.col(_BEST)[right_known])
 
-    known_at = F.col("_best")[right_known]
-    in_time = {name: F.when(known_at <= moment, F.col("_best")) for name, moment in known_by.items()}
-    is_open = reduce(or_, (known_at > moment for moment in known_by.values())).eqNullSafe(True)
-    moments = (F.struct(F.lit(name).alias("_name"), at.alias("_moment")) for name, at in known_by.items())
+    known_at = F.col("_known")
+    in_time = {name: F.when(known_at <= at, F.col(_BEST)) for name, at in known_by.items()}
+    is_open = reduce(or_, (known_at > at for at in known_by.values())).eqNullSafe(True)
+    moments = F.map_from_arrays(F.lit(list(known_by)), F.array(*known_by.values()))
     questions = (
         matched.where(is_open)
-        .select(left_id, *on, "_rank", known_at.alias("_known_at"), F.inline(F.array(*moments)))
-        .where(F.col("_known_at") > F.col("_moment"))
-        .drop("_known_at")
+        .select(left_id, *on, "_rank", known_at, F.explode(moments).alias("_name", "_moment"))
+        .where(known_at > F.col("_moment"))
+        .drop(known_at)
     )
-    found = (
-        _search_history(questions, history, on, right_known, prefer, bool(timeline.cuts))
+    search = _search_long_histories if timeline.cuts else _search_blocks
+    found = materialize(
+        search(questions, history, on, right_known, prefer)
+        .withColumn(_BEST, F.col(_BEST).dropFields("_rank"))
         .groupBy(left_id)
-        .agg(*(F.max(F.when(F.col("_name") == name, F.col("_best"))).alias(name) for name in known_by))
+        .agg(*(F.max(F.when(F.col("_name") == name, F.col(_BEST))).alias(name) for name in known_by))
     )
     searched = (
         matched.where(is_open)
@@ -101,13 +107,13 @@ def known_asof_join(
     return settled.unionByName(searched).select(*left.columns, *known_by)
 
 
-def _search_history(
+def _search_blocks(
     questions: DataFrame,
     history: DataFrame,
     on: Sequence[str],
     known: str,
     prefer: Sequence[str],
-    has_hot_keys: bool,
+    make_timeline: Callable[..., Timeline] = Timeline.uncut,
 ) -> DataFrame:
     """Candidate answers, of which each question's best is the right one.
 
@@ -119,11 +125,25 @@ def _search_history(
     offers = prefix_blocks_holding(history.join(reach, list(on)), "_rank", "_reach", into="_block")
     asks = prefix_blocks(questions, "_rank", into="_block")
     keys = [*on, "_block"]
-    rows, order = _interleave(
-        asks.drop("_rank"), offers.drop("_rank", "_reach"), keys, ["_moment"], [known], prefer, "_best"
+    rows, order = _interleave(asks, offers.drop("_reach"), keys, ["_moment"], [known], prefer, _BEST)
+    candidates = _carry_best(rows, make_timeline(rows, keys, order), _BEST)
+    return candidates.dropna(subset=[_BEST]).select(*questions.columns, _BEST)
+
+
+def _search_long_histories(
+    questions: DataFrame, history: DataFrame, on: Sequence[str], known: str, prefer: Sequence[str]
+) -> DataFrame:
+    """Like `_search_blocks`, but spares most questions the many blocks of a hot key's history.
+
+    If the best of all rows known by the moment lies within the question's range, it is the answer.
+    """
+    tried = asof_join(
+        questions, history, on=on, left_time=["_moment"], right_time=[known], prefer=prefer, into=_BEST
     )
-    timeline = Timeline.of(rows, keys, order) if has_hot_keys else Timeline.uncut(rows, keys, order)
-    return _carry_best(rows, timeline, "_best").where(F.col("_best").isNotNull())
+    tried = materialize(tried)
+    is_in_range = F.col(_BEST)["_rank"] <= F.col("_rank")
+    rest = _search_blocks(tried.where(~is_in_range).drop(_BEST), history, on, known, prefer, Timeline.of)
+    return tried.where(is_in_range).unionByName(rest)
 
 
 def _interleave(

@@ -7,7 +7,7 @@ from dataclasses import dataclass
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import RandomForestRegressionModel, RandomForestRegressor
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from driftline.storage.folders import Folder
@@ -47,6 +47,8 @@ class ProbabilityModel:
                 maxDepth=self.depth,
                 minInstancesPerNode=self.min_leaf_examples,
                 featureSubsetStrategy="0.7",
+                # With few examples a resampled tree may get none, and would then vote for zero.
+                bootstrap=False,
                 seed=0,
             )
             labelled = self._vectors(examples).withColumn("_label", F.col(self.label).cast("double"))
@@ -88,7 +90,7 @@ class ProbabilityModel:
         return Folder(self.spark, self.path)
 
     def _vectors(self, rows: DataFrame) -> DataFrame:
-        def bounded(name: str):
+        def bounded(name: str) -> Column:
             value = F.col(name).cast("double")
             clipped = F.greatest(F.lit(-_FEATURE_LIMIT), F.least(value, F.lit(_FEATURE_LIMIT)))
             return F.when(value.isNull() | F.isnan(value), _MISSING).otherwise(clipped)

@@ -31,8 +31,8 @@ _DEFAULT_MIN_SLICE_ROWS = 25_000
 _MAX_SLICES = 32_768
 _SAMPLES_PER_SLICE = 16
 
-# Slices are hashed to partitions; several to each even out the collisions.
-_SLICES_PER_PARTITION = 4
+# Slices are hashed to partitions; many to each even out the collisions.
+_SLICES_PER_PARTITION = 16
 
 
 @dataclass(frozen=True)
@@ -83,11 +83,13 @@ class Timeline:
             coarseness * int(spark.conf.get(MIN_SLICE_ROWS, str(_DEFAULT_MIN_SLICE_ROWS))),
             n_rows / min(_SLICES_PER_PARTITION * partitions, _MAX_SLICES),
         )
-        if n_rows <= 2 * slice_rows:
+        hot_rows = max(2 * slice_rows, n_rows / partitions / 2)
+        if n_rows <= hot_rows:
             return timeline
         fraction = min(1.0, _SAMPLES_PER_SLICE / slice_rows)
         sample = rows.sample(fraction=fraction, seed=0).select(timeline._position).collect()
-        return replace(timeline, cuts=_pick_cuts([row[0] for row in sample], slice_rows * fraction))
+        cuts = _pick_cuts([row[0] for row in sample], hot_rows * fraction, slice_rows * fraction)
+        return replace(timeline, cuts=cuts)
 
     @property
     def forwards(self) -> list[Column]:
@@ -140,13 +142,13 @@ def _as_integer(rows: DataFrame, name: str) -> Column:
     raise TypeError(f"cannot order by {name}: it is neither an integer nor a timestamp")
 
 
-def _pick_cuts(sample: list[list], per_slice: float) -> list[list]:
-    """Evenly spaced positions within each key that fills more than two slices."""
+def _pick_cuts(sample: list[list], hot_from: float, per_slice: float) -> list[list]:
+    """Evenly spaced positions within each key that has more than `hot_from` of them."""
     sample.sort(key=lambda position: [-math.inf if part is None else part for part in position])
     cuts = []
     for _, group in groupby(sample, key=itemgetter(0)):
         positions = list(group)
-        if len(positions) > 2 * per_slice:
+        if len(positions) > hot_from:
             n_slices = math.ceil(len(positions) / per_slice)
             cuts += [positions[len(positions) * i // n_slices] for i in range(1, n_slices)]
     return cuts

@@ -1,6 +1,6 @@
 """Reports on enriched trades and on what answering early costs."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from driftline.functions.numbers import floor_to
@@ -8,7 +8,7 @@ from driftline.functions.times import HOUR_MS, MINUTE_MS, period_start
 from driftline.operators.scan import running_sum, scan
 from driftline.operators.timeline import Timeline
 from driftline.plans.enrichment.join import JOINED_FEEDS, answer, early_and_final, enrich_trades
-from driftline.streaming.watermark import Watermark
+from driftline.streaming.watermark import Watermark, watermark_advances
 
 UNKNOWN_TIER = "unknown"
 _TIER_PREFIX = "tier="
@@ -18,7 +18,8 @@ def corrections_by_minute(trades: DataFrame, updates: DataFrame) -> DataFrame:
     """Per minute of arrival: trades, corrected trades, and how long these waited for their record."""
     matched = early_and_final(trades.drop("trade_info"), updates)
     is_corrected = ~answer(F.col("early")).eqNullSafe(answer(F.col("final")))
-    wait_ms = F.when(is_corrected, F.unix_millis("final.arrived_at") - F.unix_millis("arrived_at"))
+    wait_us = F.unix_micros("final.arrived_at") - F.unix_micros("arrived_at")
+    wait_ms = F.when(is_corrected, F.floor(wait_us / 1000))
     return matched.groupBy(period_start("arrived_at", MINUTE_MS).alias("minute_start")).agg(
         F.count("*").alias("n_trades"),
         F.count(wait_ms).alias("n_corrected"),
@@ -54,11 +55,12 @@ def backlog_by_advance(trades: DataFrame, marks: DataFrame) -> DataFrame:
     )
     moves = waits.unpivot("count", ["seen_at", "released_at"], "move", "advanced_at")
 
-    def total(move: str):
+    def total(move: str) -> Column:
         return F.sum(F.when(F.col("move") == move, F.col("count")).otherwise(0))
 
     per_advance = (
-        watermark.advances.unionByName(moves.dropna(subset=["advanced_at"]), allowMissingColumns=True)
+        watermark_advances(marks, JOINED_FEEDS)
+        .unionByName(moves.dropna(subset=["advanced_at"]), allowMissingColumns=True)
         .groupBy("advanced_at")
         .agg(
             F.max("watermark_ms").alias("watermark_ms"),

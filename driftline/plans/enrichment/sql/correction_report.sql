@@ -3,7 +3,7 @@ SELECT date_trunc('minute', arrived_at) AS minute_start,
 FROM (
     SELECT arrived_at,
         CASE
-            WHEN final_info IS DISTINCT FROM early_info THEN epoch_ms(final.arrived_at) - epoch_ms(arrived_at)
+            WHEN final_info IS DISTINCT FROM early_info THEN (epoch_us(final.arrived_at) - epoch_us(arrived_at)) // 1000
         END AS wait_ms
     FROM {{early_and_final_answers}}
 )

@@ -87,7 +87,7 @@ class EnrichmentJob(CustomerStateJob):
         watermark = Watermark.in_batch(batch, JOINED_FEEDS)
         recent = self.expire_updates(batch, watermark)
 
-        trades = materialize(self._unsettled_trades(batch, watermark))
+        trades = self._unsettled_trades(batch, watermark)
         is_asked = F.col("is_new") | F.col("settles_at").isNotNull()
         asked = trades.where(is_asked)
         moments = {"early": F.when(F.col("is_new"), F.col("arrived_at")), "final": F.col("settles_at")}
@@ -99,7 +99,7 @@ class EnrichmentJob(CustomerStateJob):
             "early_info": F.when(F.col("is_new"), answer(early)).otherwise(F.col("early_info")),
             "final_info": answer(F.col("final")),
         }
-        answered = materialize(matched.withColumns(answers).drop(*moments))
+        answered = matched.withColumns(answers).drop(*moments)
         is_final = F.col("settles_at").isNotNull()
         self.write(batch, phase_rows(answered, is_new=F.col("is_new"), is_final=is_final))
 

@@ -1,13 +1,10 @@
-"""Jobs over the entries of a watched folder.
-
-They read the `folder_entries` feed, either recorded or from `sources.folders.watch_folder`.
-"""
+"""Jobs over the entries of a watched folder."""
 
 from collections.abc import Mapping
 from dataclasses import dataclass
 from datetime import UTC, datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from driftline.functions.text import lines, words
@@ -24,22 +21,32 @@ MARKER_SUFFIX = ".done"
 _WATCH_START = "_watch.json"
 
 
+class FolderWatcher:
+    """A job that reads the `folder_entries` feed, either recorded or from a real folder."""
+
+    inputs = by_name(FOLDER_ENTRIES)
+    needs_subfolders = True
+    needs_text = True
+
+    spark: SparkSession
+
+    def entries_of(self, folder: str) -> DataFrame:
+        """The job's input for watching a real folder."""
+        return watch_folder(self.spark, folder, recursive=self.needs_subfolders, with_text=self.needs_text)
+
+
 @dataclass(kw_only=True)
-class NewEntriesJob(AppendJob):
+class NewEntriesJob(FolderWatcher, AppendJob):
     """Write the name of everything that is created directly in the folder from `since` on.
 
     By default that is the job's first start, which is saved, so nothing is missed while it is down.
     """
 
-    inputs = by_name(FOLDER_ENTRIES)
+    needs_subfolders = False
     needs_text = False
 
     since: datetime | None = None
 
-    def entries_of(self, folder: str) -> DataFrame:
-        """This job's input for watching a real folder."""
-        return watch_folder(self.spark, folder, self._watch_start(), with_text=self.needs_text)
-
     def transform(self, streams: Mapping[str, DataFrame]) -> DataFrame:
         return self.new_entries(streams).select(F.col("rel_path").alias("entry_name"), "created_at")
 
@@ -67,11 +74,9 @@ class IngestJob(NewEntriesJob):
 
 
 @dataclass(kw_only=True)
-class RunningWordCountJob(UpsertJob):
+class RunningWordCountJob(FolderWatcher, UpsertJob):
     """Keep a table of each word's occurrences, its number of files and its first appearance."""
 
-    inputs = by_name(FOLDER_ENTRIES)
-
     @property
     def table(self) -> KeyedTable:
         schema = "word string, n_occurrences bigint, n_files bigint, first_seen_at timestamp"
@@ -95,7 +100,7 @@ class RunningWordCountJob(UpsertJob):
 
 
 @dataclass(kw_only=True)
-class FrequentWordsJob(IncrementalJob):
+class FrequentWordsJob(FolderWatcher, IncrementalJob):
     """Track the words that make up at least `share` of all words, in `capacity` counters.
 
     This is the mergeable Misra-Gries summary (Agarwal et al., "Mergeable Summaries", PODS 2012): a
@@ -103,8 +108,6 @@ class FrequentWordsJob(IncrementalJob):
     short by more than one part in `capacity + 1` of all words, however the batches are cut.
     """
 
-    inputs = by_name(FOLDER_ENTRIES)
-
     share: float = 0.001
     capacity: int = 8000
 
@@ -133,14 +136,14 @@ class FrequentWordsJob(IncrementalJob):
 
 
 @dataclass(kw_only=True)
-class MissingMarkerJob(IncrementalJob):
+class MissingMarkerJob(FolderWatcher, IncrementalJob):
     """Write an alert for each data file whose completion marker isn't there within `timeout_ms`.
 
     A marker may precede its file by any time, so markers that find no waiting file are remembered.
     """
 
-    inputs = by_name(FOLDER_ENTRIES)
     main_output = "alerts"
+    needs_text = False
 
     timeout_ms: int = MINUTE_MS
 

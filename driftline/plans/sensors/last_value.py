@@ -15,11 +15,25 @@ from driftline.sources.feeds import ARRIVAL_ORDER, OBSERVATIONS, by_name
 from driftline.storage.folders import Folder
 from driftline.storage.tables import AppendTable, KeyedTable, empty_table
 from driftline.streaming.incremental import IncrementalJob, MicroBatch
-from driftline.streaming.job import StreamJob, advance_state
+from driftline.streaming.job import CHECKPOINT, StreamJob, advance_state
 
 LAST_VALUE_STATE = "lastValue"
 
 
+def saved_last_values(spark: SparkSession, state: str) -> DataFrame:
+    """Each sensor's last reading and its message, read from the state folder of a `LastValueJob`."""
+    checkpoint = Folder(spark, state) / CHECKPOINT
+    if not checkpoint.exists():
+        raise FileNotFoundError(f"no job keeps its state at {state}")
+    if not (checkpoint / "commits").names():
+        return empty_table(spark, "sensor_id bigint, last_reading bigint, last_msg_id bigint")
+    saved = spark.read.format("statestore").load(checkpoint.path).select("key.*", "value.*")
+    last = F.col(LAST_VALUE_STATE)
+    return saved.toDF("sensor_id", LAST_VALUE_STATE).select(
+        "sensor_id", last["reading"].alias("last_reading"), last["msg_id"].alias("last_msg_id")
+    )
+
+
 @dataclass(kw_only=True)
 class LastValueJob(StreamJob):
     """Pass every reading through to the output while Spark's state store keeps each sensor's last.
@@ -44,16 +58,7 @@ class LastValueJob(StreamJob):
         return both.writeStream.outputMode("update").foreachBatch(self._pass_through)
 
     def result(self) -> DataFrame:
-        """The saved state: each sensor's last reading and the message that brought it."""
-        if not (self.checkpoint / "commits").names():
-            return empty_table(self.spark, "sensor_id bigint, last_reading bigint, last_msg_id bigint")
-        saved = self.spark.read.format("statestore").load(self.checkpoint.path)
-        last = F.col(LAST_VALUE_STATE)
-        return (
-            saved.select("key.*", "value.*")
-            .toDF("sensor_id", LAST_VALUE_STATE)
-            .select("sensor_id", last["reading"].alias("last_reading"), last["msg_id"].alias("last_msg_id"))
-        )
+        return saved_last_values(self.spark, self.state_folder.path)
 
     @property
     def passed_through(self) -> AppendTable:
@@ -82,11 +87,11 @@ class ReadingChangeJob(IncrementalJob):
         )
         return KeyedTable(self.state_folder / "sensors", schema, ["sensor_id"])
 
-    def take_over_from(self, predecessor: LastValueJob) -> Self:
-        """Convert the saved state of the stopped predecessor into the state that this job starts from."""
+    def take_over_from(self, old_state: str) -> Self:
+        """Convert the saved state of a stopped `LastValueJob` into the state that this job starts from."""
         added = {"previous_reading": F.lit(None), "n_since_upgrade": F.lit(0), "migrated": F.lit(True)}
         batch = self.opening_batch()
-        batch.upsert(self.sensors, predecessor.result().withColumns(added))
+        batch.upsert(self.sensors, saved_last_values(self.spark, old_state).withColumns(added))
         batch.commit()
         return self
 

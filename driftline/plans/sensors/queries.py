@@ -97,5 +97,5 @@ def state_schema_upgrade(spark: SparkSession, data_dir: str, upgrade_at: datetim
     is_earlier = F.col("arrived_at") < instant(epoch_micros(upgrade_at))
     old = LastValueJob(spark, scratch_path(spark, "version-1"))
     old.catch_up(observations=readings.where(is_earlier))
-    new = ReadingChangeJob(spark, scratch_path(spark, "version-2")).take_over_from(old)
+    new = ReadingChangeJob(spark, scratch_path(spark, "version-2")).take_over_from(old.state_folder.path)
     return new.catch_up(observations=readings.where(~is_earlier)).result()

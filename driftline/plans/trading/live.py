@@ -22,6 +22,7 @@ from driftline.plans.trading.streams import POSITION_STATE
 from driftline.sources.feeds import BID_LINES, POSITION_LINES, by_name
 from driftline.sources.sockets import socket_lines
 from driftline.storage.folders import Folder
+from driftline.streaming.job import CHECKPOINT
 from driftline.streaming.live import LiveJob
 
 POSITION_ADDRESS = "localhost:2000"
@@ -81,7 +82,7 @@ class LiveTradingJob(LiveJob):
 def look_up_live_positions(spark: SparkSession, state: str, symbols: Sequence[str]) -> DataFrame:
     """The current holdings of some symbols, read from the state folder of a `LiveTradingJob`."""
     reader = spark.read.format("statestore").option("stateVarName", POSITION_STATE)
-    holdings = reader.load((Folder(spark, state) / "checkpoint").path).select("key.*", "value.*")
+    holdings = reader.load((Folder(spark, state) / CHECKPOINT).path).select("key.*", "value.*")
     return holdings.where(F.col("symbol").isin(list(symbols))).select(*POSITION_COLUMNS)
 
 

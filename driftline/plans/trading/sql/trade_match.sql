@@ -5,7 +5,7 @@ WITH RECURSIVE in_lots AS (
         row_number() OVER by_symbol AS place
     FROM {{parsed_lines}}
     WHERE bad_field IS NULL
-    WINDOW by_symbol AS (PARTITION BY symbol ORDER BY epoch_ms(arrived_at), feed_name = 'bids', msg_id)
+    WINDOW by_symbol AS (PARTITION BY symbol ORDER BY epoch_us(arrived_at) // 1000, feed_name = 'bids', msg_id)
 ), walk AS (
     SELECT symbol, lot, place, quantity AS held, price + CAST(0.1 AS FLOAT) AS ask, false AS traded
     FROM in_lots

@@ -9,10 +9,10 @@ URIs such as `hdfs://` and `s3://`.
 from __future__ import annotations
 
 import os
+import posixpath
 import time
 from collections.abc import Iterator
 from dataclasses import dataclass
-from datetime import datetime
 from functools import reduce
 
 import pandas as pd
@@ -22,7 +22,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.datasource import DataSource, DataSourceStreamReader, InputPartition
 
-from driftline.functions.times import epoch_micros
 from driftline.storage.scratch import materialize
 
 SPLIT_BYTES = 64 * 2**20
@@ -85,21 +84,19 @@ def line_counts(spark: SparkSession, path: str, split_bytes: int = SPLIT_BYTES)
     )
 
 
-def watch_folder(spark: SparkSession, path: str, since: datetime, *, with_text: bool = False) -> DataFrame:
-    """A stream with one row for every name that is or appears directly in a folder.
+def watch_folder(
+    spark: SparkSession, path: str, *, recursive: bool = False, with_text: bool = False
+) -> DataFrame:
+    """A stream with one row for every name that is or appears in a folder.
 
     Its columns are those of the `folder_entries` feed. File systems keep no creation time, so
-    `created_at` is the time of the last change when the entry was first seen. An entry that was
-    absent from the first listing is never dated before `since`, even if it was moved in with an old
-    time. Spark's state holds the names seen. Texts are read once, so move files in complete.
+    `created_at` is the time of the last change when the entry was first seen, but never before a
+    listing that lacked it: a file that is moved in with an old time is new all the same. Spark's
+    state holds the names seen. Texts are read once, so move files in when they are complete.
     """
     spark.dataSource.register(_FolderListings)
     listings = spark.readStream.format(_FolderListings.name())
-    entries = (
-        listings.options(folder=_absolute(path), since_us=epoch_micros(since))
-        .load()
-        .dropDuplicates(["rel_path"])
-    )
+    entries = listings.load(folder=_absolute(path), recursive=recursive).dropDuplicates(["rel_path"])
     if not with_text:
         return entries.withColumn("file_text", F.lit(None).cast("string"))
     file_system, root = open_file_system(path)
@@ -125,8 +122,8 @@ def _absolute(path: str) -> str:
     return inner if isinstance(file_system, fs.LocalFileSystem) else path
 
 
-def _children(file_system: fs.FileSystem, folder: str) -> list[fs.FileInfo]:
-    entries = file_system.get_file_info(fs.FileSelector(folder))
+def _children(file_system: fs.FileSystem, folder: str, recursive: bool = False) -> list[fs.FileInfo]:
+    entries = file_system.get_file_info(fs.FileSelector(folder, recursive=recursive))
     return [entry for entry in entries if entry.type in (fs.FileType.File, fs.FileType.Directory)]
 
 
@@ -148,7 +145,7 @@ class _FolderListings(DataSource):
         return "rel_path string, is_dir boolean, created_at timestamp"
 
     def streamReader(self, schema) -> DataSourceStreamReader:
-        return _ListingReader(self.options["folder"], int(self.options["since_us"]))
+        return _ListingReader(self.options["folder"], self.options["recursive"] == "true")
 
 
 @dataclass
@@ -159,7 +156,7 @@ class _Poll(InputPartition):
 @dataclass
 class _ListingReader(DataSourceStreamReader):
     folder: str
-    since_us: int
+    recursive: bool
 
     def initialOffset(self) -> dict:
         return {"polled_us": None}
@@ -171,13 +168,14 @@ class _ListingReader(DataSourceStreamReader):
         return [_Poll(start["polled_us"])]
 
     def read(self, partition: _Poll) -> Iterator[pa.RecordBatch]:
-        entries = _children(*open_file_system(self.folder))
+        file_system, root = open_file_system(self.folder)
+        entries = _children(file_system, root, self.recursive)
         created = [(entry.mtime_ns or 0) // 1000 for entry in entries]
         if partition.previous_us is not None:
-            created = [max(micros, partition.previous_us, self.since_us) for micros in created]
+            created = [max(micros, partition.previous_us) for micros in created]
         yield pa.record_batch(
             {
-                "rel_path": pa.array([entry.base_name for entry in entries], pa.string()),
+                "rel_path": pa.array([posixpath.relpath(entry.path, root) for entry in entries], pa.string()),
                 "is_dir": pa.array([not entry.is_file for entry in entries], pa.bool_()),
                 "created_at": pa.array(created, pa.timestamp("us", "UTC")),
             }

@@ -37,12 +37,18 @@ class AppendTable:
 
     folder: Folder
 
+    def declare(self, schema: StructType) -> None:
+        """Create the table, so that it can be read before it has any rows."""
+        self.folder.publish_json(_DEFINITION, {"columns": schema.jsonValue()})
+
     def append(self, rows: DataFrame, batch_no: int) -> bool:
         """Add the batch's rows, unless they are there already; say whether they were written."""
+        self.declare(rows.schema)
         return self.folder.publish(f"batch={batch_no}", rows)
 
     def read(self) -> DataFrame:
-        return self.folder.spark.read.parquet(self.folder.path).drop("batch")
+        schema = StructType.fromJson(self.folder.read_json(_DEFINITION)["columns"])
+        return self.folder.read(schema).select(*schema.names)
 
 
 class _Part(NamedTuple):

@@ -16,6 +16,9 @@ from driftline.storage.tables import AppendTable, KeyedTable, empty_table
 
 Source = str | DataFrame
 
+# The part of a job's state folder that Spark itself writes.
+CHECKPOINT = "checkpoint"
+
 
 @dataclass
 class StreamJob(ABC):
@@ -78,7 +81,7 @@ class StreamJob(ABC):
 
     @property
     def checkpoint(self) -> Folder:
-        return self.state_folder / "checkpoint"
+        return self.state_folder / CHECKPOINT
 
     def _launch(self, sources: Mapping[str, Source], **trigger) -> StreamingQuery:
         if sources.keys() != self.inputs.keys():
@@ -154,7 +157,10 @@ class FanOutJob(StreamJob):
         """What a batch adds to each output, by the output's path."""
 
     def writer(self, streams: Mapping[str, DataFrame]) -> DataStreamWriter:
-        return self.transform(streams).writeStream.foreachBatch(self._fan_out)
+        stream = self.transform(streams)
+        for path, rows in self.outputs(stream).items():
+            self.written(path).declare(rows.schema)
+        return stream.writeStream.foreachBatch(self._fan_out)
 
     def written(self, path: str) -> AppendTable:
         return AppendTable(Folder(self.spark, path))
@@ -162,8 +168,7 @@ class FanOutJob(StreamJob):
     def _fan_out(self, batch: DataFrame, batch_id: int) -> None:
         batch.persist()
         try:
-            # The first batch is written even if empty, so that the outputs have a schema.
-            if batch.count() or batch_id == 0:
+            if batch.count():
                 for path, rows in self.outputs(batch).items():
                     self.written(path).append(rows, batch_id)
         finally:

@@ -10,8 +10,9 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 from functools import cached_property, reduce
 from operator import and_
+from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from driftline.functions.search import constant_array, count_at_most
@@ -19,10 +20,47 @@ from driftline.operators.asof import asof_join
 from driftline.operators.scan import running_max, scan
 from driftline.operators.timeline import Timeline
 from driftline.sources.feeds import FEED_MARKS
+from driftline.storage.scratch import materialize
 from driftline.streaming.incremental import MicroBatch
 
-# Up to this many advances become constants of the plan, which spares the rows a shuffle.
-MAX_INLINE_ADVANCES = 20_000
+# Session setting: up to this many marks become constants of the plan, which spares the rows that
+# meet them a shuffle. With more, rows and marks are joined like any two large tables.
+MAX_INLINE_MARKS = "spark.driftline.maxInlineMarks"
+_DEFAULT_MAX_INLINE_MARKS = 20_000
+
+
+def watermark_advances(
+    marks: DataFrame, feeds: Sequence[str], highest_before: Mapping[str, int] | None = None
+) -> DataFrame:
+    """`advanced_at` and `watermark_ms` of each instant at which the watermark appears or rises."""
+    marks = marks.where(F.col("feed_name").isin(*feeds))
+    earlier = [_long((highest_before or {}).get(feed)) for feed in feeds]
+    highest = {
+        f"_feed{place}": running_max(F.when(F.col("feed_name") == feed, F.col("mark_ms")))
+        for place, feed in enumerate(feeds)
+    }
+    watermark = _lowest([F.greatest(name, mark) for name, mark in zip(highest, earlier)])
+    return (
+        scan(marks, Timeline.of(marks, [], ["arrived_at", "mark_ms"]), **highest)
+        .groupBy("arrived_at")
+        .agg(F.max(watermark).alias("watermark_ms"))
+        .where(~F.col("watermark_ms").eqNullSafe(_lowest(earlier)))
+        .groupBy("watermark_ms")
+        .agg(F.min("arrived_at").alias("advanced_at"))
+        .select("advanced_at", "watermark_ms")
+    )
+
+
+def is_late(event_ms: Column) -> Column:
+    """Whether the watermark that `Watermark.on_arrival` gave a row had already reached the time."""
+    return (event_ms <= F.col("watermark_ms")).eqNullSafe(True)
+
+
+class _Step(NamedTuple):
+    """An advance of the watermark: when it happened, and to which value."""
+
+    micros: int
+    value: int
 
 
 class Watermark:
@@ -41,59 +79,41 @@ class Watermark:
     ):
         self._marks = marks.where(F.col("feed_name").isin(*feeds))
         self._feeds = feeds
-        self._highest_before = dict(highest_before or {})
         self._input_ends = input_ends
+        self._highest_before = dict(highest_before or {})
+        self._highest = dict(self._highest_before)
+        self._inline_steps: list[_Step] | None = None
+
+        limit = int(marks.sparkSession.conf.get(MAX_INLINE_MARKS, str(_DEFAULT_MAX_INLINE_MARKS)))
+        timed = self._marks.select(F.unix_micros("arrived_at").alias("micros"), "feed_name", "mark_ms")
+        if len(earliest := timed.orderBy("micros").limit(limit + 1).collect()) <= limit:
+            self._inline_steps = self._follow(earliest)
+        else:
+            for feed, mark in self._marks.groupBy("feed_name").max("mark_ms").collect():
+                self._raise(feed, mark)
 
     @classmethod
     def in_batch(cls, batch: MicroBatch, feeds: Sequence[str]) -> Watermark:
         """The watermark over a micro-batch's marks. It is remembered for the next batch."""
         marks = batch[FEED_MARKS.name]
         watermark = cls(marks, feeds, batch.memo.get("highest_marks"), input_ends=batch.is_final)
-        batch.memo["highest_marks"] = watermark._highest_after
+        batch.memo["highest_marks"] = watermark._highest
         return watermark
 
     @property
     def before(self) -> Column:
         """The watermark at the beginning of the stretch; null if there was none."""
-        return self._combined(self._highest_before)
+        return _long(self._value(self._highest_before))
 
     @property
     def after(self) -> Column:
         """The watermark at the end of the stretch; null if there is none."""
-        return self._combined(self._highest_after)
+        return _long(self._value(self._highest))
 
     def has_reached(self, event_ms: Column) -> Column:
         """Whether the time is complete after the stretch. When the input ends, every time is."""
         return F.lit(True) if self._input_ends else (event_ms <= self.after).eqNullSafe(True)
 
-    @cached_property
-    def advances(self) -> DataFrame:
-        """`advanced_at` and `watermark_ms` of each instant at which it appears or rises."""
-        names = {feed: f"_feed{place}" for place, feed in enumerate(self._feeds)}
-        instants = self._marks.groupBy("arrived_at").agg(
-            *(
-                F.max(F.when(F.col("feed_name") == feed, F.col("mark_ms"))).alias(name)
-                for feed, name in names.items()
-            )
-        )
-        highest = scan(
-            instants,
-            Timeline.of(self._marks, [], ["arrived_at"]),
-            **{f"{name}_old": running_max(F.col(name), inclusive=False) for name in names.values()},
-            **{f"{name}_new": running_max(F.col(name)) for name in names.values()},
-        )
-        old, new = (
-            _lowest(
-                [
-                    F.greatest(f"{name}_{age}", _long(self._highest_before.get(feed)))
-                    for feed, name in names.items()
-                ]
-            )
-            for age in ("old", "new")
-        )
-        rises = highest.where(~new.eqNullSafe(old))
-        return rises.select(F.col("arrived_at").alias("advanced_at"), new.alias("watermark_ms"))
-
     def on_arrival(self, rows: DataFrame) -> DataFrame:
         """Add `watermark_ms`, the watermark that each row met; null if there was none."""
         earlier = F.unix_micros("arrived_at") - 1
@@ -107,54 +127,51 @@ class Watermark:
 
     def next_advance(self, rows: DataFrame, into: str) -> DataFrame:
         """Add the first instant from each row's arrival on at which the watermark rose."""
-        found = self._look_up(rows, F.unix_micros("arrived_at"), "micros", "micros", into, forward=True)
+        arrival = F.unix_micros("arrived_at")
+        found = self._look_up(rows, arrival, "micros", "micros", into, forward=True)
         return found.withColumn(into, F.timestamp_micros(into))
 
+    def _raise(self, feed: str, mark: int) -> None:
+        self._highest[feed] = max(mark, self._highest.get(feed, mark))
+
+    def _value(self, highest: Mapping[str, int]) -> int | None:
+        return min(highest.values()) if len(highest) == len(self._feeds) else None
+
+    def _follow(self, marks: Sequence[tuple[int, str, int]]) -> list[_Step]:
+        """Apply marks that are in arrival order, and give the advances that they make."""
+        reached = {}
+        for micros, feed, mark in marks:
+            previous = self._value(self._highest)
+            self._raise(feed, mark)
+            if (value := self._value(self._highest)) != previous:
+                reached[micros] = value
+        return [_Step(*advance) for advance in reached.items()]
+
+    @cached_property
+    def _step_table(self) -> DataFrame:
+        advances = watermark_advances(self._marks, self._feeds, self._highest_before)
+        return materialize(advances.select(F.unix_micros("advanced_at"), "watermark_ms").toDF(*_Step._fields))
+
     def _look_up(
         self, rows: DataFrame, probe: Column, by: str, take: str, into: str, *, forward: bool
     ) -> DataFrame:
-        """Field `take` of the last advance with `by <= probe`, or the first with `by >= probe`."""
+        """Field `take` of the last step with `by <= probe`, or of the first with `by >= probe`."""
         if self._inline_steps is None:
             joined = asof_join(
                 rows.withColumn("_probe", probe),
-                self._steps,
+                self._step_table,
                 on=[],
                 left_time=["_probe"],
                 right_time=[by],
                 forward=forward,
                 into=into,
             )
-            return joined.withColumn(into, F.col(into)[take]).drop("_probe")
-        steps = [(step[by], step[take]) for step in self._inline_steps]
+            return materialize(joined.withColumn(into, F.col(into)[take]).drop("_probe"))
+        pairs = [(getattr(step, by), getattr(step, take)) for step in self._inline_steps]
         if forward:
-            steps, probe = [(~key, value) for key, value in reversed(steps)], F.bitwise_not(probe)
-        place = count_at_most([key for key, _ in steps], probe) - 1
-        return rows.withColumn(into, F.get(constant_array([value for _, value in steps]), place))
-
-    @property
-    def _steps(self) -> DataFrame:
-        return self.advances.select(F.unix_micros("advanced_at"), "watermark_ms").toDF("micros", "value")
-
-    @cached_property
-    def _inline_steps(self) -> list[Row] | None:
-        """All advances in order, or None if there are too many."""
-        steps = self._steps.orderBy("micros").limit(MAX_INLINE_ADVANCES + 1).collect()
-        return steps if len(steps) <= MAX_INLINE_ADVANCES else None
-
-    @cached_property
-    def _highest_after(self) -> dict[str, int]:
-        highest = dict(self._highest_before)
-        for feed, mark in self._marks.groupBy("feed_name").agg(F.max("mark_ms")).collect():
-            highest[feed] = max(mark, highest.get(feed, mark))
-        return highest
-
-    def _combined(self, highest: Mapping[str, int]) -> Column:
-        return _lowest([_long(highest.get(feed)) for feed in self._feeds])
-
-
-def is_late(event_ms: Column) -> Column:
-    """Whether the watermark that `Watermark.on_arrival` gave a row had already reached the time."""
-    return (event_ms <= F.col("watermark_ms")).eqNullSafe(True)
+            pairs, probe = [(~key, value) for key, value in reversed(pairs)], F.bitwise_not(probe)
+        place = count_at_most([key for key, _ in pairs], probe) - 1
+        return rows.withColumn(into, F.get(constant_array([value for _, value in pairs]), place))
 
 
 def _long(value: int | None) -> Column:
