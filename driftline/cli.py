@@ -13,7 +13,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from driftline.plans import all_queries
-from driftline.plans.absence.streams import AbsenceJob, WallClockAbsenceJob
+from driftline.plans.absence.streams import AbsenceJob
 from driftline.plans.counters.streams import ParseTicksJob, UnionSumJob
 from driftline.plans.enrichment.history import CustomerHistory
 from driftline.plans.enrichment.ordering import LateTradesJob, ReorderJob, ResentTradesJob
@@ -23,7 +23,7 @@ from driftline.plans.enrichment.streams import (
     EnrichmentJob,
     LatestInfoJob,
 )
-from driftline.plans.files.counts import count_lines, count_words, line_count_report, texts_in_memory
+from driftline.plans.files.counts import count_lines, count_words, line_count_report
 from driftline.plans.files.streams import (
     FrequentWordsJob,
     IngestJob,
@@ -32,6 +32,7 @@ from driftline.plans.files.streams import (
     RunningWordCountJob,
 )
 from driftline.plans.persons.streams import AddressJob
+from driftline.plans.profiling.marks import DerivedMarksJob
 from driftline.plans.sensors.last_value import LastValueJob, LastValueTable, ReadingChangeJob
 from driftline.plans.sensors.routing import MultiOutputJob, PartitionTagJob
 from driftline.plans.sensors.streams import CountWindowJob, RecoveryPatternJob, WindowPatternJob
@@ -47,6 +48,7 @@ from driftline.plans.trading.streams import PositionTableJob, TradeBarsJob, Trad
 from driftline.session import build_session
 from driftline.sources.feeds import BID_LINES, CUSTOMER_UPDATES, DOCUMENTS, OBSERVATIONS, POSITION_LINES
 from driftline.sources.sockets import socket_lines
+from driftline.sources.texts import text_lines, texts_in_memory
 from driftline.storage.tables import KeyedTable
 from driftline.streaming.job import Source, StreamJob
 
@@ -76,7 +78,6 @@ STREAM_JOBS: dict[str, type[StreamJob]] = {
     "partition-tag": PartitionTagJob,
     "multi-output": MultiOutputJob,
     "absence": AbsenceJob,
-    "live-absence": WallClockAbsenceJob,
     "union-sum": UnionSumJob,
     "parse-ticks": ParseTicksJob,
     "new-entries": NewEntriesJob,
@@ -85,6 +86,7 @@ STREAM_JOBS: dict[str, type[StreamJob]] = {
     "frequent-words": FrequentWordsJob,
     "missing-markers": MissingMarkerJob,
     "addresses": AddressJob,
+    "derived-marks": DerivedMarksJob,
 }
 
 _SOCKET = "socket://"
@@ -178,8 +180,13 @@ def _table(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def _word_count(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Count the words of a Parquet table's `text` column, or of texts given as arguments."""
-    texts = texts_in_memory(spark, args.text) if args.text else DOCUMENTS.read(spark, args.input)
+    """Count the words of a Parquet table's `text` column, of text files, or of the arguments."""
+    if args.text:
+        texts = texts_in_memory(spark, args.text)
+    elif args.files:
+        texts = text_lines(spark, args.files)
+    else:
+        texts = DOCUMENTS.read(spark, args.input)
     _deliver(count_words(texts), args)
 
 
@@ -225,6 +232,7 @@ def _parser() -> argparse.ArgumentParser:
 
     texts = with_rows(add("word-count", _word_count)).add_mutually_exclusive_group(required=True)
     texts.add_argument("--input", metavar="PATH")
+    texts.add_argument("--files", metavar="PATH")
     texts.add_argument("--text", nargs="+")
 
     add("line-count", _line_count, "--input")

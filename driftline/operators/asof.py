@@ -10,6 +10,7 @@ from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import NumericType, TimestampType
 
 from driftline.operators.blocks import prefix_blocks, prefix_blocks_holding
 from driftline.operators.scan import running_max, running_min, running_sum, scan
@@ -163,20 +164,25 @@ def _interleave(
         *on,
         *(F.col(name).alias(time) for name, time in zip(right_time, times, strict=True)),
         F.lit(1 if descending else -1).alias(_SIDE),
-        # Lets a cut fall between the rows of one instant, however many there are.
-        F.xxhash64(*right.columns).alias("_spread"),
+        _spread(right).alias("_spread"),
         F.struct(*prefer, *rest).alias(into),
     )
     probes = left.withColumns(
         {
             **{time: F.col(name) for name, time in zip(left_time, times)},
             _SIDE: F.lit(_LEFT),
-            "_spread": F.xxhash64(*left.columns),
+            "_spread": _spread(left),
         }
     )
     return probes.unionByName(records, allowMissingColumns=True), [*times, _SIDE, "_spread"]
 
 
+def _spread(rows: DataFrame) -> Column:
+    """Lets a cut fall between the rows of one instant. It leaves out texts, so sampling reads none."""
+    numbers = (f.name for f in rows.schema if isinstance(f.dataType, (NumericType, TimestampType)))
+    return F.xxhash64(*numbers)
+
+
 def _carry_best(rows: DataFrame, timeline: Timeline, name: str) -> DataFrame:
     best = running_min if timeline.descending else running_max
     return scan(rows, timeline, **{name: best(F.col(name))}).where(F.col(_SIDE) == _LEFT)

@@ -98,14 +98,17 @@ def _settle_handovers(hot: DataFrame, timeline: Timeline, runner: _Runner) -> Da
 
     # There is one ending per slice, so the number of cuts bounds this window and the list below.
     along_key = Window.partitionBy(*timeline.keys).orderBy(SLICE)
+    # A slice that changed nothing probably passes on any state, so the next guess looks past it.
+    change = F.when(F.col("_is_first") | (F.col("ended") != F.col("began")), F.col("ended"))
+    guess = F.last(change, ignorenulls=True).over(along_key.rowsBetween(Window.unboundedPreceding, -1))
     endings = materialize(run(hot))
     while True:
-        slices = endings.withColumns(
-            {_SAVED: F.lag("ended").over(along_key), "_next": F.lead(SLICE).over(along_key)}
+        slices = endings.withColumn("_is_first", F.lag(SLICE).over(along_key).isNull()).withColumns(
+            {_SAVED: guess, "_next": F.lead(SLICE).over(along_key)}
         )
         resumed = slices.where(F.col(_SAVED).isNotNull())
         unfinished = F.col("_next").isNotNull()
-        stale = resumed.where(unfinished & ~F.col(_SAVED).eqNullSafe(F.col("began")))
+        stale = resumed.where(unfinished & (F.col(_SAVED) != F.col("began")))
         numbers = [row[SLICE] for row in stale.select(SLICE).collect()]
         if not numbers:
             return as_rows(resumed, _RESUME).union(as_rows(slices.where(unfinished), _UNFINISHED))
@@ -159,7 +162,8 @@ class _Runner:
 
     def endings(self, batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
         for (key, slice_no), runs in groupby(self._runs(batches), key=itemgetter(0)):
-            machine, began = self.machine(None), None
+            machine = self.machine(None)
+            began = json.dumps(machine.save())
             for _, role, content in runs:
                 if role == _DATA:
                     deque(machine.run(content), maxlen=0)

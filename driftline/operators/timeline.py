@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType, TimestampType
 
 from driftline.functions.search import count_at_most
+from driftline.operators.partitions import partition_count
 
 SLICE = "_slice"
 
@@ -27,7 +28,7 @@ SLICE = "_slice"
 MIN_SLICE_ROWS = "spark.driftline.minSliceRows"
 _DEFAULT_MIN_SLICE_ROWS = 25_000
 
-# Together these bound the sample at about half a million short rows, whatever the input's size.
+# Together these bound what is collected at about half a million short rows, whatever the input's size.
 _MAX_SLICES = 32_768
 _SAMPLES_PER_SLICE = 16
 
@@ -68,28 +69,29 @@ class Timeline:
         descending: bool = False,
         coarseness: int = 1,
     ) -> Timeline:
-        """Count and sample the rows, and cut the keys that need it. No keys means one sequence.
+        """Sample the rows, in one pass, and cut the keys that need it. No keys means one sequence.
 
         Operators that pay more per slice raise the least size of one by `coarseness`.
         """
         timeline = cls.uncut(rows, keys, order, descending=descending)
         spark = rows.sparkSession
-        partitions = max(
-            int(spark.conf.get("spark.sql.shuffle.partitions")),
-            spark.sparkContext.defaultParallelism,
-        )
-        n_rows = rows.count()
-        slice_rows = max(
-            coarseness * int(spark.conf.get(MIN_SLICE_ROWS, str(_DEFAULT_MIN_SLICE_ROWS))),
-            n_rows / min(_SLICES_PER_PARTITION * partitions, _MAX_SLICES),
-        )
-        hot_rows = max(2 * slice_rows, n_rows / partitions / 2)
-        if n_rows <= hot_rows:
-            return timeline
-        fraction = min(1.0, _SAMPLES_PER_SLICE / slice_rows)
-        sample = rows.sample(fraction=fraction, seed=0).select(timeline._position).collect()
-        cuts = _pick_cuts([row[0] for row in sample], hot_rows * fraction, slice_rows * fraction)
-        return replace(timeline, cuts=cuts)
+        n_partitions = partition_count(spark)
+        min_slice_rows = coarseness * int(spark.conf.get(MIN_SLICE_ROWS, str(_DEFAULT_MIN_SLICE_ROWS)))
+        fraction = min(1.0, _SAMPLES_PER_SLICE / min_slice_rows)
+        sample = rows.sample(fraction=fraction, seed=0).select(timeline._position).persist()
+        try:
+            # These sizes are all in sampled rows. A key is hot from half a partition on.
+            total = sample.count()
+            n_slices = min(_SLICES_PER_PARTITION * n_partitions, _MAX_SLICES)
+            per_slice = max(min_slice_rows * fraction, total / n_slices)
+            hot_from = max(2 * per_slice, total / n_partitions / 2)
+            if total <= hot_from:
+                return timeline
+            thinning = min(1.0, _SAMPLES_PER_SLICE / per_slice)
+            positions = [row[0] for row in sample.sample(fraction=thinning, seed=1).collect()]
+        finally:
+            sample.unpersist()
+        return replace(timeline, cuts=_pick_cuts(positions, hot_from * thinning, per_slice * thinning))
 
     @property
     def forwards(self) -> list[Column]:

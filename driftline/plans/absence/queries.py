@@ -4,9 +4,10 @@ from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
+from driftline.functions.times import SECOND_MS
 from driftline.plans.absence import intervals
 from driftline.plans.absence.risk_model import learn_alert_risk
-from driftline.plans.absence.streams import AbsenceJob, WallClockAbsenceJob
+from driftline.plans.absence.streams import AbsenceJob
 from driftline.sources.feeds import WATCHED_EVENTS
 from driftline.storage.scratch import scratch_path
 from driftline.streaming.replay import replay
@@ -40,5 +41,9 @@ def absent_event_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def absent_event_wall_clock(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The alerts of the live job. Each entity's last one comes from a timer, after the input ends."""
-    return replay(WallClockAbsenceJob(spark, scratch_path(spark, "live-absence")), data_dir).result()
+    """The alerts of a job that is never told that its input has ended: the wall clock raises the last."""
+    job = AbsenceJob(spark, scratch_path(spark, "live-absence"), wall_clock_lag_ms=SECOND_MS)
+    recording = WATCHED_EVENTS.path_in(data_dir)
+    job.catch_up(watched_events=recording)
+    # This run finds the stream silent.
+    return job.catch_up(watched_events=recording).result()

@@ -1,31 +1,22 @@
-"""Absence alerts from a stream, by the stream's own clock or by the wall clock."""
+"""Absence alerts from a stream."""
 
-from collections.abc import Iterator, Mapping
 from dataclasses import dataclass
 
-import numpy as np
-import pandas as pd
-from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle
-from pyspark.sql.streaming.listener import StreamingQueryProgress
 
-from driftline.functions.times import SECOND_MS, add_millis
-from driftline.operators.anchored_windows import window_openers
+from driftline.functions.times import add_millis
 from driftline.plans.absence.intervals import TIMEOUT_MS, alerts, waiting_intervals
 from driftline.sources.feeds import WATCHED_EVENTS, by_name
 from driftline.storage.scratch import materialize
 from driftline.streaming.incremental import IncrementalJob, MicroBatch
-from driftline.streaming.live import LiveJob
-
-_INSTANT_SCHEMA = "entity_id bigint, micros bigint, msg_id bigint, n_events bigint"
 
 
 @dataclass(kw_only=True)
 class AbsenceJob(IncrementalJob):
     """Write an alert to `alerts` as soon as any later arrival shows that its deadline has passed.
 
-    The state is one row for each interval that is still open.
+    With `wall_clock_lag_ms` set, alerts also come while the whole stream is silent. The state is one
+    row for each interval that is still open.
     """
 
     inputs = by_name(WATCHED_EVENTS)
@@ -41,90 +32,3 @@ class AbsenceJob(IncrementalJob):
         batch.emit("alerts", alerts(intervals.where(has_ended & F.col("alerted")), self.timeout_ms))
         still_open = intervals.where(~has_ended).withColumnRenamed("anchor_at", "arrived_at")
         batch.keep("open_intervals", still_open.drop("alerted"))
-
-
-@dataclass(kw_only=True)
-class WallClockAbsenceJob(LiveJob):
-    """Write each alert when the wall clock passes its deadline, even if the whole stream is silent.
-
-    Intervals still go by `arrived_at`. `grace_ms` is how long an event may take from there to
-    this job.
-    """
-
-    inputs = by_name(WATCHED_EVENTS)
-
-    timeout_ms: int = TIMEOUT_MS
-    grace_ms: int = SECOND_MS
-
-    def transform(self, streams: Mapping[str, DataFrame]) -> DataFrame:
-        events = streams[WATCHED_EVENTS.name].dropna(subset=["entity_id"])
-        lonely = (
-            events.select("entity_id", F.unix_micros("arrived_at"), "msg_id", F.lit(1).cast("bigint"))
-            .toDF("entity_id", "micros", "msg_id", "n_events")
-            .mapInPandas(lambda chunks: map(_per_instant, chunks), _INSTANT_SCHEMA)
-            .groupBy("entity_id")
-            .transformWithStateInPandas(
-                _OpenInterval(self.timeout_ms, self.grace_ms),
-                outputStructType=_INSTANT_SCHEMA,
-                outputMode="Append",
-                timeMode="ProcessingTime",
-            )
-        )
-        return alerts(lonely.withColumn("anchor_at", F.timestamp_micros("micros")), self.timeout_ms)
-
-    def outputs(self, batch: DataFrame) -> Mapping[str, DataFrame]:
-        return {self.output: batch}
-
-    def is_idle(self, progress: StreamingQueryProgress) -> bool:
-        return super().is_idle(progress) and not any(op.numRowsTotal for op in progress.stateOperators)
-
-    def result(self) -> DataFrame:
-        return self.written(self.output).read()
-
-
-def _per_instant(events: pd.DataFrame) -> pd.DataFrame:
-    """One sorted row per entity and instant, so that time and not volume bounds a hot entity."""
-    instants = events.groupby(["entity_id", "micros"], as_index=False)
-    return instants.agg({"msg_id": "min", "n_events": "sum"})
-
-
-class _OpenInterval(StatefulProcessor):
-    """Keeps an entity's open interval, with a timer for its deadline."""
-
-    def __init__(self, timeout_ms: int, grace_ms: int):
-        self._timeout_ms = timeout_ms
-        self._grace_ms = grace_ms
-
-    def init(self, handle: StatefulProcessorHandle) -> None:
-        self._handle = handle
-        self._open = handle.getValueState("interval", f"{_INSTANT_SCHEMA}, timer_ms bigint")
-
-    def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
-        chunks = [chunk.to_numpy() for chunk in rows]
-        if saved := self._open.get():
-            *interval, timer_ms = saved
-            self._handle.deleteTimer(timer_ms)
-            chunks.append([interval])
-        _, micros, msg_ids, weights = (instants := np.concatenate(chunks)).T
-        in_order = np.lexsort((msg_ids, micros))
-        openers = window_openers(micros[in_order], self._timeout_ms * 1000)
-        intervals = instants[in_order[openers]]
-        intervals[:, -1] = np.add.reduceat(weights[in_order], openers)
-
-        # A job that lags behind reads one more batch before it trusts the wall clock.
-        *ended, last = intervals.tolist()
-        deadline_ms = last[1] // 1000 + self._timeout_ms + self._grace_ms
-        timer_ms = max(deadline_ms, timerValues.getCurrentProcessingTimeInMs() + 1)
-        self._open.update((*last, timer_ms))
-        self._handle.registerTimer(timer_ms)
-        return _lonely(ended)
-
-    def handleExpiredTimer(self, key, timerValues, expiredTimerInfo) -> Iterator[pd.DataFrame]:
-        *interval, _ = self._open.get()
-        self._open.clear()
-        return _lonely([interval])
-
-
-def _lonely(intervals: list[list[int]]) -> Iterator[pd.DataFrame]:
-    if rows := [interval for interval in intervals if interval[-1] == 1]:
-        yield pd.DataFrame(rows, columns=["entity_id", "micros", "msg_id", "n_events"])

@@ -1,22 +1,16 @@
 """Counting the words of texts and the lines of files."""
 
-from collections.abc import Iterable
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from driftline.functions.text import tokens
+from driftline.operators.partitions import spread_if_narrow
 from driftline.sources.folders import line_counts
 
 
-def texts_in_memory(spark: SparkSession, texts: Iterable[str]) -> DataFrame:
-    """A table with a `text` column, for texts that aren't stored anywhere."""
-    return spark.createDataFrame([(text,) for text in texts], "text string")
-
-
 def count_words(texts: DataFrame) -> DataFrame:
     """How often each word occurs in the `text` column. See `functions.text.tokens` for the rules."""
-    occurrences = texts.select(F.explode(tokens(F.col("text"))).alias("word"))
+    occurrences = spread_if_narrow(texts.select("text")).select(F.explode(tokens(F.col("text"))).alias("word"))
     return occurrences.groupBy("word").agg(F.count("*").alias("n_occurrences"))
 
 

@@ -1,7 +1,8 @@
 """How late, how disordered and how skewed feeds are. Each takes several, told apart by `feed_name`."""
 
 import math
-from collections.abc import Sequence
+from collections.abc import Callable, Mapping, Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -10,11 +11,34 @@ from driftline.functions.numbers import saturating_subtract
 from driftline.functions.search import constant_array
 from driftline.operators.scan import running_max, scan
 from driftline.operators.timeline import Timeline
+from driftline.sources import feeds
+
+EVENT_TIMES = {
+    feeds.TRADES: "trade_ms",
+    feeds.CUSTOMER_UPDATES: "update_ms",
+    feeds.PLAYBACK_EVENTS: "event_ms",
+    feeds.MAP_EVENTS: "event_ms",
+}
+KEYS = {
+    feeds.TRADES: "customer_id",
+    feeds.PLAYBACK_EVENTS: "user_id",
+    feeds.WATCHED_EVENTS: "entity_id",
+    feeds.OBSERVATIONS: "sensor_id",
+}
 
 CANDIDATE_BOUNDS_MS = (0, 1000, 10_000, 60_000, 600_000)
 PERMILLES = (500, 900, 990, 999)
 
 
+def stack(read: Callable[[feeds.Feed], DataFrame], columns: Mapping[feeds.Feed, str], name: str) -> DataFrame:
+    """One column of each feed under a common name, with `feed_name` and `arrived_at`."""
+    parts = (
+        read(feed).select(F.lit(feed.name).alias("feed_name"), "arrived_at", F.col(column).alias(name))
+        for feed, column in columns.items()
+    )
+    return reduce(DataFrame.union, parts)
+
+
 def late_rows_by_bound(
     events: DataFrame, feed_names: Sequence[str], bounds_ms: Sequence[int] = CANDIDATE_BOUNDS_MS
 ) -> DataFrame:
@@ -22,8 +46,8 @@ def late_rows_by_bound(
     events = events.dropna(subset=["event_ms"])
     # Rows that arrive together go in ascending event time, so none makes another look late.
     timeline = Timeline.of(events, ["feed_name"], ["arrived_at", "event_ms"])
-    lag = saturating_subtract(F.col("highest"), F.col("event_ms"))
-    lags = scan(events, timeline, highest=running_max(F.col("event_ms"))).select("feed_name", lag.alias("lag"))
+    lag = saturating_subtract(F.col("highest"), F.col("event_ms")).alias("lag")
+    lags = scan(events, timeline, highest=running_max(F.col("event_ms"))).select("feed_name", lag)
     every_feed = events.sparkSession.range(1, numPartitions=1).select(
         F.explode(constant_array(feed_names, "string")), F.lit(None)
     )

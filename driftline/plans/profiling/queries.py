@@ -1,58 +1,42 @@
 """The feed profiles over a folder of recorded feeds."""
 
-from collections.abc import Mapping
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from driftline.plans.profiling import profiles
-from driftline.sources.feeds import (
-    CUSTOMER_UPDATES,
-    MAP_EVENTS,
-    OBSERVATIONS,
-    PLAYBACK_EVENTS,
-    TRADES,
-    WATCHED_EVENTS,
-    Feed,
-)
-
-EVENT_TIMES = {
-    TRADES: "trade_ms",
-    CUSTOMER_UPDATES: "update_ms",
-    PLAYBACK_EVENTS: "event_ms",
-    MAP_EVENTS: "event_ms",
-}
-KEYS = {
-    TRADES: "customer_id",
-    PLAYBACK_EVENTS: "user_id",
-    WATCHED_EVENTS: "entity_id",
-    OBSERVATIONS: "sensor_id",
-}
+from driftline.plans.profiling.marks import DerivedMarksJob, audit_marks
+from driftline.plans.profiling.profiles import EVENT_TIMES, KEYS, stack
+from driftline.sources.feeds import FEED_MARKS
+from driftline.storage.scratch import scratch_path
+from driftline.streaming.replay import replay
 
 
 def disorder_bound_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each feed and candidate disorder bound, the number of rows that would be late."""
-    events = _stack(spark, data_dir, EVENT_TIMES, "event_ms")
-    return profiles.late_rows_by_bound(events, [feed.name for feed in EVENT_TIMES])
+    return profiles.late_rows_by_bound(_timed_events(spark, data_dir), [feed.name for feed in EVENT_TIMES])
 
 
 def approx_delay_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far behind their event time each feed's rows arrive, at four quantiles."""
-    return profiles.delay_quantiles(_stack(spark, data_dir, EVENT_TIMES, "event_ms"))
+    return profiles.delay_quantiles(_timed_events(spark, data_dir))
 
 
 def approx_hot_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """The keys that hold a hundredth or more of a keyed feed."""
-    return profiles.hot_keys(_stack(spark, data_dir, KEYS, "key_id"))
-
-
-def _stack(spark: SparkSession, data_dir: str, columns: Mapping[Feed, str], name: str) -> DataFrame:
-    """One column of each feed under a common name, with `feed_name` and `arrived_at`."""
-    parts = (
-        feed.recorded(spark, data_dir).select(
-            F.lit(feed.name).alias("feed_name"), "arrived_at", F.col(column).alias(name)
-        )
-        for feed, column in columns.items()
-    )
-    return reduce(DataFrame.union, parts)
+    return profiles.hot_keys(stack(lambda feed: feed.recorded(spark, data_dir), KEYS, "key_id"))
+
+
+def feed_mark_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How steadily each feed's marks advance, and how often and how badly its own rows break them."""
+    events, marks = _timed_events(spark, data_dir), FEED_MARKS.recorded(spark, data_dir)
+    return reduce(DataFrame.union, (audit_marks(events, marks, feed.name) for feed in EVENT_TIMES))
+
+
+def derived_marks_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The marks that a disorder bound of ten seconds gives each feed, at most one a minute."""
+    return replay(DerivedMarksJob(spark, scratch_path(spark, "marks")), data_dir).result()
+
+
+def _timed_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    return stack(lambda feed: feed.recorded(spark, data_dir), EVENT_TIMES, "event_ms")

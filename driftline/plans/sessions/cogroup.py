@@ -6,7 +6,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from driftline.functions.numbers import floor_to
-from driftline.functions.text import comma_list
 from driftline.sources.feeds import MAP_EVENTS, PLAYBACK_EVENTS
 
 WINDOW_MS = 10_000
@@ -57,11 +56,11 @@ def cogroup(events: DataFrame) -> DataFrame:
     """
     counted = events.groupBy(*USER_WINDOW, "session_id", "event_ms").count()
     entries = F.sort_array(F.collect_list(F.struct("event_ms", "count")))
-    times = F.flatten(F.transform(entries, lambda e: F.array_repeat(e["event_ms"], e["count"].cast("int"))))
+    times = F.rtrim(F.array_join(F.transform(entries, _repeated), ""), F.lit(","))
     listed = (
         counted.repartition(*USER_WINDOW)
         .groupBy(*USER_WINDOW, "session_id")
-        .agg(comma_list(times).alias("times"))
+        .agg(times.alias("times"))
     )
     return share_playback(listed, ["times"]).fillna("")
 
@@ -79,3 +78,8 @@ def share_playback(summaries: DataFrame, values: Sequence[str]) -> DataFrame:
         columns[f"map_{name}"] = F.when(~is_playback(), F.col(name))
     merged = summaries.withColumns(columns).where(~(is_playback() & F.col("_has_session")))
     return merged.drop("_has_session", *values)
+
+
+def _repeated(entry: Column) -> Column:
+    """A time and a comma, as often as the time was counted."""
+    return F.repeat(F.concat(entry["event_ms"].cast("string"), F.lit(",")), entry["count"].cast("int"))

@@ -12,6 +12,8 @@ from driftline.functions.numbers import parse_float, parse_long, wrapping_add
 POSITIONS = "positions"
 BIDS = "bids"
 
+QUARANTINE_COLUMNS = ("feed_name", "msg_id", "raw_line", "bad_field", "problem")
+
 # The fields that follow the symbol, with their parsers.
 _BID_FIELDS = {"quantity": parse_long, "price": parse_float}
 _POSITION_FIELDS = {**_BID_FIELDS, "expiry": parse_long}
@@ -52,9 +54,7 @@ def quarantine(parsed: DataFrame) -> DataFrame:
     """The other lines, with what is wrong. Empty fields at the end of a line count as missing."""
     n_fields = F.size(F.split(F.rtrim("raw_line", F.lit(",")), ","))
     problem = F.when(n_fields < F.col("bad_field"), "missing").otherwise("malformed")
-    return parsed.where(is_bad()).select(
-        "feed_name", "msg_id", "raw_line", "bad_field", problem.alias("problem")
-    )
+    return parsed.where(is_bad()).withColumn("problem", problem).select(*QUARANTINE_COLUMNS)
 
 
 def typed_bids(lines: DataFrame) -> DataFrame:

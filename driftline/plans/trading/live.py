@@ -1,6 +1,6 @@
 """Trading by the wall clock, for feeds that are read as they are sent.
 
-A line counts as arriving when its batch starts, and timers let the asks decay in between. Books
+A line counts as arriving when its batch starts, and timeouts let the asks decay in between. Books
 live in Spark's state store, so a batch costs only what its own symbols need. Each symbol's lines
 of a batch meet in one task, which suits what a socket can deliver; recorded feeds of any size
 belong to `streams.TradingJob`.
@@ -8,29 +8,34 @@ belong to `streams.TradingJob`.
 
 from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
+from functools import partial
+from typing import Self
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle, StreamingQuery
+from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from driftline.functions.numbers import LONG_MAX
+from driftline.functions.times import DAY_MS
 from driftline.plans.trading.book import BID, HOLDING_SCHEMA, POSITION, TRADED, Book, Holding, Pricing
-from driftline.plans.trading.lines import is_position, parse_lines, quarantine, valid
+from driftline.plans.trading.lines import QUARANTINE_COLUMNS, is_position, parse_lines, quarantine, valid
 from driftline.plans.trading.matching import POSITION_COLUMNS, TRADE_COLUMNS, first_tick_ms
 from driftline.plans.trading.streams import POSITION_STATE
 from driftline.sources.feeds import BID_LINES, POSITION_LINES, by_name
 from driftline.sources.sockets import socket_lines
 from driftline.storage.folders import Folder
-from driftline.streaming.job import CHECKPOINT
-from driftline.streaming.live import LiveJob
+from driftline.streaming.job import CHECKPOINT, FanOutJob, Source
 
 POSITION_ADDRESS = "localhost:2000"
 BID_ADDRESS = "localhost:3000"
 
+_POLL_SECONDS = 0.02
+
 
 @dataclass(kw_only=True)
-class LiveTradingJob(LiveJob):
+class LiveTradingJob(FanOutJob):
     """Match bids against asks that decay by the wall clock. Writes `trades` and `quarantine`."""
 
     inputs = by_name(POSITION_LINES, BID_LINES)
@@ -43,6 +48,17 @@ class LiveTradingJob(LiveJob):
             position_lines=socket_lines(self.spark, positions), bid_lines=socket_lines(self.spark, bids)
         )
 
+    def catch_up(self, **sources: Source) -> Self:
+        """Run until a batch finds no input. A query with wall-clock timeouts never ends by itself."""
+        query = self.start(**sources)
+        try:
+            while not query.awaitTermination(_POLL_SECONDS):
+                if (progress := query.lastProgress) and progress.numInputRows == 0:
+                    break
+        finally:
+            query.stop()
+        return self
+
     def transform(self, streams: Mapping[str, DataFrame]) -> DataFrame:
         now = {"sent_us": F.unix_micros("arrived_at"), "arrived_at": F.current_timestamp()}
         parsed = parse_lines(
@@ -57,11 +73,12 @@ class LiveTradingJob(LiveJob):
             "price",
             first_tick_ms(self.pricing).alias("due_ms"),
         )
-        trades = events.groupBy("symbol").transformWithStateInPandas(
-            _LiveBook(self.pricing),
+        trades = events.groupBy("symbol").applyInPandasWithState(
+            partial(_trade, self.pricing),
             outputStructType="symbol string, msg_id bigint, quantity bigint, price float",
-            outputMode="Append",
-            timeMode="ProcessingTime",
+            stateStructType=f"{POSITION_STATE} struct<{HOLDING_SCHEMA}>, ticks array<bigint>",
+            outputMode="append",
+            timeoutConf=GroupStateTimeout.ProcessingTimeTimeout,
         )
         return trades.withColumn("arrived_at", F.current_timestamp()).unionByName(
             quarantine(parsed), allowMissingColumns=True
@@ -69,10 +86,9 @@ class LiveTradingJob(LiveJob):
 
     def outputs(self, batch: DataFrame) -> Mapping[str, DataFrame]:
         is_trade = F.col("problem").isNull()
-        bad_lines = batch.where(~is_trade).select("feed_name", "msg_id", "raw_line", "bad_field", "problem")
         return {
             (self.output_folder / "trades").path: batch.where(is_trade).select(*TRADE_COLUMNS),
-            (self.output_folder / "quarantine").path: bad_lines,
+            (self.output_folder / "quarantine").path: batch.where(~is_trade).select(*QUARANTINE_COLUMNS),
         }
 
     def result(self) -> DataFrame:
@@ -81,56 +97,32 @@ class LiveTradingJob(LiveJob):
 
 def look_up_live_positions(spark: SparkSession, state: str, symbols: Sequence[str]) -> DataFrame:
     """The current holdings of some symbols, read from the state folder of a `LiveTradingJob`."""
-    reader = spark.read.format("statestore").option("stateVarName", POSITION_STATE)
-    holdings = reader.load((Folder(spark, state) / CHECKPOINT).path).select("key.*", "value.*")
+    books = spark.read.format("statestore").load((Folder(spark, state) / CHECKPOINT).path)
+    holdings = books.select("key.symbol", f"value.groupState.{POSITION_STATE}.*").dropna(subset=["shares"])
     return holdings.where(F.col("symbol").isin(list(symbols))).select(*POSITION_COLUMNS)
 
 
-class _LiveBook(StatefulProcessor):
-    """Keeps a symbol's `Book` in the state store, with one timer for its next tick."""
-
-    def __init__(self, pricing: Pricing):
-        self._pricing = pricing
-
-    def init(self, handle: StatefulProcessorHandle) -> None:
-        self._handle = handle
-        self._holding = handle.getValueState(POSITION_STATE, HOLDING_SCHEMA)
-        self._ticks = handle.getValueState("ticks", "due_ms array<bigint>")
-
-    def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
-        now_ms = timerValues.getCurrentProcessingTimeInMs()
-        lines = pd.concat(rows, ignore_index=True).sort_values(["sent_us", "kind", "msg_id"])
-        book = self._load()
-        if book.ticks:
-            self._handle.deleteTimer(book.ticks[0])
-        traded = []
+def _trade(
+    pricing: Pricing, key: tuple, chunks: Iterator[pd.DataFrame], state: GroupState
+) -> Iterator[pd.DataFrame]:
+    """Bring one symbol's book up to the batch's time, apply its lines, and wake up for its next tick."""
+    now_ms = state.getCurrentProcessingTimeMs()
+    holding, ticks = state.getOption or (None, ())
+    book = Book(pricing, holding and Holding(*holding), ticks)
+    book.advance(now_ms)
+    if not state.hasTimedOut:
+        lines = pd.concat(chunks, ignore_index=True).sort_values(["sent_us", "kind", "msg_id"])
+        is_traded = []
         for line in lines.itertuples():
             met = book.apply(line.kind, now_ms, line.msg_id, line.quantity, line.price, line.due_ms)
             if now_ms < line.due_ms < LONG_MAX:
                 book.schedule(line.due_ms)
-            if met and met[0] == TRADED:
-                traded.append(line.Index)
-        self._store(book)
-        if traded:
-            yield lines.loc[traded, ["symbol", "msg_id", "quantity", "price"]]
-
-    def handleExpiredTimer(self, key, timerValues, expiredTimerInfo) -> Iterator[pd.DataFrame]:
-        book = self._load()
-        book.advance(timerValues.getCurrentProcessingTimeInMs())
-        self._store(book)
-        return iter(())
-
-    def _load(self) -> Book:
-        holding, ticks = self._holding.get(), self._ticks.get()
-        return Book(self._pricing, holding and Holding(*holding), ticks[0] if ticks else ())
-
-    def _store(self, book: Book) -> None:
-        if book.holding:
-            self._holding.update(book.holding.values())
-        else:
-            self._holding.clear()
-        if book.ticks:
-            self._ticks.update((book.ticks,))
-            self._handle.registerTimer(book.ticks[0])
-        else:
-            self._ticks.clear()
+            is_traded.append(met is not None and met[0] == TRADED)
+        yield lines.loc[is_traded, ["symbol", "msg_id", "quantity", "price"]]
+
+    if book.holding or book.ticks:
+        state.update((book.holding and book.holding.values(), book.ticks))
+    else:
+        state.remove()
+    if book.ticks:
+        state.setTimeoutDuration(min(book.ticks[0] - now_ms, DAY_MS))

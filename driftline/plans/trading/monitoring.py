@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from driftline.functions.times import HOUR_MS, MINUTE_MS, SECOND_MS
+from driftline.operators.latest import latest_per_key
 from driftline.operators.patterns import TIMEOUT, followed_by
 from driftline.plans.trading.lines import BIDS, POSITIONS, is_bad, is_position, parse_lines, valid
 from driftline.sources.feeds import BID_LINES, POSITION_LINES, by_name
@@ -41,7 +42,7 @@ class UnansweredPositionsJob(IncrementalJob):
         is_overdue = F.col("deadline") <= batch.clock
         batch.emit("alerts", unanswered.where(is_overdue).drop("feed_name"))
         # A bid of the very last instant also answers a position of that instant in the next batch.
-        last_bids = bids.where(F.col("arrived_at") >= batch.clock)
+        last_bids = latest_per_key(bids.where(F.col("arrived_at") >= batch.clock), ["symbol"], ["msg_id"])
         batch.keep("open", unanswered.where(~is_overdue).select(*columns).unionByName(last_bids))
 
 

@@ -22,6 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.datasource import DataSource, DataSourceStreamReader, InputPartition
 
+from driftline.operators.partitions import spread_by
 from driftline.storage.scratch import materialize
 
 SPLIT_BYTES = 64 * 2**20
@@ -56,7 +57,7 @@ def list_files(spark: SparkSession, path: str) -> DataFrame:
     )
     levels = [top]
     while not (folders := levels[-1].where("is_dir")).isEmpty():
-        levels.append(materialize(_spread(folders, "path").mapInPandas(list_children, _LISTING_SCHEMA)))
+        levels.append(materialize(spread_by(folders, "path").mapInPandas(list_children, _LISTING_SCHEMA)))
     return reduce(DataFrame.union, levels).where(~F.col("is_dir")).drop("is_dir")
 
 
@@ -79,7 +80,7 @@ def line_counts(spark: SparkSession, path: str, split_bytes: int = SPLIT_BYTES)
 
     offsets = F.sequence(F.lit(0), F.col("n_bytes") - 1, F.lit(split_bytes))
     splits = list_files(spark, path).where(F.col("n_bytes") > 0).withColumn("offset", F.explode(offsets))
-    return _spread(splits, "path", "offset").select(
+    return spread_by(splits, "path", "offset").select(
         "path", count_lines("path", "offset", "n_bytes").alias("n_lines")
     )
 
@@ -127,13 +128,6 @@ def _children(file_system: fs.FileSystem, folder: str, recursive: bool = False)
     return [entry for entry in entries if entry.type in (fs.FileType.File, fs.FileType.Directory)]
 
 
-def _spread(work: DataFrame, *by: str) -> DataFrame:
-    """Share out rows that are small but stand for much reading, which Spark would lump together."""
-    spark = work.sparkSession
-    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return work.repartition(max(partitions, spark.sparkContext.defaultParallelism), *by)
-
-
 class _FolderListings(DataSource):
     """A stream that gives a folder's whole listing in every batch."""
 

@@ -7,6 +7,7 @@ import uuid
 from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
+from functools import cached_property
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -47,6 +48,9 @@ class Folder:
         listing = self._file_system.listStatus(self._hadoop_path)
         return sorted(entry.getPath().getName() for entry in listing)
 
+    def n_bytes(self) -> int:
+        return self._file_system.getContentSummary(self._hadoop_path).getLength()
+
     def create(self) -> Folder:
         """Make the folder. If it wasn't there yet, it belongs to this process."""
         if not self.exists() and self._file_system.mkdirs(self._hadoop_path):
@@ -62,21 +66,21 @@ class Folder:
     def move_to(self, target: Folder) -> None:
         if target.exists() or not self._file_system.rename(self._hadoop_path, target._hadoop_path):
             raise OSError(f"cannot move {self.path} to {target.path}")
-        if self.path in _made_here:
-            _made_here.remove(self.path)
-            _made_here.add(target.path)
 
     def read(self, schema: StructType | str) -> DataFrame:
         """The Parquet files in the folder."""
         return self.spark.read.schema(schema).parquet(self.path)
 
-    def publish(self, name: str, rows: DataFrame) -> bool:
+    def publish(self, name: str, rows: DataFrame, *, discardable: bool = False) -> bool:
         """Write a Parquet subfolder that appears whole or not at all; false if it is there already."""
-        if (self / name).exists():
+        target = self / name
+        if target.exists():
             return False
-        draft = self.unique_child("_draft")
+        draft = self._draft()
         rows.write.parquet(draft.path)
-        draft.move_to(self / name)
+        draft.move_to(target)
+        if discardable:
+            _made_here.add(target.path)
         return True
 
     def read_json(self, name: str) -> dict:
@@ -90,7 +94,7 @@ class Folder:
         """Write a small file that appears whole or not at all, unless it is there already."""
         if (self / name).exists():
             return
-        draft = self / f"_draft-{uuid.uuid4().hex}"
+        draft = self._draft()
         stream = self._file_system.create(draft._hadoop_path, False)
         try:
             stream.write(json.dumps(content).encode())
@@ -102,19 +106,22 @@ class Folder:
         """Remove the folder if this process made it. Any other folder is left alone."""
         if self.path in _made_here:
             self._file_system.delete(self._hadoop_path, True)
-            inside = [path for path in _made_here.copy() if path.startswith(f"{self.path}/")]
-            _made_here.difference_update([self.path, *inside])
+            _made_here.remove(self.path)
 
     def discard_on_exit(self) -> None:
         """Remove the folder when the application ends, if this process made it."""
         if self.path in _made_here:
             self._file_system.deleteOnExit(self._hadoop_path)
 
-    @property
+    def _draft(self) -> Folder:
+        """A new child that Spark's readers pass over."""
+        return self / f"_draft-{uuid.uuid4().hex}"
+
+    @cached_property
     def _hadoop_path(self):
         return getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(self.path)
 
-    @property
+    @cached_property
     def _file_system(self):
         return self._hadoop_path.getFileSystem(self.spark._jsc.hadoopConfiguration())
 

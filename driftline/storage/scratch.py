@@ -7,18 +7,18 @@ import tempfile
 from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
-from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 
 from driftline.storage.folders import Folder
 
 _scope: ContextVar[list[Folder] | None] = ContextVar("scratch_scope", default=None)
+_application_paths: dict[tuple[str, str], str] = {}
 
 
 def scratch_folder(spark: SparkSession, label: str) -> Folder:
     """A new shared path that lasts until the application, or the enclosing scope, ends."""
-    folder = _application_folder(spark, _shared_path(spark)).unique_child(label)
+    folder = _application_folder(spark).unique_child(label)
     if (scope := _scope.get()) is not None:
         scope.append(folder)
     return folder
@@ -59,8 +59,11 @@ def _shared_path(spark: SparkSession) -> str:
     return context.getCheckpointDir()
 
 
-@cache
-def _application_folder(spark: SparkSession, shared_path: str) -> Folder:
-    folder = Folder(spark, shared_path).unique_child("driftline").create()
-    folder.discard_on_exit()
-    return folder
+def _application_folder(spark: SparkSession) -> Folder:
+    shared_path = _shared_path(spark)
+    key = spark.sparkContext.applicationId, shared_path
+    if key not in _application_paths:
+        folder = Folder(spark, shared_path).unique_child("driftline").create()
+        folder.discard_on_exit()
+        _application_paths[key] = folder.path
+    return Folder(spark, _application_paths[key])

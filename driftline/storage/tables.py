@@ -16,6 +16,9 @@ from driftline.storage.scratch import materialize
 
 _DEFINITION = "_table.json"
 
+# Opening one more folder takes about as long as reading so much.
+_OPEN_COST_BYTES = 4 * 2**20
+
 
 def empty_table(spark: SparkSession, schema: str) -> DataFrame:
     """No rows, in a form that lets the optimizer drop whatever is built on them."""
@@ -112,8 +115,8 @@ class KeyedTable:
             changes = changes.unionByName(gone, allowMissingColumns=True)
         definition = {"schema": self.schema, "keys": self.keys, "precedence": self.precedence}
         self.folder.publish_json(_DEFINITION, definition)
-        self.folder.publish(part.name, changes)
-        if len(self._live_parts()) > self.compact_every:
+        self.folder.publish(part.name, changes, discardable=True)
+        if self._is_worth_compacting():
             self.compact()
         return True
 
@@ -134,11 +137,18 @@ class KeyedTable:
         if len(live) < 2:
             return
         snapshot = live[-1]._replace(kind="snapshot")
-        self.folder.publish(snapshot.name, self._stamp(self._current(live), snapshot))
+        self.folder.publish(snapshot.name, self._stamp(self._current(live), snapshot), discardable=True)
         for part in self._parts():
             if part < live[0]:
                 (self.folder / part.name).discard()
 
+    def _is_worth_compacting(self) -> bool:
+        """Whether the changes cost half as much to read as the snapshot, which bounds all rewriting."""
+        oldest, *changes = (self.folder / part.name for part in self._live_parts())
+        if not changes or len(changes) % self.compact_every:
+            return False
+        return 2 * sum(part.n_bytes() + _OPEN_COST_BYTES for part in changes) >= oldest.n_bytes()
+
     def _parts(self) -> list[_Part]:
         return sorted(_Part.parse(name) for name in self.folder.names() if name[0].isdigit())
 

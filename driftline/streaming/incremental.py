@@ -33,6 +33,8 @@ log = logging.getLogger(__name__)
 
 _INPUT = "_input"
 _ARRIVAL = "_arrival_us"
+# The name of an extra input that sends the wall-clock time once per batch.
+_HEARTBEAT = "_heartbeat"
 # Written last, so its presence marks the saved state of a batch as complete.
 _MEMO = "_memo.json"
 
@@ -47,7 +49,7 @@ class MicroBatch:
     def __init__(self, job: IncrementalJob, number: int, rows: DataFrame, is_final: bool):
         self.number = number
         self.is_final = is_final
-        self.is_empty = True
+        self.is_empty = False
         self._job = job
         self._rows = rows
         self._writes: list[Callable[[], None]] = []
@@ -79,11 +81,16 @@ class MicroBatch:
         return table.lookup(wanted, before_batch=self.number)
 
     def upsert(self, table: KeyedTable, rows: DataFrame, delete: DataFrame | None = None) -> None:
-        self._writes.append(partial(table.upsert, rows, self.number, delete=delete))
+        if delete is not None or not self._is_idle(rows):
+            self._writes.append(partial(table.upsert, rows, self.number, delete=delete))
 
     def emit(self, name: str, rows: DataFrame) -> None:
         """Append rows to the job's output of that name."""
-        self._writes.append(partial(self._job.written(name).append, rows, self.number))
+        table = self._job.written(name)
+        if self._is_idle(rows):
+            table.declare(rows.schema)
+        else:
+            self._writes.append(partial(table.append, rows, self.number))
 
     def set_aside(self, name: str, rows: DataFrame, reason: Column) -> DataFrame:
         """Emit the new rows that have a `reason` to be left out, and give the others."""
@@ -93,27 +100,26 @@ class MicroBatch:
         self.emit(name, judged.where(F.col("reason").isNotNull()))
         return judged.where(F.col("reason").isNull()).drop("reason")
 
-    def advance_clock(self, hold_back_ms: int) -> None:
+    def advance_clock(self) -> None:
         """Move the clock to the latest arrival, less what a slower input may still deliver."""
-        spans = self._rows.groupBy(_INPUT).agg(F.min(_ARRIVAL), F.max(_ARRIVAL)).collect()
+        arrivals = self._rows.groupBy(_INPUT).agg(F.min(_ARRIVAL), F.max(_ARRIVAL)).collect()
+        spans = {name: (earliest, latest) for name, earliest, latest in arrivals}
+        heartbeat = spans.pop(_HEARTBEAT, None)
         reached = self.memo.setdefault("reached_us", {})
-        for name, earliest, latest in spans:
+        for name, (earliest, latest) in spans.items():
             if earliest < self.memo.get("clock_us", earliest):
-                log.warning("rows of %s came behind the job's clock; raise hold_back_ms", name)
+                log.warning("rows of %s came behind the job's clock and are taken out of order", name)
             reached[name] = max(latest, reached.get(name, latest))
+
         if reached:
-            self.memo["clock_us"] = max(reached.values()) - hold_back_ms * 1000
+            self._move_clock(max(reached.values()) - self._job.hold_back_ms * 1000)
         if reached.keys() == self._job.inputs.keys():
-            self.memo["clock_us"] = max(self.memo["clock_us"], min(reached.values()))
-
+            self._move_clock(min(reached.values()))
+        # A job that still has input may be working off a backlog, which the wall clock would overtake.
+        if heartbeat and not spans:
+            self._move_clock(heartbeat[0])
         self.is_empty = not spans and not self.memo.get("holds_back")
-        if self.memo.get("holds_back"):
-            self._rows = self.with_kept("held_back", self._rows)
-        self.memo["holds_back"] = hold_back_ms > 0
-        if hold_back_ms:
-            is_due = F.timestamp_micros(_ARRIVAL) < self.clock
-            self.keep("held_back", self._rows.where(~is_due))
-            self._rows = self._rows.where(is_due)
+        self._hold_back()
 
     def commit(self) -> None:
         """Carry out the writes, mark the batch as done and free the state that it supersedes."""
@@ -122,6 +128,23 @@ class MicroBatch:
         self._after.publish_json(_MEMO, {**self.memo, "is_final": self.is_final})
         self._job.saved_batch(self.number - 2).discard()
 
+    def _move_clock(self, micros: int) -> None:
+        self.memo["clock_us"] = max(micros, self.memo.get("clock_us", micros))
+
+    def _hold_back(self) -> None:
+        """Take up the rows that were held back, and hold back those that the clock hasn't passed."""
+        if self.memo.get("holds_back"):
+            self._rows = self.with_kept("held_back", self._rows)
+        self.memo["holds_back"] = self._job.hold_back_ms > 0
+        if self.memo["holds_back"]:
+            is_due = F.timestamp_micros(_ARRIVAL) < self.clock
+            self.keep("held_back", self._rows.where(~is_due))
+            self._rows = self._rows.where(is_due)
+
+    def _is_idle(self, output: DataFrame) -> bool:
+        """Whether a batch without input has no output either, so that silence leaves no files."""
+        return self.is_empty and not self.is_final and output.isEmpty()
+
 
 @dataclass(kw_only=True)
 class IncrementalJob(StreamJob):
@@ -131,6 +154,10 @@ class IncrementalJob(StreamJob):
     files of one input can land up to some time later than those of another, set `hold_back_ms` to
     that time: rows then wait until all inputs have passed them, but never longer, so that a silent
     input stops nothing.
+
+    The job's clock is the latest arrival. With `wall_clock_lag_ms` set it also moves while all
+    inputs are silent, that far behind the wall clock, so that deadlines pass without new rows. The
+    lag must cover the time that a row takes from its arrival to the job's input.
     """
 
     main_output: ClassVar[str]
@@ -138,6 +165,7 @@ class IncrementalJob(StreamJob):
     waits_for_input: ClassVar[bool] = True
 
     hold_back_ms: int = 0
+    wall_clock_lag_ms: int | None = None
 
     @abstractmethod
     def step(self, batch: MicroBatch) -> None:
@@ -146,10 +174,11 @@ class IncrementalJob(StreamJob):
     def writer(self, streams: Mapping[str, DataFrame]) -> DataStreamWriter:
         if self._is_finished():
             raise ValueError(f"the job at {self.state_folder.path} was finished and takes no more input")
+        merged = self._merge(streams)
+        if self.wall_clock_lag_ms is not None:
+            merged = merged.unionByName(self._heartbeats(), allowMissingColumns=True)
         # Batch 0 is left free for a state that is prepared ahead of the stream.
-        return self._merge(streams).writeStream.foreachBatch(
-            lambda rows, batch_id: self._run(rows, batch_id + 1, is_final=False)
-        )
+        return merged.writeStream.foreachBatch(lambda rows, number: self._run(rows, number + 1, is_final=False))
 
     def finish(self) -> Self:
         if self.query is not None and self.query.isActive:
@@ -194,7 +223,7 @@ class IncrementalJob(StreamJob):
         try:
             with scratch_scope():
                 batch = MicroBatch(self, number, rows, is_final)
-                batch.advance_clock(self.hold_back_ms)
+                batch.advance_clock()
                 if self.waits_for_input or number == 1 or not (is_final and batch.is_empty):
                     self.step(batch)
                 batch.commit()
@@ -208,6 +237,12 @@ class IncrementalJob(StreamJob):
         )
         return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), tagged)
 
+    def _heartbeats(self) -> DataFrame:
+        """One row per batch. Spark logs a batch's time, so a batch that comes again sees the same."""
+        beats = self.spark.readStream.format("rate-micro-batch").load(rowsPerBatch=1, numPartitions=1)
+        lagging = F.unix_micros(F.current_timestamp()) - self.wall_clock_lag_ms * 1000
+        return beats.select(F.lit(_HEARTBEAT).alias(_INPUT), lagging.alias(_ARRIVAL))
+
     def _no_rows(self) -> DataFrame:
         return self._merge({name: empty_table(self.spark, f.schema) for name, f in self.inputs.items()})
 

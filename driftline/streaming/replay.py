@@ -7,6 +7,7 @@ from typing import TypeVar
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from driftline.functions.search import count_at_most
 from driftline.sources.loads import split_into_loads
 from driftline.storage.folders import run_together
 from driftline.storage.scratch import scratch_folder
@@ -18,8 +19,8 @@ Job = TypeVar("Job", bound=StreamJob)
 def replay(job: Job, data_dir: str, *, runs: int = 1) -> Job:
     """Stream a folder of recordings through the job, to the end of input.
 
-    A single run reads the recordings where they lie. With more, each gets an equal stretch of the
-    recorded time, and in between the job is stopped and resumed from its saved state.
+    A single run reads the recordings where they lie. With more, each gets the next equal share of
+    the rows, and in between the job is stopped and resumed from its saved state.
     """
     if runs == 1:
         job.catch_up(**{name: feed.path_in(data_dir) for name, feed in job.inputs.items()})
@@ -37,14 +38,13 @@ def recordings(job: StreamJob, data_dir: str) -> dict[str, DataFrame]:
 def deliveries(
     job: StreamJob, recorded: Mapping[str, DataFrame], count: int
 ) -> Iterator[dict[str, str]]:
-    """Land the rows in a folder per input, in `count` stretches of time; yield the folders each time."""
+    """Land the rows in a folder per input, in `count` successive loads; yield the folders each time."""
     clocks = {name: F.unix_micros(job.inputs[name].clock).alias("micros") for name in recorded}
     arrivals = reduce(DataFrame.union, (rows.select(clocks[name]) for name, rows in recorded.items()))
-    first, last = arrivals.agg(F.min("micros"), F.max("micros")).fillna(0).first()
-    stretch = (last - first) // count + 1
+    shares = [load_no / count for load_no in range(count)]
+    cuts = (arrivals.agg(F.percentile_approx("micros", shares, 10 * count)).first()[0] or [])[1:]
     splits = (
-        partial(split_into_loads, rows, F.call_function("div", clocks[name] - first, F.lit(stretch)))
-        for name, rows in recorded.items()
+        partial(split_into_loads, rows, count_at_most(cuts, clocks[name])) for name, rows in recorded.items()
     )
     loads = run_together(job.spark, splits)
     inboxes = {name: scratch_folder(job.spark, name).create() for name in recorded}

@@ -25,7 +25,8 @@ def test_a_named_query_is_written_to_a_folder(spark, small_dir, output):
 def test_trading_from_bootstrap_to_lookup(spark, small_dir, output, tmp_path):
     positions, bids, state = POSITION_LINES.path_in(small_dir), BID_LINES.path_in(small_dir), str(tmp_path / "state")
     places = ["--output", output, "--state", state]
-    main(["bootstrap-trading", "--position-lines", positions, "--bid-lines", bids, "--handover", "2025-03-10T23:00", *places])
+    history = ["--position-lines", positions, "--bid-lines", bids]
+    main(["bootstrap-trading", *history, "--handover", "2025-03-10T23:00", *places])
     main(["trading", "--input", "position_lines", positions, "--input", "bid_lines", bids, *places])
     assert_result_of("trading_stream", spark.read.parquet(f"{output}/trades").drop("batch"), small_dir)
 
@@ -42,7 +43,8 @@ def test_settings_and_any_number_of_feeds_reach_the_job(spark, output, inboxes_f
 
 
 def test_gauges_and_rows_are_printed(small_dir, output, capsys):
-    main(["parse-ticks", "--input", "counter_ticks", COUNTER_TICKS.path_in(small_dir), "--output", output, "--show", "1"])
+    ticks = COUNTER_TICKS.path_in(small_dir)
+    main(["parse-ticks", "--input", "counter_ticks", ticks, "--output", output, "--show", "1"])
     printed = capsys.readouterr().out
     assert 'parsed_ticks {"n_texts": ' in printed
     assert "tick_text" in printed

@@ -3,9 +3,10 @@ from datetime import UTC, datetime
 
 import pytest
 
-from driftline.plans.files.counts import count_lines, count_words, line_count_report, texts_in_memory
+from driftline.plans.files.counts import count_lines, count_words, line_count_report
 from driftline.plans.files.streams import IngestJob, MissingMarkerJob, NewEntriesJob, RunningWordCountJob
 from driftline.sources.folders import line_counts
+from driftline.sources.texts import text_lines, texts_in_memory
 from tests.comparing import assert_rows
 
 # Names that Spark's own file sources would skip, unpack or read as patterns, and their lines.
@@ -35,6 +36,11 @@ def test_words_of_texts_in_memory(spark):
     assert_rows(count_words(texts), [("to", 2), ("be", 2), ("or", 2), ("not", 2), *once])
 
 
+def test_text_files_give_a_row_per_line(spark, folder):
+    (folder / "more.txt").write_bytes(b"lone\rreturn\r\n\nend")
+    assert_rows(text_lines(spark, str(folder)), [("one",), ("two",), ("lone\rreturn",), ("",), ("end",)])
+
+
 def test_lines_are_counted_in_files_of_any_name_and_depth(spark, folder):
     assert line_count_report(count_lines(spark, str(folder))) == "lineCount = 7"
     assert_rows(count_lines(spark, (folder / ".hidden").as_uri()), [(1,)])
@@ -54,7 +60,8 @@ def test_splitting_files_changes_no_count(spark, folder):
 def test_a_watched_folder_reports_each_new_name_once(spark, folder, output):
     def names_after_a_run() -> list[str]:
         job = NewEntriesJob(spark, output)
-        return sorted(row.entry_name for row in job.catch_up(folder_entries=job.entries_of(str(folder))).result().collect())
+        job.catch_up(folder_entries=job.entries_of(str(folder)))
+        return sorted(row.entry_name for row in job.result().collect())
 
     assert names_after_a_run() == []
     (folder / "_empty").touch()

@@ -30,7 +30,8 @@ def test_a_window_is_written_when_both_feeds_have_closed_it(spark, output, inbox
     maps = [(6, 1, 7, at(2)), (7, 1, 7, at(3)), (10_001, 1, 0, at(3))]
     job.catch_up(**inboxes.land(map_events=maps, feed_marks=marks(9999, 2)))
     assert_rows(job.result(), [(1, 0, 7, "5", "6")])
-    assert_rows(job.written("rejected").read().select("event_ms", "reason"), [(7, "late"), (10_001, "reserved_session")])
+    reasons = job.written("rejected").read().select("event_ms", "reason")
+    assert_rows(reasons, [(7, "late"), (10_001, "reserved_session")])
 
 
 def test_a_late_session_replaces_the_sessionless_row(spark, output, inboxes_for):

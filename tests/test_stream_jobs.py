@@ -1,5 +1,7 @@
 """When streaming jobs write, what they keep, and how they get over failures and misuse."""
 
+from datetime import UTC, datetime, timedelta
+
 import pytest
 from pyspark.errors import StreamingQueryException
 
@@ -120,6 +122,21 @@ def test_alerts_come_with_any_later_event_and_old_state_is_freed(spark, output,
     assert (job.state_folder / "batches").names() == ["3", "4"]
 
 
+def test_the_wall_clock_raises_an_alert_while_the_stream_is_silent(spark, output, inboxes_for):
+    job = AbsenceJob(spark, output, timeout_ms=4000, wall_clock_lag_ms=500, interval_ms=50)
+    now = datetime.now(UTC)
+    events = [(1, 7, now), (2, 8, now), (3, 8, now)]
+    query = job.start(**inboxes_for(job).land(watched_events=events))
+    try:
+        while not query.lastProgress or job.result().isEmpty():
+            assert not query.awaitTermination(0.2) and datetime.now(UTC) < now + timedelta(minutes=2)
+    finally:
+        query.stop()
+    assert datetime.now(UTC) >= now + timedelta(milliseconds=4500)
+    assert_rows(job.result(), [(1, 7, now, now + timedelta(seconds=4))])
+    assert sum(name.startswith("batch=") for name in job.written("alerts").folder.names()) == 2
+
+
 def test_a_running_job_picks_up_new_files(spark, output, inboxes_for):
     job = CountWindowJob(spark, output, size=3, slide=2, interval_ms=50)
     inboxes = inboxes_for(job)

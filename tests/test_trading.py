@@ -131,7 +131,8 @@ def test_the_position_table_follows_lines_and_ticks(spark, output, inboxes_for):
     # The bad line moves no clock, and the bid for X lets two ticks of the quiet Y fire.
     job.catch_up(**inboxes.land(bid_lines=[(1, "X,5,2", at(7000)), (2, "X,5", at(99_000))]))
     assert_rows(job.result().select("symbol", "ask_price"), [("Y", 2.0)])
-    assert_rows(job.written("quarantine").read(), [("positions", 3, "?", 2, "missing"), ("bids", 2, "X,5", 3, "missing")])
+    bad_lines = [("positions", 3, "?", 2, "missing"), ("bids", 2, "X,5", 3, "missing")]
+    assert_rows(job.written("quarantine").read(), bad_lines)
 
 
 def test_a_bar_is_written_when_its_minute_is_over(spark, output, inboxes_for):
