@@ -17,7 +17,11 @@ def count_at_most(ascending: Sequence, value: Column, element_type: str = "bigin
     elements = constant_array(ascending, element_type)
     strides = [1 << bit for bit in reversed(range(len(ascending).bit_length()))]
 
-    def advance(count: Column, stride: Column) -> Column:
-        return F.when(F.get(elements, count + stride - 1) <= value, count + stride).otherwise(count)
+    def search(sought: Column) -> Column:
+        def advance(count: Column, stride: Column) -> Column:
+            return F.when(F.get(elements, count + stride - 1) <= sought, count + stride).otherwise(count)
 
-    return F.aggregate(constant_array(strides, "int"), F.lit(0), advance)
+        return F.aggregate(constant_array(strides, "int"), F.lit(0), advance)
+
+    # As a lambda's argument the value is computed once, not once per stride.
+    return F.transform(F.array(value), search)[0]

@@ -9,7 +9,7 @@ from driftline.operators.scan import running_min, scan
 from driftline.operators.timeline import Timeline
 from driftline.plans.enrichment.join import usable
 from driftline.storage.folders import Folder
-from driftline.storage.scratch import scratch_scope
+from driftline.storage.scratch import materialize, scratch_scope
 from driftline.storage.tables import KeyedTable
 
 _SCHEMA = (
@@ -36,13 +36,13 @@ class CustomerHistory:
         with scratch_scope():
             stored = self._table.lookup(incoming.select("customer_id"))
             stored = stored.withColumn("stored", F.struct("msg_id", "valid_to_ms"))
-            rows = stored.unionByName(incoming, allowMissingColumns=True)
-            versions = (
-                rows.groupBy(*_VERSION)
+            versions = materialize(
+                stored.unionByName(incoming, allowMissingColumns=True)
+                .groupBy(*_VERSION)
                 .agg(F.max(source).alias("source"), F.max("stored").alias("stored"))
                 .select(*_VERSION, "source.*", "stored")
             )
-            timeline = Timeline.of(rows, ["customer_id"], ["valid_from_ms"], descending=True)
+            timeline = Timeline.of(versions, ["customer_id"], ["valid_from_ms"], descending=True)
             next_start = running_min(F.col("valid_from_ms"), inclusive=False)
             periods = scan(versions, timeline, valid_to_ms=next_start)
             is_unchanged = F.col("stored").eqNullSafe(F.struct("msg_id", "valid_to_ms"))

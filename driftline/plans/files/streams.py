@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from driftline.functions.text import lines, words
 from driftline.functions.times import MINUTE_MS, add_millis, epoch_micros, instant
+from driftline.operators.partitions import spread_if_narrow
 from driftline.sources.feeds import FOLDER_ENTRIES, by_name
 from driftline.sources.folders import watch_folder
 from driftline.storage.scratch import materialize
@@ -112,7 +113,8 @@ class FrequentWordsJob(FolderWatcher, IncrementalJob):
     capacity: int = 8000
 
     def step(self, batch: MicroBatch) -> None:
-        arrived = _files(batch[FOLDER_ENTRIES.name]).select(
+        texts = spread_if_narrow(_files(batch[FOLDER_ENTRIES.name]).select("file_text"))
+        arrived = texts.select(
             F.explode(words(F.col("file_text"))).alias("word"), F.lit(1).cast("bigint").alias("n")
         )
         counters = materialize(batch.with_kept("counters", arrived).groupBy("word").agg(F.sum("n").alias("n")))
