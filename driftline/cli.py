@@ -49,6 +49,7 @@ from driftline.session import build_session
 from driftline.sources.feeds import BID_LINES, CUSTOMER_UPDATES, DOCUMENTS, OBSERVATIONS, POSITION_LINES
 from driftline.sources.sockets import socket_lines
 from driftline.sources.texts import text_lines, texts_in_memory
+from driftline.storage.scratch import scratch_path
 from driftline.storage.tables import KeyedTable
 from driftline.streaming.job import Source, StreamJob
 
@@ -179,6 +180,14 @@ def _table(spark: SparkSession, args: argparse.Namespace) -> None:
     _deliver(KeyedTable.open(spark, args.table).read(), args)
 
 
+def _tail(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Print the rows of a folder that some job appends to, batch by batch."""
+    rows = spark.readStream.schema(spark.read.parquet(args.table).schema).parquet(args.table)
+    console = rows.writeStream.format("console").options(truncate=False, numRows=args.show)
+    console = console.option("checkpointLocation", scratch_path(spark, "tail"))
+    (console if args.follow else console.trigger(availableNow=True)).start().awaitTermination()
+
+
 def _word_count(spark: SparkSession, args: argparse.Namespace) -> None:
     """Count the words of a Parquet table's `text` column, of text files, or of the arguments."""
     if args.text:
@@ -235,6 +244,10 @@ def _parser() -> argparse.ArgumentParser:
     texts.add_argument("--files", metavar="PATH")
     texts.add_argument("--text", nargs="+")
 
+    tail = add("tail", _tail, "--table")
+    tail.add_argument("--follow", action="store_true", help="keep printing as rows are appended")
+    tail.add_argument("--show", type=int, default=50, metavar="N", help="rows to print of each batch")
+
     add("line-count", _line_count, "--input")
     add("merge-history", _merge_history, "--load", "--table")
     add("merge-last-values", _merge_last_values, "--load", "--table")

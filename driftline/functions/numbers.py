@@ -61,6 +61,13 @@ def wide_sum(number: Column) -> Column:
     return F.sum(number.cast(WIDE_INTEGER))
 
 
+def array_sum(numbers: Column) -> Column:
+    """The exact sum of an array of integers. The wide type is used only if 64 bits overflow."""
+    quick = F.aggregate(numbers, F.lit(0).cast("bigint"), lambda total, number: F.try_add(total, number))
+    wide = F.aggregate(numbers, F.lit(0).cast(WIDE_INTEGER), lambda total, number: total + number)
+    return F.coalesce(quick, wide)
+
+
 def narrow(number: Column) -> Column:
     """A wide integer as a 64-bit one; null if it doesn't fit."""
     return number.try_cast("bigint")

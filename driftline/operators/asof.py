@@ -4,7 +4,7 @@ No pairs of rows are formed. Both sides are merged into one timeline, along whic
 so far is carried.
 """
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 from functools import reduce
 from operator import or_
 
@@ -12,8 +12,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType, TimestampType
 
+from driftline.functions.nulls import is_true, present
 from driftline.operators.blocks import prefix_blocks, prefix_blocks_holding
 from driftline.operators.scan import running_max, running_min, running_sum, scan
+from driftline.operators.skew_join import join_per_key
 from driftline.operators.timeline import Timeline
 from driftline.storage.scratch import materialize
 
@@ -64,7 +66,7 @@ def known_asof_join(
     For every entry of `known_by`, a left row gets a struct column of that name: among the right
     rows of its key with `right_time <= left_time` and `right_known <=` the entry's moment, the one
     with the greatest `prefer` columns. It is null if there is none, or if the moment is null.
-    `left_id` must be unique and never null.
+    `prefer` must begin with `right_time`, and `left_id` must be unique and never null.
 
     A plain as-of join answers most rows, because its match was known in time. The others are
     searched for in O(log n) blocks of their key's history. The work is done at once, so the result
@@ -84,7 +86,11 @@ def known_asof_join(
 
     known_at = F.col("_known")
     in_time = {name: F.when(known_at <= at, F.col(_BEST)) for name, at in known_by.items()}
-    is_open = reduce(or_, (known_at > at for at in known_by.values())).eqNullSafe(True)
+    is_open = is_true(reduce(or_, (known_at > at for at in known_by.values())))
+    settled = matched.where(~is_open).withColumns(in_time).select(*left.columns, *known_by)
+    if matched.where(is_open).isEmpty():
+        return settled
+
     moments = F.map_from_arrays(F.lit(list(known_by)), F.array(*known_by.values()))
     questions = (
         matched.where(is_open)
@@ -104,8 +110,7 @@ def known_asof_join(
         .join(found, left_id, "left")
         .withColumns({name: F.coalesce(match, name) for name, match in in_time.items()})
     )
-    settled = matched.where(~is_open).withColumns(in_time)
-    return settled.unionByName(searched).select(*left.columns, *known_by)
+    return settled.union(searched.select(*settled.columns))
 
 
 def _search_blocks(
@@ -114,7 +119,7 @@ def _search_blocks(
     on: Sequence[str],
     known: str,
     prefer: Sequence[str],
-    make_timeline: Callable[..., Timeline] = Timeline.uncut,
+    has_hot_keys: bool = False,
 ) -> DataFrame:
     """Candidate answers, of which each question's best is the right one.
 
@@ -123,12 +128,13 @@ def _search_blocks(
     moment matters, which makes it an ordinary as-of join.
     """
     reach = questions.groupBy(*on).agg(F.max("_rank").alias("_reach"))
-    offers = prefix_blocks_holding(history.join(reach, list(on)), "_rank", "_reach", into="_block")
+    asked_for = join_per_key(history, reach, on) if has_hot_keys else history.join(reach, list(on))
+    offers = prefix_blocks_holding(asked_for, "_rank", "_reach", into="_block")
     asks = prefix_blocks(questions, "_rank", into="_block")
     keys = [*on, "_block"]
     rows, order = _interleave(asks, offers.drop("_reach"), keys, ["_moment"], [known], prefer, _BEST)
-    candidates = _carry_best(rows, make_timeline(rows, keys, order), _BEST)
-    return candidates.dropna(subset=[_BEST]).select(*questions.columns, _BEST)
+    timeline = Timeline.of(rows, keys, order) if has_hot_keys else Timeline.uncut(rows, keys, order)
+    return _carry_best(rows, timeline, _BEST).where(present(_BEST)).select(*questions.columns, _BEST)
 
 
 def _search_long_histories(
@@ -138,12 +144,12 @@ def _search_long_histories(
 
     If the best of all rows known by the moment lies within the question's range, it is the answer.
     """
-    tried = asof_join(
-        questions, history, on=on, left_time=["_moment"], right_time=[known], prefer=prefer, into=_BEST
+    history = materialize(history)
+    tried = materialize(
+        asof_join(questions, history, on=on, left_time=["_moment"], right_time=[known], prefer=prefer, into=_BEST)
     )
-    tried = materialize(tried)
     is_in_range = F.col(_BEST)["_rank"] <= F.col("_rank")
-    rest = _search_blocks(tried.where(~is_in_range).drop(_BEST), history, on, known, prefer, Timeline.of)
+    rest = _search_blocks(tried.where(~is_in_range).drop(_BEST), history, on, known, prefer, has_hot_keys=True)
     return tried.where(is_in_range).unionByName(rest)
 
 
@@ -160,7 +166,7 @@ def _interleave(
     """Both sides as one table, with the right rows packed into a struct, and its order."""
     times = [f"_time{place}" for place in range(len(left_time))]
     rest = [name for name in right.columns if name not in (*on, *prefer)]
-    records = right.dropna(subset=[*on, *right_time]).select(
+    records = right.where(present(*on, *right_time)).select(
         *on,
         *(F.col(name).alias(time) for name, time in zip(right_time, times, strict=True)),
         F.lit(1 if descending else -1).alias(_SIDE),

@@ -3,12 +3,13 @@
 The method is the alternation of large and small stars from Kiveris et al., "Connected Components
 in MapReduce and Beyond" (SoCC 2014). It needs few passes even for long chains, and the number of
 links never grows. A node's neighbours are never gathered: its least neighbour is a partial
-aggregate, and the join back is one that adaptive execution can split for a hub.
+aggregate, and a hub's links are joined with it where they lie.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from driftline.operators.skew_join import join_per_key
 from driftline.storage.scratch import materialize
 
 
@@ -20,21 +21,22 @@ def component_roots(links: DataFrame, one: str, other: str) -> DataFrame:
         .distinct()
     )
     while not _only_stars(edges):
-        edges = materialize(_small_stars(_large_stars(edges)))
+        edges = materialize(_small_stars(_large_stars(edges), same_highs=edges))
     return edges.toDF("node", "root")
 
 
 def _large_stars(edges: DataFrame) -> DataFrame:
     """Link the higher neighbours of each node to its least neighbour instead."""
     least = edges.groupBy(F.col("high").alias("low")).agg(F.min("low").alias("least"))
-    return edges.join(least, "low", "left").select("high", F.coalesce("least", "low").alias("low"))
+    return join_per_key(edges, least, ["low"], "left").select("high", F.coalesce("least", "low").alias("low"))
 
 
-def _small_stars(edges: DataFrame) -> DataFrame:
+def _small_stars(edges: DataFrame, same_highs: DataFrame) -> DataFrame:
     """Link each node and its lower neighbours to the least of them."""
     least = edges.groupBy("high").agg(F.min("low").alias("least"))
     moved = F.when(F.col("low") == F.col("least"), F.col("high")).otherwise(F.col("low"))
-    return edges.join(least, "high").select(moved, "least").toDF("high", "low").distinct()
+    joined = join_per_key(edges, least, ["high"], sample_from=same_highs)
+    return joined.select(moved, "least").toDF("high", "low").distinct()
 
 
 def _only_stars(edges: DataFrame) -> bool:

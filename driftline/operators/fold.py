@@ -17,7 +17,7 @@ import json
 from collections import deque
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
-from itertools import groupby, islice
+from itertools import count, groupby, islice
 from operator import itemgetter
 from typing import Any, Protocol
 
@@ -41,6 +41,8 @@ _SAVED = "_saved"
 
 # Slices cost extra passes through Python here, so they are larger than those of a window.
 _COARSENESS = 8
+# If more passes are needed, the hot rows are stored by slice, so that each reads only its own.
+_USUAL_PASSES = 3
 _OUTPUT_BATCH_ROWS = 10_000
 
 
@@ -102,7 +104,7 @@ def _settle_handovers(hot: DataFrame, timeline: Timeline, runner: _Runner) -> Da
     change = F.when(F.col("_is_first") | (F.col("ended") != F.col("began")), F.col("ended"))
     guess = F.last(change, ignorenulls=True).over(along_key.rowsBetween(Window.unboundedPreceding, -1))
     endings = materialize(run(hot))
-    while True:
+    for n_passes in count(1):
         slices = endings.withColumn("_is_first", F.lag(SLICE).over(along_key).isNull()).withColumns(
             {_SAVED: guess, "_next": F.lead(SLICE).over(along_key)}
         )
@@ -112,6 +114,8 @@ def _settle_handovers(hot: DataFrame, timeline: Timeline, runner: _Runner) -> Da
         numbers = [row[SLICE] for row in stale.select(SLICE).collect()]
         if not numbers:
             return as_rows(resumed, _RESUME).union(as_rows(slices.where(unfinished), _UNFINISHED))
+        if n_passes == _USUAL_PASSES:
+            hot = materialize(hot.repartition(SLICE).sortWithinPartitions(SLICE))
         again = F.col(SLICE).isin(numbers)
         seeded = hot.unionByName(as_rows(resumed, _RESUME), allowMissingColumns=True)
         endings = materialize(endings.where(~again).union(run(seeded.where(again))))

@@ -69,7 +69,10 @@ def row_number() -> Running:
 
 
 def scan(rows: DataFrame, timeline: Timeline, **measures: Running | Trailing) -> DataFrame:
-    """Add a column for each measure, computed per key in the timeline's order."""
+    """Add a column for each measure, computed per key in the timeline's order.
+
+    Hot keys are read twice, so `rows` must be the same each time that they are computed.
+    """
     rows = timeline.sliced(rows).withColumns({name: m.value for name, m in measures.items()})
     seeded = rows.withColumn(_ROLE, F.lit(_DATA))
     if timeline.cuts:

@@ -9,6 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from driftline.functions.nulls import present
 from driftline.functions.search import constant_array
 from driftline.functions.times import add_millis
 from driftline.operators.anchored_windows import anchored_windows
@@ -73,7 +74,7 @@ def compare_timeouts(events: DataFrame, timeouts_ms: Sequence[int] = CANDIDATE_T
 
 def _intervals(events: DataFrame, timeouts_ms: Sequence[int], weight: Column | None = None) -> DataFrame:
     windows = anchored_windows(
-        events.dropna(subset=["entity_id"]),
+        events.where(present("entity_id")),
         key="entity_id",
         time="arrived_at",
         event_id="msg_id",

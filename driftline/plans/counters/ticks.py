@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from driftline.functions.nulls import present
 from driftline.functions.numbers import WIDE_INTEGER, floor_to, narrow, parse_long
 from driftline.functions.times import MINUTE_MS, SECOND_MS
 from driftline.operators.patterns import merge_runs
@@ -13,7 +14,7 @@ from driftline.sources.feeds import ARRIVAL_ORDER
 
 def numbers(ticks: DataFrame) -> DataFrame:
     """The rows whose text is a 64-bit number, with that number as `tick`."""
-    return ticks.withColumn("tick", parse_long(F.col("tick_text"))).drop("tick_text").dropna(subset=["tick"])
+    return ticks.withColumn("tick", parse_long(F.col("tick_text"))).drop("tick_text").where(present("tick"))
 
 
 def single_windows(numbered: DataFrame, length_ms: int) -> DataFrame:
@@ -76,7 +77,7 @@ def silences(ticks: DataFrame, longer_than_ms: int = MINUTE_MS) -> DataFrame:
     timeline = Timeline.of(arrivals.withColumn("sign", F.lit(0)), [], ["last", "sign"])
     return (
         scan(rows, timeline, n_so_far=running_sum(F.col("count")))
-        .dropna(subset=["sign"])
+        .where(present("sign"))
         .groupBy(
             "feed_name",
             F.timestamp_micros("began").alias("silent_from"),

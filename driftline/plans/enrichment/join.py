@@ -5,6 +5,7 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from driftline.functions.nulls import present
 from driftline.functions.times import END_OF_TIME_US, instant
 from driftline.operators.asof import asof_join, known_asof_join
 from driftline.sources.feeds import CUSTOMER_UPDATES, TRADES
@@ -25,7 +26,7 @@ TRADE_COLUMNS = ("trade_ms", "customer_id", "trade_info")
 
 def usable(updates: DataFrame) -> DataFrame:
     """The updates that name a customer and a time."""
-    return updates.dropna(subset=["customer_id", "update_ms"])
+    return updates.where(present("customer_id", "update_ms"))
 
 
 def answer(match: Column) -> Column:

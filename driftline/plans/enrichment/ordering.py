@@ -4,6 +4,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import functions as F
 
+from driftline.functions.nulls import is_true
 from driftline.functions.times import MINUTE_MS, add_millis
 from driftline.operators.latest import latest_per_key
 from driftline.operators.scan import running_max, running_sum, scan
@@ -76,7 +77,7 @@ class ResentTradesJob(IncrementalJob):
         trades = batch.with_kept("remembered", batch[TRADES.name].withColumn("is_new", F.lit(True)))
         timeline = Timeline.of(trades, TRADE_COLUMNS, ARRIVAL_ORDER)
         copies = scan(trades, timeline, previous_at=running_max(F.col("arrived_at"), inclusive=False))
-        is_resent = (F.col("arrived_at") < add_millis("previous_at", self.memory_ms)).eqNullSafe(True)
+        is_resent = is_true(F.col("arrived_at") < add_millis("previous_at", self.memory_ms))
         batch.emit("trades", copies.where(F.col("is_new") & ~is_resent).drop("is_new", "previous_at"))
 
         recent = trades.where(add_millis("arrived_at", self.memory_ms) > batch.clock)

@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from driftline.functions.nulls import present
 from driftline.functions.numbers import floor_to
 from driftline.functions.times import HOUR_MS, MINUTE_MS, period_start
 from driftline.operators.scan import running_sum, scan
@@ -33,7 +34,7 @@ def activity_by_tier(trades: DataFrame, updates: DataFrame, period_ms: int = HOU
     info = F.col("customer_info")
     first_entry = F.substring_index(info, ";", 1)
     enriched = enrich_trades(
-        trades.dropna(subset=["trade_ms"]).select("msg_id", "trade_ms", "customer_id"),
+        trades.where(present("trade_ms")).select("msg_id", "trade_ms", "customer_id"),
         updates.withColumn("customer_info", F.when(info.startswith(_TIER_PREFIX), first_entry)),
     )
     tier = F.when(info.startswith(_TIER_PREFIX), F.substr(info, F.lit(len(_TIER_PREFIX) + 1)))
@@ -45,7 +46,7 @@ def activity_by_tier(trades: DataFrame, updates: DataFrame, period_ms: int = HOU
 def backlog_by_advance(trades: DataFrame, marks: DataFrame) -> DataFrame:
     """For each advance of the join's watermark, the trades that it releases and leaves waiting."""
     watermark = Watermark(marks, JOINED_FEEDS)
-    timed = trades.dropna(subset=["trade_ms"]).select("trade_ms", "arrived_at")
+    timed = trades.where(present("trade_ms")).select("trade_ms", "arrived_at")
     # A trade waits from the first advance that sees it until the one that reaches its time.
     waits = (
         watermark.reached_at(watermark.next_advance(timed, "seen_at"), F.col("trade_ms"), "released_at")
@@ -60,7 +61,7 @@ def backlog_by_advance(trades: DataFrame, marks: DataFrame) -> DataFrame:
 
     per_advance = (
         watermark_advances(marks, JOINED_FEEDS)
-        .unionByName(moves.dropna(subset=["advanced_at"]), allowMissingColumns=True)
+        .unionByName(moves.where(present("advanced_at")), allowMissingColumns=True)
         .groupBy("advanced_at")
         .agg(
             F.max("watermark_ms").alias("watermark_ms"),

@@ -5,6 +5,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from driftline.functions.nulls import is_true
 from driftline.functions.times import END_OF_TIME_US, instant
 from driftline.operators.asof import asof_join
 from driftline.operators.latest import latest_per_key
@@ -65,7 +66,7 @@ class CustomerStateJob(IncrementalJob):
     def expire_updates(self, batch: MicroBatch, watermark: Watermark) -> DataFrame:
         """Settle the updates that the watermark has passed; give all that were unsettled till now."""
         recent = batch.with_kept("recent_updates", usable(batch[CUSTOMER_UPDATES.name]))
-        is_passed = (F.col("update_ms") < watermark.after).eqNullSafe(True)
+        is_passed = is_true(F.col("update_ms") < watermark.after)
         batch.keep("recent_updates", recent.where(~is_passed), past_the_end=True)
         if not batch.is_empty:
             batch.upsert(self.settled, latest_per_key(recent.where(is_passed), ["customer_id"], NEWEST))

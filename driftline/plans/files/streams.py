@@ -7,6 +7,7 @@ from datetime import UTC, datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from driftline.functions.nulls import is_true
 from driftline.functions.text import lines, words
 from driftline.functions.times import MINUTE_MS, add_millis, epoch_micros, instant
 from driftline.operators.partitions import spread_if_narrow
@@ -166,7 +167,7 @@ class MissingMarkerJob(FolderWatcher, IncrementalJob):
         ).withColumn("deadline", add_millis("created_at", self.timeout_ms))
 
         has_file = F.col("created_at").isNotNull()
-        unmarked = pairs.where(has_file & ~(F.col("marked_at") < F.col("deadline")).eqNullSafe(True))
+        unmarked = pairs.where(has_file & ~is_true(F.col("marked_at") < F.col("deadline")))
         is_overdue = F.col("deadline") <= batch.clock
         batch.emit("alerts", unmarked.where(is_overdue).drop("marked_at"))
         batch.keep("waiting_files", unmarked.where(~is_overdue).select(*entries.columns))

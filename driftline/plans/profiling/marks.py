@@ -5,6 +5,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from driftline.functions.nulls import present
 from driftline.functions.numbers import saturating_subtract
 from driftline.functions.times import MINUTE_MS, SECOND_MS, add_millis, period_start
 from driftline.operators.scan import running_max, scan
@@ -61,7 +62,7 @@ class DerivedMarksJob(IncrementalJob):
     period_ms: int = MINUTE_MS
 
     def step(self, batch: MicroBatch) -> None:
-        events = stack(lambda feed: batch[feed.name], EVENT_TIMES, "event_ms").dropna()
+        events = stack(lambda feed: batch[feed.name], EVENT_TIMES, "event_ms").where(present("event_ms"))
         singles = events.select(
             "feed_name",
             add_millis(period_start("arrived_at", self.period_ms), self.period_ms).alias("period_end"),

@@ -7,6 +7,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from driftline.functions.nulls import present
 from driftline.functions.numbers import saturating_subtract
 from driftline.functions.search import constant_array
 from driftline.operators.scan import running_max, scan
@@ -43,7 +44,7 @@ def late_rows_by_bound(
     events: DataFrame, feed_names: Sequence[str], bounds_ms: Sequence[int] = CANDIDATE_BOUNDS_MS
 ) -> DataFrame:
     """Per feed and bound, the rows more than that bound behind the highest earlier `event_ms`."""
-    events = events.dropna(subset=["event_ms"])
+    events = events.where(present("event_ms"))
     # Rows that arrive together go in ascending event time, so none makes another look late.
     timeline = Timeline.of(events, ["feed_name"], ["arrived_at", "event_ms"])
     lag = saturating_subtract(F.col("highest"), F.col("event_ms")).alias("lag")
@@ -69,7 +70,7 @@ def delay_quantiles(
     delay = saturating_subtract(F.unix_millis("arrived_at"), F.col("event_ms"))
     quantiles = F.percentile_approx(delay, [permille / 1000 for permille in permilles], accuracy)
     return (
-        events.dropna(subset=["event_ms"])
+        events.where(present("event_ms"))
         .groupBy("feed_name")
         .agg(quantiles.alias("delay_ms"))
         .withColumn("permille", constant_array(permilles, "int"))
@@ -86,7 +87,7 @@ def hot_keys(keyed: DataFrame, share: float = 0.01) -> DataFrame:
     reported_from = 0.75 * share
     top = F.expr(f"approx_top_k(key_id, {math.ceil(2 / share):d}, {math.ceil(100 / share):d})")
     return (
-        keyed.dropna(subset=["key_id"])
+        keyed.where(present("key_id"))
         .groupBy("feed_name")
         .agg(F.count("*").alias("n_keyed"), top.alias("top"))
         .select("feed_name", "n_keyed", F.inline("top").alias("key_id", "n_rows"))

@@ -8,6 +8,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from driftline.functions.numbers import wide_sum
 from driftline.functions.times import epoch_micros, instant
 from driftline.operators.count_windows import sliding_count_windows
 from driftline.plans.sensors.windows import WINDOW_SIZE, complete
@@ -39,12 +40,15 @@ def fit_least_squares(examples: DataFrame, n_inputs: int = WINDOW_SIZE) -> dict:
     """
     terms = [F.lit(1), *(F.col("inputs")[place] for place in range(n_inputs)), F.col("reading")]
     pairs = list(combinations_with_replacement(range(len(terms)), 2))
-    sums = examples.agg(*(F.sum(terms[i] * terms[j]).alias(f"_{i}_{j}") for i, j in pairs)).first()
+    products = {f"_{i}_{j}": terms[i] * terms[j] for i, j in pairs}
+    # One task's sums fit into 64 bits; only their totals need the slower wide type.
+    subtotals = examples.groupBy(F.spark_partition_id()).agg(*(F.sum(p).alias(name) for name, p in products.items()))
+    sums = subtotals.agg(*(wide_sum(F.col(name)) for name in products)).first()
     if sums[0] is None:
         return {"intercept": None, "weights": None}
     moments = np.zeros((len(terms), len(terms)), dtype=object)
     for (i, j), total in zip(pairs, sums):
-        moments[i, j] = moments[j, i] = total
+        moments[i, j] = moments[j, i] = int(total)
     count, totals = moments[0, 0], moments[0, 1:]
     covariance = (count * moments[1:, 1:] - np.outer(totals, totals)).astype(float)
     weights = np.linalg.lstsq(covariance[:-1, :-1], covariance[:-1, -1])[0]

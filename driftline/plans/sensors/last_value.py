@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from driftline.functions.nulls import is_true, present
 from driftline.operators.latest import latest_per_key
 from driftline.sources.feeds import ARRIVAL_ORDER, OBSERVATIONS, by_name
 from driftline.storage.folders import Folder
@@ -50,7 +51,7 @@ class LastValueJob(StreamJob):
         readings = streams[OBSERVATIONS.name]
         # As an aggregate beside the rows, the state costs one shuffled row per sensor and task.
         last_values = (
-            readings.dropna(subset=["sensor_id"])
+            readings.where(present("sensor_id"))
             .groupBy("sensor_id")
             .agg(F.max(F.struct(*ARRIVAL_ORDER, "reading")).alias(LAST_VALUE_STATE))
         )
@@ -96,7 +97,7 @@ class ReadingChangeJob(IncrementalJob):
         return self
 
     def step(self, batch: MicroBatch) -> None:
-        readings = batch[OBSERVATIONS.name].dropna(subset=["sensor_id"])
+        readings = batch[OBSERVATIONS.name].where(present("sensor_id"))
         counts = readings.groupBy("sensor_id").count()
         # Spark applies a limit on a row number before the shuffle, so a hot sensor stays cheap.
         age = F.row_number().over(Window.partitionBy("sensor_id").orderBy(*map(F.desc, ARRIVAL_ORDER)))
@@ -112,7 +113,7 @@ class ReadingChangeJob(IncrementalJob):
             "last_reading": F.col("newest"),
             "previous_reading": overwritten,
             "n_since_upgrade": F.coalesce("n_since_upgrade", F.lit(0)) + F.col("count"),
-            "migrated": F.col("migrated").eqNullSafe(True),
+            "migrated": is_true(F.col("migrated")),
         }
         merged = last_two.join(counts, "sensor_id").join(known, "sensor_id", "left")
         batch.upsert(self.sensors, merged.withColumns(changes))
@@ -129,7 +130,7 @@ class LastValueTable:
     path: str
 
     def merge(self, observations: DataFrame) -> None:
-        latest = latest_per_key(observations.dropna(subset=["sensor_id"]), ["sensor_id"], ARRIVAL_ORDER)
+        latest = latest_per_key(observations.where(present("sensor_id")), ["sensor_id"], ARRIVAL_ORDER)
         names = {"reading": "last_reading", "msg_id": "last_msg_id", "arrived_at": "last_seen_at"}
         self._table.upsert(latest.withColumnsRenamed(names))
 

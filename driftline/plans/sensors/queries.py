@@ -93,9 +93,12 @@ def last_value_restart(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def state_schema_upgrade(spark: SparkSession, data_dir: str, upgrade_at: datetime = UPGRADE_AT) -> DataFrame:
     """The state of a richer job that took over from the last-value job at `upgrade_at`."""
-    readings = OBSERVATIONS.stream(spark, OBSERVATIONS.path_in(data_dir))
+    readings = OBSERVATIONS.recorded(spark, data_dir)
     is_earlier = F.col("arrived_at") < instant(epoch_micros(upgrade_at))
-    old = LastValueJob(spark, scratch_path(spark, "version-1"))
-    old.catch_up(observations=readings.where(is_earlier))
+    old_inbox, new_inbox = scratch_path(spark, "before-upgrade"), scratch_path(spark, "after-upgrade")
+    readings.where(is_earlier).write.parquet(old_inbox)
+    readings.where(~is_earlier).write.parquet(new_inbox)
+
+    old = LastValueJob(spark, scratch_path(spark, "version-1")).catch_up(observations=old_inbox)
     new = ReadingChangeJob(spark, scratch_path(spark, "version-2")).take_over_from(old.state_folder.path)
-    return new.catch_up(observations=readings.where(~is_earlier)).result()
+    return new.catch_up(observations=new_inbox).result()

@@ -4,9 +4,11 @@ from dataclasses import dataclass
 
 from pyspark.sql import functions as F
 
+from driftline.functions.nulls import present
 from driftline.functions.times import SECOND_MS
 from driftline.operators.count_windows import number_count_groups
 from driftline.operators.patterns import MATCHED, followed_by, match_single
+from driftline.operators.skew_join import join_per_key
 from driftline.plans.sensors.windows import HIGH_READING, WINDOW_SIZE, complete, last_readings, summary
 from driftline.sources.feeds import ARRIVAL_ORDER, OBSERVATIONS, by_name
 from driftline.storage.scratch import materialize
@@ -26,7 +28,7 @@ class CountWindowJob(IncrementalJob):
     slide: int = 1
 
     def step(self, batch: MicroBatch) -> None:
-        arrived = batch[OBSERVATIONS.name].select(*ARRIVAL_ORDER, "reading").dropna()
+        arrived = batch[OBSERVATIONS.name].select(*ARRIVAL_ORDER, "reading").where(present("reading"))
         readings = batch.with_kept("last_values", arrived)
         n_seen, n_kept = batch.memo.get("n_seen", 0), batch.memo.get("n_kept", 0)
         windows = last_readings(readings, self.size, self.slide, rows_before=n_seen - n_kept)
@@ -65,11 +67,13 @@ class WindowPatternJob(IncrementalJob):
 
         is_full = F.count("*") == self.size
         pending = F.when(~is_full, F.collect_list(F.struct(*ARRIVAL_ORDER, "reading")))
-        groups = materialize(
+        groups = (
             number_count_groups(readings, keys=["sensor_id"], order=ARRIVAL_ORDER, size=self.size)
             .groupBy("sensor_id", "group_no")
             .agg(*summary(), is_full.alias("is_full"), pending.alias("pending"))
-            .join(known.select("sensor_id", "n_groups"), "sensor_id", "left")
+        )
+        groups = materialize(
+            join_per_key(groups, known.drop("pending"), ["sensor_id"], "left", sample_from=arrived)
             .withColumn("group_no", F.col("group_no") + F.coalesce("n_groups", F.lit(0)))
             .drop("n_groups")
         )

@@ -3,7 +3,8 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from driftline.functions.numbers import narrow, wide_sum
+from driftline.functions.nulls import present
+from driftline.functions.numbers import array_sum, narrow, wide_sum
 from driftline.functions.text import comma_list
 from driftline.operators.count_windows import sliding_count_windows, tumbling_count_windows
 from driftline.operators.patterns import number_streaks
@@ -17,7 +18,7 @@ HIGH_READING = 900
 
 def complete(observations: DataFrame) -> DataFrame:
     """The observations that have a sensor and a reading."""
-    return observations.dropna(subset=["sensor_id", "reading"])
+    return observations.where(present("sensor_id", "reading"))
 
 
 def last_readings_per_sensor(observations: DataFrame, size: int = WINDOW_SIZE) -> DataFrame:
@@ -25,7 +26,7 @@ def last_readings_per_sensor(observations: DataFrame, size: int = WINDOW_SIZE) -
     windows = sliding_count_windows(
         complete(observations), keys=["sensor_id"], order=ARRIVAL_ORDER, value=F.col("reading"), size=size
     )
-    total = F.aggregate("window", F.lit(0.0), lambda so_far, reading: so_far + reading)
+    total = array_sum(F.col("window")).cast("double")
     return windows.select(
         "msg_id", "sensor_id", *_listing(), (total / F.size("window")).alias("mean_reading")
     )
@@ -36,7 +37,7 @@ def last_readings(
 ) -> DataFrame:
     """For every `slide`-th reading, its place and the last `size` readings over all sensors."""
     windows = sliding_count_windows(
-        observations.dropna(subset=["reading"]),
+        observations.where(present("reading")),
         keys=[],
         order=ARRIVAL_ORDER,
         value=F.col("reading"),

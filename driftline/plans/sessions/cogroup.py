@@ -56,7 +56,7 @@ def cogroup(events: DataFrame) -> DataFrame:
     """
     counted = events.groupBy(*USER_WINDOW, "session_id", "event_ms").count()
     entries = F.sort_array(F.collect_list(F.struct("event_ms", "count")))
-    times = F.rtrim(F.array_join(F.transform(entries, _repeated), ""), F.lit(","))
+    times = F.substr(F.array_join(F.transform(entries, _repeated), ""), F.lit(2))
     listed = (
         counted.repartition(*USER_WINDOW)
         .groupBy(*USER_WINDOW, "session_id")
@@ -81,5 +81,5 @@ def share_playback(summaries: DataFrame, values: Sequence[str]) -> DataFrame:
 
 
 def _repeated(entry: Column) -> Column:
-    """A time and a comma, as often as the time was counted."""
-    return F.repeat(F.concat(entry["event_ms"].cast("string"), F.lit(",")), entry["count"].cast("int"))
+    """A comma and a time, as often as the time was counted."""
+    return F.repeat(F.concat(F.lit(","), entry["event_ms"].cast("string")), entry["count"].cast("int"))

@@ -7,6 +7,7 @@ from driftline.functions.numbers import saturating_subtract
 from driftline.operators.asof import asof_join
 from driftline.operators.components import component_roots
 from driftline.operators.patterns import merge_runs
+from driftline.operators.skew_join import join_per_key
 from driftline.plans.sessions.cogroup import (
     NO_SESSION,
     USER_WINDOW,
@@ -75,12 +76,12 @@ def sharing_groups(maps: DataFrame) -> DataFrame:
     holders = materialize(holders.select("user_id", "session_id").distinct())
     # Linking every holder to the session's least one connects them all without forming pairs.
     least = holders.groupBy("session_id").agg(F.min("user_id").alias("least_id"))
-    roots = component_roots(holders.join(least, "session_id"), "user_id", "least_id")
-    members = (
+    roots = component_roots(join_per_key(holders, least, ["session_id"]), "user_id", "least_id")
+    members = materialize(
         holders.select("user_id", F.col("user_id").alias("group_id"))
         .union(roots)
         .groupBy("user_id")
         .agg(F.min("group_id").alias("group_id"))
     )
     sizes = members.groupBy("group_id").agg(F.count("*").alias("group_size"))
-    return members.join(sizes, "group_id").select("user_id", "group_id", "group_size")
+    return join_per_key(members, sizes, ["group_id"]).select("user_id", "group_id", "group_size")

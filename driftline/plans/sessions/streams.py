@@ -6,6 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from driftline.functions.nulls import is_true, present
 from driftline.functions.numbers import floor_to, saturating_add
 from driftline.functions.times import DAY_MS, HOUR_MS, MINUTE_MS, SECOND_MS
 from driftline.operators.patterns import merge_runs
@@ -90,7 +91,7 @@ class LateRefireJob(_SessionWindowJob):
 
         closed = share_playback(counts.where(watermark.has_reached(self.closes_ms())), list(ones))
         closed = closed.fillna(0, [name for name in closed.columns if name not in key])
-        has_fired = (self.closes_ms() <= watermark.before).eqNullSafe(True)
+        has_fired = is_true(self.closes_ms() <= watermark.before)
         fired = closed.where(~has_fired | (F.col("playback_new") + F.col("map_new") > 0)).withColumns(
             {
                 "n_playback": F.col("playback_n"),
@@ -118,7 +119,8 @@ class PlaybackStallJob(IncrementalJob):
     def step(self, batch: MicroBatch) -> None:
         watermark = Watermark.in_batch(batch, [PLAYBACK_EVENTS.name])
         event_ms = F.col("event_ms")
-        heartbeats = watermark.on_arrival(batch[PLAYBACK_EVENTS.name].dropna()).where(~is_late(event_ms))
+        complete = batch[PLAYBACK_EVENTS.name].where(present("user_id", event_ms))
+        heartbeats = watermark.on_arrival(complete).where(~is_late(event_ms))
         singles = heartbeats.select(
             "user_id",
             event_ms.alias("first_ms"),
@@ -161,7 +163,7 @@ class ActiveViewersJob(UpsertJob):
         sketch = F.hll_sketch_agg("user_id", self.log2_registers)
         return (
             streams[PLAYBACK_EVENTS.name]
-            .dropna(subset=["user_id", "event_ms"])
+            .where(present("user_id", "event_ms"))
             .withColumn("length_ms", F.explode(F.lit(list(self.lengths_ms))))
             .groupBy("length_ms", floor_to(F.col("event_ms"), F.col("length_ms")).alias("start_ms"))
             .agg(F.hll_sketch_estimate(sketch).alias("n_viewers"))

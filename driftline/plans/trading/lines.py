@@ -52,7 +52,7 @@ def valid(parsed: DataFrame) -> DataFrame:
 
 def quarantine(parsed: DataFrame) -> DataFrame:
     """The other lines, with what is wrong. Empty fields at the end of a line count as missing."""
-    n_fields = F.size(F.split(F.rtrim("raw_line", F.lit(",")), ","))
+    n_fields = F.size(F.split(F.expr("trim(TRAILING ',' FROM raw_line)"), ","))
     problem = F.when(n_fields < F.col("bad_field"), "missing").otherwise("malformed")
     return parsed.where(is_bad()).withColumn("problem", problem).select(*QUARANTINE_COLUMNS)
 

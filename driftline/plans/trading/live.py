@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
+from driftline.functions.nulls import present
 from driftline.functions.numbers import LONG_MAX
 from driftline.functions.times import DAY_MS
 from driftline.plans.trading.book import BID, HOLDING_SCHEMA, POSITION, TRADED, Book, Holding, Pricing
@@ -98,7 +99,7 @@ class LiveTradingJob(FanOutJob):
 def look_up_live_positions(spark: SparkSession, state: str, symbols: Sequence[str]) -> DataFrame:
     """The current holdings of some symbols, read from the state folder of a `LiveTradingJob`."""
     books = spark.read.format("statestore").load((Folder(spark, state) / CHECKPOINT).path)
-    holdings = books.select("key.symbol", f"value.groupState.{POSITION_STATE}.*").dropna(subset=["shares"])
+    holdings = books.select("key.symbol", f"value.groupState.{POSITION_STATE}.*").where(present("shares"))
     return holdings.where(F.col("symbol").isin(list(symbols))).select(*POSITION_COLUMNS)
 
 
@@ -118,7 +119,8 @@ def _trade(
             if now_ms < line.due_ms < LONG_MAX:
                 book.schedule(line.due_ms)
             is_traded.append(met is not None and met[0] == TRADED)
-        yield lines.loc[is_traded, ["symbol", "msg_id", "quantity", "price"]]
+        if any(is_traded):
+            yield lines.loc[is_traded, ["symbol", "msg_id", "quantity", "price"]]
 
     if book.holding or book.ticks:
         state.update((book.holding and book.holding.values(), book.ticks))

@@ -13,7 +13,7 @@ from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import FloatType, StructType
 
 from driftline.functions.numbers import LONG_MAX, WIDE_INTEGER
 from driftline.operators.fold import fold_in_order
@@ -37,6 +37,7 @@ _MATCH_SCHEMA = (
     "msg_id bigint, arrived_at timestamp, quantity bigint, price float, outcome string, "
     "position_msg_id bigint, held_quantity bigint, buy_price float, ask_price float"
 )
+_NO_MATCH = tuple(None for _ in _MATCH_SCHEMA.split(","))
 
 
 def match_bids(lines: DataFrame, pricing: Pricing = Pricing()) -> DataFrame:
@@ -71,16 +72,11 @@ def resume_matching(
     The result has the rows of `match_trades`, and for each symbol one more with its `closing`
     holding and running ticks.
     """
-    fields = (
-        F.col(field.name).cast("double") if field.dataType.typeName() == "float" else F.col(field.name)
-        for field in StructType.fromDDL(HOLDING_SCHEMA)
-    )
-    saved = F.to_json(F.struct(F.array(*(field.cast("string") for field in fields)).alias("holding")))
     return _match(
         _line_events(lines, pricing).unionByName(_tick_events(ticks)),
         partial(_ClosingMatcher, pricing=pricing, until_ms=until_ms),
         f"{_MATCH_SCHEMA}, closing struct<holding struct<{HOLDING_SCHEMA}>, ticks array<bigint>>",
-        holdings.select("symbol", saved.alias("saved")),
+        holdings.select("symbol", _saved_holding().alias("saved")),
     )
 
 
@@ -146,15 +142,24 @@ def _fold(
 
 
 def _save(book: Book) -> dict:
-    return {"holding": book.holding and book.holding.values(), "ticks": book.ticks}
+    return {"holding": book.holding and vars(book.holding), "ticks": book.ticks}
+
+
+def _saved_holding() -> Column:
+    """What `_save` gives for the holding in a table row, as JSON. Prices go as doubles to stay exact."""
+    fields = (
+        F.col(field.name).cast("double" if isinstance(field.dataType, FloatType) else field.dataType).alias(field.name)
+        for field in StructType.fromDDL(HOLDING_SCHEMA)
+    )
+    return F.to_json(F.struct(F.struct(*fields).alias("holding"), F.array().alias("ticks")))
 
 
 def _restore(saved: dict | None, pricing: Pricing) -> Book:
-    """The opposite of `_save`. The holding's numbers may also come as texts."""
-    saved = saved or {}
-    values = saved.get("holding")
-    holding = values and Holding(*map(int, values[:2]), *map(float, values[2:]))
-    return Book(pricing, holding, saved.get("ticks", ()))
+    if saved is None:
+        return Book(pricing)
+    # Spark writes NaN and the infinities as texts.
+    fields = {name: float(v) if isinstance(v, str) else v for name, v in (saved["holding"] or {}).items()}
+    return Book(pricing, Holding(**fields) if fields else None, saved["ticks"])
 
 
 class _Matcher:
@@ -189,8 +194,7 @@ class _ClosingMatcher(_Matcher):
 
     def finish(self) -> Iterable[tuple]:
         self.book.advance(self.until_ms)
-        no_trade = (None for _ in _MATCH_SCHEMA.split(","))
-        return [(*no_trade, self.save())]
+        return [(*_NO_MATCH, self.save())]
 
 
 class _Poller:

@@ -7,7 +7,7 @@ from itertools import product
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from driftline.functions.numbers import WIDE_INTEGER, floor_to, narrow, wide_sum
+from driftline.functions.numbers import array_sum, floor_to, narrow, wide_sum
 from driftline.functions.search import constant_array
 from driftline.functions.times import MINUTE_MS
 from driftline.operators.blocks import covering_sums
@@ -99,15 +99,12 @@ def moving_prices(lines: DataFrame, size: int = 10, pricing: Pricing = Pricing()
         trades, keys=["symbol"], order=ARRIVAL_ORDER, value=F.struct("price", "quantity"), size=size
     )
     prices = F.aggregate("window.price", F.lit(0.0), lambda total, price: total + price)
-    volume = F.aggregate(
-        "window.quantity", F.lit(0).cast(WIDE_INTEGER), lambda total, quantity: total + quantity
-    )
     return windows.select(
         "msg_id",
         "symbol",
         F.size("window").alias("n_trades"),
         (prices / F.size("window")).alias("mean_price"),
-        narrow(volume).alias("volume"),
+        narrow(array_sum(F.col("window.quantity"))).alias("volume"),
     )
 
 

@@ -70,7 +70,8 @@ class TradingJob(IncrementalJob):
     def bootstrap(self, position_lines: DataFrame, bid_lines: DataFrame, handover: datetime) -> Self:
         """Replay the recorded lines from before the hand-over and save the state they lead to.
 
-        A stream that is started on this state takes only the lines from the hand-over on.
+        A stream that is started on this state takes only the lines from the hand-over on; that
+        condition reaches the Parquet scan, so earlier ones may stay in its input.
         """
         handover_us = epoch_micros(handover)
         is_earlier = F.col("arrived_at") < instant(handover_us)
@@ -95,8 +96,9 @@ class TradingJob(IncrementalJob):
     def _trade(self, batch: MicroBatch, position_lines: DataFrame, bid_lines: DataFrame) -> None:
         parsed = materialize(parse_lines(position_lines, bid_lines))
         lines = valid(parsed)
-        # Ticks follow the time of valid lines alone, so that junk can't move a price.
-        until_ms = lines.agg(F.coalesce(F.max(F.unix_millis("arrived_at")), F.lit(LONG_MIN))).first()[0]
+        # Unless the wall clock counts, ticks follow valid lines alone, so that junk can't move a price.
+        now = F.max("arrived_at") if self.wall_clock_lag_ms is None else F.greatest(F.max("arrived_at"), batch.clock)
+        until_ms = lines.agg(F.coalesce(F.unix_millis(now), F.lit(LONG_MIN))).first()[0]
         ticks = batch.with_kept("ticks", future_ticks(lines, self.pricing))
         is_due = F.col("due_ms") <= until_ms
 

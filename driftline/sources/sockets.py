@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 def socket_lines(spark: SparkSession, address: str) -> DataFrame:
     """A stream of the lines that the server at `host:port` sends.
 
-    A socket can't be read again, so lines in flight are lost when the job stops. Where that matters,
-    record the feed and stream the recording.
+    A socket can't be read again, so a job on sockets can't be resumed: give each run a new output.
+    Where that matters, record the feed and stream the recording.
     """
     host, _, port = address.rpartition(":")
     options = {"host": host, "port": int(port), "numPartitions": 1}

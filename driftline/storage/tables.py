@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from driftline.operators.latest import latest_per_key
+from driftline.operators.skew_join import join_per_key
 from driftline.storage.folders import Folder
 from driftline.storage.scratch import materialize
 
@@ -168,7 +169,9 @@ class KeyedTable:
         reader = spark.read.schema(f"{self.schema}, _part string, _deleted boolean")
         rows = reader.parquet(*((self.folder / part.name).path for part in parts))
         if keys is not None:
-            rows = rows.join(keys, keys.columns, "left_semi").select(*rows.columns)
+            # Only a part of the key can be hot.
+            join = DataFrame.join if len(keys.columns) == len(self.keys) else join_per_key
+            rows = join(rows, keys, keys.columns, "left_semi").select(*rows.columns)
         if len(parts) > 1 or (self.precedence and parts[0].kind == "changes"):
             rows = latest_per_key(rows, self.keys, [*self.precedence, "_part"])
         return rows.where(~F.col("_deleted")).drop("_part", "_deleted")

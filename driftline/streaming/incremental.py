@@ -37,6 +37,8 @@ _ARRIVAL = "_arrival_us"
 _HEARTBEAT = "_heartbeat"
 # Written last, so its presence marks the saved state of a batch as complete.
 _MEMO = "_memo.json"
+# Written before the final batch, whose number no batch of the stream may then take.
+_END_OF_INPUT = "_end_of_input.json"
 
 
 class MicroBatch:
@@ -72,7 +74,10 @@ class MicroBatch:
         return rows if self._is_first else rows.unionByName((self._before / name).read(rows.schema))
 
     def keep(self, name: str, rows: DataFrame, *, past_the_end: bool = False) -> None:
-        """Hand rows to the next batch. Whatever isn't kept again is released."""
+        """Hand rows to the next batch. Whatever isn't kept again is released.
+
+        The final batch keeps nothing, except `past_the_end` for a job whose result is its state.
+        """
         if past_the_end or not self.is_final:
             self._writes.append(partial(self._after.publish, name, rows))
 
@@ -81,6 +86,7 @@ class MicroBatch:
         return table.lookup(wanted, before_batch=self.number)
 
     def upsert(self, table: KeyedTable, rows: DataFrame, delete: DataFrame | None = None) -> None:
+        """Change a keyed table, be it an output or a part of the job's state."""
         if delete is not None or not self._is_idle(rows):
             self._writes.append(partial(table.upsert, rows, self.number, delete=delete))
 
@@ -125,7 +131,7 @@ class MicroBatch:
         """Carry out the writes, mark the batch as done and free the state that it supersedes."""
         self._after.create()
         run_together(self._job.spark, self._writes)
-        self._after.publish_json(_MEMO, {**self.memo, "is_final": self.is_final})
+        self._after.publish_json(_MEMO, self.memo)
         self._job.saved_batch(self.number - 2).discard()
 
     def _move_clock(self, micros: int) -> None:
@@ -172,7 +178,7 @@ class IncrementalJob(StreamJob):
         """Declare what the batch writes and keeps."""
 
     def writer(self, streams: Mapping[str, DataFrame]) -> DataStreamWriter:
-        if self._is_finished():
+        if (self.state_folder / _END_OF_INPUT).exists():
             raise ValueError(f"the job at {self.state_folder.path} was finished and takes no more input")
         merged = self._merge(streams)
         if self.wall_clock_lag_ms is not None:
@@ -183,11 +189,11 @@ class IncrementalJob(StreamJob):
     def finish(self) -> Self:
         if self.query is not None and self.query.isActive:
             raise ValueError("stop the job before finishing it")
-        if not self._is_finished():
-            number = self._last_saved() + 1
-            if (self.checkpoint / "offsets" / str(number - 1)).exists():
-                raise ValueError("the job was stopped inside a batch; let it catch up first")
-            self._run(self._no_rows(), number, is_final=True)
+        last_saved = self._last_saved()
+        if (self.checkpoint / "offsets" / str(last_saved)).exists():
+            raise ValueError("the job was stopped inside a batch; let it catch up first")
+        self.state_folder.publish_json(_END_OF_INPUT, {"batch": last_saved + 1})
+        self._run(self._no_rows(), self.state_folder.read_json(_END_OF_INPUT)["batch"], is_final=True)
         return self
 
     def result(self) -> DataFrame:
@@ -207,6 +213,7 @@ class IncrementalJob(StreamJob):
         return folder.read_json(_MEMO) if (folder / _MEMO).exists() else {}
 
     def saved_batch(self, number: int) -> Folder:
+        """Where a batch saves the rows that it keeps, and its memo."""
         return self.state_folder / "batches" / str(number)
 
     def opening_batch(self) -> MicroBatch:
@@ -249,6 +256,3 @@ class IncrementalJob(StreamJob):
     def _last_saved(self) -> int:
         numbers = sorted(map(int, (self.state_folder / "batches").names()), reverse=True)
         return next((n for n in numbers if (self.saved_batch(n) / _MEMO).exists()), 0)
-
-    def _is_finished(self) -> bool:
-        return self.saved_memo().get("is_final", False)

@@ -9,12 +9,12 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 from functools import cached_property, reduce
-from operator import and_
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from driftline.functions.nulls import is_true, present
 from driftline.functions.search import constant_array, count_at_most
 from driftline.operators.asof import asof_join
 from driftline.operators.scan import running_max, scan
@@ -53,7 +53,7 @@ def watermark_advances(
 
 def is_late(event_ms: Column) -> Column:
     """Whether the watermark that `Watermark.on_arrival` gave a row had already reached the time."""
-    return (event_ms <= F.col("watermark_ms")).eqNullSafe(True)
+    return is_true(event_ms <= F.col("watermark_ms"))
 
 
 class _Step(NamedTuple):
@@ -112,7 +112,7 @@ class Watermark:
 
     def has_reached(self, event_ms: Column) -> Column:
         """Whether the time is complete after the stretch. When the input ends, every time is."""
-        return F.lit(True) if self._input_ends else (event_ms <= self.after).eqNullSafe(True)
+        return F.lit(True) if self._input_ends else is_true(event_ms <= self.after)
 
     def on_arrival(self, rows: DataFrame) -> DataFrame:
         """Add `watermark_ms`, the watermark that each row met; null if there was none."""
@@ -180,4 +180,4 @@ def _long(value: int | None) -> Column:
 
 def _lowest(marks: Sequence[Column]) -> Column:
     """The least of the marks; null unless there is one for every feed."""
-    return F.when(reduce(and_, (mark.isNotNull() for mark in marks)), reduce(F.least, marks))
+    return F.when(present(*marks), reduce(F.least, marks))

@@ -13,5 +13,5 @@ def run_cases(request: pytest.FixtureRequest, run: Callable) -> dict[Hashable, F
         for test in request.session.items
         if test.module is request.module and request.fixturename in test.fixturenames
     ]
-    with ThreadPoolExecutor(max_workers=5) as pool:
+    with ThreadPoolExecutor(max_workers=8) as pool:
         return {case: pool.submit(run, case) for case in dict.fromkeys(t.callspec.params["case"] for t in tests)}

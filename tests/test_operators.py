@@ -14,6 +14,7 @@ from driftline.operators.count_windows import sliding_count_windows, tumbling_co
 from driftline.operators.fold import fold_in_order
 from driftline.operators.patterns import merge_runs
 from driftline.operators.scan import Trailing, running_max, running_min, running_sum, scan
+from driftline.operators.skew_join import join_per_key
 from driftline.operators.timeline import SLICE, Timeline
 from tests.comparing import assert_rows
 from tests.feeds import at, frame
@@ -153,6 +154,13 @@ def test_count_windows_refuse_an_empty_size(spark):
         sliding_count_windows(spark.range(1), keys=[], order=["id"], value=F.col("id"), size=0)
 
 
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi"])
+def test_a_join_per_key_equals_a_plain_join(slicing_spark, how):
+    rows = frame(slicing_spark, EVENTS, make_events(300))
+    per_key = rows.where("key IS DISTINCT FROM 'warm'").groupBy("key").count()
+    assert_rows(join_per_key(rows, per_key, ["key"], how), rows.join(per_key, "key", how).collect())
+
+
 def test_runs_merge_across_a_long_stretch(spark):
     pieces = [(0, 40, 3), (12, 12, 1), (44, 44, 1), (49, 49, 1), (-4, -4, 1), (-9, -9, 1)]
     rows = frame(spark, "first bigint, last bigint, n bigint", pieces).withColumn("key", F.lit(1))
@@ -233,10 +241,10 @@ def test_covering_sums_recover_from_a_huge_value(spark):
     assert_rows(sums, expected)
 
 
-def test_components_of_a_long_chain_a_hub_and_a_ring(spark):
+def test_components_of_a_long_chain_a_hub_and_a_ring(any_spark):
     chain = random.Random(0).sample(range(300), 300)
     hub = [(2000, spoke) for spoke in range(1000, 1200)]
     ring = [(-1, -2), (-2, -3), (-3, -1), (-3, -1), (-9, -9)]
-    links = frame(spark, "a bigint, b bigint", [*zip(chain, chain[1:]), *hub, *ring])
+    links = frame(any_spark, "a bigint, b bigint", [*zip(chain, chain[1:]), *hub, *ring])
     expected = [(node, 0) for node in range(1, 300)] + [(node, 1000) for node in [*range(1001, 1200), 2000]]
     assert_rows(component_roots(links, "a", "b"), [*expected, (-1, -3), (-2, -3)])

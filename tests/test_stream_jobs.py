@@ -94,14 +94,17 @@ def test_holding_back_lets_a_slower_input_catch_up(spark, output, inboxes_for):
     assert_rows(job.finish().result().select("msg_id"), [(1,), (2,), (3,)])
 
 
-def test_a_job_refuses_what_would_lose_or_repeat_rows(spark, output, inboxes_for, tmp_path):
+def test_a_job_refuses_what_would_lose_or_repeat_rows(spark, output, inboxes_for, tmp_path, monkeypatch):
     job = AbsenceJob(spark, output)
     sources = inboxes_for(job).land(watched_events=[(1, 7, at(0))])
     with pytest.raises(ValueError, match="needs the inputs watched_events"):
         job.catch_up(events=sources["watched_events"])
-    assert job.catch_up(**sources).finish().finish().result().count() == 1
+    fail_once_at(monkeypatch, "publish_json", "/2/_memo")
+    with pytest.raises(OSError, match="made-up failure"):
+        job.catch_up(**sources).finish()
     with pytest.raises(ValueError, match="takes no more input"):
         job.catch_up(**sources)
+    assert job.finish().finish().result().count() == 1
     with pytest.raises(ValueError, match="knows nothing of"):
         AbsenceJob(spark, output, state=str(tmp_path / "fresh")).catch_up(**sources)
 

@@ -14,7 +14,7 @@ from driftline.plans.trading.matching import match_bids
 from driftline.plans.trading.monitoring import FeedQualityJob
 from driftline.plans.trading.streams import PositionTableJob, TradeBarsJob, TradingJob, look_up_positions
 from driftline.sources.feeds import BID_LINES, POSITION_LINES
-from driftline.sources.sockets import stamp_lines
+from driftline.sources.sockets import socket_lines, stamp_lines
 from driftline.streaming.replay import recordings, replay
 from tests.comparing import assert_rows
 from tests.expectations import by_hand
@@ -151,6 +151,22 @@ def test_feed_quality_publishes_its_counts(spark, output, inboxes_for):
     assert job.gauges()["feed_quality"].asDict() == counts
 
 
+def test_the_recorded_job_can_follow_the_wall_clock_too(spark, output, inboxes_for):
+    job = TradingJob(spark, output, wall_clock_lag_ms=0, pricing=Pricing(up=1, down=1))
+    sources = inboxes_for(job).land(position_lines=[(1, "X,5,2,1000", at(0))])
+    for ask in (3.0, 0.0):
+        job.catch_up(**sources)
+        assert_rows(look_up_positions(spark, job.state_folder.path, ["X"]).select("ask_price"), [(ask,)])
+
+
+def test_socket_lines_fit_the_live_job(spark, output):
+    """Nothing connects until a query starts, so this needs no server."""
+    job = LiveTradingJob(spark, output)
+    streams = {name: socket_lines(spark, "localhost:2000") for name in job.inputs}
+    assert streams["bid_lines"].dtypes == frame(spark, BID_LINES, []).dtypes
+    assert job.transform(streams).isStreaming
+
+
 def test_live_asks_decay_while_both_feeds_are_silent(spark, output, tmp_path):
     def send(feed: str, text: str) -> None:
         (tmp_path / "draft").write_text(text)
