@@ -14,7 +14,6 @@ needs as many as its key has slices.
 from __future__ import annotations
 
 import json
-from collections import deque
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from itertools import count, groupby, islice
@@ -98,18 +97,12 @@ def _settle_handovers(hot: DataFrame, timeline: Timeline, runner: _Runner) -> Da
     def as_rows(slices: DataFrame, role: int) -> DataFrame:
         return slices.select(*timeline.keys, SLICE, _SAVED, F.lit(role).alias(_ROLE))
 
-    # There is one ending per slice, so the number of cuts bounds this window and the list below.
-    along_key = Window.partitionBy(*timeline.keys).orderBy(SLICE)
-    # A slice that changed nothing probably passes on any state, so the next guess looks past it.
-    change = F.when(F.col("_is_first") | (F.col("ended") != F.col("began")), F.col("ended"))
-    guess = F.last(change, ignorenulls=True).over(along_key.rowsBetween(Window.unboundedPreceding, -1))
+    # There is one ending per slice, so the number of cuts bounds all that is done with them.
     endings = materialize(run(hot))
     for n_passes in count(1):
-        slices = endings.withColumn("_is_first", F.lag(SLICE).over(along_key).isNull()).withColumns(
-            {_SAVED: guess, "_next": F.lead(SLICE).over(along_key)}
-        )
+        slices = _guess_starts(endings, timeline.keys)
         resumed = slices.where(F.col(_SAVED).isNotNull())
-        unfinished = F.col("_next").isNotNull()
+        unfinished = ~F.col("_is_last")
         stale = resumed.where(unfinished & (F.col(_SAVED) != F.col("began")))
         numbers = [row[SLICE] for row in stale.select(SLICE).collect()]
         if not numbers:
@@ -121,6 +114,20 @@ def _settle_handovers(hot: DataFrame, timeline: Timeline, runner: _Runner) -> Da
         endings = materialize(endings.where(~again).union(run(seeded.where(again))))
 
 
+def _guess_starts(endings: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Add the state that each slice but a key's first should begin with, going by those before it.
+
+    A slice that changed nothing probably passes on any state, so the guess looks past it.
+    """
+    along_key = Window.partitionBy(*keys).orderBy(SLICE)
+    placed = endings.withColumns(
+        {"_is_first": F.lag(SLICE).over(along_key).isNull(), "_is_last": F.lead(SLICE).over(along_key).isNull()}
+    )
+    change = F.when(F.col("_is_first") | (F.col("ended") != F.col("began")), F.col("ended"))
+    earlier = along_key.rowsBetween(Window.unboundedPreceding, -1)
+    return placed.withColumn(_SAVED, F.last(change, ignorenulls=True).over(earlier))
+
+
 def _per_slice(
     rows: DataFrame,
     timeline: Timeline,
@@ -152,25 +159,28 @@ class _Runner:
     machine: Callable[[Any], Machine]
 
     def outputs(self, batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
+        """The output rows of every slice."""
         for (key, _), runs in groupby(self._runs(batches), key=itemgetter(0)):
             machine, is_last = self.machine(None), True
             for _, role, content in runs:
                 if role == _DATA:
-                    yield from map(key.__add__, machine.run(content))
+                    yield from (key + row for row in machine.run(content))
                 elif role == _RESUME:
                     machine = self.machine(json.loads(content))
                 else:
                     is_last = False
             if is_last:
-                yield from map(key.__add__, machine.finish())
+                yield from (key + row for row in machine.finish())
 
     def endings(self, batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
+        """The state in which every slice began and ended. Its output is dropped."""
         for (key, slice_no), runs in groupby(self._runs(batches), key=itemgetter(0)):
             machine = self.machine(None)
             began = json.dumps(machine.save())
             for _, role, content in runs:
                 if role == _DATA:
-                    deque(machine.run(content), maxlen=0)
+                    for _ in machine.run(content):
+                        pass
                 elif role == _RESUME:
                     machine, began = self.machine(json.loads(content)), content
             yield (*key, slice_no, began, json.dumps(machine.save()))

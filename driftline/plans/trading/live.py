@@ -32,8 +32,6 @@ from driftline.streaming.job import CHECKPOINT, FanOutJob, Source
 POSITION_ADDRESS = "localhost:2000"
 BID_ADDRESS = "localhost:3000"
 
-_POLL_SECONDS = 0.02
-
 
 @dataclass(kw_only=True)
 class LiveTradingJob(FanOutJob):
@@ -50,14 +48,8 @@ class LiveTradingJob(FanOutJob):
         )
 
     def catch_up(self, **sources: Source) -> Self:
-        """Run until a batch finds no input. A query with wall-clock timeouts never ends by itself."""
-        query = self.start(**sources)
-        try:
-            while not query.awaitTermination(_POLL_SECONDS):
-                if (progress := query.lastProgress) and progress.numInputRows == 0:
-                    break
-        finally:
-            query.stop()
+        """Run a single batch: with wall-clock timeouts Spark would always find reason for another."""
+        self._launch(sources, once=True).awaitTermination()
         return self
 
     def transform(self, streams: Mapping[str, DataFrame]) -> DataFrame:

@@ -142,7 +142,7 @@ def trading_wall_clock(spark: SparkSession, data_dir: str, lines_per_batch: int
     """The trades of the live job when files, in place of its sockets, send it the recorded lines.
 
     The lines come much faster than they were recorded and asks decay by the wall clock, so the
-    trades differ from run to run.
+    trades differ from those of a replay.
     """
     job = LiveTradingJob(spark, scratch_path(spark, "live-trading"))
     recorded = recordings(job, data_dir)

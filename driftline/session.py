@@ -9,8 +9,6 @@ SETTINGS = {
     "spark.ui.showConsoleProgress": "false",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
-    # Split a skewed join even when a grouping on the same key follows it.
-    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # A micro-batch is cached only briefly, and compressing it would double the cost of that.
     "spark.sql.inMemoryColumnarStorage.compressed": "false",
     # Recording the Python call site of every column expression slows each micro-batch down.

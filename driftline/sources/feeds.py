@@ -32,9 +32,12 @@ class Feed:
         """All rows in a Parquet file or below a folder."""
         return spark.read.schema(self.schema).parquet(path, recursiveFileLookup=True)
 
-    def stream(self, spark: SparkSession, path: str) -> DataFrame:
-        """The same rows as a stream, followed by those of files that appear later."""
-        return spark.readStream.schema(self.schema).parquet(path, recursiveFileLookup=True)
+    def stream(self, spark: SparkSession, path: str, files_per_batch: int | None = None) -> DataFrame:
+        """The same rows as a stream, oldest file first, followed by those of files that appear later."""
+        reader = spark.readStream.schema(self.schema)
+        if files_per_batch is not None:
+            reader = reader.option("maxFilesPerTrigger", files_per_batch)
+        return reader.parquet(path, recursiveFileLookup=True)
 
 
 TRADES = Feed(

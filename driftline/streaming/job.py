@@ -25,7 +25,8 @@ class StreamJob(ABC):
     """A Structured Streaming query from named inputs to an output folder.
 
     `state` is where the job saves its progress, by default inside the output. A job that is
-    started on saved state resumes from it, and loses and repeats no output row.
+    started on saved state resumes from it, and loses and repeats no output row. A batch takes all
+    files that have arrived, or at most `files_per_batch` of each input.
     """
 
     inputs: ClassVar[Mapping[str, Feed]]
@@ -35,6 +36,7 @@ class StreamJob(ABC):
     state: str | None = None
     _: KW_ONLY
     interval_ms: int = 1000
+    files_per_batch: int | None = None
     query: StreamingQuery | None = field(default=None, init=False)
 
     @abstractmethod
@@ -89,14 +91,14 @@ class StreamJob(ABC):
         has_rows = any(name[0] not in "._" for name in self.output_folder.names())
         if has_rows and not self.state_folder.names():
             raise ValueError(f"{self.output} holds rows that this job's state knows nothing of")
-        streams = {
-            name: self.inputs[name].stream(self.spark, source) if isinstance(source, str) else source
-            for name, source in sources.items()
-        }
+        streams = {name: self._open(self.inputs[name], source) for name, source in sources.items()}
         writer = self.writer(streams).option("checkpointLocation", self.checkpoint.path)
         self.query = writer.trigger(**trigger).start()
         return self.query
 
+    def _open(self, feed: Feed, source: Source) -> DataFrame:
+        return feed.stream(self.spark, source, self.files_per_batch) if isinstance(source, str) else source
+
 
 @dataclass
 class AppendJob(StreamJob):

@@ -11,8 +11,6 @@ from driftline.streaming.job import StreamJob
 from tests.awkward_feeds import write_awkward_feeds
 from tests.feeds import Inboxes
 
-pytest.register_assert_rewrite("tests.comparing")
-
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:

@@ -1,5 +1,6 @@
 """Writing feeds as Parquet files, and landing them for a streaming job piece by piece."""
 
+import os
 from collections.abc import Iterable, Iterator, Mapping, Sequence
 from datetime import UTC, datetime, timedelta
 from itertools import count, pairwise
@@ -69,7 +70,9 @@ class Inboxes:
         for name, new_rows in rows.items():
             unfinished = Path(self.paths[name]) / "_landing"
             pq.write_table(arrow_table(self.inputs[name].schema, new_rows), unfinished)
-            unfinished.rename(unfinished.with_name(f"{next(self._file_numbers)}.parquet"))
+            number = next(self._file_numbers)
+            os.utime(unfinished, (START.timestamp() + number,) * 2)
+            unfinished.rename(unfinished.with_name(f"{number}.parquet"))
         return self.paths
 
 

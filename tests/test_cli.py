@@ -1,10 +1,13 @@
+import re
+from pathlib import Path
+
 import pytest
 
 from driftline.cli import STREAM_JOBS, main
 from driftline.plans.counters.streams import UnionSumJob
 from driftline.sources.feeds import BID_LINES, COUNTER_TICKS, OBSERVATIONS, POSITION_LINES
 from tests.comparing import assert_rows
-from tests.expectations import assert_result_of
+from tests.expectations import QUERIES, assert_result_of
 from tests.feeds import at
 
 pytestmark = pytest.mark.usefixtures("spark")
@@ -17,6 +20,11 @@ def test_every_command_explains_itself(command, capsys):
     assert "usage: driftline" in capsys.readouterr().out
 
 
+def test_every_query_is_documented():
+    listing = (Path(__file__).parents[1] / "docs" / "queries.md").read_text(encoding="utf-8")
+    assert set(re.findall(r"^\| `(\w+)` \|", listing, re.MULTILINE)) == set(QUERIES)
+
+
 def test_a_named_query_is_written_to_a_folder(spark, small_dir, output):
     main(["query", "asof_join", "--data", small_dir, "--output", output])
     assert_result_of("asof_join", spark.read.parquet(output), small_dir)

@@ -42,7 +42,7 @@ def test_strict_parsing_names_the_bad_text(spark):
 def test_floats_are_java_literals(check):
     good = [("5.", 5.0), (".5", 0.5), ("1e3", 1000.0), ("4.5f", 4.5), ("\x01 2D\n", 2.0), ("0x1p3", 8.0)]
     extreme = [("-NaN", math.nan), ("+Infinity", math.inf), ("1e999", math.inf), ("1e-999", 0.0)]
-    # Going through a double first would round this one twice, to the float above.
+    # Read as a double first, this one would end up at the float above.
     near_tie = [("1.00000017881393421514957253748434595763683319091796875", 1 + 2**-23)]
     bad = ["", ".", "inf", "nan", "NaNf", "1e", "0x1", "1,5", "1.5ff", "\xa01", "1" * 5000 + "x"]
     check(numbers.parse_float, "string", good + extreme + near_tie + [(value, None) for value in bad])

@@ -94,6 +94,15 @@ def test_holding_back_lets_a_slower_input_catch_up(spark, output, inboxes_for):
     assert_rows(job.finish().result().select("msg_id"), [(1,), (2,), (3,)])
 
 
+def test_a_backlog_is_worked_off_file_by_file_with_its_inputs_kept_in_step(spark, output, inboxes_for):
+    job = TradingJob(spark, output, files_per_batch=1, hold_back_ms=10**9)
+    inboxes = inboxes_for(job)
+    inboxes.land(position_lines=[(1, "X,1,5,60000", at(0))], bid_lines=[(1, "X,1,6", at(1)), (2, "X,2,6", at(3))])
+    job.catch_up(**inboxes.land(position_lines=[(2, "X,2,5,60000", at(2))]))
+    assert [report.numInputRows for report in job.query.recentProgress] == [3, 1]
+    assert_rows(job.finish().result().select("msg_id"), [(1,), (2,)])
+
+
 def test_a_job_refuses_what_would_lose_or_repeat_rows(spark, output, inboxes_for, tmp_path, monkeypatch):
     job = AbsenceJob(spark, output)
     sources = inboxes_for(job).land(watched_events=[(1, 7, at(0))])

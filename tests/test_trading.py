@@ -1,5 +1,6 @@
 import math
 import time
+from dataclasses import replace
 
 import numpy as np
 import pytest
@@ -17,7 +18,7 @@ from driftline.sources.feeds import BID_LINES, POSITION_LINES
 from driftline.sources.sockets import socket_lines, stamp_lines
 from driftline.streaming.replay import recordings, replay
 from tests.comparing import assert_rows
-from tests.expectations import by_hand
+from tests.expectations import QUERIES, by_hand
 from tests.feeds import START_MS, at, frame
 from tests.trading_by_hand import Line, Market
 
@@ -159,6 +160,15 @@ def test_the_recorded_job_can_follow_the_wall_clock_too(spark, output, inboxes_f
         assert_rows(look_up_positions(spark, job.state_folder.path, ["X"]).select("ask_price"), [(ask,)])
 
 
+def test_the_live_job_takes_the_lines_of_a_batch_in_order_at_one_instant(spark, small_dir):
+    market = Market()
+    for line in by_hand(small_dir).lines:
+        expiration_ms = line.expiration_ms and line.expiration_ms - line.ms + START_MS
+        market.take(replace(line, arrived_at=at(0), expiration_ms=expiration_ms))
+    trades = QUERIES["trading_wall_clock"](spark, small_dir).drop("arrived_at")
+    assert_rows(trades, [(t.msg_id, t.symbol, t.quantity, t.price) for t in market.trades])
+
+
 def test_socket_lines_fit_the_live_job(spark, output):
     """Nothing connects until a query starts, so this needs no server."""
     job = LiveTradingJob(spark, output)
