@@ -29,6 +29,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructField, StructType
 
 from driftline.operators.batches import group_starts, python_values
+from driftline.operators.partitions import partition_count
 from driftline.operators.timeline import SLICE, Timeline
 from driftline.storage.scratch import materialize
 
@@ -42,6 +43,7 @@ _SAVED = "_saved"
 _COARSENESS = 8
 # If more passes are needed, the hot rows are stored by slice, so that each reads only its own.
 _USUAL_PASSES = 3
+_MIN_TASK_ROWS = 20_000
 _OUTPUT_BATCH_ROWS = 10_000
 
 
@@ -143,8 +145,10 @@ def _per_slice(
         while chunk := list(islice(results, _OUTPUT_BATCH_ROWS)):
             yield pa.record_batch(list(zip(*chunk)), schema=arrow_schema)
 
+    # Sized by bytes, a modest input would get too few tasks for the time that Python takes per row.
+    n_tasks = min(2 + int(timeline.estimated_rows / _MIN_TASK_ROWS), partition_count(rows.sparkSession))
     return (
-        rows.repartition(*timeline.keys, SLICE)
+        rows.repartition(n_tasks, *timeline.keys, SLICE)
         .sortWithinPartitions(*timeline.keys, SLICE, _ROLE, *timeline.forwards)
         .mapInArrow(run_partition, schema)
     )

@@ -45,6 +45,7 @@ class Timeline:
     descending: bool
     _place: Sequence[Column]
     cuts: Sequence[list[int | None]] = ()
+    estimated_rows: float = 0
 
     @classmethod
     def uncut(
@@ -82,6 +83,7 @@ class Timeline:
         try:
             # These sizes are all in sampled rows. A key is hot from half a partition on.
             total = sample.count()
+            timeline = replace(timeline, estimated_rows=total / fraction)
             n_slices = min(_SLICES_PER_PARTITION * n_partitions, _MAX_SLICES)
             per_slice = max(min_slice_rows * fraction, total / n_slices)
             hot_from = max(2 * per_slice, total / n_partitions / 2)
