@@ -4,11 +4,11 @@ Spark shuffles and sorts the rows; a task streams them through the machine one A
 time, so no key has to fit into memory.
 
 The slices of a hot key run side by side by speculation (Mytkowicz et al., "Data-Parallel
-Finite-State Machines", ASPLOS 2014, describe why this converges). Every slice first starts from a
-blank state. A slice whose predecessor ended in another state than it assumed runs again from that
-state, until all of them agree. The result is then exactly that of a single pass. A machine that
-forgets its past within a slice needs two such passes over the hot rows; one that never forgets
-needs as many as its key has slices.
+Finite-State Machines", ASPLOS 2014, describe why this converges). A slice's first state is guessed
+by running a blank machine over the rows just before it. A slice whose predecessor really ended in
+another state runs again from that one, until all of them agree. The result is then exactly that of
+a single pass. A machine that soon forgets its past reads the hot rows little more than once; one
+that never forgets needs as many passes as its key has slices.
 """
 
 from __future__ import annotations
@@ -16,13 +16,13 @@ from __future__ import annotations
 import json
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
-from itertools import count, groupby, islice
+from functools import reduce
+from itertools import groupby, islice
 from operator import itemgetter
 from typing import Any, Protocol
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -33,16 +33,17 @@ from driftline.operators.partitions import partition_count
 from driftline.operators.timeline import SLICE, Timeline
 from driftline.storage.scratch import materialize
 
-# What a row is, in the order in which a slice sees them. A resume row holds a saved state, and an
-# unfinished row tells a slice that another one of its key follows.
-_ROLE = "_role"
-_RESUME, _UNFINISHED, _DATA = range(3)
+# Set only in the rows that give a slice its first state. They sort before its data.
 _SAVED = "_saved"
 
-# Slices cost extra passes through Python here, so they are larger than those of a window.
+# What a row of a slice's run is: output of `run`, output of `finish`, or its first and last state.
+_RUN, _FINISH, _STATES = range(3)
+_TRACE_SCHEMA = f"{SLICE} int, _kind int, _began string, _ended string"
+
+# A slice must be long enough for a machine to forget, so these are larger than those of a window.
 _COARSENESS = 8
 # If more passes are needed, the hot rows are stored by slice, so that each reads only its own.
-_USUAL_PASSES = 3
+_USUAL_PASSES = 2
 _MIN_TASK_ROWS = 20_000
 _OUTPUT_BATCH_ROWS = 10_000
 
@@ -54,7 +55,7 @@ class Machine(Protocol):
         """Take all of the key's next rows and give output rows."""
 
     def finish(self) -> Iterable[tuple]:
-        """Give the output that is due after the key's last row."""
+        """Give the few output rows that are due after the key's last row."""
 
     def save(self) -> Any:
         """The state as a small JSON value. Equal states must give equal values."""
@@ -75,69 +76,81 @@ def fold_in_order(
     `order` must decide between any two rows that differ. `initial` may give keys a state to start
     from, as JSON text in its column `saved`.
     """
-    runner = _Runner(keys, inputs, machine)
     timeline = Timeline.of(rows, keys, order, coarseness=_COARSENESS)
-    rows = rows.select(*dict.fromkeys([*keys, *order, *inputs])).withColumns(
-        {_ROLE: F.lit(_DATA), _SAVED: F.lit(None).cast("string")}
-    )
+    key_fields = [StructField(name, rows.schema[name].dataType) for name in keys]
+    runner = _Runner(keys, inputs, machine, StructType(key_fields + StructType.fromDDL(output).fields))
+
+    rows = rows.select(*dict.fromkeys([*keys, *order, *inputs]), F.lit(None).cast("string").alias(_SAVED))
     if initial is not None:
-        resumed = initial.select(*keys, F.lit(_RESUME).alias(_ROLE), F.col("saved").alias(_SAVED))
-        rows = rows.unionByName(resumed, allowMissingColumns=True)
-    rows = timeline.sliced(rows)
-    if timeline.cuts:
-        handovers = _settle_handovers(rows.where(timeline.is_cut), timeline, runner)
-        rows = rows.unionByName(handovers, allowMissingColumns=True)
-    return _per_slice(rows, timeline, runner.outputs, output)
+        rows = rows.unionByName(initial.select(*keys, F.col("saved").alias(_SAVED)), allowMissingColumns=True)
+    # Sized by bytes, a modest input would get too few tasks for the time that Python takes per row.
+    n_tasks = min(2 + int(timeline.estimated_rows / _MIN_TASK_ROWS), partition_count(rows.sparkSession))
+    whole_keys = rows.where(~timeline.is_cut).withColumn(SLICE, F.lit(0)).repartition(n_tasks, *keys)
+    folded = _map_sorted(whole_keys, timeline, runner.whole_keys, runner.schema)
+    if not timeline.cuts:
+        return folded
+    return folded.union(_fold_slices(timeline.sliced(rows.where(timeline.is_cut)), timeline, runner))
 
 
-def _settle_handovers(hot: DataFrame, timeline: Timeline, runner: _Runner) -> DataFrame:
-    """The resume and unfinished rows that make the slices of hot keys independent."""
+def _fold_slices(hot: DataFrame, timeline: Timeline, runner: _Runner) -> DataFrame:
+    """The output of hot keys, once each of their slices has run from its true first state."""
+    keys = timeline.keys
+    n_tasks = min(len(timeline.cuts) + 1, partition_count(hot.sparkSession))
+    traced = StructType(runner.schema.fields + StructType.fromDDL(_TRACE_SCHEMA).fields)
+    kind = F.col("_kind")
 
     def run(rows: DataFrame) -> DataFrame:
-        return _per_slice(rows, timeline, runner.endings, f"{SLICE} int, began string, ended string")
-
-    def as_rows(slices: DataFrame, role: int) -> DataFrame:
-        return slices.select(*timeline.keys, SLICE, _SAVED, F.lit(role).alias(_ROLE))
-
-    # There is one ending per slice, so the number of cuts bounds all that is done with them.
-    endings = materialize(run(hot))
-    for n_passes in count(1):
-        slices = _guess_starts(endings, timeline.keys)
-        resumed = slices.where(F.col(_SAVED).isNotNull())
-        unfinished = ~F.col("_is_last")
-        stale = resumed.where(unfinished & (F.col(_SAVED) != F.col("began")))
-        numbers = [row[SLICE] for row in stale.select(SLICE).collect()]
-        if not numbers:
-            return as_rows(resumed, _RESUME).union(as_rows(slices.where(unfinished), _UNFINISHED))
-        if n_passes == _USUAL_PASSES:
-            hot = materialize(hot.repartition(SLICE).sortWithinPartitions(SLICE))
-        again = F.col(SLICE).isin(numbers)
-        seeded = hot.unionByName(as_rows(resumed, _RESUME), allowMissingColumns=True)
-        endings = materialize(endings.where(~again).union(run(seeded.where(again))))
-
-
-def _guess_starts(endings: DataFrame, keys: Sequence[str]) -> DataFrame:
+        return _map_sorted(rows.repartitionById(n_tasks, SLICE), timeline, runner.slices, traced)
+
+    def seeded(starts: DataFrame) -> DataFrame:
+        starts = starts.where(F.col(_SAVED).isNotNull()).select(*keys, SLICE, _SAVED)
+        return hot.unionByName(starts, allowMissingColumns=True)
+
+    lead_ins = run(hot.where(timeline.is_lead_in)).where(kind == _STATES)
+    latest = materialize(run(seeded(lead_ins.withColumns({SLICE: F.col(SLICE) + 1, _SAVED: F.col("_ended")}))))
+    # There are few summary rows per slice, so the number of cuts bounds all that is done with them.
+    outputs, summaries = [latest.where(kind == _RUN)], latest.where(kind != _RUN)
+    last_pass = dict.fromkeys(range(len(timeline.cuts) + 1), 0)
+    while True:
+        starts = _guess_starts(summaries.where(kind == _STATES), keys)
+        stale = [row[SLICE] for row in starts.where(F.col(_SAVED) != F.col("_began")).select(SLICE).collect()]
+        if not stale:
+            break
+        if len(outputs) == _USUAL_PASSES:
+            hot = materialize(hot.repartitionById(n_tasks, SLICE).sortWithinPartitions(SLICE))
+        is_stale = F.col(SLICE).isin(stale)
+        latest = materialize(run(seeded(starts).where(is_stale)))
+        summaries = materialize(summaries.where(~is_stale).union(latest.where(kind != _RUN)))
+        last_pass.update(dict.fromkeys(stale, len(outputs)))
+        outputs.append(latest.where(kind == _RUN))
+
+    valid = (
+        rows.where(F.col(SLICE).isin([slice_no for slice_no, last in last_pass.items() if last == pass_no]))
+        for pass_no, rows in enumerate(outputs)
+    )
+    is_last = F.col(SLICE) == F.max(SLICE).over(Window.partitionBy(*keys))
+    finishes = summaries.withColumn("_is_last", is_last).where((kind == _FINISH) & F.col("_is_last"))
+    return reduce(DataFrame.union, valid, finishes.drop("_is_last")).select(*runner.schema.names)
+
+
+def _guess_starts(states: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Add the state that each slice but a key's first should begin with, going by those before it.
 
     A slice that changed nothing probably passes on any state, so the guess looks past it.
     """
     along_key = Window.partitionBy(*keys).orderBy(SLICE)
-    placed = endings.withColumns(
-        {"_is_first": F.lag(SLICE).over(along_key).isNull(), "_is_last": F.lead(SLICE).over(along_key).isNull()}
-    )
-    change = F.when(F.col("_is_first") | (F.col("ended") != F.col("began")), F.col("ended"))
+    placed = states.withColumn("_is_first", F.lag(SLICE).over(along_key).isNull())
+    change = F.when(F.col("_is_first") | (F.col("_ended") != F.col("_began")), F.col("_ended"))
     earlier = along_key.rowsBetween(Window.unboundedPreceding, -1)
     return placed.withColumn(_SAVED, F.last(change, ignorenulls=True).over(earlier))
 
 
-def _per_slice(
+def _map_sorted(
     rows: DataFrame,
     timeline: Timeline,
     work: Callable[[Iterator[pa.RecordBatch]], Iterator[tuple]],
-    output: str,
+    schema: StructType,
 ) -> DataFrame:
-    key_fields = [StructField(name, rows.schema[name].dataType) for name in timeline.keys]
-    schema = StructType(key_fields + StructType.fromDDL(output).fields)
     arrow_schema = to_arrow_schema(schema)
 
     def run_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -145,57 +158,49 @@ def _per_slice(
         while chunk := list(islice(results, _OUTPUT_BATCH_ROWS)):
             yield pa.record_batch(list(zip(*chunk)), schema=arrow_schema)
 
-    # Sized by bytes, a modest input would get too few tasks for the time that Python takes per row.
-    n_tasks = min(2 + int(timeline.estimated_rows / _MIN_TASK_ROWS), partition_count(rows.sparkSession))
-    return (
-        rows.repartition(n_tasks, *timeline.keys, SLICE)
-        .sortWithinPartitions(*timeline.keys, SLICE, _ROLE, *timeline.forwards)
-        .mapInArrow(run_partition, schema)
-    )
+    in_order = rows.sortWithinPartitions(*timeline.keys, SLICE, F.isnull(_SAVED), *timeline.forwards)
+    return in_order.mapInArrow(run_partition, schema)
 
 
 @dataclass(frozen=True)
 class _Runner:
-    """The part that runs inside a task, over a partition sorted by key, slice and role."""
+    """The part that runs inside a task, over a partition that is sorted by key, slice and order."""
 
     keys: Sequence[str]
     inputs: Sequence[str]
     machine: Callable[[Any], Machine]
+    schema: StructType
 
-    def outputs(self, batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
-        """The output rows of every slice."""
-        for (key, _), runs in groupby(self._runs(batches), key=itemgetter(0)):
-            machine, is_last = self.machine(None), True
-            for _, role, content in runs:
-                if role == _DATA:
-                    yield from (key + row for row in machine.run(content))
-                elif role == _RESUME:
-                    machine = self.machine(json.loads(content))
-                else:
-                    is_last = False
-            if is_last:
-                yield from (key + row for row in machine.finish())
-
-    def endings(self, batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
-        """The state in which every slice began and ended. Its output is dropped."""
-        for (key, slice_no), runs in groupby(self._runs(batches), key=itemgetter(0)):
+    def whole_keys(self, batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
+        """The output rows of keys that aren't cut."""
+        for (key, _), stretches in groupby(self._stretches(batches), key=itemgetter(0)):
+            machine = self.machine(None)
+            for _, saved, rows in stretches:
+                if saved is not None:
+                    machine = self.machine(json.loads(saved))
+                yield from (key + row for row in machine.run(rows))
+            yield from (key + row for row in machine.finish())
+
+    def slices(self, batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
+        """Each slice's output as if it were its key's last, and its states, with the trace columns."""
+        blank = (None,) * (len(self.schema) - len(self.keys))
+        for (key, slice_no), stretches in groupby(self._stretches(batches), key=itemgetter(0)):
             machine = self.machine(None)
             began = json.dumps(machine.save())
-            for _, role, content in runs:
-                if role == _DATA:
-                    for _ in machine.run(content):
-                        pass
-                elif role == _RESUME:
-                    machine, began = self.machine(json.loads(content)), content
-            yield (*key, slice_no, began, json.dumps(machine.save()))
-
-    def _runs(self, batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
-        """Stretches of rows as `((key, slice), role, data rows or saved state)`."""
+            for _, saved, rows in stretches:
+                if saved is not None:
+                    machine, began = self.machine(json.loads(saved)), saved
+                yield from ((*key, *row, slice_no, _RUN, None, None) for row in machine.run(rows))
+            yield *key, *blank, slice_no, _STATES, began, json.dumps(machine.save())
+            yield from ((*key, *row, slice_no, _FINISH, None, None) for row in machine.finish())
+
+    def _stretches(self, batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
+        """Per batch and slice: `(key, slice)`, the state that it starts from or None, and its rows."""
         for batch in batches:
-            starts = group_starts(batch, [*self.keys, SLICE, _ROLE])
+            starts = group_starts(batch, [*self.keys, SLICE])
             lengths = np.diff(starts, append=batch.num_rows).tolist()
-            heads = batch.select([*self.keys, SLICE, _ROLE, _SAVED]).take(starts)
-            data = batch.select(list(self.inputs)).filter(pc.equal(batch[_ROLE], _DATA))
+            heads = batch.select([*self.keys, SLICE, _SAVED]).take(starts)
+            data = batch.select(list(self.inputs)).filter(batch[_SAVED].is_null())
             rows = zip(*map(python_values, data.columns))
-            for *key, slice_no, role, saved, length in zip(*map(python_values, heads.columns), lengths):
-                yield (tuple(key), slice_no), role, islice(rows, length) if role == _DATA else saved
+            for *key, slice_no, saved, length in zip(*map(python_values, heads.columns), lengths):
+                yield (tuple(key), slice_no), saved, islice(rows, length - (saved is not None))

@@ -35,6 +35,9 @@ _SAMPLES_PER_SLICE = 16
 # Slices are hashed to partitions; many to each even out the collisions.
 _SLICES_PER_PARTITION = 16
 
+# A slice's last eighth leads in to the next.
+_LEAD_IN_SAMPLES = _SAMPLES_PER_SLICE // 8
+
 
 @dataclass(frozen=True)
 class Timeline:
@@ -45,6 +48,7 @@ class Timeline:
     descending: bool
     _place: Sequence[Column]
     cuts: Sequence[list[int | None]] = ()
+    _lead_ins: Sequence[list[int | None]] = ()
     estimated_rows: float = 0
 
     @classmethod
@@ -93,7 +97,8 @@ class Timeline:
             positions = [row[0] for row in sample.sample(fraction=thinning, seed=1).collect()]
         finally:
             sample.unpersist()
-        return replace(timeline, cuts=_pick_cuts(positions, hot_from * thinning, per_slice * thinning))
+        cuts, lead_ins = _pick_cuts(positions, hot_from * thinning, per_slice * thinning)
+        return replace(timeline, cuts=cuts, _lead_ins=lead_ins)
 
     @property
     def forwards(self) -> list[Column]:
@@ -121,6 +126,11 @@ class Timeline:
         """The highest slice number that the row's key can have."""
         return count_at_most([cut[0] for cut in self.cuts], self.key_hash)
 
+    @property
+    def is_lead_in(self) -> Column:
+        """Whether a row of `sliced` is among the last of its slice, and a cut follows."""
+        return count_at_most(self._lead_ins, self._position, "array<bigint>") > F.col(SLICE)
+
     def with_cuts(self, cuts: Sequence[Sequence[int]]) -> Timeline:
         """The same order with other cuts, each a key hash and the place where a slice begins."""
         return replace(self, cuts=sorted(list(cut) for cut in cuts))
@@ -146,13 +156,15 @@ def _as_integer(rows: DataFrame, name: str) -> Column:
     raise TypeError(f"cannot order by {name}: it is neither an integer nor a timestamp")
 
 
-def _pick_cuts(sample: list[list], hot_from: float, per_slice: float) -> list[list]:
-    """Evenly spaced positions within each key that has more than `hot_from` of them."""
+def _pick_cuts(sample: list[list], hot_from: float, per_slice: float) -> tuple[list[list], list[list]]:
+    """Evenly spaced positions within each key that has more than `hot_from`, and those just before."""
     sample.sort(key=lambda position: [-math.inf if part is None else part for part in position])
-    cuts = []
+    cuts, lead_ins = [], []
     for _, group in groupby(sample, key=itemgetter(0)):
         positions = list(group)
         if len(positions) > hot_from:
             n_slices = math.ceil(len(positions) / per_slice)
-            cuts += [positions[len(positions) * i // n_slices] for i in range(1, n_slices)]
-    return cuts
+            places = [len(positions) * slice_no // n_slices for slice_no in range(1, n_slices)]
+            cuts += [positions[place] for place in places]
+            lead_ins += [positions[max(0, place - _LEAD_IN_SAMPLES)] for place in places]
+    return cuts, lead_ins
