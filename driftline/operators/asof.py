@@ -40,7 +40,8 @@ def asof_join(
 
     The best is the one with the greatest `prefer` columns, by default the latest. With `forward`
     it is the one with the least among those at or after the time. Times may span several columns.
-    Null keys and times match nothing; a left row without a match gets null.
+    Null keys and times match nothing; a left row without a match gets null. The rows of a hot
+    instant are shared out among tasks by their other numeric columns.
     """
     rows, order = _interleave(
         left, right, on, left_time, right_time, prefer or right_time, into, forward

@@ -10,7 +10,7 @@ def partition_count(spark: SparkSession) -> int:
 
 def spread_by(rows: DataFrame, *columns: str) -> DataFrame:
     """Share out rows that are small but stand for much work, which Spark would lump together."""
-    return rows.repartition(partition_count(rows.sparkSession), *columns)
+    return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, *columns)
 
 
 def spread_if_narrow(rows: DataFrame) -> DataFrame:

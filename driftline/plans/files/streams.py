@@ -115,17 +115,15 @@ class FrequentWordsJob(FolderWatcher, IncrementalJob):
 
     def step(self, batch: MicroBatch) -> None:
         texts = spread_if_narrow(_files(batch[FOLDER_ENTRIES.name]).select("file_text"))
-        arrived = texts.select(
-            F.explode(words(F.col("file_text"))).alias("word"), F.lit(1).cast("bigint").alias("n")
-        )
+        arrived = texts.select(F.explode(words(F.col("file_text"))).alias("word"), F.lit(1).cast("bigint").alias("n"))
         counters = materialize(batch.with_kept("counters", arrived).groupBy("word").agg(F.sum("n").alias("n")))
         first_dropped = counters.orderBy(F.desc("n")).limit(self.capacity + 1).offset(self.capacity).first()
         cut = first_dropped.n if first_dropped else 0
         kept = counters.where(F.col("n") > cut).withColumn("n", F.col("n") - cut)
         batch.keep("counters", kept, past_the_end=True)
 
-        totals = counters.agg(F.sum("n"), F.sum(F.least("n", F.lit(cut)))).fillna(0).first()
-        n_counted, n_cut = totals
+        # Every word so far is either still in a counter or was cut from one.
+        n_counted, n_cut = counters.agg(F.sum("n"), F.sum(F.least("n", F.lit(cut)))).fillna(0).first()
         batch.memo["n_words"] = batch.memo.get("n_cut", 0) + n_counted
         batch.memo["n_cut"] = batch.memo.get("n_cut", 0) + n_cut
         batch.memo["max_shortfall"] = batch.memo.get("max_shortfall", 0) + cut
@@ -158,10 +156,10 @@ class MissingMarkerJob(FolderWatcher, IncrementalJob):
         markers = entries.where(is_marker).select(marked_path, "created_at").toDF("rel_path", "marked_at")
 
         spare = KeyedTable(self.state_folder / "spare_markers", "rel_path string, marked_at timestamp", ["rel_path"])
-        markers = markers.union(batch.lookup(spare, entries.where(~is_marker).select(path)))
+        early_markers = batch.lookup(spare, entries.where(~is_marker).select(path))
         pairs = materialize(
             batch.with_kept("waiting_files", entries.where(~is_marker))
-            .unionByName(markers, allowMissingColumns=True)
+            .unionByName(markers.union(early_markers), allowMissingColumns=True)
             .groupBy(path)
             .agg(F.min("created_at").alias("created_at"), F.min("marked_at").alias("marked_at"))
         ).withColumn("deadline", add_millis("created_at", self.timeout_ms))
@@ -171,7 +169,7 @@ class MissingMarkerJob(FolderWatcher, IncrementalJob):
         is_overdue = F.col("deadline") <= batch.clock
         batch.emit("alerts", unmarked.where(is_overdue).drop("marked_at"))
         batch.keep("waiting_files", unmarked.where(~is_overdue).select(*entries.columns))
-        batch.upsert(spare, pairs.where(~has_file))
+        batch.upsert(spare, pairs.where(~has_file), delete=early_markers)
 
 
 def _files(entries: DataFrame) -> DataFrame:

@@ -4,7 +4,7 @@ import math
 from collections.abc import Callable, Mapping, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from driftline.functions.nulls import present
@@ -31,10 +31,12 @@ CANDIDATE_BOUNDS_MS = (0, 1000, 10_000, 60_000, 600_000)
 PERMILLES = (500, 900, 990, 999)
 
 
-def stack(read: Callable[[feeds.Feed], DataFrame], columns: Mapping[feeds.Feed, str], name: str) -> DataFrame:
-    """One column of each feed under a common name, with `feed_name` and `arrived_at`."""
+def stack(
+    read: Callable[[feeds.Feed], DataFrame], columns: Mapping[feeds.Feed, str], name: str, *more: Column
+) -> DataFrame:
+    """One column of each feed under a common name, with `feed_name`, `arrived_at` and any `more`."""
     parts = (
-        read(feed).select(F.lit(feed.name).alias("feed_name"), "arrived_at", F.col(column).alias(name))
+        read(feed).select(F.lit(feed.name).alias("feed_name"), "arrived_at", F.col(column).alias(name), *more)
         for feed, column in columns.items()
     )
     return reduce(DataFrame.union, parts)
@@ -43,10 +45,13 @@ def stack(read: Callable[[feeds.Feed], DataFrame], columns: Mapping[feeds.Feed,
 def late_rows_by_bound(
     events: DataFrame, feed_names: Sequence[str], bounds_ms: Sequence[int] = CANDIDATE_BOUNDS_MS
 ) -> DataFrame:
-    """Per feed and bound, the rows more than that bound behind the highest earlier `event_ms`."""
+    """Per feed and bound, the rows more than that bound behind the highest earlier `event_ms`.
+
+    The events need a `row_no`, which only serves to share out a flood of copies among tasks.
+    """
     events = events.where(present("event_ms"))
     # Rows that arrive together go in ascending event time, so none makes another look late.
-    timeline = Timeline.of(events, ["feed_name"], ["arrived_at", "event_ms"])
+    timeline = Timeline.of(events, ["feed_name"], ["arrived_at", "event_ms", "row_no"])
     lag = saturating_subtract(F.col("highest"), F.col("event_ms")).alias("lag")
     lags = scan(events, timeline, highest=running_max(F.col("event_ms"))).select("feed_name", lag)
     every_feed = events.sparkSession.range(1, numPartitions=1).select(

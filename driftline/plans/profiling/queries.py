@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from driftline.plans.profiling import profiles
 from driftline.plans.profiling.marks import DerivedMarksJob, audit_marks
 from driftline.plans.profiling.profiles import EVENT_TIMES, KEYS, stack
-from driftline.sources.feeds import FEED_MARKS
+from driftline.sources.feeds import FEED_MARKS, row_in_file
 from driftline.storage.scratch import scratch_path
 from driftline.streaming.replay import replay
 
@@ -39,4 +39,4 @@ def derived_marks_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _timed_events(spark: SparkSession, data_dir: str) -> DataFrame:
-    return stack(lambda feed: feed.recorded(spark, data_dir), EVENT_TIMES, "event_ms")
+    return stack(lambda feed: feed.recorded(spark, data_dir), EVENT_TIMES, "event_ms", row_in_file())

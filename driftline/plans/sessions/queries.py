@@ -10,7 +10,7 @@ from driftline.plans.sessions.streams import (
     PlaybackStallJob,
     SessionCogroupJob,
 )
-from driftline.sources.feeds import MAP_EVENTS, PLAYBACK_EVENTS
+from driftline.sources.feeds import MAP_EVENTS, PLAYBACK_EVENTS, row_in_file
 from driftline.storage.scratch import scratch_path
 from driftline.storage.tables import write_table
 from driftline.streaming.replay import replay
@@ -30,7 +30,8 @@ def session_spans(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def playback_session_asof(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each playback event with the single session that its user was most recently mapped to."""
-    return reports.attribute_playback(*_playback_and_maps(spark, data_dir))
+    playback, maps = _playback_and_maps(spark, data_dir)
+    return reports.attribute_playback(playback.select("*", row_in_file()), maps)
 
 
 def concurrent_sessions(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,7 +7,8 @@ that end in `_ms` are event times in epoch milliseconds; senders set them, so th
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 ARRIVAL_ORDER = ("arrived_at", "msg_id")
 
@@ -71,6 +72,11 @@ PERSONS = Feed("persons", "person_id bigint, person_name string, ip_text string"
 DOCUMENTS = Feed("documents", "text string", clock=None)
 
 
+def row_in_file() -> Column:
+    """A recorded row's `row_no` within its file, which tells exact copies apart without an id."""
+    return F.col("_metadata.row_index").alias("row_no")
+
+
 def by_name(*feeds: Feed) -> dict[str, Feed]:
     """The inputs of a job that reads each of the feeds once."""
     return {feed.name: feed for feed in feeds}

@@ -2,13 +2,12 @@
 
 Spark's file sources pass over subfolders, empty files and names that begin with a dot or an
 underscore, and they unpack files by their suffix. A drop folder's entries count whatever they are
-called, so tasks list and read them through Arrow's file systems, which take local paths as well as
-URIs such as `hdfs://` and `s3://`.
+called, so tasks list and read them through Arrow's file systems. The folder must lie on one that
+Arrow knows, such as HDFS or a mount that all executors share.
 """
 
 from __future__ import annotations
 
-import os
 import posixpath
 import time
 from collections.abc import Iterator
@@ -23,6 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.datasource import DataSource, DataSourceStreamReader, InputPartition
 
 from driftline.operators.partitions import spread_by
+from driftline.storage.folders import Folder
 from driftline.storage.scratch import materialize
 
 SPLIT_BYTES = 64 * 2**20
@@ -30,16 +30,14 @@ SPLIT_BYTES = 64 * 2**20
 _LISTING_SCHEMA = "path string, is_dir boolean, n_bytes bigint"
 
 
-def open_file_system(path: str) -> tuple[fs.FileSystem, str]:
-    """The file system of a path or URI, and the path within it."""
-    if "://" in path or path.startswith("file:"):
-        return fs.FileSystem.from_uri(path)
-    return fs.LocalFileSystem(), os.path.abspath(path)
+def open_file_system(spark: SparkSession, path: str) -> tuple[fs.FileSystem, str]:
+    """The file system on which Spark would look for the path, and the path within it."""
+    return fs.FileSystem.from_uri(Folder(spark, path).uri)
 
 
 def list_files(spark: SparkSession, path: str) -> DataFrame:
     """`path` and `n_bytes` of a file, or of all files below a folder, listed level by level."""
-    file_system, root = open_file_system(path)
+    file_system, root = open_file_system(spark, path)
     entry = file_system.get_file_info(root)
     if entry.type == fs.FileType.NotFound:
         raise FileNotFoundError(path)
@@ -66,7 +64,7 @@ def line_counts(spark: SparkSession, path: str, split_bytes: int = SPLIT_BYTES)
 
     A line ends at a line feed, or with the file if text is left over.
     """
-    file_system, _ = open_file_system(path)
+    file_system, _ = open_file_system(spark, path)
 
     def count(file_path: str, offset: int, n_bytes: int) -> int:
         with file_system.open_input_file(file_path) as file:
@@ -97,10 +95,10 @@ def watch_folder(
     """
     spark.dataSource.register(_FolderListings)
     listings = spark.readStream.format(_FolderListings.name())
-    entries = listings.load(folder=_absolute(path), recursive=recursive).dropDuplicates(["rel_path"])
+    entries = listings.load(uri=Folder(spark, path).uri, recursive=recursive).dropDuplicates(["rel_path"])
     if not with_text:
         return entries.withColumn("file_text", F.lit(None).cast("string"))
-    file_system, root = open_file_system(path)
+    file_system, root = open_file_system(spark, path)
 
     def read(name: str) -> str | None:
         try:
@@ -118,11 +116,6 @@ def watch_folder(
     return entries.withColumn("file_text", read_texts.asNondeterministic()(file_name))
 
 
-def _absolute(path: str) -> str:
-    file_system, inner = open_file_system(path)
-    return inner if isinstance(file_system, fs.LocalFileSystem) else path
-
-
 def _children(file_system: fs.FileSystem, folder: str, recursive: bool = False) -> list[fs.FileInfo]:
     entries = file_system.get_file_info(fs.FileSelector(folder, recursive=recursive))
     return [entry for entry in entries if entry.type in (fs.FileType.File, fs.FileType.Directory)]
@@ -139,7 +132,7 @@ class _FolderListings(DataSource):
         return "rel_path string, is_dir boolean, created_at timestamp"
 
     def streamReader(self, schema) -> DataSourceStreamReader:
-        return _ListingReader(self.options["folder"], self.options["recursive"] == "true")
+        return _ListingReader(self.options["uri"], self.options["recursive"] == "true")
 
 
 @dataclass
@@ -149,7 +142,7 @@ class _Poll(InputPartition):
 
 @dataclass
 class _ListingReader(DataSourceStreamReader):
-    folder: str
+    uri: str
     recursive: bool
 
     def initialOffset(self) -> dict:
@@ -162,7 +155,7 @@ class _ListingReader(DataSourceStreamReader):
         return [_Poll(start["polled_us"])]
 
     def read(self, partition: _Poll) -> Iterator[pa.RecordBatch]:
-        file_system, root = open_file_system(self.folder)
+        file_system, root = fs.FileSystem.from_uri(self.uri)
         entries = _children(file_system, root, self.recursive)
         created = [(entry.mtime_ns or 0) // 1000 for entry in entries]
         if partition.previous_us is not None:

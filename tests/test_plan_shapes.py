@@ -12,7 +12,9 @@ from driftline.plans.absence.intervals import waiting_intervals
 from driftline.plans.enrichment.join import enrich_trades
 from driftline.plans.sensors.windows import last_readings, last_readings_per_sensor
 from driftline.plans.trading.matching import match_bids
+from driftline.sources.feeds import MAP_EVENTS, PLAYBACK_EVENTS
 from tests.expectations import QUERIES
+from tests.feeds import at, write_feed
 
 N_ROWS = 120_000
 
@@ -68,6 +70,15 @@ def test_no_task_gets_the_hot_key_whole(skewed, job):
     assert max(task["count"] for task in per_task) < 0.25 * N_ROWS
 
 
+def test_a_flood_of_exact_copies_is_shared_out_too(skewed, tmp_path):
+    write_feed(PLAYBACK_EVENTS, [(5, 1, at(0))] * 20_000, tmp_path)
+    write_feed(MAP_EVENTS, [(5, 1, 7, at(0))], tmp_path)
+    attributed = QUERIES["playback_session_asof"](skewed.sparkSession, str(tmp_path))
+    per_task = attributed.groupBy(F.spark_partition_id(), "session_id").count().collect()
+    assert {task.session_id for task in per_task} == {7}
+    assert max(task["count"] for task in per_task) < 0.25 * 20_000
+
+
 @pytest.mark.parametrize(
     ("query", "n_shuffles"),
     [("bids_good", 0), ("asof_join", 1), ("count_window_tumbling", 1), ("absence_intervals", 1), ("trade_match", 1)],
