@@ -11,6 +11,8 @@ SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     # A micro-batch is cached only briefly, and compressing it would double the cost of that.
     "spark.sql.inMemoryColumnarStorage.compressed": "false",
+    # One micro-batch can generate more classes than the default of 100, and would compile all again.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the Python call site of every column expression slows each micro-batch down.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
