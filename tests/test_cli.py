@@ -5,6 +5,9 @@ import pytest
 
 from driftline.cli import STREAM_JOBS, main
 from driftline.plans.counters.streams import UnionSumJob
+from driftline.plans.enrichment.history import CustomerHistory
+from driftline.plans.enrichment.streams import EnrichedTableJob
+from driftline.plans.sensors.last_value import ReadingChangeJob
 from driftline.sources.feeds import BID_LINES, COUNTER_TICKS, OBSERVATIONS, POSITION_LINES
 from tests.comparing import assert_rows
 from tests.expectations import QUERIES, assert_result_of
@@ -79,3 +82,25 @@ def test_a_merged_table_can_be_read_by_anyone(spark, small_dir, output, tmp_path
     main(["merge-last-values", "--load", OBSERVATIONS.path_in(small_dir), "--table", str(tmp_path / "table")])
     main(["table", "--table", str(tmp_path / "table"), "--output", output])
     assert_result_of("last_value_merge", spark.read.parquet(output), small_dir)
+
+
+def test_a_last_value_job_is_upgraded(spark, small_dir, output, inboxes_for):
+    main(["last-value", "--input", "observations", OBSERVATIONS.path_in(small_dir), "--output", f"{output}-old"])
+    main(["upgrade-last-value", "--old-state", f"{output}-old/_state", "--output", output])
+    job = ReadingChangeJob(spark, output)
+    inbox = inboxes_for(job).land(observations=[(1, -1, 5, at(0))])["observations"]
+    main(["reading-changes", "--input", "observations", inbox, "--output", output])
+    assert_rows(job.result().where("NOT migrated"), [(-1, 5, None, 1, False)])
+    assert job.result().count() == QUERIES["last_value_merge"](spark, small_dir).count() + 1
+
+
+def test_a_late_update_repairs_trades_and_enters_the_history(spark, output, inboxes_for):
+    job = EnrichedTableJob(spark, output)
+    inboxes = inboxes_for(job)
+    job.catch_up(**inboxes.land(trades=[(1, 10, 7, "", at(0))]))
+    updates = inboxes.land(customer_updates=[(1, 5, 7, "tier=gold", at(1))])["customer_updates"]
+    main(["repair-enriched", "--job-output", output, "--updates", updates])
+    assert_rows(job.result(), [(1, "repaired", 10, 7, "", "tier=gold")])
+
+    main(["merge-history", "--load", updates, "--table", f"{output}-history"])
+    assert_rows(CustomerHistory(spark, f"{output}-history").read(), [(7, 5, None, "tier=gold")])
