@@ -29,10 +29,10 @@ def scratch_path(spark: SparkSession, label: str) -> str:
     return scratch_folder(spark, label).path
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+def materialize(rows: DataFrame, compression: str | None = None) -> DataFrame:
     """Compute the rows now, once, and cut their lineage."""
     folder = scratch_folder(rows.sparkSession, "rows")
-    rows.write.parquet(folder.path)
+    rows.write.parquet(folder.path, compression=compression)
     return folder.read(rows.schema)
 
 

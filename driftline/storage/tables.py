@@ -50,6 +50,11 @@ class AppendTable:
         self.declare(rows.schema)
         return self.folder.publish(f"batch={batch_no}", rows)
 
+    def next_batch_no(self) -> int:
+        """The number after that of the last batch, for a writer that doesn't count its own."""
+        numbers = (int(name.removeprefix("batch=")) for name in self.folder.names() if name.startswith("batch="))
+        return max(numbers, default=-1) + 1
+
     def read(self) -> DataFrame:
         schema = StructType.fromJson(self.folder.read_json(_DEFINITION)["columns"])
         return self.folder.read(schema).select(*schema.names)
