@@ -1,7 +1,6 @@
 """The corpus operators with their production settings, over a folder of Parquet tables."""
 
 import os
-from importlib import resources
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -118,8 +117,3 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 def tokenizer_file(name: str, folder: str | None = None) -> str:
     """The path of a tokenizer's file, by default in the folder that `TOKENIZER_DIR` names."""
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
-
-
-def stated_sql(name: str) -> str:
-    """The DuckDB SQL in `sql/` that states some columns of a query's result."""
-    return (resources.files(__package__) / "sql" / f"{name}.sql").read_text(encoding="utf-8")
