@@ -1,65 +1,99 @@
 """The ids that a `tokenizers` file gives to texts, several times faster than text by text."""
 
 import json
+import string
 
 import numpy as np
 import pyarrow as pa
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
 from driftline.llm.batches import WordMemo, as_bytes, cut_bytes, flat_bytes
 
 ID_TYPE = np.dtype("<u4")
-_WORDS_PER_CALL = 4096
+_WORDS_PER_TEXT = 64
+_CLAUSE_ENDS = ".,;:!?"
 
-# The bytes that no white space starts with in UTF-8.
-_STARTS_A_WORD = np.arange(256) > ord(" ")
-_STARTS_A_WORD[[0xC2, 0xE1, 0xE2, 0xE3]] = False
+# Kinds of byte. Control codes, and those that can start white space in UTF-8 or a special token, are unsure.
+_UNSURE, _SPACE, _LINE_FEED, _LETTER, _PUNCTUATION, _OTHER = range(6)
+_KINDS = np.full(256, _OTHER, np.uint8)
+_KINDS[[*range(ord(" ")), 0xC2, 0xE1, 0xE2, 0xE3, ord("<")]] = _UNSURE
+_KINDS[[ord(" "), ord("\n")]] = _SPACE, _LINE_FEED
+_KINDS[list(string.ascii_letters.encode())] = _LETTER
+_KINDS[list(_CLAUSE_ENDS.encode())] = _PUNCTUATION
 
 
 class Encoder:
     """Encodes without adding special tokens, truncating or padding.
 
-    A plain byte-level tokenizer always starts a new token at a space that precedes a word. Texts
-    can then be cut at those spaces, and each distinct word be encoded once. Any other tokenizer
-    gets the texts whole.
+    A plain byte-level tokenizer always starts a new token at certain places, such as the space before
+    a word. Texts are cut there, and each distinct word is encoded once. Any other tokenizer gets the
+    texts whole.
     """
 
     def __init__(self, definition: str):
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._words_are_independent = _is_plain_byte_level(json.loads(definition))
-        self._memo = WordMemo(self._encode_each)
+        self._token_bytes = _token_bytes(json.loads(definition))
+        self._memo = WordMemo(self._encode_words)
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts end to end, and the offsets at which they start and the last one ends."""
+        if self._token_bytes is None:
+            return self._encode_whole(texts)
         data, offsets = flat_bytes(texts)
-        is_cut = np.zeros(len(data) + 1, bool)
-        if self._words_are_independent:
-            is_cut[:-2] = (data[:-1] == ord(" ")) & _STARTS_A_WORD[data[1:]]
-        is_cut[offsets] = True
-        cuts = np.flatnonzero(is_cut)
+        cuts = _sure_cuts(data, offsets)
         encoded, indexes = self._memo(cut_bytes(data, cuts))
         ids, word_offsets = flat_bytes(pa.array(encoded, pa.large_binary()).take(indexes))
         return ids.view(ID_TYPE), word_offsets[np.searchsorted(cuts, offsets)] // ID_TYPE.itemsize
 
-    def _encode_each(self, words: list[bytes]) -> list[bytes]:
-        encoded = []
-        for start in range(0, len(words), _WORDS_PER_CALL):
-            texts = [word.decode() for word in words[start : start + _WORDS_PER_CALL]]
-            encodings = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-            ids = pa.array([encoding.ids for encoding in encodings], pa.large_list(pa.uint32()))
-            data = ids.values.to_numpy().astype(ID_TYPE, copy=False)
-            encoded += as_bytes(cut_bytes(data, ids.offsets.to_numpy() * ID_TYPE.itemsize))
-        return encoded
+    def _encode_whole(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        strings = texts.cast(pa.large_string()).to_pylist()
+        encodings = self._tokenizer.encode_batch_fast(strings, add_special_tokens=False)
+        ids = pa.array([encoding.ids for encoding in encodings], pa.large_list(pa.uint32()))
+        return ids.values.to_numpy().astype(ID_TYPE, copy=False), ids.offsets.to_numpy()
 
+    def _encode_words(self, words: list[bytes]) -> list[bytes]:
+        """Each word's ids. Words after a space go many to a text, and are told apart again by their lengths."""
+        data, offsets = flat_bytes(pa.array(words, pa.large_binary()))
+        kinds, starts = np.append(_KINDS[data], _UNSURE), offsets[:-1]
+        joins = (kinds[starts] == _SPACE) & (kinds[starts + 1] >= _LETTER) & (np.diff(offsets) > 1)
+        joins[::_WORDS_PER_TEXT] = False
+        ids, _ = self._encode_whole(cut_bytes(data, np.append(starts[~joins], len(data))))
+        id_offsets = np.searchsorted(np.cumsum(self._token_bytes[ids]), offsets, "right")
+        return as_bytes(cut_bytes(ids, id_offsets * ID_TYPE.itemsize))
 
-def _is_plain_byte_level(definition: dict) -> bool:
-    splitter, added_tokens = definition.get("pre_tokenizer") or {}, definition["added_tokens"]
-    return (
+
+def _sure_cuts(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    """The texts' own offsets, and those at which the byte-level splitter cuts whatever else a text holds."""
+    kinds, is_cut = _KINDS[data], np.zeros(len(data) + 1, bool)
+    is_cut[offsets] = True
+    before, after = kinds[:-1], kinds[1:].copy()
+    after[is_cut[1:-1]] = _UNSURE
+    ends_line = (before == _LINE_FEED) & (after >= _LETTER)
+    is_cut[:-2] |= ends_line | ((before == _SPACE) & (after >= _LETTER))
+    is_cut[1:-1] |= ends_line | ((before == _LETTER) & (after == _PUNCTUATION))
+    return np.flatnonzero(is_cut)
+
+
+def _token_bytes(definition: dict) -> np.ndarray | None:
+    """How many bytes each id stands for; None unless the tokenizer is a plain byte-level one."""
+    splitter, model, added = definition.get("pre_tokenizer") or {}, definition["model"], definition["added_tokens"]
+    is_plain = (
         definition.get("normalizer") is None
         and splitter.get("type") == "ByteLevel"
         and splitter.get("use_regex", True)
         and not splitter.get("add_prefix_space")
-        and not any(" " in token["content"] or token["lstrip"] or token["rstrip"] for token in added_tokens)
+        and model.get("type") == "BPE"
+        and not (model.get("continuing_subword_prefix") or model.get("end_of_word_suffix") or model.get("dropout"))
+        and all(byte in model["vocab"] for byte in ByteLevel.alphabet())
+        and not any(token["lstrip"] or token["rstrip"] or token["single_word"] for token in added)
+        and all(token["content"].startswith("<") for token in added)
+        and all(set(token["content"]).isdisjoint(f" \n{_CLAUSE_ENDS}") for token in added)
     )
+    if not is_plain:
+        return None
+    lengths = {token_id: len(token) for token, token_id in model["vocab"].items()}
+    lengths |= {token["id"]: len(token["content"].encode()) for token in added}
+    return np.bincount(list(lengths), list(lengths.values())).astype(np.int64)
