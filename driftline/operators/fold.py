@@ -6,35 +6,41 @@ time, so no key has to fit into memory.
 The slices of a hot key run side by side by speculation (Mytkowicz et al., "Data-Parallel
 Finite-State Machines", ASPLOS 2014, describe why this converges). A slice's first state is guessed
 by running a blank machine over the rows just before it. A slice whose predecessor really ended in
-another state runs again from that one, until all of them agree. The result is then exactly that of
-a single pass. A machine that soon forgets its past reads the hot rows little more than once; one
-that never forgets needs as many passes as its key has slices.
+another state runs again from that one. Where that doesn't settle quickly, tasks carry the state
+through ever longer stretches of slices, and at last through all that is left of a key. The result
+is exactly that of a single pass. A machine that soon forgets its past reads the hot rows little
+more than once, and none reads them more than five times, however many slices there are.
 """
 
 from __future__ import annotations
 
 import json
+import math
+from collections import deque
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import reduce
-from itertools import groupby, islice
+from itertools import chain, groupby, islice
 from operator import itemgetter
 from typing import Any, Protocol
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructField, StructType
 
 from driftline.operators.batches import group_starts, python_values
+from driftline.operators.latest import latest_per_key
 from driftline.operators.partitions import partition_count
 from driftline.operators.timeline import SLICE, Timeline
 from driftline.storage.scratch import materialize
 
 # Set only in the rows that give a slice its first state. They sort before its data.
 _SAVED = "_saved"
+# Set too where a slice goes on from the one before it: the end that it has reached from `_SAVED`.
+_KNOWN_END = "_known_end"
 
 # What a row of a slice's run is: output of `run`, output of `finish`, or its first and last state.
 _RUN, _FINISH, _STATES = range(3)
@@ -42,8 +48,8 @@ _TRACE_SCHEMA = f"{SLICE} int, _kind int, _began string, _ended string"
 
 # A slice must be long enough for a machine to forget, so these are larger than those of a window.
 _COARSENESS = 8
-# If more passes are needed, the hot rows are stored by slice, so that each reads only its own.
-_USUAL_PASSES = 2
+# So many slices fill about two shuffle partitions, which one task can go through.
+_FEW_SLICES = 32
 _MIN_TASK_ROWS = 20_000
 _OUTPUT_BATCH_ROWS = 10_000
 
@@ -80,7 +86,8 @@ def fold_in_order(
     key_fields = [StructField(name, rows.schema[name].dataType) for name in keys]
     runner = _Runner(keys, inputs, machine, StructType(key_fields + StructType.fromDDL(output).fields))
 
-    rows = rows.select(*dict.fromkeys([*keys, *order, *inputs]), F.lit(None).cast("string").alias(_SAVED))
+    no_states = (F.lit(None).cast("string").alias(name) for name in (_SAVED, _KNOWN_END))
+    rows = rows.select(*dict.fromkeys([*keys, *order, *inputs]), *no_states)
     if initial is not None:
         rows = rows.unionByName(initial.select(*keys, F.col("saved").alias(_SAVED)), allowMissingColumns=True)
     # Sized by bytes, a modest input would get too few tasks for the time that Python takes per row.
@@ -93,44 +100,73 @@ def fold_in_order(
 
 
 def _fold_slices(hot: DataFrame, timeline: Timeline, runner: _Runner) -> DataFrame:
-    """The output of hot keys, once each of their slices has run from its true first state."""
-    keys = timeline.keys
-    n_tasks = min(len(timeline.cuts) + 1, partition_count(hot.sparkSession))
+    """The output of hot keys, once each of their slices has run from its true first state.
+
+    There is one row of states per slice, so the number of cuts bounds all that is done with those.
+    """
+    keys, n_slices = timeline.keys, len(timeline.cuts) + 1
+    n_tasks = min(n_slices, partition_count(hot.sparkSession))
     traced = StructType(runner.schema.fields + StructType.fromDDL(_TRACE_SCHEMA).fields)
-    kind = F.col("_kind")
+    kind, passes = F.col("_kind"), []
 
-    def run(rows: DataFrame) -> DataFrame:
-        return _map_sorted(rows.repartitionById(n_tasks, SLICE), timeline, runner.slices, traced)
+    def run(rows: DataFrame, width: int = 1) -> DataFrame:
+        task = F.pmod(F.hash(*keys) + F.floor(F.col(SLICE) / width), F.lit(n_tasks)).cast("int")
+        return _map_sorted(rows.repartitionById(n_tasks, task), timeline, runner.slices, traced)
 
-    def seeded(starts: DataFrame) -> DataFrame:
-        starts = starts.where(F.col(_SAVED).isNotNull()).select(*keys, SLICE, _SAVED)
-        return hot.unionByName(starts, allowMissingColumns=True)
+    def run_pass(rows: DataFrame, seeds: DataFrame, width: int = 1) -> DataFrame:
+        trace = materialize(run(rows.unionByName(seeds, allowMissingColumns=True), width))
+        passes.append(trace.withColumn("_pass", F.lit(len(passes))))
+        return passes[-1].where(kind == _STATES).select(*keys, SLICE, "_pass", "_began", "_ended")
 
     lead_ins = run(hot.where(timeline.is_lead_in)).where(kind == _STATES)
-    latest = materialize(run(seeded(lead_ins.withColumns({SLICE: F.col(SLICE) + 1, _SAVED: F.col("_ended")}))))
-    # There are few summary rows per slice, so the number of cuts bounds all that is done with them.
-    outputs, summaries = [latest.where(kind == _RUN)], latest.where(kind != _RUN)
-    last_pass = dict.fromkeys(range(len(timeline.cuts) + 1), 0)
-    while True:
-        starts = _guess_starts(summaries.where(kind == _STATES), keys)
-        stale = [row[SLICE] for row in starts.where(F.col(_SAVED) != F.col("_began")).select(SLICE).collect()]
-        if not stale:
+    guesses = lead_ins.select(*keys, (F.col(SLICE) + 1).alias(SLICE), F.col("_ended").alias(_SAVED))
+    starts = materialize(_guess_starts(run_pass(hot, guesses), keys))
+    n_stale = starts.where(_is_stale()).count()
+    for width in _stretch_widths(n_slices, n_stale):
+        seeds = _stretch_seeds(starts, keys, width)
+        states = run_pass(_rows_of(seeds, hot, [*keys, SLICE]), seeds, width).unionByName(starts.drop(_SAVED))
+        starts = materialize(_guess_starts(latest_per_key(states.repartition(*keys), [*keys, SLICE], ["_pass"]), keys))
+        if width == n_slices or starts.where(_is_stale()).isEmpty():
             break
-        if len(outputs) == _USUAL_PASSES:
-            hot = materialize(hot.repartitionById(n_tasks, SLICE).sortWithinPartitions(SLICE))
-        is_stale = F.col(SLICE).isin(stale)
-        latest = materialize(run(seeded(starts).where(is_stale)))
-        summaries = materialize(summaries.where(~is_stale).union(latest.where(kind != _RUN)))
-        last_pass.update(dict.fromkeys(stale, len(outputs)))
-        outputs.append(latest.where(kind == _RUN))
-
-    valid = (
-        rows.where(F.col(SLICE).isin([slice_no for slice_no, last in last_pass.items() if last == pass_no]))
-        for pass_no, rows in enumerate(outputs)
-    )
+
     is_last = F.col(SLICE) == F.max(SLICE).over(Window.partitionBy(*keys))
-    finishes = summaries.withColumn("_is_last", is_last).where((kind == _FINISH) & F.col("_is_last"))
-    return reduce(DataFrame.union, valid, finishes.drop("_is_last")).select(*runner.schema.names)
+    kinds = F.when(is_last, F.lit([_RUN, _FINISH])).otherwise(F.lit([_RUN]))
+    wanted = starts.withColumn("_kinds", kinds).withColumn("_kind", F.explode("_kinds"))
+    output = _rows_of(wanted, reduce(DataFrame.union, passes), [*keys, SLICE, "_pass", "_kind"])
+    return output.select(*runner.schema.names)
+
+
+def _stretch_widths(n_slices: int, n_stale: int) -> list[int]:
+    """How many slices a task carries the state through, in each pass that may be needed. The last settles all."""
+    if not n_stale:
+        return []
+    single = [1] if 2 * n_stale <= n_slices else []
+    # The first of these lets a slow machine forget within a stretch, and the second mends the stretch's start.
+    longer = [math.isqrt(n_slices)] * 2 if n_slices > _FEW_SLICES else []
+    return [*single, *longer, n_slices]
+
+
+def _stretch_seeds(starts: DataFrame, keys: Sequence[str], width: int) -> DataFrame:
+    """A seed row for each stretch's first stale slice, and for the slices after it."""
+    stretch = Window.partitionBy(*keys, F.floor(F.col(SLICE) / width))
+    placed = starts.withColumn("_first_stale", F.min(F.when(_is_stale(), F.col(SLICE))).over(stretch))
+    goes_on = F.col(SLICE) > F.col("_first_stale")
+    return placed.where(F.col(SLICE) >= F.col("_first_stale")).select(
+        *keys,
+        SLICE,
+        F.when(goes_on, F.col("_began")).otherwise(F.col(_SAVED)).alias(_SAVED),
+        F.when(goes_on, F.col("_ended")).alias(_KNOWN_END),
+    )
+
+
+def _rows_of(slices: DataFrame, rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """The rows that agree with one of the slices in the columns, nulls included."""
+    place = F.struct(*columns).alias("_place")
+    return rows.select("*", place).join(F.broadcast(slices.select(place)), "_place", "left_semi").drop("_place")
+
+
+def _is_stale() -> Column:
+    return F.col(_SAVED) != F.col("_began")
 
 
 def _guess_starts(states: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -142,7 +178,7 @@ def _guess_starts(states: DataFrame, keys: Sequence[str]) -> DataFrame:
     placed = states.withColumn("_is_first", F.lag(SLICE).over(along_key).isNull())
     change = F.when(F.col("_is_first") | (F.col("_ended") != F.col("_began")), F.col("_ended"))
     earlier = along_key.rowsBetween(Window.unboundedPreceding, -1)
-    return placed.withColumn(_SAVED, F.last(change, ignorenulls=True).over(earlier))
+    return placed.withColumn(_SAVED, F.last(change, ignorenulls=True).over(earlier)).drop("_is_first")
 
 
 def _map_sorted(
@@ -173,34 +209,45 @@ class _Runner:
 
     def whole_keys(self, batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
         """The output rows of keys that aren't cut."""
-        for (key, _), stretches in groupby(self._stretches(batches), key=itemgetter(0)):
+        for (key, _), pieces in groupby(self._pieces(batches), key=itemgetter(0)):
             machine = self.machine(None)
-            for _, saved, rows in stretches:
+            for _, saved, _, rows in pieces:
                 if saved is not None:
                     machine = self.machine(json.loads(saved))
                 yield from (key + row for row in machine.run(rows))
             yield from (key + row for row in machine.finish())
 
     def slices(self, batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
-        """Each slice's output as if it were its key's last, and its states, with the trace columns."""
+        """Each slice's output as if it were its key's last, and its states, with the trace columns.
+
+        A slice is passed over if it would begin as it did in an earlier pass.
+        """
         blank = (None,) * (len(self.schema) - len(self.keys))
-        for (key, slice_no), stretches in groupby(self._stretches(batches), key=itemgetter(0)):
-            machine = self.machine(None)
-            began = json.dumps(machine.save())
-            for _, saved, rows in stretches:
-                if saved is not None:
-                    machine, began = self.machine(json.loads(saved)), saved
+        ended = None
+        for (key, slice_no), pieces in groupby(self._pieces(batches), key=itemgetter(0)):
+            _, began, known_end, first_rows = next(pieces)
+            if known_end is not None:
+                if began == ended:
+                    ended = known_end
+                    continue
+                began = ended
+            machine = self.machine(began and json.loads(began))
+            began = began or json.dumps(machine.save())
+            for rows in chain([first_rows], map(itemgetter(-1), pieces)):
                 yield from ((*key, *row, slice_no, _RUN, None, None) for row in machine.run(rows))
-            yield *key, *blank, slice_no, _STATES, began, json.dumps(machine.save())
+            ended = json.dumps(machine.save())
+            yield *key, *blank, slice_no, _STATES, began, ended
             yield from ((*key, *row, slice_no, _FINISH, None, None) for row in machine.finish())
 
-    def _stretches(self, batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
-        """Per batch and slice: `(key, slice)`, the state that it starts from or None, and its rows."""
+    def _pieces(self, batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
+        """Per batch and slice: `(key, slice)`, the two states of its seed row or None, and its rows."""
         for batch in batches:
             starts = group_starts(batch, [*self.keys, SLICE])
             lengths = np.diff(starts, append=batch.num_rows).tolist()
-            heads = batch.select([*self.keys, SLICE, _SAVED]).take(starts)
+            heads = batch.select([*self.keys, SLICE, _SAVED, _KNOWN_END]).take(starts)
             data = batch.select(list(self.inputs)).filter(batch[_SAVED].is_null())
             rows = zip(*map(python_values, data.columns))
-            for *key, slice_no, saved, length in zip(*map(python_values, heads.columns), lengths):
-                yield (tuple(key), slice_no), saved, islice(rows, length - (saved is not None))
+            for *key, slice_no, saved, known_end, length in zip(*map(python_values, heads.columns), lengths):
+                own_rows = islice(rows, length - (saved is not None))
+                yield (tuple(key), slice_no), saved, known_end, own_rows
+                deque(own_rows, maxlen=0)

@@ -15,7 +15,7 @@ from driftline.operators.fold import fold_in_order
 from driftline.operators.patterns import merge_runs
 from driftline.operators.scan import Trailing, running_max, running_min, running_sum, scan
 from driftline.operators.skew_join import join_per_key
-from driftline.operators.timeline import SLICE, Timeline
+from driftline.operators.timeline import MIN_SLICE_ROWS, SLICE, Timeline
 from tests.comparing import assert_rows
 from tests.feeds import at, frame
 
@@ -219,6 +219,37 @@ def test_fold_equals_a_single_pass(any_spark, resets):
     assert_rows(folded, expected)
 
 
+@pytest.mark.parametrize(("memory", "most_passes"), [(3, 1.5), (300, 3), (10**9, 4.7)])
+def test_a_fold_does_linear_work_however_long_its_machine_remembers(spark, memory, most_passes):
+    session = spark.newSession()
+    session.conf.set(MIN_SLICE_ROWS, "1")
+    n_rows, n_fed = 12_800, spark.sparkContext.accumulator(0)
+
+    class RowsSinceReset:
+        def __init__(self, saved):
+            self.count = saved or 0
+
+        def run(self, rows):
+            for (number,) in rows:
+                n_fed.add(1)
+                self.count = self.count + 1 if number % memory else 0
+                yield number, self.count
+
+        def finish(self):
+            return []
+
+        def save(self):
+            return self.count
+
+    # One key, in slices of about a hundred rows.
+    rows = session.range(n_rows).withColumn("key", F.lit("hot"))
+    folded = fold_in_order(
+        rows, keys=["key"], order=["id"], inputs=["id"], machine=RowsSinceReset, output="id bigint, count bigint"
+    )
+    assert_rows(folded, [("hot", number, number % memory) for number in range(n_rows)])
+    assert n_rows < n_fed.value <= most_passes * n_rows
+
+
 def test_the_blocks_of_a_prefix_hold_each_of_its_numbers_once(spark):
     prefixes = prefix_blocks(spark.range(1, 38).toDF("length"), "length", into="block")
     numbers = spark.range(1, 38).toDF("number").withColumn("longest", F.lit(37))
