@@ -4,7 +4,7 @@ import math
 from collections.abc import Callable, Mapping, Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from driftline.functions.nulls import present
@@ -13,6 +13,7 @@ from driftline.functions.search import constant_array
 from driftline.operators.scan import running_max, scan
 from driftline.operators.timeline import Timeline
 from driftline.sources import feeds
+from driftline.storage.scratch import materialize
 
 EVENT_TIMES = {
     feeds.TRADES: "trade_ms",
@@ -73,14 +74,37 @@ def delay_quantiles(
 ) -> DataFrame:
     """Quantiles of arrival time minus `event_ms`, off in rank by at most one part in `accuracy`."""
     delay = saturating_subtract(F.unix_millis("arrived_at"), F.col("event_ms"))
-    quantiles = F.percentile_approx(delay, [permille / 1000 for permille in permilles], accuracy)
-    return (
-        events.where(present("event_ms"))
-        .groupBy("feed_name")
-        .agg(quantiles.alias("delay_ms"))
+    delays = events.where(present("event_ms")).select("feed_name", delay.alias("delay_ms"))
+    quantiles = F.percentile_approx("delay_ms", [permille / 1000 for permille in permilles], accuracy)
+    estimates = materialize(
+        delays.groupBy("feed_name")
+        .agg(F.count("*").alias("n_rows"), quantiles.alias("delay_ms"))
         .withColumn("permille", constant_array(permilles, "int"))
-        .select("feed_name", F.inline(F.arrays_zip("permille", "delay_ms")))
+        .select("feed_name", "n_rows", F.inline(F.arrays_zip("permille", "delay_ms")))
+    )
+    # The sketch works in doubles, which round whole numbers beyond 2^53.
+    is_rounded = ~F.col("delay_ms").between(1 - 2**53, 2**53 - 1)
+    exact = estimates.where(~is_rounded).drop("n_rows")
+    if estimates.where(is_rounded).isEmpty():
+        return exact
+    return exact.union(_unrounded(estimates.where(is_rounded), delays))
+
+
+def _unrounded(estimates: DataFrame, delays: DataFrame) -> DataFrame:
+    """Of the real delays that round to each estimate, at most about a thousand, the one nearest its rank."""
+    rounded, estimate = F.col("delay_ms").cast("double"), F.col("estimate")
+    # There is one estimate per feed and permille at most.
+    asked = F.broadcast(estimates.withColumn("estimate", rounded).drop("delay_ms"))
+    counts = (
+        delays.join(asked, "feed_name")
+        .where(rounded <= estimate)
+        .groupBy("feed_name", "permille", "n_rows", F.when(rounded == estimate, F.col("delay_ms")).alias("delay_ms"))
+        .count()
     )
+    n_up_to = F.sum("count").over(Window.partitionBy("feed_name", "permille").orderBy("delay_ms"))
+    reaching = F.when(n_up_to >= F.col("n_rows") * F.col("permille") / 1000, F.col("delay_ms"))
+    by_estimate = counts.withColumn("reaching", reaching).groupBy("feed_name", "permille")
+    return by_estimate.agg(F.coalesce(F.min("reaching"), F.max("delay_ms")))
 
 
 def hot_keys(keyed: DataFrame, share: float = 0.01) -> DataFrame:

@@ -8,13 +8,13 @@ import pytest
 
 from driftline.plans import expected_sql
 from driftline.plans.files.streams import FrequentWordsJob
-from driftline.plans.profiling.profiles import hot_keys
+from driftline.plans.profiling.profiles import delay_quantiles, hot_keys
 from driftline.plans.profiling.queries import EVENT_TIMES, KEYS
 from driftline.plans.sessions.streams import ActiveViewersJob
 from driftline.sources.feeds import PLAYBACK_EVENTS
 from tests.comparing import duck
 from tests.expectations import QUERIES
-from tests.feeds import at, epoch_ms, read_feed
+from tests.feeds import at, epoch_ms, frame, read_feed
 
 
 @pytest.fixture(params=["medium_dir", "awkward_dir"])
@@ -57,6 +57,15 @@ def test_many_viewers_across_restarts(spark, output, inboxes_for):
     assert_viewers(job.result(), loads[0] + loads[1])
 
 
+def test_quantiles_among_delays_too_large_for_doubles_are_delays_that_occur(spark):
+    huge = 2**60 + 12_345
+    delays = [*range(9800), *range(huge, huge + 600, 3)]
+    rows = [("feed", at(0), epoch_ms(at(0)) - delay) for delay in delays]
+    quantiles = delay_quantiles(frame(spark, "feed_name string, arrived_at timestamp, event_ms bigint", rows)).collect()
+    assert len(quantiles) == 4
+    assert all(abs(delays.index(row.delay_ms) + 1 - 10 * row.permille) <= 6 for row in quantiles)
+
+
 def test_delay_quantiles(spark, data_dir):
     quantiles = {row[:2]: row.delay_ms for row in QUERIES["approx_delay_quantiles"](spark, data_dir).collect()}
     assert len(quantiles) == 16
