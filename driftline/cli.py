@@ -5,6 +5,7 @@ import dataclasses
 import inspect
 import json
 import logging
+import pkgutil
 import typing
 from collections.abc import Callable, Iterator, Sequence
 from datetime import UTC, datetime
@@ -12,7 +13,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from driftline.plans import all_queries
+from driftline.plans import Query, all_queries
 from driftline.plans.absence.streams import AbsenceJob
 from driftline.plans.counters.streams import ParseTicksJob, UnionSumJob
 from driftline.plans.enrichment.history import CustomerHistory
@@ -35,27 +36,33 @@ from driftline.plans.persons.streams import AddressJob
 from driftline.plans.profiling.marks import DerivedMarksJob
 from driftline.plans.sensors.last_value import LastValueJob, LastValueTable, ReadingChangeJob
 from driftline.plans.sensors.routing import MultiOutputJob, PartitionTagJob
-from driftline.plans.sensors.streams import CountWindowJob, RecoveryPatternJob, WindowPatternJob
+from driftline.plans.sensors.streams import CountWindowJob, RecoveryPatternJob, WindowFunctionJob, WindowPatternJob
 from driftline.plans.sessions.streams import (
     ActiveViewersJob,
+    CogroupFunctionJob,
     LateRefireJob,
     PlaybackStallJob,
     SessionCogroupJob,
 )
-from driftline.plans.trading.live import LiveTradingJob, look_up_live_positions
+from driftline.plans.trading.landings import LandedTradingJob
+from driftline.plans.trading.live import LiveTradingJob
 from driftline.plans.trading.monitoring import FeedQualityJob, UnansweredPositionsJob
 from driftline.plans.trading.streams import PositionTableJob, TradeBarsJob, TradingJob, look_up_positions
+from driftline.plans.trading.watch import PositionWatch
 from driftline.session import build_session
 from driftline.sources.feeds import BID_LINES, CUSTOMER_UPDATES, DOCUMENTS, OBSERVATIONS, POSITION_LINES
 from driftline.sources.sockets import socket_lines
 from driftline.sources.texts import text_lines, texts_in_memory
+from driftline.storage.folders import Folder
 from driftline.storage.scratch import scratch_path
 from driftline.storage.tables import KeyedTable
+from driftline.streaming.incremental import superseded_state
 from driftline.streaming.job import Source, StreamJob
 
 STREAM_JOBS: dict[str, type[StreamJob]] = {
     "trading": TradingJob,
     "live-trading": LiveTradingJob,
+    "landed-trading": LandedTradingJob,
     "position-table": PositionTableJob,
     "trade-bars": TradeBarsJob,
     "unanswered-positions": UnansweredPositionsJob,
@@ -68,11 +75,13 @@ STREAM_JOBS: dict[str, type[StreamJob]] = {
     "reorder": ReorderJob,
     "resent-trades": ResentTradesJob,
     "session-cogroup": SessionCogroupJob,
+    "cogroup-function": CogroupFunctionJob,
     "session-refire": LateRefireJob,
     "playback-stalls": PlaybackStallJob,
     "active-viewers": ActiveViewersJob,
     "count-window": CountWindowJob,
     "window-pattern": WindowPatternJob,
+    "window-function": WindowFunctionJob,
     "recovery-pattern": RecoveryPatternJob,
     "last-value": LastValueJob,
     "reading-changes": ReadingChangeJob,
@@ -137,15 +146,25 @@ def _print_gauges(job: StreamJob) -> None:
         print(name, json.dumps(value.asDict()))
 
 
-def _query(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Run one of the named queries over a folder of recorded feeds."""
-    _deliver(all_queries()[args.name](spark, args.data), args)
+def _query(query: Query, spark: SparkSession, args: argparse.Namespace) -> None:
+    settings = {parameter.name: vars(args)[parameter.name] for parameter in _query_parameters(query)}
+    _deliver(query(spark, args.data, **settings), args)
 
 
 def _positions(spark: SparkSession, args: argparse.Namespace) -> None:
     """Look up some symbols' holdings in the state of a trading job, which may be running."""
-    look_up = look_up_live_positions if args.live else look_up_positions
-    _deliver(look_up(spark, args.state, args.symbols.split(",")), args)
+    _deliver(look_up_positions(spark, args.state, args.symbols.split(",")), args)
+
+
+def _watch_positions(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Keep polling some symbols' holdings in the state of a trading job, and append the answers."""
+    PositionWatch(spark, args.state, args.symbols.split(","), args.output).keep_polling(args.every_ms, args.polls)
+
+
+def _superseded(spark: SparkSession, args: argparse.Namespace) -> None:
+    """List the folders that earlier runs left in a job's state and that it will never read again."""
+    for folder in superseded_state(Folder(spark, args.state)):
+        print(folder.path)
 
 
 def _bootstrap_trading(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -215,9 +234,9 @@ def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="driftline", description="Jobs over out-of-order event feeds.")
     commands = parser.add_subparsers(dest="command", required=True, metavar="COMMAND")
 
-    def add(name: str, handler: Handler, *paths: str, doc: str | None = None) -> argparse.ArgumentParser:
+    def add(name: str, handler: Handler, *paths: str, doc: str | None = None, to=commands) -> argparse.ArgumentParser:
         doc = doc or inspect.getdoc(handler)
-        command = commands.add_parser(name, help=doc.splitlines()[0], description=doc)
+        command = to.add_parser(name, help=doc.splitlines()[0], description=doc)
         command.set_defaults(handler=handler)
         for option in paths:
             command.add_argument(option, required=True, metavar="PATH")
@@ -228,12 +247,20 @@ def _parser() -> argparse.ArgumentParser:
         command.add_argument("--show", type=int, default=50, metavar="N", help="or else print so many")
         return command
 
-    query = with_rows(add("query", _query, "--data"))
-    query.add_argument("name", choices=sorted(all_queries()), metavar="NAME", help="one of %(choices)s")
+    query_command = commands.add_parser("query", help="Run one of the named queries over a folder of recorded feeds.")
+    names = query_command.add_subparsers(dest="name", required=True, metavar="NAME")
+    for name, query in sorted(all_queries().items()):
+        named = with_rows(add(name, partial(_query, query), "--data", doc=inspect.getdoc(query), to=names))
+        for parameter in _query_parameters(query):
+            _add_option(named, parameter.name, parameter.annotation, parameter.default)
 
     positions = with_rows(add("positions", _positions, "--state"))
     positions.add_argument("--symbols", required=True, help="separated by commas")
-    positions.add_argument("--live", action="store_true", help="the state is that of live-trading")
+
+    watch = add("watch-positions", _watch_positions, "--state", "--output")
+    watch.add_argument("--symbols", required=True, help="separated by commas")
+    watch.add_argument("--every-ms", type=int, default=1000, help="default: %(default)s")
+    watch.add_argument("--polls", type=int, metavar="N", help="stop after so many")
 
     bootstrap = add("bootstrap-trading", _bootstrap_trading, "--position-lines", "--bid-lines")
     bootstrap.add_argument("--handover", required=True, type=_moment, help="an ISO time, UTC by default")
@@ -248,6 +275,7 @@ def _parser() -> argparse.ArgumentParser:
     tail.add_argument("--follow", action="store_true", help="keep printing as rows are appended")
     tail.add_argument("--show", type=int, default=50, metavar="N", help="rows to print of each batch")
 
+    add("superseded", _superseded, "--state")
     add("line-count", _line_count, "--input")
     add("merge-history", _merge_history, "--load", "--table")
     add("merge-last-values", _merge_last_values, "--load", "--table")
@@ -290,19 +318,31 @@ def _add_settings(command: argparse.ArgumentParser, owner: type) -> None:
     for field, hint in _setting_fields(owner):
         if dataclasses.is_dataclass(hint):
             _add_settings(command, hint)
-            continue
-        value_type = (typing.get_args(hint) or [hint])[0]
-        if value_type is bool:
-            how = {"action": argparse.BooleanOptionalAction}
-        else:
-            how = {"type": _moment if value_type is datetime else value_type}
-        if typing.get_origin(hint) is tuple:
-            how["nargs"] = "+"
-        if field.default is dataclasses.MISSING:
-            how["required"] = True
         else:
-            how.update(default=field.default, help="default: %(default)s")
-        command.add_argument(f"--{field.name.replace('_', '-')}", **how)
+            _add_option(command, field.name, hint, field.default)
+
+
+def _query_parameters(query: Query) -> list[inspect.Parameter]:
+    """The parameters of a query that options can set. Writing its `output` is left to the command."""
+    return [of for of in list(inspect.signature(query).parameters.values())[2:] if of.name != "output"]
+
+
+def _add_option(command: argparse.ArgumentParser, name: str, hint: type, default: object) -> None:
+    value_type = (typing.get_args(hint) or [hint])[0]
+    if typing.get_origin(hint) is Callable:
+        how = {"type": pkgutil.resolve_name, "metavar": "MODULE:FUNCTION"}
+        default = f"{default.__module__}:{default.__name__}"
+    elif value_type is bool:
+        how = {"action": argparse.BooleanOptionalAction}
+    else:
+        how = {"type": _moment if value_type is datetime else value_type}
+    if typing.get_origin(hint) in (tuple, Sequence):
+        how["nargs"] = "+"
+    if default is dataclasses.MISSING:
+        how["required"] = True
+    else:
+        how.update(default=default, help="default: %(default)s")
+    command.add_argument(f"--{name.replace('_', '-')}", **how)
 
 
 def _settings(owner: type, args: argparse.Namespace) -> dict:

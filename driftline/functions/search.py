@@ -1,7 +1,7 @@
-"""Binary search in a short sorted list that is part of the plan, so that no shuffle is needed."""
+"""Binary search in sorted arrays, be they columns or part of the plan, so that no shuffle is needed."""
 
 import json
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -25,3 +25,14 @@ def count_at_most(ascending: Sequence, value: Column, element_type: str = "bigin
 
     # As a lambda's argument the value is computed once, not once per stride.
     return F.transform(F.array(value), search)[0]
+
+
+def count_leading(elements: Column, holds: Callable[[Column], Column], then: Callable[[Column], Column]) -> Column:
+    """`then` of the number of elements for which a condition holds, given that those come first."""
+    highest_bit = F.log2(F.greatest(F.size(elements), F.lit(1))).cast("int")
+
+    def advance(count: Column, bit: Column) -> Column:
+        further = count + F.call_function("shiftleft", F.lit(1), bit)
+        return F.when(holds(F.get(elements, further - 1)), further).otherwise(count)
+
+    return F.aggregate(F.sequence(highest_bit, F.lit(0)), F.lit(0), advance, then)

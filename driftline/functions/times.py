@@ -20,6 +20,7 @@ def epoch_micros(moment: datetime) -> int:
     return (moment - _EPOCH) // timedelta(microseconds=1)
 
 
+START_OF_TIME_US = epoch_micros(datetime.min.replace(tzinfo=timezone.utc))
 # Later than any arrival: the clock reading at the end of input.
 END_OF_TIME_US = epoch_micros(datetime.max.replace(tzinfo=timezone.utc))
 

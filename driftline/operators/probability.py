@@ -36,6 +36,10 @@ class ProbabilityModel:
     depth: int = 7
     min_leaf_examples: int = 40
 
+    @property
+    def is_fitted(self) -> bool:
+        return (self._folder / "training.json").exists()
+
     def fit(self, examples: DataFrame) -> None:
         """Learn from the examples and save the model."""
         n_examples = examples.count()

@@ -1,5 +1,6 @@
 """The absence jobs over a folder of recorded feeds. Outputs and state go to scratch space."""
 
+from collections.abc import Sequence
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,24 +16,28 @@ from driftline.streaming.replay import replay
 TRAINING_ENDS = datetime(2025, 3, 11, 1, tzinfo=UTC)
 
 
-def absence_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
+def absence_intervals(spark: SparkSession, data_dir: str, timeout_ms: int = intervals.TIMEOUT_MS) -> DataFrame:
     """Every waiting interval, with its number of events and whether it alerts."""
-    return intervals.waiting_intervals(WATCHED_EVENTS.recorded(spark, data_dir))
+    return intervals.waiting_intervals(WATCHED_EVENTS.recorded(spark, data_dir), timeout_ms)
 
 
-def absence_incidents(spark: SparkSession, data_dir: str) -> DataFrame:
+def absence_incidents(spark: SparkSession, data_dir: str, timeout_ms: int = intervals.TIMEOUT_MS) -> DataFrame:
     """Each entity's runs of consecutive alerts, with the time that it recovered."""
-    return intervals.incidents(WATCHED_EVENTS.recorded(spark, data_dir))
+    return intervals.incidents(WATCHED_EVENTS.recorded(spark, data_dir), timeout_ms)
 
 
-def absence_timeout_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
+def absence_timeout_sweep(
+    spark: SparkSession, data_dir: str, timeouts_ms: Sequence[int] = intervals.CANDIDATE_TIMEOUTS_MS
+) -> DataFrame:
     """How many alerts each of several timeouts would raise."""
-    return intervals.compare_timeouts(WATCHED_EVENTS.recorded(spark, data_dir))
+    return intervals.compare_timeouts(WATCHED_EVENTS.recorded(spark, data_dir), timeouts_ms)
 
 
-def absence_risk_model(spark: SparkSession, data_dir: str, split: datetime = TRAINING_ENDS) -> DataFrame:
+def absence_risk_model(
+    spark: SparkSession, data_dir: str, split: datetime = TRAINING_ENDS, model: str | None = None
+) -> DataFrame:
     """The learned risk of an alert for each interval from `split` on, beside what really happened."""
-    return learn_alert_risk(WATCHED_EVENTS.recorded(spark, data_dir), split, scratch_path(spark, "risk-model"))
+    return learn_alert_risk(WATCHED_EVENTS.recorded(spark, data_dir), split, model or scratch_path(spark, "risk-model"))
 
 
 def absent_event_stream(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -48,13 +48,14 @@ def learn_alert_risk(
 ) -> DataFrame:
     """Learn from the intervals that ended by `split`, save the model, and score those opened since.
 
-    The quality on the scored intervals is saved beside the model.
+    A model that is already at the path is used as it is. Its first quality is saved beside it.
     """
     examples = materialize(risk_features(materialize(waiting_intervals(events, timeout_ms))))
     split_at = instant(epoch_micros(split))
 
     model = ProbabilityModel(events.sparkSession, model_path, FEATURES, label="alerted", depth=5)
-    model.fit(examples.where(add_millis("anchor_at", timeout_ms) <= split_at))
+    if not model.is_fitted:
+        model.fit(examples.where(add_millis("anchor_at", timeout_ms) <= split_at))
     scored = model.score(examples.where(F.col("anchor_at") >= split_at), into="risk")
     model.report(scored, "risk")
     return scored.select("msg_id", "entity_id", "alerted", "risk")

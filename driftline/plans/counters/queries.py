@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from driftline.functions.times import MINUTE_MS, SECOND_MS
 from driftline.plans.counters import ticks
 from driftline.plans.counters.streams import ParseTicksJob, UnionSumJob
 from driftline.sources.feeds import COUNTER_TICKS
@@ -10,9 +11,9 @@ from driftline.storage.scratch import scratch_path
 from driftline.streaming.replay import deliveries, replay
 
 
-def union_window_sum(spark: SparkSession, data_dir: str) -> DataFrame:
+def union_window_sum(spark: SparkSession, data_dir: str, length_ms: int = SECOND_MS) -> DataFrame:
     """The count and sum of all feeds' numbers per second, with nothing lost to lateness."""
-    return ticks.window_sums(COUNTER_TICKS.recorded(spark, data_dir))
+    return ticks.window_sums(COUNTER_TICKS.recorded(spark, data_dir), length_ms)
 
 
 def ascending_violations(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -20,9 +21,9 @@ def ascending_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     return ticks.order_violations(COUNTER_TICKS.recorded(spark, data_dir))
 
 
-def idle_feed_periods(spark: SparkSession, data_dir: str) -> DataFrame:
+def idle_feed_periods(spark: SparkSession, data_dir: str, longer_than_ms: int = MINUTE_MS) -> DataFrame:
     """Each feed's silences of over a minute, and the rows that waiting for it would have held back."""
-    return ticks.silences(COUNTER_TICKS.recorded(spark, data_dir))
+    return ticks.silences(COUNTER_TICKS.recorded(spark, data_dir), longer_than_ms)
 
 
 def union_window_sum_stream(spark: SparkSession, data_dir: str) -> DataFrame:

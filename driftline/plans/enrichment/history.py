@@ -28,6 +28,7 @@ class CustomerHistory:
 
     spark: SparkSession
     path: str
+    n_buckets: int = 16
 
     def merge(self, updates: DataFrame) -> None:
         """Put a load's updates in their place. Only versions that are new or differ are written."""
@@ -54,4 +55,4 @@ class CustomerHistory:
 
     @property
     def _table(self) -> KeyedTable:
-        return KeyedTable(Folder(self.spark, self.path), _SCHEMA, _VERSION)
+        return KeyedTable(Folder(self.spark, self.path), _SCHEMA, _VERSION, n_buckets=self.n_buckets)

@@ -72,10 +72,14 @@ def changelog(trades: DataFrame, updates: DataFrame) -> DataFrame:
     return phase_rows(answered, is_new=F.lit(True), is_final=F.lit(True))
 
 
+def is_corrected(is_final: Column) -> Column:
+    """Whether an answered trade has a final answer that differs from its early one."""
+    return is_final & ~F.col("early_info").eqNullSafe(F.col("final_info"))
+
+
 def phase_rows(answered: DataFrame, *, is_new: Column, is_final: Column) -> DataFrame:
     """The early rows of new trades, and the corrections of those whose final answer differs."""
-    is_corrected = is_final & ~F.col("early_info").eqNullSafe(F.col("final_info"))
-    phases = F.array(F.when(is_new, EARLY), F.when(is_corrected, CORRECTED))
+    phases = F.array(F.when(is_new, EARLY), F.when(is_corrected(is_final), CORRECTED))
     info = F.when(F.col("phase") == EARLY, F.col("early_info")).otherwise(F.col("final_info"))
     return (
         answered.withColumn("phase", F.explode(phases))

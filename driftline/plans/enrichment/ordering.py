@@ -6,12 +6,10 @@ from pyspark.sql import functions as F
 
 from driftline.functions.nulls import is_true
 from driftline.functions.times import MINUTE_MS, add_millis
-from driftline.operators.latest import latest_per_key
 from driftline.operators.scan import running_max, running_sum, scan
 from driftline.operators.timeline import Timeline
 from driftline.plans.enrichment.join import JOINED_FEEDS, TRADE_COLUMNS
 from driftline.sources.feeds import ARRIVAL_ORDER, FEED_MARKS, TRADES, by_name
-from driftline.storage.tables import KeyedTable
 from driftline.streaming.incremental import IncrementalJob, MicroBatch
 from driftline.streaming.watermark import Watermark, is_late
 
@@ -45,14 +43,11 @@ class ReorderJob(IncrementalJob):
         is_incomplete = F.col("trade_ms").isNull() | F.col("customer_id").isNull()
         reason = F.when(is_incomplete, "incomplete").when(is_late(F.col("trade_ms")), "late")
         accepted = batch.set_aside("set_aside", watermark.on_arrival(batch[TRADES.name]), reason)
-
-        held = batch.with_kept("held", accepted.drop("watermark_ms"))
-        is_due = watermark.has_reached(F.col("trade_ms"))
-        batch.keep("held", held.where(~is_due))
+        due = batch.when_due("held", accepted.drop("watermark_ms"), F.col("trade_ms"), watermark.complete_ms)
 
         # A customer's count so far has no time, so it sorts first and the numbering goes on from it.
-        counters = KeyedTable(self.state_folder / "released", "customer_id bigint, n bigint", ["customer_id"])
-        due = held.where(is_due).withColumn("n", F.lit(1).cast("bigint"))
+        counters = self.state_table("released", "customer_id bigint, n bigint", ["customer_id"])
+        due = due.withColumn("n", F.lit(1).cast("bigint"))
         rows = due.unionByName(batch.lookup(counters, due.select("customer_id")), allowMissingColumns=True)
         timeline = Timeline.of(due, ["customer_id"], ["trade_ms", "msg_id"])
         numbered = scan(rows, timeline, seq_no=running_sum(F.col("n")))
@@ -74,12 +69,13 @@ class ResentTradesJob(IncrementalJob):
     memory_ms: int = 10 * MINUTE_MS
 
     def step(self, batch: MicroBatch) -> None:
-        trades = batch.with_kept("remembered", batch[TRADES.name].withColumn("is_new", F.lit(True)))
+        arrived = batch[TRADES.name]
+        # Only the remembered trades that have a new copy are shuffled.
+        remembered = batch.with_waiting("remembered", arrived.limit(0)).withColumn("trade", F.struct(*TRADE_COLUMNS))
+        repeated = remembered.join(arrived.select(F.struct(*TRADE_COLUMNS).alias("trade")), "trade", "left_semi")
+        trades = arrived.withColumn("is_new", F.lit(True)).unionByName(repeated.drop("trade"), allowMissingColumns=True)
         timeline = Timeline.of(trades, TRADE_COLUMNS, ARRIVAL_ORDER)
         copies = scan(trades, timeline, previous_at=running_max(F.col("arrived_at"), inclusive=False))
         is_resent = is_true(F.col("arrived_at") < add_millis("previous_at", self.memory_ms))
         batch.emit("trades", copies.where(F.col("is_new") & ~is_resent).drop("is_new", "previous_at"))
-
-        recent = trades.where(add_millis("arrived_at", self.memory_ms) > batch.clock)
-        last_copies = latest_per_key(recent, TRADE_COLUMNS, ARRIVAL_ORDER)
-        batch.keep("remembered", last_copies.withColumn("is_new", F.lit(False)))
+        batch.wait("remembered", arrived, F.unix_micros("arrived_at") + self.memory_ms * 1000, batch.clock_us)

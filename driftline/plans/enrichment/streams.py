@@ -2,13 +2,12 @@
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from driftline.functions.nulls import is_true
+from driftline.functions.numbers import LONG_MIN
 from driftline.functions.times import END_OF_TIME_US, instant
 from driftline.operators.asof import asof_join
-from driftline.operators.latest import latest_per_key
 from driftline.plans.enrichment.join import (
     CORRECTED,
     EARLY,
@@ -17,12 +16,12 @@ from driftline.plans.enrichment.join import (
     TRADE_COLUMNS,
     answer,
     enrich_trades,
+    is_corrected,
     match_as_known,
     phase_rows,
     usable,
 )
 from driftline.sources.feeds import CUSTOMER_UPDATES, FEED_MARKS, TRADES, by_name
-from driftline.storage.folders import Folder
 from driftline.storage.scratch import materialize
 from driftline.storage.tables import KeyedTable
 from driftline.streaming.incremental import IncrementalJob, MicroBatch
@@ -34,9 +33,9 @@ REPAIRED = "repaired"
 _PHASES = (EARLY, CORRECTED, REPAIRED)
 
 
-def newest_update_table(folder: Folder) -> KeyedTable:
-    """A table that keeps the newest update that it was given for each customer."""
-    return KeyedTable(folder, CUSTOMER_UPDATES.schema, ["customer_id"], precedence=NEWEST)
+def newest_update_table(job: IncrementalJob, name: str) -> KeyedTable:
+    """A table in the job's state that keeps the newest update that it was given for each customer."""
+    return job.state_table(name, CUSTOMER_UPDATES.schema, ["customer_id"], precedence=NEWEST)
 
 
 @dataclass(kw_only=True)
@@ -56,20 +55,22 @@ class CustomerStateJob(IncrementalJob):
 
     def kept_updates(self) -> DataFrame:
         """The updates in the job's state."""
-        return self.settled.read().unionByName(self.kept("recent_updates", CUSTOMER_UPDATES.schema))
+        return self.settled.read().unionByName(self.waiting("recent_updates", CUSTOMER_UPDATES.schema))
 
     @property
     def settled(self) -> KeyedTable:
         """Each customer's newest update below the watermark."""
-        return newest_update_table(self.state_folder / "settled_updates")
+        return newest_update_table(self, "settled_updates")
 
     def expire_updates(self, batch: MicroBatch, watermark: Watermark) -> DataFrame:
         """Settle the updates that the watermark has passed; give all that were unsettled till now."""
-        recent = batch.with_kept("recent_updates", usable(batch[CUSTOMER_UPDATES.name]))
-        is_passed = is_true(F.col("update_ms") < watermark.after)
-        batch.keep("recent_updates", recent.where(~is_passed), past_the_end=True)
+        arrived, update_ms = usable(batch[CUSTOMER_UPDATES.name]), F.col("update_ms")
+        recent = batch.with_waiting("recent_updates", arrived)
         if not batch.is_empty:
-            batch.upsert(self.settled, latest_per_key(recent.where(is_passed), ["customer_id"], NEWEST))
+            passed_ms = None if watermark.after_ms in (None, LONG_MIN) else watermark.after_ms - 1
+            passed = batch.with_waiting("recent_updates", arrived.where(update_ms < watermark.after), passed_ms)
+            batch.upsert(self.settled, passed)
+            batch.wait("recent_updates", arrived, update_ms, passed_ms, past_the_end=True)
         return recent
 
 
@@ -88,12 +89,10 @@ class EnrichmentJob(CustomerStateJob):
         watermark = Watermark.in_batch(batch, JOINED_FEEDS)
         recent = self.expire_updates(batch, watermark)
 
-        trades = self._unsettled_trades(batch, watermark)
-        is_asked = F.col("is_new") | F.col("settles_at").isNotNull()
-        asked = trades.where(is_asked)
+        trades = self._trades_to_answer(batch, watermark)
         moments = {"early": F.when(F.col("is_new"), F.col("arrived_at")), "final": F.col("settles_at")}
-        updates = recent.unionByName(batch.lookup(self.settled, asked.select("customer_id")))
-        matched = match_as_known(asked, updates, moments, at="lookup_ms")
+        updates = recent.unionByName(batch.lookup(self.settled, trades.select("customer_id")))
+        matched = match_as_known(trades, updates, moments, at="lookup_ms")
 
         early = F.when(F.col("early.update_ms") <= F.col("trade_ms"), F.col("early"))
         answers = {
@@ -102,22 +101,22 @@ class EnrichmentJob(CustomerStateJob):
         }
         answered = matched.withColumns(answers).drop(*moments)
         is_final = F.col("settles_at").isNotNull()
-        self.write(batch, phase_rows(answered, is_new=F.col("is_new"), is_final=is_final))
+        self.write(batch, answered, is_final)
 
-        waiting = answered.where(F.col("may_change") & ~is_final).drop("final_info")
-        waiting = waiting.unionByName(trades.where(~is_asked))
-        batch.keep("waiting_trades", waiting.withColumn("is_new", F.lit(False)).drop("settles_at"))
+        waiting = answered.where(F.col("may_change") & ~is_final).drop("final_info", "settles_at")
+        waiting = waiting.withColumn("is_new", F.lit(False))
+        batch.wait("waiting_trades", waiting, F.col("trade_ms"), watermark.complete_ms)
 
-    def write(self, batch: MicroBatch, rows: DataFrame) -> None:
+    def write(self, batch: MicroBatch, answered: DataFrame, is_final: Column) -> None:
         """Deliver a batch's early rows and corrections."""
-        batch.emit(self.main_output, rows)
+        batch.emit(self.main_output, phase_rows(answered, is_new=F.col("is_new"), is_final=is_final))
 
     def result(self) -> DataFrame:
         return self.written(self.main_output).read()
 
     @staticmethod
-    def _unsettled_trades(batch: MicroBatch, watermark: Watermark) -> DataFrame:
-        """New and waiting trades, with `settles_at` if the watermark reaches them in this batch."""
+    def _trades_to_answer(batch: MicroBatch, watermark: Watermark) -> DataFrame:
+        """New trades and those whose wait is over, with `settles_at` if the watermark reaches them now."""
         trade_ms, watermark_ms = F.col("trade_ms"), F.col("watermark_ms")
         arrived = watermark.on_arrival(batch[TRADES.name]).withColumns(
             {
@@ -128,7 +127,7 @@ class EnrichmentJob(CustomerStateJob):
                 "early_info": F.lit(None).cast("string"),
             }
         )
-        trades = batch.with_kept("waiting_trades", arrived.drop("watermark_ms"))
+        trades = batch.with_waiting("waiting_trades", arrived.drop("watermark_ms"), watermark.complete_ms)
         end_of_input = instant(END_OF_TIME_US if batch.is_final else None)
         return watermark.reached_at(trades, trade_ms, "settles_at").withColumn(
             "settles_at", F.when(F.col("may_change"), F.coalesce("settles_at", end_of_input))
@@ -147,8 +146,9 @@ class EnrichedTableJob(EnrichmentJob):
         )
         return KeyedTable(self.output_folder / "enriched_trades", schema, ["msg_id"], ["revision"])
 
-    def write(self, batch: MicroBatch, rows: DataFrame) -> None:
-        batch.upsert(self.table, _with_revision(rows))
+    def write(self, batch: MicroBatch, answered: DataFrame, is_final: Column) -> None:
+        last_rows = phase_rows(answered, is_new=F.col("is_new") & ~is_corrected(is_final), is_final=is_final)
+        batch.upsert(self.table, _with_revision(last_rows), distinct=True)
 
     def result(self) -> DataFrame:
         return self.table.read().drop("revision")
@@ -163,7 +163,7 @@ class EnrichedTableJob(EnrichmentJob):
         complete = enrich_trades(streamed, updates)
         wrong = materialize(complete.where(~F.col("streamed_info").eqNullSafe(F.col("customer_info"))))
         repairs = wrong.select("msg_id", F.lit(REPAIRED).alias("phase"), *TRADE_COLUMNS, "customer_info")
-        self.table.upsert(_with_revision(repairs))
+        self.table.upsert(_with_revision(repairs), distinct=True)
         return wrong.select(
             "msg_id", "customer_id", "streamed_info", F.col("customer_info").alias("complete_info")
         )
@@ -178,7 +178,7 @@ class LatestInfoJob(IncrementalJob):
     waits_for_input = False
 
     def step(self, batch: MicroBatch) -> None:
-        current = newest_update_table(self.state_folder / "current_records")
+        current = newest_update_table(self, "current_records")
         trades = batch[TRADES.name].select("msg_id", "customer_id", "arrived_at")
         updates = usable(batch[CUSTOMER_UPDATES.name])
         joined = asof_join(
@@ -191,7 +191,7 @@ class LatestInfoJob(IncrementalJob):
         )
         info = answer(F.col("match")).alias("customer_info")
         batch.emit(self.main_output, joined.select("msg_id", "customer_id", "match.update_ms", info))
-        batch.upsert(current, latest_per_key(updates, ["customer_id"], NEWEST))
+        batch.upsert(current, updates)
 
 
 def _with_revision(rows: DataFrame) -> DataFrame:

@@ -65,14 +65,14 @@ def prediction(model: dict) -> Column:
 def learn_forecast(observations: DataFrame, split: datetime, model_path: str) -> DataFrame:
     """Learn from the readings before `split` and predict the later ones.
 
-    `weights.json`, and `quality.json` with the errors of the predictions, go to the new `model_path`.
+    `weights.json`, and `quality.json` with the errors of the predictions, go to `model_path`.
+    Weights that are already there are used as they are.
     """
     folder = Folder(observations.sparkSession, model_path)
-    if folder.names():
-        raise FileExistsError(f"there is already a model at {model_path}")
     examples = materialize(forecast_examples(observations))
     is_earlier = F.col("arrived_at") < instant(epoch_micros(split))
-    folder.publish_json("weights.json", fit_least_squares(examples.where(is_earlier)))
+    if not (folder / "weights.json").exists():
+        folder.publish_json("weights.json", fit_least_squares(examples.where(is_earlier)))
 
     predicted = prediction(folder.read_json("weights.json"))
     scored = examples.where(~is_earlier).select("msg_id", "sensor_id", "reading", predicted.alias("predicted"))

@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from driftline.functions.nulls import is_true, present
-from driftline.operators.latest import latest_per_key
 from driftline.sources.feeds import ARRIVAL_ORDER, OBSERVATIONS, by_name
 from driftline.storage.folders import Folder
 from driftline.storage.tables import AppendTable, KeyedTable, empty_table
@@ -86,7 +85,7 @@ class ReadingChangeJob(IncrementalJob):
             "sensor_id bigint, last_reading bigint, previous_reading bigint, "
             "n_since_upgrade bigint, migrated boolean"
         )
-        return KeyedTable(self.state_folder / "sensors", schema, ["sensor_id"])
+        return self.state_table("sensors", schema, ["sensor_id"])
 
     def take_over_from(self, old_state: str) -> Self:
         """Convert the saved state of a stopped `LastValueJob` into the state that this job starts from."""
@@ -130,9 +129,8 @@ class LastValueTable:
     path: str
 
     def merge(self, observations: DataFrame) -> None:
-        latest = latest_per_key(observations.where(present("sensor_id")), ["sensor_id"], ARRIVAL_ORDER)
         names = {"reading": "last_reading", "msg_id": "last_msg_id", "arrived_at": "last_seen_at"}
-        self._table.upsert(latest.withColumnsRenamed(names))
+        self._table.upsert(observations.where(present("sensor_id")).withColumnsRenamed(names))
 
     def read(self) -> DataFrame:
         return self._table.read()

@@ -11,7 +11,7 @@ from driftline.plans.sensors import windows
 from driftline.plans.sensors.forecast import learn_forecast
 from driftline.plans.sensors.last_value import LastValueJob, LastValueTable, ReadingChangeJob
 from driftline.plans.sensors.routing import MultiOutputJob, PartitionTagJob
-from driftline.plans.sensors.streams import CountWindowJob, RecoveryPatternJob, WindowPatternJob
+from driftline.plans.sensors.streams import CountWindowJob, RecoveryPatternJob, WindowFunctionJob, WindowPatternJob
 from driftline.sources.feeds import OBSERVATIONS
 from driftline.sources.loads import hourly_loads
 from driftline.storage.scratch import scratch_path
@@ -21,24 +21,26 @@ UPGRADE_AT = datetime(2025, 3, 11, tzinfo=UTC)
 TRAINING_ENDS = datetime(2025, 3, 11, 1, tzinfo=UTC)
 
 
-def count_window_sliding(spark: SparkSession, data_dir: str) -> DataFrame:
+def count_window_sliding(spark: SparkSession, data_dir: str, size: int = windows.WINDOW_SIZE) -> DataFrame:
     """For every reading, the last ten readings of its sensor and their mean."""
-    return windows.last_readings_per_sensor(OBSERVATIONS.recorded(spark, data_dir))
+    return windows.last_readings_per_sensor(OBSERVATIONS.recorded(spark, data_dir), size)
 
 
-def count_window_global(spark: SparkSession, data_dir: str) -> DataFrame:
+def count_window_global(spark: SparkSession, data_dir: str, size: int = windows.WINDOW_SIZE) -> DataFrame:
     """For every reading, its place in the whole recording and the last ten readings there."""
-    return windows.last_readings(OBSERVATIONS.recorded(spark, data_dir)).drop("n_readings")
+    return windows.last_readings(OBSERVATIONS.recorded(spark, data_dir), size).drop("n_readings")
 
 
-def count_window_tumbling(spark: SparkSession, data_dir: str) -> DataFrame:
+def count_window_tumbling(spark: SparkSession, data_dir: str, size: int = windows.WINDOW_SIZE) -> DataFrame:
     """A summary of each sensor's consecutive full groups of ten readings."""
-    return windows.group_summaries(OBSERVATIONS.recorded(spark, data_dir))
+    return windows.group_summaries(OBSERVATIONS.recorded(spark, data_dir), size)
 
 
-def pattern_run_match(spark: SparkSession, data_dir: str) -> DataFrame:
+def pattern_run_match(
+    spark: SparkSession, data_dir: str, above: int = windows.HIGH_READING, at_least: int = 3
+) -> DataFrame:
     """The stretches of three or more high readings of a sensor in a row."""
-    return windows.high_streaks(OBSERVATIONS.recorded(spark, data_dir))
+    return windows.high_streaks(OBSERVATIONS.recorded(spark, data_dir), above, at_least)
 
 
 def last_value_merge(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -50,9 +52,11 @@ def last_value_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     return table.read()
 
 
-def reading_forecast(spark: SparkSession, data_dir: str, split: datetime = TRAINING_ENDS) -> DataFrame:
+def reading_forecast(
+    spark: SparkSession, data_dir: str, split: datetime = TRAINING_ENDS, model: str | None = None
+) -> DataFrame:
     """Each reading from `split` on, beside what a linear model of the ten before it predicts."""
-    return learn_forecast(OBSERVATIONS.recorded(spark, data_dir), split, scratch_path(spark, "forecast"))
+    return learn_forecast(OBSERVATIONS.recorded(spark, data_dir), split, model or scratch_path(spark, "forecast"))
 
 
 def count_window_stream(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -66,6 +70,12 @@ def window_pattern_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     return matches.select("sensor_id", "group_no", "last_msg_id", "reading_sum", "outcome")
 
 
+def window_function_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The readings far from the median of their group of ten, from a job that is stopped halfway."""
+    events = replay(WindowFunctionJob(spark, scratch_path(spark, "spikes")), data_dir, runs=2).result()
+    return events.select("msg_id", "sensor_id", "group_no", "place", "reading", "median_reading")
+
+
 def pattern_timeout_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each high reading was followed by a normal one within five seconds."""
     return replay(RecoveryPatternJob(spark, scratch_path(spark, "recovery")), data_dir).result()

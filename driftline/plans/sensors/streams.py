@@ -1,7 +1,10 @@
 """Streaming count windows and patterns over sensor readings."""
 
+from abc import abstractmethod
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from driftline.functions.nulls import present
@@ -9,10 +12,9 @@ from driftline.functions.times import SECOND_MS
 from driftline.operators.count_windows import number_count_groups
 from driftline.operators.patterns import MATCHED, followed_by, match_single
 from driftline.operators.skew_join import join_per_key
-from driftline.plans.sensors.windows import HIGH_READING, WINDOW_SIZE, complete, last_readings, summary
+from driftline.plans.sensors.windows import HIGH_READING, WINDOW_SIZE, complete, last_readings, spikes, summary
 from driftline.sources.feeds import ARRIVAL_ORDER, OBSERVATIONS, by_name
 from driftline.storage.scratch import materialize
-from driftline.storage.tables import KeyedTable
 from driftline.streaming.incremental import IncrementalJob, MicroBatch
 
 
@@ -40,23 +42,25 @@ class CountWindowJob(IncrementalJob):
 
 
 @dataclass(kw_only=True)
-class WindowPatternJob(IncrementalJob):
-    """Condense every `size` readings of a sensor into an event, and write those that match.
-
-    `condition` is an SQL expression over `sensor_id`, `group_no` and the columns of
-    `windows.summary`. A sensor's state is its number of groups and its incomplete one.
-    """
+class _CountGroupJob(IncrementalJob):
+    """Aggregates every `size` readings of a sensor, whose state is its number of groups and its incomplete one."""
 
     inputs = by_name(OBSERVATIONS)
-    main_output = "matches"
     waits_for_input = False
 
     size: int = WINDOW_SIZE
-    condition: str = "reading_sum > 7000"
+
+    @abstractmethod
+    def condensed(self) -> Sequence[Column]:
+        """The aggregates of a group."""
+
+    @abstractmethod
+    def events(self, groups: DataFrame) -> DataFrame:
+        """What to write for full groups, which have `sensor_id`, `group_no` and the aggregates."""
 
     def step(self, batch: MicroBatch) -> None:
-        sensors = KeyedTable(
-            self.state_folder / "sensors",
+        sensors = self.state_table(
+            "sensors",
             "sensor_id bigint, n_groups bigint, "
             "pending array<struct<arrived_at timestamp, msg_id bigint, reading bigint>>",
             ["sensor_id"],
@@ -70,15 +74,14 @@ class WindowPatternJob(IncrementalJob):
         groups = (
             number_count_groups(readings, keys=["sensor_id"], order=ARRIVAL_ORDER, size=self.size)
             .groupBy("sensor_id", "group_no")
-            .agg(*summary(), is_full.alias("is_full"), pending.alias("pending"))
+            .agg(*self.condensed(), is_full.alias("is_full"), pending.alias("pending"))
         )
         groups = materialize(
             join_per_key(groups, known.drop("pending"), ["sensor_id"], "left", sample_from=arrived)
             .withColumn("group_no", F.col("group_no") + F.coalesce("n_groups", F.lit(0)))
             .drop("n_groups")
         )
-        events = groups.where("is_full").drop("is_full", "pending")
-        batch.emit("matches", match_single(events, F.expr(self.condition)))
+        batch.emit(self.main_output, self.events(groups.where("is_full").drop("is_full", "pending")))
 
         n_groups = F.max(F.col("group_no") - F.when(F.col("is_full"), 0).otherwise(1))
         progress = groups.groupBy("sensor_id").agg(
@@ -87,6 +90,51 @@ class WindowPatternJob(IncrementalJob):
         batch.upsert(sensors, progress)
 
 
+@dataclass(kw_only=True)
+class WindowPatternJob(_CountGroupJob):
+    """Condense every `size` readings of a sensor into an event, and write those that match to `matches`.
+
+    `aggregates` are named SQL aggregates, by default those of `windows.summary`. `condition` is an SQL
+    expression over them, `sensor_id` and `group_no`.
+    """
+
+    main_output = "matches"
+
+    aggregates: tuple[str, ...] = ()
+    condition: str = "reading_sum > 7000"
+
+    def condensed(self) -> Sequence[Column]:
+        return [F.expr(aggregate) for aggregate in self.aggregates] or summary()
+
+    def events(self, groups: DataFrame) -> DataFrame:
+        return match_single(groups, F.expr(self.condition))
+
+
+@dataclass(kw_only=True)
+class WindowFunctionJob(_CountGroupJob):
+    """Write the events that `function` makes of every `size` readings of a sensor to `events`.
+
+    The function gets the sensor and an array of the group's rows, oldest first. It returns an array
+    of structs with any columns, to which `sensor_id` and `group_no` are added unless they are there.
+    `operators.user_functions` adapts plain Python. With an SQL `condition`, only events that match
+    it are written.
+    """
+
+    main_output = "events"
+
+    function: Callable[[Column, Column], Column] = spikes
+    condition: str | None = None
+
+    def condensed(self) -> Sequence[Column]:
+        return [F.sort_array(F.collect_list(F.struct(*ARRIVAL_ORDER, "reading"))).alias("rows")]
+
+    def events(self, groups: DataFrame) -> DataFrame:
+        made = groups.withColumn("event", F.explode(self.function(F.col("sensor_id"), F.col("rows"))))
+        added = (name for name in ("sensor_id", "group_no") if name not in made.schema["event"].dataType.names)
+        events = made.select(*added, "event.*")
+        return events if self.condition is None else match_single(events, F.expr(self.condition))
+
+
 @dataclass(kw_only=True)
 class RecoveryPatternJob(IncrementalJob):
     """Write to `outcomes` whether each high reading was followed by a normal one in time.

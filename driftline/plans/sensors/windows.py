@@ -65,6 +65,21 @@ def summary() -> list[Column]:
     ]
 
 
+def spikes(sensor_id: Column, rows: Column, beyond: int = 200) -> Column:
+    """A function of a group's rows: an event for each reading that lies more than `beyond` from their median."""
+    ascending, n_rows = F.sort_array(rows["reading"]), F.size(rows)
+    lower, upper = (ascending[(place / 2).cast("int")].cast("double") for place in (n_rows - 1, n_rows))
+
+    def around(median: Column) -> Column:
+        def event(row: Column, index: Column) -> Column:
+            fields = {"msg_id": row["msg_id"], "sensor_id": sensor_id, "place": index + 1, "reading": row["reading"]}
+            return F.struct(*(value.alias(name) for name, value in fields.items()), median.alias("median_reading"))
+
+        return F.filter(F.transform(rows, event), lambda made: F.abs(made["reading"] - median) > beyond)
+
+    return F.transform(F.array((lower + upper) / 2), around)[0]
+
+
 def high_streaks(observations: DataFrame, above: int = HIGH_READING, at_least: int = 3) -> DataFrame:
     """The stretches in which a sensor gave `at_least` high readings in a row."""
     is_high = F.col("reading") > above

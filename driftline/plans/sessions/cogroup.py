@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from driftline.functions.numbers import floor_to
+from driftline.functions.search import count_leading
 from driftline.sources.feeds import MAP_EVENTS, PLAYBACK_EVENTS
 
 WINDOW_MS = 10_000
@@ -65,6 +66,37 @@ def cogroup(events: DataFrame) -> DataFrame:
     return share_playback(listed, ["times"]).fillna("")
 
 
+def cogroup_rows(events: DataFrame) -> DataFrame:
+    """Like `cogroup`, but with both sides whole: `playback` and `maps`, arrays of rows in event-time order."""
+    in_order = F.sort_array(F.collect_list(F.struct("event_ms", "arrived_at", "user_id", "session_id")))
+    listed = events.repartition(*USER_WINDOW).groupBy(*USER_WINDOW, "session_id").agg(in_order.alias("rows"))
+    playback = F.transform("playback_rows", lambda row: row.dropFields("session_id"))
+    sides = F.coalesce(playback, F.array()).alias("playback"), F.coalesce("map_rows", F.array()).alias("maps")
+    return share_playback(listed, ["rows"]).select(*USER_WINDOW, "session_id", *sides)
+
+
+def playback_distances(playback: Column, maps: Column) -> Column:
+    """A function of the sides of `cogroup_rows`: how far the playback rows lie from the nearest map row."""
+
+    def distance(row: Column) -> Column:
+        def to_neighbours(n_before: Column) -> Column:
+            before, after = (F.get(maps, place)["event_ms"] for place in (n_before - 1, n_before))
+            return F.least(row["event_ms"] - before, after - row["event_ms"])
+
+        return count_leading(maps, lambda mapped: mapped["event_ms"] <= row["event_ms"], then=to_neighbours)
+
+    def summary(distances: Column) -> Column:
+        total = F.aggregate(distances, F.lit(0.0), lambda so_far, one: so_far + one)
+        return F.struct(
+            F.size(playback).cast("bigint").alias("n_playback"),
+            F.size(maps).cast("bigint").alias("n_map"),
+            F.array_max(distances).alias("max_distance_ms"),
+            F.try_divide(total, F.size(playback)).alias("mean_distance_ms"),
+        )
+
+    return F.transform(F.array(F.transform(playback, distance)), summary)[0]
+
+
 def share_playback(summaries: DataFrame, values: Sequence[str]) -> DataFrame:
     """Merge the playback row of each user and window into all of its session rows.
 

@@ -3,9 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from driftline.plans.sessions import reports
-from driftline.plans.sessions.cogroup import accepted, cogroup, merge_feeds, rejected
+from driftline.plans.sessions.cogroup import WINDOW_MS, accepted, cogroup, merge_feeds, rejected
 from driftline.plans.sessions.streams import (
     ActiveViewersJob,
+    CogroupFunctionJob,
     LateRefireJob,
     PlaybackStallJob,
     SessionCogroupJob,
@@ -16,27 +17,29 @@ from driftline.storage.tables import write_table
 from driftline.streaming.replay import replay
 
 
-def session_cogroup(spark: SparkSession, data_dir: str, rejects: str | None = None) -> DataFrame:
+def session_cogroup(
+    spark: SparkSession, data_dir: str, rejects: str | None = None, window_ms: int = WINDOW_MS
+) -> DataFrame:
     """Playback and session times per user, window and session. Unusable rows go to `rejects`."""
-    events = merge_feeds(*_playback_and_maps(spark, data_dir))
+    events = merge_feeds(*_playback_and_maps(spark, data_dir), window_ms)
     write_table(rejected(events), rejects)
     return cogroup(accepted(events))
 
 
-def session_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+def session_spans(spark: SparkSession, data_dir: str, window_ms: int = WINDOW_MS) -> DataFrame:
     """The continuous spans of each session, with the playback that falls in them."""
-    return reports.spans(*_playback_and_maps(spark, data_dir))
+    return reports.spans(*_playback_and_maps(spark, data_dir), window_ms)
 
 
-def playback_session_asof(spark: SparkSession, data_dir: str) -> DataFrame:
+def playback_session_asof(spark: SparkSession, data_dir: str, within_ms: int = WINDOW_MS) -> DataFrame:
     """Each playback event with the single session that its user was most recently mapped to."""
     playback, maps = _playback_and_maps(spark, data_dir)
-    return reports.attribute_playback(playback.select("*", row_in_file()), maps)
+    return reports.attribute_playback(playback.select("*", row_in_file()), maps, within_ms)
 
 
-def concurrent_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+def concurrent_sessions(spark: SparkSession, data_dir: str, window_ms: int = WINDOW_MS) -> DataFrame:
     """The audience of every ten-second window."""
-    return reports.audience(*_playback_and_maps(spark, data_dir))
+    return reports.audience(*_playback_and_maps(spark, data_dir), window_ms)
 
 
 def shared_session_groups(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -49,6 +52,11 @@ def session_cogroup_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     return replay(SessionCogroupJob(spark, scratch_path(spark, "sessions")), data_dir, runs=2).result()
 
 
+def cogroup_function_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each window's playback lies from its session's events, from a job that is stopped halfway."""
+    return replay(CogroupFunctionJob(spark, scratch_path(spark, "distances")), data_dir, runs=2).result()
+
+
 def session_late_refire(spark: SparkSession, data_dir: str) -> DataFrame:
     """The last version of each window's counts when events may be five minutes late."""
     return replay(LateRefireJob(spark, scratch_path(spark, "refire")), data_dir, runs=2).result()

@@ -1,13 +1,13 @@
 """The streaming jobs over playback and session events."""
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from driftline.functions.nulls import is_true, present
-from driftline.functions.numbers import floor_to, saturating_add
+from driftline.functions.numbers import LONG_MAX, floor_to, saturating_add
 from driftline.functions.times import DAY_MS, HOUR_MS, MINUTE_MS, SECOND_MS
 from driftline.operators.patterns import merge_runs
 from driftline.plans.sessions.cogroup import (
@@ -15,8 +15,10 @@ from driftline.plans.sessions.cogroup import (
     USER_WINDOW,
     WINDOW_MS,
     cogroup,
+    cogroup_rows,
     is_playback,
     merge_feeds,
+    playback_distances,
     rejection,
     share_playback,
 )
@@ -46,19 +48,44 @@ class _SessionWindowJob(IncrementalJob):
     def closes_ms(self, lateness_ms: int = 0) -> Column:
         return saturating_add(F.col("start_ms"), self.window_ms - 1 + lateness_ms)
 
+    def due_ms(self, lateness_ms: int = 0) -> Column:
+        """Like `closes_ms`, but the one window whose start lies beyond 64 bits waits for the end of input."""
+        return F.coalesce(self.closes_ms(lateness_ms), F.lit(LONG_MAX))
+
 
 @dataclass(kw_only=True)
 class SessionCogroupJob(_SessionWindowJob):
     """Write each user's window to `windows` once it closes, with a row for each of its sessions."""
 
     main_output = "windows"
+    event_columns = ("session_id", "event_ms")
 
     def step(self, batch: MicroBatch) -> None:
         events, watermark = self.admit(batch)
-        events = batch.with_kept("open_windows", events.select(*USER_WINDOW, "session_id", "event_ms"))
-        is_closed = watermark.has_reached(self.closes_ms())
-        batch.emit("windows", cogroup(events.where(is_closed)))
-        batch.keep("open_windows", events.where(~is_closed))
+        events = events.select(*USER_WINDOW, *self.event_columns)
+        closed = batch.when_due("open_windows", events, self.due_ms(), watermark.complete_ms)
+        batch.emit("windows", self.summarize(closed))
+
+    def summarize(self, events: DataFrame) -> DataFrame:
+        """The rows to write for the events of closed windows."""
+        return cogroup(events)
+
+
+@dataclass(kw_only=True)
+class CogroupFunctionJob(SessionCogroupJob):
+    """Write what `function` makes of both sides of each session's window to `windows`, once it closes.
+
+    The function gets the `playback` and the `maps` of `cogroup.cogroup_rows`, either of which may be
+    empty, and returns a struct with any columns. `operators.user_functions` adapts plain Python.
+    """
+
+    event_columns = ("session_id", "event_ms", "arrived_at")
+
+    function: Callable[[Column, Column], Column] = playback_distances
+
+    def summarize(self, events: DataFrame) -> DataFrame:
+        outcomes = cogroup_rows(events).withColumn("outcome", self.function(F.col("playback"), F.col("maps")))
+        return outcomes.select(*USER_WINDOW, "session_id", "outcome.*")
 
 
 @dataclass(kw_only=True)
@@ -83,15 +110,18 @@ class LateRefireJob(_SessionWindowJob):
         key = [*USER_WINDOW, "session_id"]
         ones = {"n": F.lit(1), "late": is_late(self.closes_ms()), "new": F.lit(1)}
         singles = events.select(*key, *(one.cast("bigint").alias(name) for name, one in ones.items()))
-        counts = materialize(
-            batch.with_kept("counts", singles).groupBy(*key).agg(*(F.sum(name).alias(name) for name in ones))
-        )
-        is_expired = watermark.has_reached(self.closes_ms(self.lateness_ms))
-        batch.keep("counts", counts.where(~is_expired).withColumn("new", F.lit(0).cast("bigint")))
-
-        closed = share_playback(counts.where(watermark.has_reached(self.closes_ms())), list(ones))
+        sums = [F.sum(name).alias(name) for name in ones]
+        added = materialize(singles.groupBy(*key).agg(*sums))
+        as_known = added.withColumn("new", F.lit(0).cast("bigint"))
+        known = batch.with_waiting("counts", added.limit(0))
+        batch.wait("counts", as_known, self.due_ms(self.lateness_ms), watermark.complete_ms)
+
+        # Only the windows that close now, or that late events have joined, are summed up.
+        has_fired, is_closed = is_true(self.closes_ms() <= watermark.before), watermark.has_reached(self.closes_ms())
+        rejoined = known.where(has_fired).join(added.where(has_fired), list(USER_WINDOW), "left_semi")
+        firing = added.unionByName(known.where(~has_fired)).where(is_closed).unionByName(rejoined)
+        closed = materialize(share_playback(firing.repartition(*USER_WINDOW).groupBy(*key).agg(*sums), list(ones)))
         closed = closed.fillna(0, [name for name in closed.columns if name not in key])
-        has_fired = is_true(self.closes_ms() <= watermark.before)
         fired = closed.where(~has_fired | (F.col("playback_new") + F.col("map_new") > 0)).withColumns(
             {
                 "n_playback": F.col("playback_n"),

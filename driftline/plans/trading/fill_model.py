@@ -71,14 +71,15 @@ def bid_features(bids: DataFrame, positions: DataFrame) -> DataFrame:
 def learn_fill_probability(lines: DataFrame, split: datetime, model_path: str) -> DataFrame:
     """Learn from the bids before `split`, save the model, and score the later bids with it.
 
-    The quality on the scored bids is saved beside the model.
+    A model that is already at the path is used as it is. Its first quality is saved beside it.
     """
     labelled = match_bids(lines).select(*TRADE_COLUMNS, (F.col("outcome") == TRADED).alias("traded"))
     examples = materialize(bid_features(materialize(labelled), lines.where(is_position())))
     is_earlier = F.col("arrived_at") < instant(epoch_micros(split))
 
     model = ProbabilityModel(lines.sparkSession, model_path, FEATURES, label="traded")
-    model.fit(examples.where(is_earlier))
+    if not model.is_fitted:
+        model.fit(examples.where(is_earlier))
     scored = model.score(examples.where(~is_earlier), into="fill_probability")
     model.report(scored, "fill_probability")
     return scored.select("msg_id", "traded", "fill_probability")

@@ -1,122 +1,28 @@
-"""Trading by the wall clock, for feeds that are read as they are sent.
+"""Trading by the wall clock, for feeds that are read as they are sent."""
 
-A line counts as arriving when its batch starts, and timeouts let the asks decay in between. Books
-live in Spark's state store, so a batch costs only what its own symbols need. Each symbol's lines
-of a batch meet in one task, which suits what a socket can deliver; recorded feeds of any size
-belong to `streams.TradingJob`.
-"""
-
-from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
-from functools import partial
-from typing import Self
 
-import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from driftline.functions.nulls import present
-from driftline.functions.numbers import LONG_MAX
-from driftline.functions.times import DAY_MS
-from driftline.plans.trading.book import BID, HOLDING_SCHEMA, POSITION, TRADED, Book, Holding, Pricing
-from driftline.plans.trading.lines import QUARANTINE_COLUMNS, is_position, parse_lines, quarantine, valid
-from driftline.plans.trading.matching import POSITION_COLUMNS, TRADE_COLUMNS, first_tick_ms
-from driftline.plans.trading.streams import POSITION_STATE
-from driftline.sources.feeds import BID_LINES, POSITION_LINES, by_name
+from driftline.plans.trading.streams import TradingJob
 from driftline.sources.sockets import socket_lines
-from driftline.storage.folders import Folder
-from driftline.streaming.job import CHECKPOINT, FanOutJob, Source
 
 POSITION_ADDRESS = "localhost:2000"
 BID_ADDRESS = "localhost:3000"
 
 
 @dataclass(kw_only=True)
-class LiveTradingJob(FanOutJob):
-    """Match bids against asks that decay by the wall clock. Writes `trades` and `quarantine`."""
+class LiveTradingJob(TradingJob):
+    """Match bids against asks that decay by the wall clock, also while both feeds are silent.
 
-    inputs = by_name(POSITION_LINES, BID_LINES)
+    A line counts from the wall-clock time at which it was received, so ticks fire between the lines
+    of a batch however many it has.
+    """
 
-    pricing: Pricing = Pricing()
+    wall_clock_lag_ms: int | None = 0
 
     def start_on_sockets(self, positions: str = POSITION_ADDRESS, bids: str = BID_ADDRESS) -> StreamingQuery:
         """Connect to the two servers, each given as `host:port`, and run until stopped."""
         return self.start(
             position_lines=socket_lines(self.spark, positions), bid_lines=socket_lines(self.spark, bids)
         )
-
-    def catch_up(self, **sources: Source) -> Self:
-        """Run a single batch: with wall-clock timeouts Spark would always find reason for another."""
-        self._launch(sources, once=True).awaitTermination()
-        return self
-
-    def transform(self, streams: Mapping[str, DataFrame]) -> DataFrame:
-        now = {"sent_us": F.unix_micros("arrived_at"), "arrived_at": F.current_timestamp()}
-        parsed = parse_lines(
-            streams[POSITION_LINES.name].withColumns(now), streams[BID_LINES.name].withColumns(now)
-        )
-        events = valid(parsed).select(
-            "symbol",
-            "sent_us",
-            F.when(is_position(), POSITION).otherwise(BID).alias("kind"),
-            "msg_id",
-            "quantity",
-            "price",
-            first_tick_ms(self.pricing).alias("due_ms"),
-        )
-        trades = events.groupBy("symbol").applyInPandasWithState(
-            partial(_trade, self.pricing),
-            outputStructType="symbol string, msg_id bigint, quantity bigint, price float",
-            stateStructType=f"{POSITION_STATE} struct<{HOLDING_SCHEMA}>, ticks array<bigint>",
-            outputMode="append",
-            timeoutConf=GroupStateTimeout.ProcessingTimeTimeout,
-        )
-        return trades.withColumn("arrived_at", F.current_timestamp()).unionByName(
-            quarantine(parsed), allowMissingColumns=True
-        )
-
-    def outputs(self, batch: DataFrame) -> Mapping[str, DataFrame]:
-        is_trade = F.col("problem").isNull()
-        return {
-            (self.output_folder / "trades").path: batch.where(is_trade).select(*TRADE_COLUMNS),
-            (self.output_folder / "quarantine").path: batch.where(~is_trade).select(*QUARANTINE_COLUMNS),
-        }
-
-    def result(self) -> DataFrame:
-        return self.written((self.output_folder / "trades").path).read()
-
-
-def look_up_live_positions(spark: SparkSession, state: str, symbols: Sequence[str]) -> DataFrame:
-    """The current holdings of some symbols, read from the state folder of a `LiveTradingJob`."""
-    books = spark.read.format("statestore").load((Folder(spark, state) / CHECKPOINT).path)
-    holdings = books.select("key.symbol", f"value.groupState.{POSITION_STATE}.*").where(present("shares"))
-    return holdings.where(F.col("symbol").isin(list(symbols))).select(*POSITION_COLUMNS)
-
-
-def _trade(
-    pricing: Pricing, key: tuple, chunks: Iterator[pd.DataFrame], state: GroupState
-) -> Iterator[pd.DataFrame]:
-    """Bring one symbol's book up to the batch's time, apply its lines, and wake up for its next tick."""
-    now_ms = state.getCurrentProcessingTimeMs()
-    holding, ticks = state.getOption or (None, ())
-    book = Book(pricing, holding and Holding(*holding), ticks)
-    book.advance(now_ms)
-    if not state.hasTimedOut:
-        lines = pd.concat(chunks, ignore_index=True).sort_values(["sent_us", "kind", "msg_id"])
-        is_traded = []
-        for line in lines.itertuples():
-            met = book.apply(line.kind, now_ms, line.msg_id, line.quantity, line.price, line.due_ms)
-            if now_ms < line.due_ms < LONG_MAX:
-                book.schedule(line.due_ms)
-            is_traded.append(met is not None and met[0] == TRADED)
-        if any(is_traded):
-            yield lines.loc[is_traded, ["symbol", "msg_id", "quantity", "price"]]
-
-    if book.holding or book.ticks:
-        state.update((book.holding and book.holding.values(), book.ticks))
-    else:
-        state.remove()
-    if book.ticks:
-        state.setTimeoutDuration(min(book.ticks[0] - now_ms, DAY_MS))

@@ -6,7 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from driftline.functions.times import HOUR_MS, MINUTE_MS, SECOND_MS
+from driftline.functions.times import MINUTE_MS, SECOND_MS
 from driftline.operators.latest import latest_per_key
 from driftline.operators.patterns import TIMEOUT, followed_by
 from driftline.plans.trading.lines import BIDS, POSITIONS, is_bad, is_position, parse_lines, valid
@@ -50,14 +50,13 @@ class UnansweredPositionsJob(IncrementalJob):
 class FeedQualityJob(UpsertJob):
     """Keep a table of each trading feed's lines and bad lines per minute.
 
-    The gauge `feed_quality` has the counts of the latest batch. A minute leaves Spark's state once
-    both feeds are `retention_ms` past it.
+    The gauge `feed_quality` has the counts of the latest batch. A line counts however late it lands,
+    so no minute ever leaves Spark's state, which grows by two small rows a minute.
     """
 
     inputs = by_name(POSITION_LINES, BID_LINES)
 
     period_ms: int = MINUTE_MS
-    retention_ms: int = HOUR_MS
 
     @property
     def table(self) -> KeyedTable:
@@ -65,11 +64,7 @@ class FeedQualityJob(UpsertJob):
         return KeyedTable(self.output_folder, schema, ["feed_name", "minute_start"])
 
     def transform(self, streams: Mapping[str, DataFrame]) -> DataFrame:
-        retention = f"{self.retention_ms} milliseconds"
-        parsed = parse_lines(
-            streams[POSITION_LINES.name].withWatermark("arrived_at", retention),
-            streams[BID_LINES.name].withWatermark("arrived_at", retention),
-        )
+        parsed = parse_lines(streams[POSITION_LINES.name], streams[BID_LINES.name])
         gauges = []
         for feed in (POSITIONS, BIDS):
             of_feed = F.col("feed_name") == feed

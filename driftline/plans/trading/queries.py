@@ -1,16 +1,17 @@
 """The trading jobs over a folder of recorded feeds. Outputs and state go to scratch space."""
 
-import math
 from collections.abc import Sequence
-from datetime import UTC, datetime
+from datetime import UTC, datetime, timedelta
+from itertools import zip_longest
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from driftline.functions.times import epoch_micros, instant
+from driftline.functions.times import MINUTE_MS, epoch_micros, instant
 from driftline.plans.trading import reports
 from driftline.plans.trading.book import Pricing
 from driftline.plans.trading.fill_model import learn_fill_probability
+from driftline.plans.trading.landings import LandedTradingJob
 from driftline.plans.trading.lines import parse_lines, quarantine, typed_bids, typed_positions, valid
 from driftline.plans.trading.live import LiveTradingJob
 from driftline.plans.trading.matching import TRADE_COLUMNS, match_bids, match_trades
@@ -21,12 +22,14 @@ from driftline.plans.trading.streams import (
     TradingJob,
     look_up_positions,
 )
+from driftline.plans.trading.watch import PositionWatch
 from driftline.sources.feeds import BID_LINES, POSITION_LINES
 from driftline.storage.scratch import materialize, scratch_path
 from driftline.storage.tables import write_table
-from driftline.streaming.replay import deliveries, recordings, replay
+from driftline.streaming.replay import deliveries_at, landed_deliveries, recordings, replay
 
 WATCHLIST = ("QVORAX", "ZELMIQ", "XUNDRO", "NOSUCH")
+HOURLY_POLLS = tuple(datetime(2025, 3, 10, 22, tzinfo=UTC) + timedelta(hours=hours) for hours in range(6))
 HANDOVER = datetime(2025, 3, 11, tzinfo=UTC)
 TRAINING_ENDS = datetime(2025, 3, 11, 1, tzinfo=UTC)
 
@@ -68,9 +71,9 @@ def position_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.final_positions(_valid_lines(spark, data_dir))
 
 
-def position_history(spark: SparkSession, data_dir: str) -> DataFrame:
+def position_history(spark: SparkSession, data_dir: str, every_ms: int = 15 * MINUTE_MS) -> DataFrame:
     """What a poll of all holdings would have shown every quarter of an hour."""
-    return reports.polled_positions(_valid_lines(spark, data_dir))
+    return reports.polled_positions(_valid_lines(spark, data_dir), every_ms)
 
 
 def position_lot_profit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -78,14 +81,14 @@ def position_lot_profit(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.lot_profits(_valid_lines(spark, data_dir))
 
 
-def tick_size_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+def tick_size_backtest(spark: SparkSession, data_dir: str, cents: Sequence[int] = (5, 10, 25)) -> DataFrame:
     """Trading totals under up and down steps of 5, 10 and 25 cents."""
-    return reports.compare_tick_sizes(_valid_lines(spark, data_dir))
+    return reports.compare_tick_sizes(_valid_lines(spark, data_dir), cents)
 
 
-def trade_moving_price(spark: SparkSession, data_dir: str) -> DataFrame:
+def trade_moving_price(spark: SparkSession, data_dir: str, size: int = 10) -> DataFrame:
     """The mean price and the volume of each trade and the nine before it in its symbol."""
-    return reports.moving_prices(_valid_lines(spark, data_dir))
+    return reports.moving_prices(_valid_lines(spark, data_dir), size)
 
 
 def exposure_over_time(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -93,9 +96,11 @@ def exposure_over_time(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.exposure_by_minute(_valid_lines(spark, data_dir))
 
 
-def bid_fill_model(spark: SparkSession, data_dir: str, split: datetime = TRAINING_ENDS) -> DataFrame:
+def bid_fill_model(
+    spark: SparkSession, data_dir: str, split: datetime = TRAINING_ENDS, model: str | None = None
+) -> DataFrame:
     """The learned chance of trading for each bid from `split` on, beside what really happened."""
-    return learn_fill_probability(_valid_lines(spark, data_dir), split, scratch_path(spark, "fill-model"))
+    return learn_fill_probability(_valid_lines(spark, data_dir), split, model or scratch_path(spark, "fill-model"))
 
 
 def trading_stream(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -138,18 +143,31 @@ def feed_quality_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     return replay(FeedQualityJob(spark, scratch_path(spark, "feed-quality")), data_dir).result()
 
 
-def trading_wall_clock(spark: SparkSession, data_dir: str, lines_per_batch: int = 500_000) -> DataFrame:
-    """The trades of the live job when files, in place of its sockets, send it the recorded lines.
+def trading_wall_clock(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The trades of the live job when files, in place of its sockets, give it the lines as they were received."""
+    return replay(LiveTradingJob(spark, scratch_path(spark, "live-trading")), data_dir).result()
 
-    The lines come much faster than they were recorded and asks decay by the wall clock, so the
-    trades differ from those of a replay.
-    """
-    job = LiveTradingJob(spark, scratch_path(spark, "live-trading"))
-    recorded = recordings(job, data_dir)
-    n_lines = sum(lines.count() for lines in recorded.values())
-    for inboxes in deliveries(job, recorded, max(1, math.ceil(n_lines / lines_per_batch))):
+
+def skewed_landing_trades(spark: SparkSession, data_dir: str, runs: int = 3) -> DataFrame:
+    """The trades, and when each was settled, of a job that gets the lines as they landed and is stopped twice."""
+    job = LandedTradingJob(spark, scratch_path(spark, "landed-trading"))
+    for inboxes in landed_deliveries(job, recordings(job, data_dir), runs):
+        job.catch_up(**inboxes)
+    return job.finish().result()
+
+
+def position_watch(
+    spark: SparkSession, data_dir: str, symbols: Sequence[str] = WATCHLIST, polls: Sequence[datetime] = HOURLY_POLLS
+) -> DataFrame:
+    """Some symbols' holdings in the trading job's state, each time that it has got to one of the `polls`."""
+    job = TradingJob(spark, scratch_path(spark, "trading"))
+    watch = PositionWatch(spark, job.state_folder.path, symbols, scratch_path(spark, "polls"))
+    cuts_us = dict.fromkeys(job.inputs, sorted(map(epoch_micros, polls)))
+    for inboxes, polled_at in zip_longest(deliveries_at(job, recordings(job, data_dir), cuts_us), sorted(polls)):
         job.catch_up(**inboxes)
-    return job.result()
+        if polled_at:
+            watch.poll(polled_at)
+    return watch.result()
 
 
 def _parsed_lines(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,14 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import datetime
 from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
 
 from driftline.functions.numbers import LONG_MIN, WIDE_INTEGER, narrow
 from driftline.functions.times import MINUTE_MS, add_millis, epoch_micros, instant, period_start
@@ -33,20 +32,19 @@ POSITION_STATE = "position"
 _HANDOVER = "_handover.json"
 
 
-def holdings_table(state: Folder) -> KeyedTable:
-    return KeyedTable(state / POSITION_STATE, f"symbol string, {HOLDING_SCHEMA}", ["symbol"])
+def holdings_table(state: Folder, n_buckets: int = 1) -> KeyedTable:
+    return KeyedTable(state / POSITION_STATE, f"symbol string, {HOLDING_SCHEMA}", ["symbol"], n_buckets=n_buckets)
 
 
 def look_up_positions(spark: SparkSession, state: str, symbols: Sequence[str]) -> DataFrame:
     """The current holdings of some symbols, read from the state folder of a `TradingJob`.
 
-    The job may be running. Symbols without a holding give no row.
+    The job may be running. Only the symbols' buckets are read, and those without a holding give no row.
     """
     folder = Folder(spark, state)
     if not folder.exists():
         raise FileNotFoundError(f"no trading job keeps its state at {state}")
-    holdings = holdings_table(folder).read()
-    return holdings.where(F.col("symbol").isin(list(symbols))).select(*POSITION_COLUMNS)
+    return holdings_table(folder).find(symbols).select(*POSITION_COLUMNS)
 
 
 @dataclass(kw_only=True)
@@ -84,11 +82,13 @@ class TradingJob(IncrementalJob):
             batch.commit()
         return self
 
-    def writer(self, streams: Mapping[str, DataFrame]) -> DataStreamWriter:
-        if (handover_us := self._handover_us()) is not None:
-            is_new = F.col("arrived_at") >= instant(handover_us)
-            streams = {name: lines.where(is_new) for name, lines in streams.items()}
-        return super().writer(streams)
+    def taken(self, rows: DataFrame) -> DataFrame:
+        handover_us = self._handover_us()
+        return rows if handover_us is None else rows.where(F.col("arrived_at") >= instant(handover_us))
+
+    def describe(self, batch: MicroBatch, trades: DataFrame) -> DataFrame:
+        """Hook for adding columns to the trades that a batch writes."""
+        return trades
 
     def follow_up(self, batch: MicroBatch, trades: DataFrame, held: DataFrame, gone: DataFrame) -> None:
         """Hook for more output from a batch's trades, changed holdings and symbols without one."""
@@ -99,21 +99,21 @@ class TradingJob(IncrementalJob):
         # Unless the wall clock counts, ticks follow valid lines alone, so that junk can't move a price.
         now = F.max("arrived_at") if self.wall_clock_lag_ms is None else F.greatest(F.max("arrived_at"), batch.clock)
         until_ms = lines.agg(F.coalesce(F.unix_millis(now), F.lit(LONG_MIN))).first()[0]
-        ticks = batch.with_kept("ticks", future_ticks(lines, self.pricing))
-        is_due = F.col("due_ms") <= until_ms
+        new_ticks, due_ms = future_ticks(lines, self.pricing), F.col("due_ms")
+        due_ticks = batch.with_waiting("ticks", new_ticks.where(due_ms <= until_ms), until_ms)
 
-        table = holdings_table(self.state_folder)
-        holdings = batch.lookup(table, lines.select("symbol").union(ticks.where(is_due).select("symbol")))
-        matched = materialize(resume_matching(lines, ticks.where(is_due), holdings, until_ms, self.pricing))
+        table = holdings_table(self.state_folder, self.state_buckets)
+        holdings = batch.lookup(table, lines.select("symbol").union(due_ticks.select("symbol")))
+        matched = materialize(resume_matching(lines, due_ticks, holdings, until_ms, self.pricing))
         trades = matched.where(F.col("closing").isNull()).select(*TRADE_COLUMNS)
         books = matched.where(F.col("closing").isNotNull()).select("symbol", "closing.*")
         held = books.where(F.col("holding").isNotNull()).select("symbol", "holding.*")
         gone = books.where(F.col("holding").isNull())
 
-        batch.emit("trades", trades)
+        batch.emit("trades", self.describe(batch, trades))
         batch.emit("quarantine", quarantine(parsed))
         batch.upsert(table, held, delete=gone)
-        batch.keep("ticks", ticks.where(~is_due).union(books.select("symbol", F.explode("ticks"))))
+        batch.wait("ticks", new_ticks.union(books.select("symbol", F.explode("ticks"))), due_ms, until_ms)
         self.follow_up(batch, trades, held, gone)
 
     def _handover_us(self) -> int | None:

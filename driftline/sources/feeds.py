@@ -70,6 +70,7 @@ FOLDER_ENTRIES = Feed(
 )
 PERSONS = Feed("persons", "person_id bigint, person_name string, ip_text string", clock=None)
 DOCUMENTS = Feed("documents", "text string", clock=None)
+FEED_LANDINGS = Feed("feed_landings", "feed_name string, cut_at timestamp, landed_at timestamp", clock="landed_at")
 
 
 def row_in_file() -> Column:

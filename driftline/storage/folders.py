@@ -19,13 +19,13 @@ T = TypeVar("T")
 # The folders that this process has made. Nothing else is ever removed.
 _made_here: set[str] = set()
 
+# Before a subfolder's name, this is a note that names the draft being moved there.
+_PUBLISHING = ".publishing-"
+
 
 @dataclass(frozen=True)
 class Folder:
-    """A path, with the few file operations that Spark's readers and writers don't offer.
-
-    Like Spark's own streaming checkpoints, `publish` relies on an atomic rename.
-    """
+    """A path, with the few file operations that Spark's readers and writers don't offer."""
 
     spark: SparkSession = field(repr=False)
     path: str
@@ -48,6 +48,11 @@ class Folder:
         listing = self._file_system.listStatus(self._hadoop_path)
         return sorted(entry.getPath().getName() for entry in listing)
 
+    def published_names(self) -> list[str]:
+        """The `names`, without hidden ones and without subfolders that `publish` hasn't finished."""
+        names = set(self.names())
+        return sorted(name for name in names if name[0] not in "._" and _PUBLISHING + name not in names)
+
     def n_bytes(self) -> int:
         return self._file_system.getContentSummary(self._hadoop_path).getLength()
 
@@ -71,17 +76,27 @@ class Folder:
         """The Parquet files in the folder."""
         return self.spark.read.schema(schema).parquet(self.path)
 
-    def publish(self, name: str, rows: DataFrame, *, discardable: bool = False) -> bool:
-        """Write a Parquet subfolder that appears whole or not at all; false if it is there already."""
-        target = self / name
-        if target.exists():
-            return False
-        draft = self._draft()
-        rows.write.parquet(draft.path)
-        draft.move_to(target)
-        if discardable:
+    def publish(self, name: str, rows: DataFrame, *, discardable: bool = False, split_by: str | None = None) -> bool:
+        """Write a Parquet subfolder exactly once; false if an earlier attempt has written its rows.
+
+        The rows go to a draft, which is then renamed. An object store does that file by file, so a
+        note stands beside the subfolder meanwhile, from which a later attempt completes the move.
+        The last step moves the note inside, where it marks the subfolder as whole.
+        """
+        target, note = self / name, _PUBLISHING + name
+        if is_new := not (self / note).exists():
+            if target.exists():
+                return False
+            draft = self._draft()
+            rows.write.parquet(draft.path, partitionBy=split_by)
+            self.publish_json(note, {"draft": draft.path.rpartition("/")[2]})
+        else:
+            draft = self / self.read_json(note)["draft"]
+        draft._move_missing_to(target)
+        (self / note).move_to(target / f"_published-{uuid.uuid4().hex}")
+        if discardable and is_new:
             _made_here.add(target.path)
-        return True
+        return is_new
 
     def read_json(self, name: str) -> dict:
         stream = self._file_system.open((self / name)._hadoop_path)
@@ -113,6 +128,13 @@ class Folder:
         if self.path in _made_here:
             self._file_system.deleteOnExit(self._hadoop_path)
 
+    def _move_missing_to(self, target: Folder) -> None:
+        if not target.exists():
+            self.move_to(target)
+        elif self._file_system.isDirectory(self._hadoop_path):
+            for name in self.names():
+                (self / name)._move_missing_to(target / name)
+
     def _draft(self) -> Folder:
         """A new child that Spark's readers pass over."""
         return self / f"_draft-{uuid.uuid4().hex}"

@@ -2,11 +2,11 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -16,6 +16,7 @@ from driftline.storage.folders import Folder
 from driftline.storage.scratch import materialize
 
 _DEFINITION = "_table.json"
+_BUCKET = "key_bucket"
 
 # Opening one more folder takes about as long as reading so much.
 _OPEN_COST_BYTES = 4 * 2**20
@@ -52,12 +53,14 @@ class AppendTable:
 
     def next_batch_no(self) -> int:
         """The number after that of the last batch, for a writer that doesn't count its own."""
-        numbers = (int(name.removeprefix("batch=")) for name in self.folder.names() if name.startswith("batch="))
+        numbers = (int(name.rpartition("=")[2]) for name in self.folder.names() if "batch=" in name)
         return max(numbers, default=-1) + 1
 
     def read(self) -> DataFrame:
+        """The rows of all whole batches."""
         schema = StructType.fromJson(self.folder.read_json(_DEFINITION)["columns"])
-        return self.folder.read(schema).select(*schema.names)
+        batches = [(self.folder / name).path for name in self.folder.published_names()]
+        return self.folder.spark.read.schema(schema).parquet(*batches)
 
 
 class _Part(NamedTuple):
@@ -83,13 +86,16 @@ class KeyedTable:
 
     An upsert writes only the rows that it is given, however large the table is. Of a key's rows
     the one with the greatest `precedence` columns counts, and among equals the last one written.
-    One writer at a time may change the table; any number may read it meanwhile.
+    Rows are stored in `n_buckets` by their first key column, and a lookup opens only the buckets of
+    its keys; the number is fixed by the first write. One writer at a time may change the table, and
+    any number may read it meanwhile.
     """
 
     folder: Folder
     schema: str
     keys: Sequence[str]
     precedence: Sequence[str] = ()
+    n_buckets: int = 1
     compact_every: int = 24
 
     @classmethod
@@ -98,44 +104,80 @@ class KeyedTable:
         folder = Folder(spark, path)
         return cls(folder, **folder.read_json(_DEFINITION))
 
+    @staticmethod
+    def is_at(folder: Folder) -> bool:
+        return (folder / _DEFINITION).exists() and "keys" in folder.read_json(_DEFINITION)
+
     def upsert(
-        self, rows: DataFrame, batch_no: int | None = None, *, delete: DataFrame | None = None
+        self, rows: DataFrame, batch_no: int | None = None, *, delete: DataFrame | None = None, distinct: bool = False
     ) -> bool:
         """Insert or update `rows` and remove the keys in `delete`.
 
-        A key may occur twice only if precedence decides between its rows. A stream passes its batch
-        number, so that a batch that comes again is skipped; the result says whether it was written.
+        A key may occur twice only if precedence decides between its rows; `distinct` promises that
+        none does, which saves a shuffle. A stream passes its batch number, so that a batch that
+        comes again is skipped; the result says whether it was written.
         """
         if delete is not None and self.precedence:
             raise ValueError("a table with precedence columns takes no deletions")
+        last = max(self._parts(), default=None)
         if batch_no is None:
-            last = max(self._parts(), default=_Part(0, 0, "changes"))
-            part = _Part(last.batch_no, last.serial + 1, "changes")
+            part = _Part(last.batch_no, last.serial + 1, "changes") if last else _Part(0, 1, "changes")
         else:
             part = _Part(batch_no, 0, "changes")
-            if any(written >= part for written in self._parts()):
+            if last and last >= part:
                 return False
         changes = self._stamp(rows, part)
+        if self.precedence and not distinct:
+            changes = latest_per_key(changes, self.keys, self.precedence)
         if delete is not None:
             gone = delete.select(*self.keys, F.lit(part.name).alias("_part"), F.lit(True).alias("_deleted"))
             changes = changes.unionByName(gone, allowMissingColumns=True)
-        definition = {"schema": self.schema, "keys": self.keys, "precedence": self.precedence}
+        definition = {name: getattr(self, name) for name in ("schema", "keys", "precedence", "n_buckets")}
         self.folder.publish_json(_DEFINITION, definition)
-        self.folder.publish(part.name, changes, discardable=True)
+        if not self._publish(part, changes):
+            # That only completed the part of a failed attempt, which outside a stream had other rows.
+            return batch_no is None and self.upsert(rows, delete=delete, distinct=distinct)
         if self._is_worth_compacting():
             self.compact()
         return True
 
     def read(self, before_batch: int | None = None) -> DataFrame:
-        """The current rows, or those from before the given batch was written."""
-        return self._current(self._live_parts(before_batch))
+        """The current rows, or those from before the given batch was written.
 
-    def lookup(self, wanted: DataFrame, before_batch: int | None = None) -> DataFrame:
-        """Like `read`, but only the rows that match one of `wanted`, which has some key columns."""
+        Only keys that have changed since the oldest part are resolved; its other rows pass through.
+        """
         parts = self._live_parts(before_batch)
+        if len(parts) < 2:
+            return _present(self._stored(parts))
+        key = F.struct(*self.keys)
+        oldest, changes = (self._stored(some).withColumn("_key", key) for some in (parts[:1], parts[1:]))
+        changed = changes.select("_key")
+        if self.precedence:
+            changes = changes.unionByName(oldest.join(changed, "_key", "left_semi"))
+        resolved = self._latest(changes.drop("_key"))
+        return _present(resolved.unionByName(oldest.join(changed, "_key", "left_anti").drop("_key")))
+
+    def find(self, values: Sequence) -> DataFrame:
+        """The current rows whose first key column has one of a few values."""
+        spark, first_key = self.folder.spark, StructType.fromDDL(self.schema)[self.keys[0]]
+        # Listed first, so that the number of buckets is that of a table created just now.
+        parts = self._live_parts()
+        wanted = [F.lit(value).cast(first_key.dataType) for value in values]
+        buckets = spark.range(1, numPartitions=1).select(F.array(*map(self._bucket_of, wanted))).first()[0]
+        stored = self._stored(parts, set(buckets))
+        return _present(self._latest(stored.where(F.col(first_key.name).isin(wanted))))
+
+    def lookup(self, wanted: DataFrame, before_batch: int | None = None) -> DataFrame:
+        """Like `read`, but only the rows that match one of `wanted`, which has the first key columns."""
+        if not (parts := self._live_parts(before_batch)):
+            return empty_table(self.folder.spark, self.schema)
         # Once written, the keys have a known size: Spark broadcasts few and shuffles many.
-        keys = materialize(wanted.distinct()) if parts else None
-        return self._current(parts, keys)
+        keys = materialize(wanted.distinct())
+        stored = self._stored(parts, self._buckets_of_few(keys))
+        # Only a part of the key can be hot.
+        join = DataFrame.join if len(keys.columns) == len(self.keys) else join_per_key
+        rows = join(stored, keys, keys.columns, "left_semi").select(*stored.columns)
+        return _present(self._latest(rows) if len(parts) > 1 else rows)
 
     def compact(self) -> None:
         """Fold the changes into a new snapshot. The generation before it stays for its readers."""
@@ -143,10 +185,15 @@ class KeyedTable:
         if len(live) < 2:
             return
         snapshot = live[-1]._replace(kind="snapshot")
-        self.folder.publish(snapshot.name, self._stamp(self._current(live), snapshot), discardable=True)
-        for part in self._parts():
-            if part < live[0]:
-                (self.folder / part.name).discard()
+        self._publish(snapshot, self._stamp(self.read(), snapshot))
+        for folder in self.superseded():
+            folder.discard()
+
+    def superseded(self) -> list[Folder]:
+        """The parts that neither the current generation nor the one before it needs."""
+        parts = self._parts()
+        snapshots = [part for part in parts if part.kind == "snapshot"]
+        return [self.folder / part.name for part in parts if len(snapshots) > 1 and part < snapshots[-2]]
 
     def _is_worth_compacting(self) -> bool:
         """Whether the changes cost half as much to read as the snapshot, which bounds all rewriting."""
@@ -156,7 +203,7 @@ class KeyedTable:
         return 2 * sum(part.n_bytes() + _OPEN_COST_BYTES for part in changes) >= oldest.n_bytes()
 
     def _parts(self) -> list[_Part]:
-        return sorted(_Part.parse(name) for name in self.folder.names() if name[0].isdigit())
+        return sorted(_Part.parse(name) for name in self.folder.published_names() if name[0].isdigit())
 
     def _live_parts(self, before_batch: int | None = None) -> list[_Part]:
         parts = [p for p in self._parts() if before_batch is None or p.batch_no < before_batch]
@@ -167,16 +214,41 @@ class KeyedTable:
         columns = (F.col(f.name).cast(f.dataType) for f in StructType.fromDDL(self.schema))
         return rows.select(*columns, F.lit(part.name).alias("_part"), F.lit(False).alias("_deleted"))
 
-    def _current(self, parts: Sequence[_Part], keys: DataFrame | None = None) -> DataFrame:
-        spark = self.folder.spark
-        if not parts:
-            return empty_table(spark, self.schema)
-        reader = spark.read.schema(f"{self.schema}, _part string, _deleted boolean")
-        rows = reader.parquet(*((self.folder / part.name).path for part in parts))
-        if keys is not None:
-            # Only a part of the key can be hot.
-            join = DataFrame.join if len(keys.columns) == len(self.keys) else join_per_key
-            rows = join(rows, keys, keys.columns, "left_semi").select(*rows.columns)
-        if len(parts) > 1 or (self.precedence and parts[0].kind == "changes"):
-            rows = latest_per_key(rows, self.keys, [*self.precedence, "_part"])
-        return rows.where(~F.col("_deleted")).drop("_part", "_deleted")
+    def _publish(self, part: _Part, rows: DataFrame) -> bool:
+        if self._n_stored_buckets() == 1:
+            return self.folder.publish(part.name, rows, discardable=True)
+        bucketed = rows.withColumn(_BUCKET, self._bucket_of(F.col(self.keys[0]))).hint("rebalance", _BUCKET)
+        in_order = bucketed.sortWithinPartitions(_BUCKET, *self.keys)
+        return self.folder.publish(part.name, in_order, discardable=True, split_by=_BUCKET)
+
+    def _n_stored_buckets(self) -> int:
+        is_written = (self.folder / _DEFINITION).exists()
+        return self.folder.read_json(_DEFINITION).get("n_buckets", 1) if is_written else self.n_buckets
+
+    def _bucket_of(self, first_key: Column) -> Column:
+        return F.pmod(F.xxhash64(first_key), F.lit(self._n_stored_buckets()))
+
+    def _buckets_of_few(self, keys: DataFrame) -> set[int] | None:
+        """The buckets of the keys; None if there are so many keys that hardly a bucket is without one."""
+        most = 4 * (self._n_stored_buckets() - 1)
+        if not most:
+            return None
+        buckets = keys.select(self._bucket_of(F.col(self.keys[0]))).take(most + 1)
+        return {row[0] for row in buckets} if len(buckets) <= most else None
+
+    def _stored(self, parts: Sequence[_Part], buckets: Collection[int] | None = None) -> DataFrame:
+        """The stamped rows of the parts, or of some of their buckets."""
+        folders = [self.folder / part.name for part in parts]
+        if buckets is not None and self._n_stored_buckets() > 1:
+            folders = [own for folder in folders for no in buckets if (own := folder / f"{_BUCKET}={no}").exists()]
+        spark, schema = self.folder.spark, f"{self.schema}, _part string, _deleted boolean"
+        if not folders:
+            return empty_table(spark, schema)
+        return spark.read.schema(schema).parquet(*(folder.path for folder in folders), recursiveFileLookup=True)
+
+    def _latest(self, stored: DataFrame) -> DataFrame:
+        return latest_per_key(stored, self.keys, [*self.precedence, "_part"])
+
+
+def _present(stored: DataFrame) -> DataFrame:
+    return stored.where(~F.col("_deleted")).drop("_part", "_deleted")

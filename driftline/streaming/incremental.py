@@ -3,7 +3,7 @@
 Spark's keyed state gives each key to one task and knows only its own watermark. The jobs built on
 this module must follow the senders' marks exactly, or keep up with a key that holds a large share
 of all rows. So each micro-batch runs the batch operators over its new rows together with the rows
-that the batch before left unsettled, and saves what it leaves unsettled in turn.
+that earlier batches left unsettled, and saves what it leaves unsettled in turn.
 
 Spark hands a failed batch the same input again. Every write is numbered by its batch and skipped
 if it has already happened, which makes the jobs exactly-once.
@@ -13,8 +13,8 @@ from __future__ import annotations
 
 import logging
 from abc import abstractmethod
-from collections.abc import Callable, Mapping
-from dataclasses import dataclass
+from collections.abc import Callable, Mapping, Sequence
+from dataclasses import asdict, dataclass, field
 from functools import partial, reduce
 from typing import ClassVar, Self
 
@@ -23,18 +23,27 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
+from driftline.functions.numbers import LONG_MAX, LONG_MIN
 from driftline.functions.times import END_OF_TIME_US, instant
 from driftline.storage.folders import Folder, run_together
 from driftline.storage.scratch import materialize, scratch_scope
 from driftline.storage.tables import AppendTable, KeyedTable, empty_table
-from driftline.streaming.job import StreamJob
+from driftline.streaming.clock import Arrivals, Clock, file_identity
+from driftline.streaming.job import Source, StreamJob, advance_state
+from driftline.streaming.waiting import WaitingRows
 
 log = logging.getLogger(__name__)
 
+# The side output for rows that came behind the clock.
+OUT_OF_ORDER = "out_of_order"
+
 _INPUT = "_input"
+_FILE = "_file"
 _ARRIVAL = "_arrival_us"
 # The name of an extra input that sends the wall-clock time once per batch.
 _HEARTBEAT = "_heartbeat"
+# Written first: which inputs had unread files, so that a batch that comes again holds back the same.
+_LAGGING = "_lagging.json"
 # Written last, so its presence marks the saved state of a batch as complete.
 _MEMO = "_memo.json"
 # Written before the final batch, whose number no batch of the stream may then take.
@@ -44,21 +53,27 @@ _END_OF_INPUT = "_end_of_input.json"
 class MicroBatch:
     """What one step of an `IncrementalJob` reads and writes.
 
-    `batch[name]` gives an input's new rows. `memo` holds a few JSON values that pass from batch to
-    batch. Writes are only noted here; they run together once the step has declared them all.
+    `batch[name]` gives an input's new rows. State passes from batch to batch in four ways: a few JSON
+    values in `memo`, rows that soon change through `keep`, rows that only wait for their time through
+    `wait`, and a row per key through `upsert`. Writes are only noted here; they run together once
+    the step has declared them all.
     """
 
     def __init__(self, job: IncrementalJob, number: int, rows: DataFrame, is_final: bool):
         self.number = number
         self.is_final = is_final
         self.is_empty = False
+        # Input from this moment on is held back for a later batch.
+        self.released_before_us = END_OF_TIME_US
         self._job = job
         self._rows = rows
-        self._writes: list[Callable[[], None]] = []
+        self._writes: list[Callable[[], object]] = []
         self._before = job.saved_batch(number - 1)
-        self._after = job.saved_batch(number)
+        self._after = job.saved_batch(number).create()
         self._is_first = number <= 1 and not (self._before / _MEMO).exists()
         self.memo: dict = {} if self._is_first else self._before.read_json(_MEMO)
+        self._clock = Clock(**self.memo.get("clock", {}))
+        self._waiting: dict[str, WaitingRows] = {}
 
     def __getitem__(self, name: str) -> DataFrame:
         columns = StructType.fromDDL(self._job.inputs[name].schema).names
@@ -67,7 +82,11 @@ class MicroBatch:
     @property
     def clock(self) -> Column:
         """The moment before which no more rows will arrive; the end of time in the final batch."""
-        return instant(END_OF_TIME_US if self.is_final else self.memo.get("clock_us"))
+        return instant(self.clock_us)
+
+    @property
+    def clock_us(self) -> int | None:
+        return END_OF_TIME_US if self.is_final else self._clock.now_us
 
     def with_kept(self, name: str, rows: DataFrame) -> DataFrame:
         """The rows, and those of the same shape that the batch before kept under the name."""
@@ -81,14 +100,40 @@ class MicroBatch:
         if past_the_end or not self.is_final:
             self._writes.append(partial(self._after.publish, name, rows))
 
+    def with_waiting(self, name: str, rows: DataFrame, until: int | None = LONG_MAX) -> DataFrame:
+        """The rows, and those of the same shape that wait under the name and are due by `until`."""
+        waiting = self._waiting_rows(name)
+        return rows.union(waiting.read(rows.schema, until)) if waiting.parts and until is not None else rows
+
+    def wait(self, name: str, rows: DataFrame, due: Column, now: int | None, *, past_the_end: bool = False) -> None:
+        """Forget the waiting rows that are due by `now`, and let those of `rows` wait that are due later.
+
+        `due` is a whole number, never null. A `now` of None is before all times.
+        """
+        waiting = self._waiting_rows(name)
+        if now is not None:
+            waiting.release(now)
+            rows = rows.where(due > now)
+        if now != LONG_MAX and (past_the_end or not self.is_final) and not self._is_idle(rows):
+            self._writes.append(waiting.add(self.number, rows, due))
+
+    def when_due(self, name: str, rows: DataFrame, due: Column, now: int | None) -> DataFrame:
+        """The new and the waiting rows that are due by `now`. The others wait."""
+        released = self.with_waiting(name, rows.where(due <= F.lit(now)), now)
+        self.wait(name, rows, due, now)
+        return released
+
     def lookup(self, table: KeyedTable, wanted: DataFrame) -> DataFrame:
         """A table's rows for the keys in `wanted`, as they were before this batch."""
         return table.lookup(wanted, before_batch=self.number)
 
-    def upsert(self, table: KeyedTable, rows: DataFrame, delete: DataFrame | None = None) -> None:
+    def upsert(
+        self, table: KeyedTable, rows: DataFrame, delete: DataFrame | None = None, *, distinct: bool = False
+    ) -> None:
         """Change a keyed table, be it an output or a part of the job's state."""
-        if delete is not None or not self._is_idle(rows):
-            self._writes.append(partial(table.upsert, rows, self.number, delete=delete))
+        changed = rows if delete is None else rows.select(*table.keys).union(delete.select(*table.keys))
+        if not self._is_idle(changed):
+            self._writes.append(partial(table.upsert, rows, self.number, delete=delete, distinct=distinct))
 
     def emit(self, name: str, rows: DataFrame) -> None:
         """Append rows to the job's output of that name."""
@@ -107,45 +152,66 @@ class MicroBatch:
         return judged.where(F.col("reason").isNull()).drop("reason")
 
     def advance_clock(self) -> None:
-        """Move the clock to the latest arrival, less what a slower input may still deliver."""
-        arrivals = self._rows.groupBy(_INPUT).agg(F.min(_ARRIVAL), F.max(_ARRIVAL)).collect()
-        spans = {name: (earliest, latest) for name, earliest, latest in arrivals}
-        heartbeat = spans.pop(_HEARTBEAT, None)
-        reached = self.memo.setdefault("reached_us", {})
-        for name, (earliest, latest) in spans.items():
-            if earliest < self.memo.get("clock_us", earliest):
-                log.warning("rows of %s came behind the job's clock and are taken out of order", name)
-            reached[name] = max(latest, reached.get(name, latest))
-
-        if reached:
-            self._move_clock(max(reached.values()) - self._job.hold_back_ms * 1000)
-        if reached.keys() == self._job.inputs.keys():
-            self._move_clock(min(reached.values()))
+        """Move the clock as far as all inputs allow, and hold back the rows that have run ahead of it."""
+        job, clock = self._job, self._clock
+        by_file = self._rows.groupBy(_INPUT, _FILE).agg(F.min(_ARRIVAL), F.max(_ARRIVAL)).collect()
+        arrivals = [Arrivals(*row) for row in by_file if row[_INPUT] != _HEARTBEAT]
+        ordered = [of for of in arrivals if of.latest_us is not None]
+        if clock.now_us is not None and any(of.earliest_us < clock.now_us for of in ordered):
+            self._report_disorder()
+        clock.take(ordered)
+
+        limit_us = min([job.complete_before_us(self), *map(clock.reached_by, self._lagging_inputs())])
         # A job that still has input may be working off a backlog, which the wall clock would overtake.
-        if heartbeat and not spans:
-            self._move_clock(heartbeat[0])
-        self.is_empty = not spans and not self.memo.get("holds_back")
-        self._hold_back()
+        wall_us = by_file[0][-1] if by_file and not arrivals else None
+        clock.advance(job.ordered_inputs, job.hold_back_ms * 1000, wall_us, limit_us)
+        if not self.is_final:
+            self.released_before_us = clock.now_us if job.hold_back_ms and clock.now_us is not None else limit_us
+
+        has_held_rows = bool(self._waiting_rows("held_back").parts)
+        holds_rows = self.released_before_us < END_OF_TIME_US
+        self.is_empty = not arrivals
+        if has_held_rows or holds_rows:
+            now = self.released_before_us - 1 if holds_rows else LONG_MAX
+            self._rows = self.when_due("held_back", self._rows.drop(_FILE), F.coalesce(_ARRIVAL, F.lit(LONG_MIN)), now)
+            self.is_empty = self._rows.isEmpty()
 
     def commit(self) -> None:
         """Carry out the writes, mark the batch as done and free the state that it supersedes."""
-        self._after.create()
         run_together(self._job.spark, self._writes)
+        self.memo["clock"] = asdict(self._clock)
+        self.memo.setdefault("waiting", {}).update({name: rows.parts for name, rows in self._waiting.items()})
         self._after.publish_json(_MEMO, self.memo)
         self._job.saved_batch(self.number - 2).discard()
-
-    def _move_clock(self, micros: int) -> None:
-        self.memo["clock_us"] = max(micros, self.memo.get("clock_us", micros))
-
-    def _hold_back(self) -> None:
-        """Take up the rows that were held back, and hold back those that the clock hasn't passed."""
-        if self.memo.get("holds_back"):
-            self._rows = self.with_kept("held_back", self._rows)
-        self.memo["holds_back"] = self._job.hold_back_ms > 0
-        if self.memo["holds_back"]:
-            is_due = F.timestamp_micros(_ARRIVAL) < self.clock
-            self.keep("held_back", self._rows.where(~is_due))
-            self._rows = self._rows.where(is_due)
+        for rows in self._waiting.values():
+            rows.discard_emptied()
+
+    def _waiting_rows(self, name: str) -> WaitingRows:
+        if name not in self._waiting:
+            self._waiting[name] = self._job.waiting_rows(name, self.memo)
+        return self._waiting[name]
+
+    def _lagging_inputs(self) -> list[str]:
+        """The inputs whose folders hold rows that no batch has read yet."""
+        job = self._job
+        if self.is_final or not job.followed_folders:
+            return []
+
+        def lags(name: str) -> bool:
+            stored = job.taken(job.inputs[name].read(job.spark, job.followed_folders[name]))
+            return not self._clock.unread(name, stored, F.unix_micros(job.inputs[name].clock)).isEmpty()
+
+        if not (self._after / _LAGGING).exists():
+            answers = run_together(job.spark, (partial(lags, name) for name in job.followed_folders))
+            self._after.publish_json(_LAGGING, dict(zip(job.followed_folders, answers)))
+        return [name for name, is_lagging in self._after.read_json(_LAGGING).items() if is_lagging]
+
+    def _report_disorder(self) -> None:
+        behind = self._rows.where(F.col(_ARRIVAL) < self._clock.now_us)
+        if self._job.fail_on_disorder:
+            raise ValueError(f"rows of {behind.first()[_INPUT]} came behind the job's clock")
+        log.warning("rows came behind the job's clock; they are taken now and listed in %s", OUT_OF_ORDER)
+        self.emit(OUT_OF_ORDER, behind.drop(_FILE, _ARRIVAL).withColumnRenamed(_INPUT, "input"))
 
     def _is_idle(self, output: DataFrame) -> bool:
         """Whether a batch without input has no output either, so that silence leaves no files."""
@@ -156,10 +222,12 @@ class MicroBatch:
 class IncrementalJob(StreamJob):
     """A job that is defined by one `step`, which is applied to micro-batch after micro-batch.
 
-    Rows must reach the job in arrival order, though within a batch any order will do. Where the
-    files of one input can land up to some time later than those of another, set `hold_back_ms` to
-    that time: rows then wait until all inputs have passed them, but never longer, so that a silent
-    input stops nothing.
+    The files of each input must land in arrival order, though within a batch any order will do.
+    However `files_per_batch` cuts them, the inputs are kept in step: none gets past another that has
+    unread files. Where the files of one input can also land up to some time later than those of
+    another, set `hold_back_ms` to that time. Rows then wait until all inputs have passed them, but
+    never longer, so that a silent input stops nothing. A row that still comes behind the clock is
+    taken when it comes and listed in `out_of_order`, or stops the job with `fail_on_disorder`.
 
     The job's clock is the latest arrival. With `wall_clock_lag_ms` set it also moves while all
     inputs are silent, that far behind the wall clock, so that deadlines pass without new rows. The
@@ -169,18 +237,40 @@ class IncrementalJob(StreamJob):
     main_output: ClassVar[str]
     # Whether some output can be pending, which the end of input must then release.
     waits_for_input: ClassVar[bool] = True
+    # The inputs that are taken as they come and have no part in the clock.
+    unordered_inputs: ClassVar[tuple[str, ...]] = ()
 
     hold_back_ms: int = 0
     wall_clock_lag_ms: int | None = None
+    fail_on_disorder: bool = False
+    state_buckets: int = 16
+    followed_folders: dict[str, str] = field(default_factory=dict, init=False)
 
     @abstractmethod
     def step(self, batch: MicroBatch) -> None:
         """Declare what the batch writes and keeps."""
 
+    def taken(self, rows: DataFrame) -> DataFrame:
+        """Hook for leaving out rows of the ordered inputs before they count as having arrived."""
+        return rows
+
+    def complete_before_us(self, batch: MicroBatch) -> int:
+        """Hook for jobs that are told how far their inputs are complete. Later rows wait."""
+        return END_OF_TIME_US
+
+    @property
+    def ordered_inputs(self) -> list[str]:
+        return [name for name in self.inputs if name not in self.unordered_inputs]
+
+    @property
+    def follows_files(self) -> bool:
+        """Whether each batch looks for unread files in the inputs."""
+        return self.files_per_batch is not None and len(self.ordered_inputs) > 1
+
     def writer(self, streams: Mapping[str, DataFrame]) -> DataStreamWriter:
         if (self.state_folder / _END_OF_INPUT).exists():
             raise ValueError(f"the job at {self.state_folder.path} was finished and takes no more input")
-        merged = self._merge(streams)
+        merged = self._merge({**streams, **{name: self.taken(streams[name]) for name in self.ordered_inputs}})
         if self.wall_clock_lag_ms is not None:
             merged = merged.unionByName(self._heartbeats(), allowMissingColumns=True)
         # Batch 0 is left free for a state that is prepared ahead of the stream.
@@ -189,7 +279,7 @@ class IncrementalJob(StreamJob):
     def finish(self) -> Self:
         if self.query is not None and self.query.isActive:
             raise ValueError("stop the job before finishing it")
-        last_saved = self._last_saved()
+        last_saved = _last_saved(self.state_folder)
         if (self.checkpoint / "offsets" / str(last_saved)).exists():
             raise ValueError("the job was stopped inside a batch; let it catch up first")
         self.state_folder.publish_json(_END_OF_INPUT, {"batch": last_saved + 1})
@@ -205,12 +295,22 @@ class IncrementalJob(StreamJob):
 
     def kept(self, name: str, schema: str) -> DataFrame:
         """The rows that the last complete batch kept under the name."""
-        return (self.saved_batch(self._last_saved()) / name).read(schema)
+        return (self.saved_batch(_last_saved(self.state_folder)) / name).read(schema)
+
+    def waiting(self, name: str, schema: str) -> DataFrame:
+        """The rows that wait under the name after the last complete batch."""
+        return self.waiting_rows(name, self.saved_memo()).read(StructType.fromDDL(schema))
+
+    def waiting_rows(self, name: str, memo: dict) -> WaitingRows:
+        return WaitingRows(self.state_folder / "waiting" / name, memo.get("waiting", {}).get(name, ()))
+
+    def state_table(self, name: str, schema: str, keys: Sequence[str], precedence: Sequence[str] = ()) -> KeyedTable:
+        """A part of the job's state that has one row per key."""
+        return KeyedTable(self.state_folder / name, schema, keys, precedence, self.state_buckets)
 
     def saved_memo(self) -> dict:
         """The memo of the last complete batch."""
-        folder = self.saved_batch(self._last_saved())
-        return folder.read_json(_MEMO) if (folder / _MEMO).exists() else {}
+        return _saved_memo(self.state_folder)
 
     def saved_batch(self, number: int) -> Folder:
         """Where a batch saves the rows that it keeps, and its memo."""
@@ -222,8 +322,17 @@ class IncrementalJob(StreamJob):
             raise ValueError(f"a job has already run at {self.state_folder.path}")
         return MicroBatch(self, 0, self._no_rows(), is_final=False)
 
+    def _open(self, name: str, source: Source) -> DataFrame:
+        stream = super()._open(name, source)
+        if not (self.follows_files and isinstance(source, str) and name in self.ordered_inputs):
+            self.followed_folders.pop(name, None)
+            return stream
+        self.followed_folders[name] = source
+        return stream.withColumn(_FILE, file_identity())
+
     def _run(self, rows: DataFrame, number: int, is_final: bool) -> None:
         if (self.saved_batch(number) / _MEMO).exists():
+            advance_state(rows)
             return
         # Left uncached, the final batch's empty input is optimized out of the plans.
         rows = rows if is_final else rows.persist()
@@ -238,11 +347,12 @@ class IncrementalJob(StreamJob):
             rows.unpersist()
 
     def _merge(self, inputs: Mapping[str, DataFrame]) -> DataFrame:
-        tagged = (
-            rows.withColumns({_INPUT: F.lit(name), _ARRIVAL: F.unix_micros(self.inputs[name].clock)})
-            for name, rows in sorted(inputs.items())
-        )
-        return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), tagged)
+        def tagged(name: str) -> DataFrame:
+            arrival = self.inputs[name].clock if name in self.ordered_inputs else instant(None)
+            return inputs[name].withColumns({_INPUT: F.lit(name), _ARRIVAL: F.unix_micros(arrival)})
+
+        merged = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), map(tagged, sorted(inputs)))
+        return merged if _FILE in merged.columns else merged.withColumn(_FILE, F.lit(None).cast("bigint"))
 
     def _heartbeats(self) -> DataFrame:
         """One row per batch. Spark logs a batch's time, so a batch that comes again sees the same."""
@@ -253,6 +363,27 @@ class IncrementalJob(StreamJob):
     def _no_rows(self) -> DataFrame:
         return self._merge({name: empty_table(self.spark, f.schema) for name, f in self.inputs.items()})
 
-    def _last_saved(self) -> int:
-        numbers = sorted(map(int, (self.state_folder / "batches").names()), reverse=True)
-        return next((n for n in numbers if (self.saved_batch(n) / _MEMO).exists()), 0)
+
+def superseded_state(state: Folder) -> list[Folder]:
+    """The folders in a job's state that it will never read again.
+
+    A run frees those that it wrote itself. Those of earlier runs are only listed, for their owner to remove.
+    """
+    last_saved, memo = _last_saved(state), _saved_memo(state)
+    folders = [state / "batches" / name for name in (state / "batches").names() if int(name) < last_saved - 1]
+    for name, parts in memo.get("waiting", {}).items():
+        folders += WaitingRows(state / "waiting" / name, parts).superseded(last_saved)
+    for name in state.published_names():
+        if KeyedTable.is_at(state / name):
+            folders += KeyedTable.open(state.spark, (state / name).path).superseded()
+    return folders
+
+
+def _last_saved(state: Folder) -> int:
+    numbers = sorted(map(int, (state / "batches").names()), reverse=True)
+    return next((n for n in numbers if (state / "batches" / str(n) / _MEMO).exists()), 0)
+
+
+def _saved_memo(state: Folder) -> dict:
+    folder = state / "batches" / str(_last_saved(state))
+    return folder.read_json(_MEMO) if (folder / _MEMO).exists() else {}

@@ -91,13 +91,13 @@ class StreamJob(ABC):
         has_rows = any(name[0] not in "._" for name in self.output_folder.names())
         if has_rows and not self.state_folder.names():
             raise ValueError(f"{self.output} holds rows that this job's state knows nothing of")
-        streams = {name: self._open(self.inputs[name], source) for name, source in sources.items()}
+        streams = {name: self._open(name, source) for name, source in sources.items()}
         writer = self.writer(streams).option("checkpointLocation", self.checkpoint.path)
         self.query = writer.trigger(**trigger).start()
         return self.query
 
-    def _open(self, feed: Feed, source: Source) -> DataFrame:
-        return feed.stream(self.spark, source, self.files_per_batch) if isinstance(source, str) else source
+    def _open(self, name: str, source: Source) -> DataFrame:
+        return self.inputs[name].stream(self.spark, source, self.files_per_batch) if isinstance(source, str) else source
 
 
 @dataclass

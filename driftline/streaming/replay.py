@@ -1,6 +1,6 @@
 """Running a streaming job over recorded feeds, for backfills and for trying out changes."""
 
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterator, Mapping, Sequence
 from functools import partial, reduce
 from typing import TypeVar
 
@@ -8,6 +8,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from driftline.functions.search import count_at_most
+from driftline.functions.times import START_OF_TIME_US, instant
+from driftline.sources.feeds import FEED_LANDINGS
 from driftline.sources.loads import split_into_loads
 from driftline.storage.folders import run_together
 from driftline.storage.scratch import scratch_folder
@@ -39,17 +41,38 @@ def deliveries(
     job: StreamJob, recorded: Mapping[str, DataFrame], count: int
 ) -> Iterator[dict[str, str]]:
     """Land the rows in a folder per input, in `count` successive loads; yield the folders each time."""
-    clocks = {name: F.unix_micros(job.inputs[name].clock).alias("micros") for name in recorded}
-    arrivals = reduce(DataFrame.union, (rows.select(clocks[name]) for name, rows in recorded.items()))
-    shares = [load_no / count for load_no in range(count)]
-    cuts = (arrivals.agg(F.percentile_approx("micros", shares, 10 * count)).first()[0] or [])[1:]
-    splits = (
-        partial(split_into_loads, rows, count_at_most(cuts, clocks[name])) for name, rows in recorded.items()
-    )
-    loads = run_together(job.spark, splits)
+    clocks = (rows.select(job.inputs[name].clock) for name, rows in recorded.items())
+    cuts = _even_cuts(reduce(DataFrame.union, clocks), count)
+    return deliveries_at(job, recorded, dict.fromkeys(recorded, cuts))
+
+
+def landed_deliveries(job: StreamJob, recorded: Mapping[str, DataFrame], count: int) -> Iterator[dict[str, str]]:
+    """Like `deliveries`, but each load has a share of the landing notices and the rows that those deliver."""
+    notices = recorded[FEED_LANDINGS.name].where(F.col("feed_name").isin(*recorded))
+    stops = _even_cuts(notices.select("landed_at"), count)
+    cut_us = F.unix_millis("cut_at") * 1000
+    highest = (F.max(F.when(F.col("landed_at") < instant(stop), cut_us).otherwise(START_OF_TIME_US)) for stop in stops)
+    cuts = dict.fromkeys(recorded, [START_OF_TIME_US] * len(stops))
+    cuts |= dict(notices.groupBy("feed_name").agg(F.array(*highest)).collect())
+    return deliveries_at(job, recorded, cuts | {FEED_LANDINGS.name: stops})
+
+
+def deliveries_at(
+    job: StreamJob, recorded: Mapping[str, DataFrame], cuts_us: Mapping[str, Sequence[int]]
+) -> Iterator[dict[str, str]]:
+    """Land each input's rows from before each of its ascending cuts in turn, and then the rest."""
+    load_nos = {name: count_at_most(cuts_us[name], F.unix_micros(job.inputs[name].clock)) for name in recorded}
+    loads = run_together(job.spark, (partial(split_into_loads, recorded[name], load_nos[name]) for name in recorded))
     inboxes = {name: scratch_folder(job.spark, name).create() for name in recorded}
-    for load_no in range(count):
+    for load_no in range(max(map(len, cuts_us.values())) + 1):
         for inbox, folders in zip(inboxes.values(), loads):
             if load_no in folders:
                 folders[load_no].move_to(inbox / f"load-{load_no}")
         yield {name: inbox.path for name, inbox in inboxes.items()}
+
+
+def _even_cuts(moments: DataFrame, count: int) -> list[int]:
+    """The times that divide a column of timestamps into `count` equal shares."""
+    shares = [load_no / count for load_no in range(count)]
+    cuts = moments.agg(F.percentile_approx(F.unix_micros(moments.columns[0]), shares, 10 * count)).first()[0]
+    return (cuts or [START_OF_TIME_US] * count)[1:]

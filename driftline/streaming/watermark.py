@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from driftline.functions.nulls import is_true, present
+from driftline.functions.numbers import LONG_MAX
 from driftline.functions.search import constant_array, count_at_most
 from driftline.operators.asof import asof_join
 from driftline.operators.scan import running_max, scan
@@ -108,7 +109,16 @@ class Watermark:
     @property
     def after(self) -> Column:
         """The watermark at the end of the stretch; null if there is none."""
-        return _long(self._value(self._highest))
+        return _long(self.after_ms)
+
+    @property
+    def after_ms(self) -> int | None:
+        return self._value(self._highest)
+
+    @property
+    def complete_ms(self) -> int | None:
+        """The latest time that `has_reached` is true for."""
+        return LONG_MAX if self._input_ends else self.after_ms
 
     def has_reached(self, event_ms: Column) -> Column:
         """Whether the time is complete after the stretch. When the input ends, every time is."""

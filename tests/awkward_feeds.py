@@ -5,7 +5,7 @@ the rule, and in bursts around the moments at which jobs start, hand over and st
 """
 
 import random
-from datetime import datetime
+from datetime import datetime, timedelta
 from pathlib import Path
 
 from driftline.functions.numbers import LONG_MAX
@@ -73,6 +73,12 @@ class _Maker(random.Random):
         marks = [(self.choice(names), epoch_ms(m) - self.choice(lags), m) for m in self._moments(200)]
         return marks + marks[:10]
 
+    def feed_landings(self) -> list[tuple]:
+        names, delays = ["position_lines", "bid_lines", "Bid_lines"], [0, 500, 60_000, 2 * HOUR_MS]
+        cuts = [moment for moment in self._moments(90, whole_ms=True) if moment < at(4 * HOUR_MS)]
+        notices = [(self.choice(names), cut, cut + timedelta(milliseconds=self.choice(delays))) for cut in cuts]
+        return notices + notices[:10]
+
     def position_lines(self) -> list[tuple]:
         def fields() -> list[str]:
             expiry = self._mostly(str(self.choice([500, 1000, 3000, 9000])), _ODD_EXPIRIES)

@@ -1,17 +1,22 @@
 import re
+import shutil
 from pathlib import Path
 
 import pytest
+from pyspark.sql import Column
+from pyspark.sql import functions as F
 
 from driftline.cli import STREAM_JOBS, main
 from driftline.plans.counters.streams import UnionSumJob
 from driftline.plans.enrichment.history import CustomerHistory
 from driftline.plans.enrichment.streams import EnrichedTableJob
 from driftline.plans.sensors.last_value import ReadingChangeJob
+from driftline.plans.sessions.streams import CogroupFunctionJob
 from driftline.sources.feeds import BID_LINES, COUNTER_TICKS, OBSERVATIONS, POSITION_LINES
+from driftline.storage import folders
 from tests.comparing import assert_rows
 from tests.expectations import QUERIES, assert_result_of
-from tests.feeds import at
+from tests.feeds import at, write_feed
 
 pytestmark = pytest.mark.usefixtures("spark")
 
@@ -33,6 +38,46 @@ def test_a_named_query_is_written_to_a_folder(spark, small_dir, output):
     assert_result_of("asof_join", spark.read.parquet(output), small_dir)
 
 
+def test_a_query_takes_its_parameters_as_options(spark, output, tmp_path):
+    write_feed(COUNTER_TICKS, [(number, "main", str(number), at(0)) for number in (3, 4, 10)], tmp_path)
+    main(["query", "union_window_sum", "--data", str(tmp_path), "--length-ms", "10", "--output", output])
+    assert_rows(spark.read.parquet(output), [(0, 2, 7), (10, 1, 10)])
+
+
+@pytest.mark.parametrize("query", ["absence_risk_model", "reading_forecast"])
+def test_a_saved_model_scores_later_without_being_fitted_again(spark, small_dir, output, query):
+    command = ["query", query, "--data", small_dir, "--model", f"{output}-model"]
+    main([*command, "--output", output])
+    # Nothing lies before this split, so a new model would have nothing to learn from.
+    main([*command, "--split", "2000-01-01", "--output", f"{output}-all"])
+    assert set() < set(spark.read.parquet(output).collect()) < set(spark.read.parquet(f"{output}-all").collect())
+
+
+def side_sizes(playback: Column, maps: Column) -> Column:
+    return F.struct(F.size(playback).alias("n_played"), maps["session_id"].alias("sessions"))
+
+
+def test_a_cogroup_function_is_named_on_the_command_line(spark, output, inboxes_for):
+    inboxes = inboxes_for(CogroupFunctionJob(spark, output))
+    inboxes.land(playback_events=[(1, 7, at(0)), (10_000, 7, at(0))], map_events=[(2, 7, 5, at(0))] * 2)
+    inputs = [word for name, path in inboxes.paths.items() for word in ("--input", name, path)]
+    main(["cogroup-function", *inputs, "--output", output, "--function", f"{__name__}:side_sizes", "--finish"])
+    assert_rows(CogroupFunctionJob(spark, output).result(), [(7, 0, 5, 1, [5, 5]), (7, 10_000, 0, 1, [])])
+
+
+def test_state_that_earlier_runs_left_is_listed_and_not_needed(spark, output, inboxes_for, monkeypatch, capsys):
+    job = UnionSumJob(spark, output, length_ms=10)
+    inboxes = inboxes_for(job)
+    for number in range(3):
+        # As in a new process, nothing that is there counts as made by this run.
+        monkeypatch.setattr(folders, "_made_here", set())
+        job.catch_up(**inboxes.land(main=[(number, "main", str(number), at(number))]))
+    main(["superseded", "--state", job.state_folder.path])
+    assert capsys.readouterr().out.split() == [job.saved_batch(1).path]
+    shutil.rmtree(job.saved_batch(1).path)
+    assert_rows(job.finish().result(), [(0, 3, 3)])
+
+
 def test_trading_from_bootstrap_to_lookup(spark, small_dir, output, tmp_path):
     positions, bids, state = POSITION_LINES.path_in(small_dir), BID_LINES.path_in(small_dir), str(tmp_path / "state")
     places = ["--output", output, "--state", state]

@@ -45,7 +45,7 @@ def test_the_stream_answers_at_once_corrects_at_the_watermark_and_lets_go(spark,
 
     job.catch_up(**inboxes.land(feed_marks=marks(1800, 11)))
     assert_rows(answers(job.result()), EARLY + CORRECTED[:3])
-    assert_rows(job.kept("waiting_trades", "trade_ms bigint"), [(2000,)])
+    assert_rows(job.waiting("waiting_trades", "trade_ms bigint"), [(2000,)])
     assert_rows(job.kept_updates().select("update_ms"), [(1600,), (2100,)])
 
     job.catch_up(**inboxes.land(trades=trades((1550, 12), (1650, 12)))).finish()
@@ -130,4 +130,4 @@ def test_a_trade_is_forgotten_after_its_last_copy(spark, output, inboxes_for):
     copies = [(number, 5, None, "x", at(ms)) for number, ms in enumerate([0, 999, 1998, 2998])]
     job.catch_up(**inboxes_for(job).land(trades=[*copies, (9, 6, None, "x", at(3998))]))
     assert_rows(job.result().select("msg_id"), [(0,), (3,), (9,)])
-    assert_rows(job.kept("remembered", "msg_id bigint"), [(9,)])
+    assert_rows(job.waiting("remembered", "msg_id bigint"), [(9,)])

@@ -10,6 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from driftline.operators.probability import ProbabilityModel
+from driftline.plans import expected_sql
 from driftline.plans.absence.intervals import waiting_intervals
 from driftline.plans.absence.risk_model import learn_alert_risk, risk_features
 from driftline.plans.sensors.forecast import learn_forecast
@@ -17,7 +18,7 @@ from driftline.plans.sensors.queries import TRAINING_ENDS
 from driftline.plans.trading.fill_model import bid_features
 from driftline.plans.trading.lines import is_position, parse_lines, valid
 from driftline.sources.feeds import BID_LINES, OBSERVATIONS, POSITION_LINES, WATCHED_EVENTS
-from tests.comparing import assert_rows, rows_of
+from tests.comparing import assert_rows, duck, rows_of
 from tests.expectations import QUERIES, by_hand
 from tests.feeds import at, frame, read_feed
 
@@ -37,7 +38,11 @@ def test_bid_fill_model(spark, medium_dir):
 
 
 def test_absence_risk_model(spark, large_dir, output):
-    scored = learn_alert_risk(WATCHED_EVENTS.recorded(spark, large_dir), TRAINING_ENDS, output).toPandas()
+    scored = learn_alert_risk(WATCHED_EVENTS.recorded(spark, large_dir), TRAINING_ENDS, output)
+    intervals = duck(large_dir).sql(expected_sql(QUERIES["absence_intervals"]))
+    later = intervals.filter(f"anchor_at >= '{TRAINING_ENDS}'").select("msg_id", "entity_id", "alerted")
+    assert_rows(scored.drop("risk"), later.fetchall())
+    scored = scored.toPandas()
     assert scored.risk.between(0, 1).all()
     assert roc_auc(scored.alerted, scored.risk) >= 0.60
     assert abs(scored.risk.mean() - scored.alerted.mean()) <= 0.05

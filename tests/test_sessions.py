@@ -42,7 +42,7 @@ def test_a_late_session_replaces_the_sessionless_row(spark, output, inboxes_for)
 
     job.catch_up(**inboxes.land(map_events=[(6, 1, 7, at(2)), (6, 2, 7, at(4))], feed_marks=marks(309_999, 3)))
     assert_rows(job.result(), [(1, 0, 7, 1, 1, 1), (2, 0, 0, 1, 0, 0)])
-    assert job.kept("counts", "user_id bigint").isEmpty()
+    assert job.waiting("counts", "user_id bigint").isEmpty()
 
 
 def test_a_stall_is_reported_once_a_mark_proves_it(spark, output, inboxes_for):

@@ -5,6 +5,7 @@ import pytest
 from driftline.storage.folders import Folder
 from driftline.storage.scratch import materialize, scratch_folder, scratch_scope
 from driftline.storage.tables import AppendTable, KeyedTable
+from driftline.streaming.waiting import WaitingRows
 from tests.comparing import assert_rows
 from tests.feeds import frame
 
@@ -33,6 +34,61 @@ def test_a_failed_write_leaves_nothing_to_read(spark, folder):
     assert table.read().count() == 100
 
 
+def test_a_half_moved_batch_is_unseen_until_a_retry_completes_it(spark, folder, monkeypatch):
+    move = Folder.move_to
+
+    def move_one_file_and_fail(source: Folder, target: Folder) -> None:
+        if Path(source.path).is_file():
+            return move(source, target)
+        first = next(name for name in source.names() if name.endswith(".parquet"))
+        move(source / first, target.create() / first)
+        raise OSError("made-up failure")
+
+    table, rows = AppendTable(folder), spark.range(100, numPartitions=4)
+    with monkeypatch.context() as patch, pytest.raises(OSError, match="made-up failure"):
+        patch.setattr(Folder, "move_to", move_one_file_and_fail)
+        table.append(rows, 0)
+    assert table.read().isEmpty() and table.next_batch_no() == 1
+    table.append(rows, 0)
+    assert_rows(table.read(), [(number,) for number in range(100)])
+
+
+def test_lookups_open_only_the_buckets_of_their_keys(spark, folder):
+    table = KeyedTable(folder, SCHEMA, ["name"], n_buckets=8)
+    table.upsert(frame(spark, SCHEMA, [(str(number), number) for number in range(200)]))
+    table.upsert(frame(spark, SCHEMA, [("7", -7), ("8", -8)]))
+    # The number of buckets is that of the first write.
+    reopened = KeyedTable(folder, SCHEMA, ["name"], n_buckets=3)
+    for found in (reopened.find(["7", "7"]), reopened.lookup(frame(spark, "name string", [("7",)]))):
+        assert_rows(found, [("7", -7)])
+        assert len({Path(file).parent.name for file in found.inputFiles() if folder.path in file}) == 1
+    assert table.find([]).isEmpty() and table.read().count() == 200
+
+
+def test_reading_a_table_aggregates_only_its_changes(spark, folder, capsys):
+    table = KeyedTable(folder, SCHEMA, ["name"])
+    table.upsert(frame(spark, SCHEMA, [("a", 1), ("b", 1), (None, 1)]).coalesce(1))
+    table.upsert(frame(spark, SCHEMA, [("a", 2), (None, 2)]))
+    assert_rows(table.read(), [("a", 2), ("b", 1), (None, 2)])
+    table.read().explain()
+    resolving, passing = capsys.readouterr().out.split("LeftAnti")
+    assert "Aggregate" in resolving and "(2 paths)" not in resolving
+    assert "Aggregate" not in passing and "hashpartitioning" not in passing
+
+
+def test_waiting_rows_come_out_once_and_are_seldom_rewritten(spark, folder):
+    waiting, released = WaitingRows(folder), []
+    for now in range(1, 18):
+        rows = frame(spark, "due bigint", [(now + 2,), (1000 + now,)]).coalesce(1)
+        released += [row.due for row in waiting.read(rows.schema, now).collect()]
+        waiting.release(now)
+        waiting.add(now, rows, rows["due"])()
+    assert released == list(range(3, 18))
+    assert_rows(waiting.read(rows.schema), [(due,) for due in (18, 19, *range(1001, 1018))])
+    assert [part.batch_no for part in waiting.parts] == [8, 16, 17] and len(waiting.superseded(17)) == 14
+    assert spark.read.parquet(folder.path, recursiveFileLookup=True).count() < 2 * 34
+
+
 def test_upserts_replace_and_delete(spark, folder):
     table = KeyedTable(folder, SCHEMA, ["name"])
     assert table.read().isEmpty()

@@ -1,31 +1,38 @@
 """When streaming jobs write, what they keep, and how they get over failures and misuse."""
 
 from datetime import UTC, datetime, timedelta
+from itertools import pairwise
+from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from driftline.operators.user_functions import python_function
 from driftline.plans.absence.streams import AbsenceJob
 from driftline.plans.counters.streams import PARSE_GAUGE, ParseTicksJob, UnionSumJob
+from driftline.plans.enrichment.ordering import ReorderJob, ResentTradesJob
+from driftline.plans.profiling.marks import DerivedMarksJob
 from driftline.plans.sensors.last_value import LastValueJob, ReadingChangeJob
 from driftline.plans.sensors.routing import MultiOutputJob, PartitionTagJob
-from driftline.plans.sensors.streams import CountWindowJob, RecoveryPatternJob, WindowPatternJob
+from driftline.plans.sensors.streams import CountWindowJob, RecoveryPatternJob, WindowFunctionJob, WindowPatternJob
 from driftline.plans.trading.streams import TradingJob, look_up_positions
 from driftline.storage.folders import Folder
+from driftline.streaming.incremental import OUT_OF_ORDER
 from tests.comparing import assert_rows
-from tests.feeds import at
+from tests.feeds import START_MS, at
 
 
 def fail_once_at(monkeypatch, method: str, path_part: str, *, afterwards: bool = False) -> None:
     """Make the next write to a matching path fail, as if the application had died there."""
     write = getattr(Folder, method)
 
-    def failing(folder, name, content):
+    def failing(folder, name, content, **options):
         if path_part not in (folder / name).path:
-            return write(folder, name, content)
+            return write(folder, name, content, **options)
         monkeypatch.undo()
         if afterwards:
-            write(folder, name, content)
+            write(folder, name, content, **options)
         raise OSError("made-up failure")
 
     monkeypatch.setattr(Folder, method, failing)
@@ -94,8 +101,9 @@ def test_holding_back_lets_a_slower_input_catch_up(spark, output, inboxes_for):
     assert_rows(job.finish().result().select("msg_id"), [(1,), (2,), (3,)])
 
 
-def test_a_backlog_is_worked_off_file_by_file_with_its_inputs_kept_in_step(spark, output, inboxes_for):
-    job = TradingJob(spark, output, files_per_batch=1, hold_back_ms=10**9)
+@pytest.mark.parametrize("hold_back_ms", [0, 10**9])
+def test_a_backlog_is_worked_off_file_by_file_with_its_inputs_kept_in_step(spark, output, inboxes_for, hold_back_ms):
+    job = TradingJob(spark, output, files_per_batch=1, hold_back_ms=hold_back_ms)
     inboxes = inboxes_for(job)
     inboxes.land(position_lines=[(1, "X,1,5,60000", at(0))], bid_lines=[(1, "X,1,6", at(1)), (2, "X,2,6", at(3))])
     job.catch_up(**inboxes.land(position_lines=[(2, "X,2,5,60000", at(2))]))
@@ -103,6 +111,54 @@ def test_a_backlog_is_worked_off_file_by_file_with_its_inputs_kept_in_step(spark
     assert_rows(job.finish().result().select("msg_id"), [(1,), (2,)])
 
 
+def test_an_empty_file_ends_no_backlog_and_a_failed_batch_holds_back_the_same(spark, output, inboxes_for, monkeypatch):
+    job = TradingJob(spark, output, files_per_batch=1)
+    inboxes = inboxes_for(job)
+    inboxes.land(position_lines=[], bid_lines=[(1, "X,1,6", at(1)), (2, "X,2,7", at(3))])
+    inboxes.land(position_lines=[(1, "X,9,5,60000", at(1))])
+    fail_once_at(monkeypatch, "publish_json", "/2/_memo")
+    with pytest.raises(StreamingQueryException, match="made-up failure"):
+        job.catch_up(**inboxes.paths)
+    job.catch_up(**inboxes.land(position_lines=[(2, "Y,9,5,60000", at(9))]))
+    assert_rows(job.result().select("msg_id"), [(1,), (2,)])
+    assert_rows(look_up_positions(spark, job.state_folder.path, ["X", "Y"]).select("shares"), [(6,), (9,)])
+
+
+def test_rows_behind_the_clock_are_listed_or_stop_the_job(spark, output, inboxes_for):
+    job = AbsenceJob(spark, output, fail_on_disorder=True)
+    inboxes = inboxes_for(job)
+    job.catch_up(**inboxes.land(watched_events=[(1, 7, at(500))]))
+    with pytest.raises(StreamingQueryException, match="rows of watched_events came behind"):
+        job.catch_up(**inboxes.land(watched_events=[(2, 8, at(499)), (3, 9, at(500))]))
+    lenient = AbsenceJob(spark, output).catch_up(**inboxes.paths).finish()
+    assert_rows(lenient.written(OUT_OF_ORDER).read(), [(2, 8, at(499), "watched_events")])
+    assert lenient.result().count() == 3
+
+
+def test_a_small_batch_writes_little_however_much_is_remembered(spark, output, inboxes_for):
+    job = ResentTradesJob(spark, output)
+    inboxes = inboxes_for(job)
+    job.catch_up(**inboxes.land(trades=[(number, number, 7, "", at(0)) for number in range(5000)]))
+    before = set(Path(job.state_folder.path).rglob("*.parquet"))
+    job.catch_up(**inboxes.land(trades=[(-number, number, 7, "", at(1)) for number in range(4995, 5005)]))
+    written = set(Path(job.state_folder.path).rglob("*.parquet")) - before
+    assert sum(pq.read_metadata(path).num_rows for path in written) == 10
+    assert job.result().count() == 5005
+
+
+def test_derived_marks_drive_a_job_that_follows_marks(spark, output, inboxes_for):
+    marker = DerivedMarksJob(spark, f"{output}-marks", bound_ms=5000, period_ms=10_000)
+    # Each five seconds of trades arrive in reverse order.
+    seconds = [5 * (number // 5) - number % 5 for number in range(40)]
+    trades = [(number, START_MS + 1000 * second, 7, "", at(1000 * number)) for number, second in enumerate(seconds)]
+    sources = inboxes_for(marker).land(trades=[*trades, (99, START_MS, 7, "too late", at(39_000))])
+    marker.catch_up(**sources)
+    job = ReorderJob(spark, output).catch_up(trades=sources["trades"], feed_marks=marker.written("marks").folder.path)
+    complete = sorted(second for second in seconds if second < 20)
+    assert_rows(job.result().select("seq_no", "trade_ms"), enumerate((START_MS + 1000 * of for of in complete), 1))
+    assert_rows(job.written("set_aside").read().select("msg_id", "reason"), [(99, "late")])
+
+
 def test_a_job_refuses_what_would_lose_or_repeat_rows(spark, output, inboxes_for, tmp_path, monkeypatch):
     job = AbsenceJob(spark, output)
     sources = inboxes_for(job).land(watched_events=[(1, 7, at(0))])
@@ -169,14 +225,32 @@ def test_the_group_size_and_the_condition_of_a_pattern_are_settings(spark, outpu
     assert_rows(job.result(), [(7, 2, 2, 3, 3, 9, 12, "matched")])
 
 
+def test_a_pattern_takes_the_callers_aggregates(spark, output, inboxes_for):
+    job = WindowPatternJob(spark, output, size=2, aggregates=("avg(reading) AS mean",), condition="mean > 2")
+    readings = [(number, 7, reading, at(number)) for number, reading in enumerate([1, 2, 3, 9, 5])]
+    assert_rows(job.catch_up(**inboxes_for(job).land(observations=readings)).result(), [(7, 2, 6.0, "matched")])
+
+
+def test_a_python_function_makes_any_events_of_each_full_group(spark, output, inboxes_for):
+    def steps(sensor_id: int, rows: list[dict]) -> list[dict]:
+        return [{"at": new["arrived_at"], "step": new["reading"] - old["reading"]} for old, new in pairwise(rows)]
+
+    function = python_function(steps, "array<struct<at: timestamp, step: bigint>>")
+    job = WindowFunctionJob(spark, output, size=3, function=function, condition="step != 0")
+    readings = [(-number, 7, reading, at(number)) for number, reading in enumerate([1, 5, 2, 4, 4, 4, 0, 9])]
+    job.catch_up(**inboxes_for(job).land(observations=readings))
+    assert_rows(job.result(), [(7, 1, at(1), 4, "matched"), (7, 1, at(2), -3, "matched")])
+
+
 def test_a_silent_sensor_times_out(spark, output, inboxes_for):
     job = RecoveryPatternJob(spark, output)
     job.catch_up(**inboxes_for(job).land(observations=[(1, 7, 901, at(0)), (2, 8, 901, at(1)), (3, 9, 1, at(5000))]))
     assert_rows(job.result(), [(1, 7, "timeout", None, at(5000))])
 
 
-def test_a_silent_feed_holds_back_no_window(spark, output, inboxes_for):
-    job = UnionSumJob(spark, output, length_ms=2)
+@pytest.mark.parametrize("files_per_batch", [None, 1])
+def test_a_silent_feed_holds_back_no_window(spark, output, inboxes_for, files_per_batch):
+    job = UnionSumJob(spark, output, length_ms=2, files_per_batch=files_per_batch)
     job.catch_up(**inboxes_for(job).land(main=[(number, "main", str(number), at(number)) for number in range(5)]))
     assert_rows(job.result(), [(0, 2, 1), (2, 2, 5)])
     assert_rows(job.finish().result(), [(0, 2, 1), (2, 2, 5), (4, 1, 4)])

@@ -1,25 +1,27 @@
 import math
 import time
-from dataclasses import replace
 
 import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql.streaming import DataStreamWriter
 
 from driftline.functions.numbers import LONG_MAX
 from driftline.plans.trading.book import BID, POSITION, TRADED, Book, Pricing
+from driftline.plans.trading.landings import LandedTradingJob
 from driftline.plans.trading.lines import parse_lines, quarantine, valid
-from driftline.plans.trading.live import LiveTradingJob, look_up_live_positions
+from driftline.plans.trading.live import LiveTradingJob
 from driftline.plans.trading.matching import match_bids
 from driftline.plans.trading.monitoring import FeedQualityJob
 from driftline.plans.trading.streams import PositionTableJob, TradeBarsJob, TradingJob, look_up_positions
+from driftline.plans.trading.watch import PositionWatch
 from driftline.sources.feeds import BID_LINES, POSITION_LINES
 from driftline.sources.sockets import socket_lines, stamp_lines
 from driftline.streaming.replay import recordings, replay
-from tests.comparing import assert_rows
+from tests.comparing import assert_rows, rows_of
 from tests.expectations import QUERIES, by_hand
-from tests.feeds import START_MS, at, frame
+from tests.feeds import START_MS, at, frame, write_feed
 from tests.trading_by_hand import Line, Market
 
 
@@ -160,13 +162,50 @@ def test_the_recorded_job_can_follow_the_wall_clock_too(spark, output, inboxes_f
         assert_rows(look_up_positions(spark, job.state_folder.path, ["X"]).select("ask_price"), [(ask,)])
 
 
-def test_the_live_job_takes_the_lines_of_a_batch_in_order_at_one_instant(spark, small_dir):
-    market = Market()
-    for line in by_hand(small_dir).lines:
-        expiration_ms = line.expiration_ms and line.expiration_ms - line.ms + START_MS
-        market.take(replace(line, arrived_at=at(0), expiration_ms=expiration_ms))
-    trades = QUERIES["trading_wall_clock"](spark, small_dir).drop("arrived_at")
-    assert_rows(trades, [(t.msg_id, t.symbol, t.quantity, t.price) for t in market.trades])
+def test_in_the_live_query_a_bid_trades_only_because_a_tick_fired_between_lines(spark, tmp_path):
+    write_feed(POSITION_LINES, [(1, "X,10,5,1000", at(0))], tmp_path)
+    write_feed(BID_LINES, [(1, "X,1,5.05", at(3999)), (2, "X,1,5.05", at(4000))], tmp_path)
+    assert_rows(QUERIES["trading_wall_clock"](spark, str(tmp_path)).select("msg_id"), [(2,)])
+
+
+def test_feed_quality_counts_lines_however_late_they_land(spark, output, inboxes_for):
+    job = FeedQualityJob(spark, output, files_per_batch=1)
+    inboxes = inboxes_for(job)
+    for hour in (9, 5, 0, 0):
+        inboxes.land(**dict.fromkeys(job.inputs, [(hour, "X,1,4,0", at(hour * 3_600_000))]))
+    counted = job.catch_up(**inboxes.paths).result().where("feed_name = 'bids'")
+    assert_rows(counted.select("minute_start", "n_lines"), [(at(0), 2), (at(18_000_000), 1), (at(32_400_000), 1)])
+
+
+def test_bids_wait_through_restarts_until_both_feeds_have_landed_past_them(spark, output, inboxes_for):
+    def settled_after(**rows) -> list[tuple]:
+        trades = LandedTradingJob(spark, output).catch_up(**inboxes.land(**rows)).result()
+        return rows_of(trades.select("msg_id", "settled_at"))
+
+    inboxes = inboxes_for(LandedTradingJob(spark, output))
+    bids = [(1, "X,1,6", at(10)), (2, "X,1,7", at(20)), (3, "junk", at(15))]
+    assert settled_after(bid_lines=bids, feed_landings=[("bid_lines", at(30), at(40))]) == []
+    notices = [("position_lines", at(20), at(10**9)), ("position_lines", at(5), at(10**9 + 1))]
+    assert settled_after(position_lines=[(1, "X,9,5,60000", at(0))], feed_landings=notices) == [(1, at(10**9))]
+    job = LandedTradingJob(spark, output).finish()
+    assert_rows(job.result().select("msg_id", "settled_at"), [(1, at(10**9)), (2, None)])
+    assert_rows(job.written("quarantine").read().select("msg_id"), [(3,)])
+
+
+def test_positions_are_polled_before_and_while_the_job_runs(spark, output, inboxes_for):
+    job = TradingJob(spark, output, interval_ms=50)
+    watch = PositionWatch(spark, job.state_folder.path, ["X", "X", "NOSUCH"], f"{output}-polls")
+    watch.keep_polling(every_ms=1, n_polls=2)
+    inboxes = inboxes_for(job)
+    query = job.start(**inboxes.land(position_lines=[(1, "X,9,5,60000", at(0)), (2, "Y,9,5,60000", at(0))]))
+    try:
+        for number in (1, 2):
+            query.processAllAvailable()
+            watch.poll(at(number))
+            inboxes.land(bid_lines=[(number, "X,4,6", at(number))])
+    finally:
+        query.stop()
+    assert_rows(watch.result().select("polled_at", "symbol", "shares"), [(at(1), "X", 9), (at(2), "X", 5)])
 
 
 def test_socket_lines_fit_the_live_job(spark, output):
@@ -174,7 +213,7 @@ def test_socket_lines_fit_the_live_job(spark, output):
     job = LiveTradingJob(spark, output)
     streams = {name: socket_lines(spark, "localhost:2000") for name in job.inputs}
     assert streams["bid_lines"].dtypes == frame(spark, BID_LINES, []).dtypes
-    assert job.transform(streams).isStreaming
+    assert isinstance(job.writer(streams), DataStreamWriter)
 
 
 def test_live_asks_decay_while_both_feeds_are_silent(spark, output, tmp_path):
@@ -188,7 +227,7 @@ def test_live_asks_decay_while_both_feeds_are_silent(spark, output, tmp_path):
             assert not query.awaitTermination(0.2) and time.monotonic() < deadline
 
     def holding():
-        return look_up_live_positions(spark, job.state_folder.path, ["X"]).first()
+        return look_up_positions(spark, job.state_folder.path, ["X"]).first()
 
     # Text files stand in for the sockets; both give a stream of lines in a `value` column.
     job = LiveTradingJob(spark, output, interval_ms=100, pricing=Pricing(up=1, down=1, tick_every_ms=200))

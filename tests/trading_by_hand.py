@@ -109,12 +109,33 @@ class ByHand:
         bids = connection.sql(expected_sql(queries.bids_good)).fetchall()
         positions = connection.sql(expected_sql(queries.positions_good)).fetchall()
         self.lines = in_trading_order([Line(*r[:5]) for r in bids] + [Line(*r[:5], r[8]) for r in positions])
+        self.landings = connection.sql("SELECT feed_name, cut_at, landed_at FROM feed_landings").fetchall()
         self.market = self._replay()
 
     def trade_match_decay(self) -> list[tuple]:
         return [(t.msg_id, t.arrived_at, t.symbol, t.quantity, t.price) for t in self.market.trades]
 
-    trading_stream = trade_match_decay
+    trading_stream = trading_wall_clock = trade_match_decay
+
+    def skewed_landing_trades(self) -> list[tuple]:
+        def settled_at(arrived_at: datetime) -> datetime | None:
+            delivered = [
+                min((landed for name, cut, landed in self.landings if name == feed and cut > arrived_at), default=None)
+                for feed in ("position_lines", "bid_lines")
+            ]
+            return max(delivered) if all(delivered) else None
+
+        return [(*trade, settled_at(trade[1])) for trade in self.trade_match_decay()]
+
+    def position_watch(self) -> list[tuple]:
+        rows = []
+        for polled_at in queries.HOURLY_POLLS:
+            market, earlier = Market(), [line for line in self.lines if line.arrived_at < polled_at]
+            for line in earlier:
+                market.take(line)
+            holdings = market.holdings(earlier[-1].ms) if earlier else []
+            rows += [(polled_at, *row) for row in holdings if row[0] in queries.WATCHLIST]
+        return rows
 
     def trading_state_bootstrap(self) -> list[tuple]:
         return [(*t, "replay" if t[1] < queries.HANDOVER else "stream") for t in self.trade_match_decay()]
