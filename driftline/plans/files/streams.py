@@ -4,7 +4,7 @@ from collections.abc import Mapping
 from dataclasses import dataclass
 from datetime import UTC, datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from driftline.functions.nulls import is_true
@@ -12,7 +12,7 @@ from driftline.functions.text import lines, words
 from driftline.functions.times import MINUTE_MS, add_millis, epoch_micros, instant
 from driftline.operators.partitions import spread_if_narrow
 from driftline.sources.feeds import FOLDER_ENTRIES, by_name
-from driftline.sources.folders import watch_folder
+from driftline.sources.watching import Watching, watch_folder
 from driftline.storage.scratch import materialize
 from driftline.storage.tables import KeyedTable
 from driftline.streaming.incremental import IncrementalJob, MicroBatch
@@ -23,6 +23,7 @@ MARKER_SUFFIX = ".done"
 _WATCH_START = "_watch.json"
 
 
+@dataclass(kw_only=True)
 class FolderWatcher:
     """A job that reads the `folder_entries` feed, either recorded or from a real folder."""
 
@@ -30,11 +31,13 @@ class FolderWatcher:
     needs_subfolders = True
     needs_text = True
 
-    spark: SparkSession
+    watching: Watching = Watching()
 
     def entries_of(self, folder: str) -> DataFrame:
         """The job's input for watching a real folder."""
-        return watch_folder(self.spark, folder, recursive=self.needs_subfolders, with_text=self.needs_text)
+        return watch_folder(
+            self.spark, folder, recursive=self.needs_subfolders, with_text=self.needs_text, how=self.watching
+        )
 
 
 @dataclass(kw_only=True)
@@ -110,6 +113,8 @@ class FrequentWordsJob(FolderWatcher, IncrementalJob):
     short by more than one part in `capacity + 1` of all words, however the batches are cut.
     """
 
+    unordered_inputs = (FOLDER_ENTRIES.name,)
+
     share: float = 0.001
     capacity: int = 8000
 
@@ -155,7 +160,7 @@ class MissingMarkerJob(FolderWatcher, IncrementalJob):
         marked_path = F.left(path, F.length(path) - len(MARKER_SUFFIX))
         markers = entries.where(is_marker).select(marked_path, "created_at").toDF("rel_path", "marked_at")
 
-        spare = KeyedTable(self.state_folder / "spare_markers", "rel_path string, marked_at timestamp", ["rel_path"])
+        spare = self.state_table("spare_markers", "rel_path string, marked_at timestamp", ["rel_path"])
         early_markers = batch.lookup(spare, entries.where(~is_marker).select(path))
         pairs = materialize(
             batch.with_kept("waiting_files", entries.where(~is_marker))

@@ -1,4 +1,4 @@
-"""Real folders as tables and streams.
+"""The files below a real folder, as tables.
 
 Spark's file sources pass over subfolders, empty files and names that begin with a dot or an
 underscore, and they unpack files by their suffix. A drop folder's entries count whatever they are
@@ -6,27 +6,29 @@ called, so tasks list and read them through Arrow's file systems. The folder mus
 Arrow knows, such as HDFS or a mount that all executors share.
 """
 
-from __future__ import annotations
-
-import posixpath
-import time
-from collections.abc import Iterator
-from dataclasses import dataclass
+import math
+import os
+from collections.abc import Callable, Iterable, Iterator
 from functools import reduce
+from itertools import islice
+from typing import TypeVar
 
 import pandas as pd
-import pyarrow as pa
 from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.datasource import DataSource, DataSourceStreamReader, InputPartition
 
 from driftline.operators.partitions import spread_by
 from driftline.storage.folders import Folder
 from driftline.storage.scratch import materialize
 
+T = TypeVar("T")
+
 SPLIT_BYTES = 64 * 2**20
 
+# Opening one more file takes about as long as reading so much.
+_OPEN_COST_BYTES = 2**17
+_CHUNK_ROWS = 10_000
 _LISTING_SCHEMA = "path string, is_dir boolean, n_bytes bigint"
 
 
@@ -35,6 +37,22 @@ def open_file_system(spark: SparkSession, path: str) -> tuple[fs.FileSystem, str
     return fs.FileSystem.from_uri(Folder(spark, path).uri)
 
 
+def chunks_of(items: Iterable[T]) -> Iterator[list[T]]:
+    """The items in lists of bounded length."""
+    items = iter(items)
+    return iter(lambda: list(islice(items, _CHUNK_ROWS)), [])
+
+
+def children(file_system: fs.FileSystem, folder: str, is_wanted: Callable[[str], bool] = bool) -> Iterator[fs.FileInfo]:
+    """The files and subfolders of a folder whose names are wanted. A mounted folder is read as a stream."""
+    if isinstance(file_system, fs.LocalFileSystem):
+        paths = (entry.path for entry in os.scandir(folder) if is_wanted(entry.name))
+        entries = (entry for chunk in chunks_of(paths) for entry in file_system.get_file_info(chunk))
+    else:
+        entries = (entry for entry in file_system.get_file_info(fs.FileSelector(folder)) if is_wanted(entry.base_name))
+    return (entry for entry in entries if entry.type in (fs.FileType.File, fs.FileType.Directory))
+
+
 def list_files(spark: SparkSession, path: str) -> DataFrame:
     """`path` and `n_bytes` of a file, or of all files below a folder, listed level by level."""
     file_system, root = open_file_system(spark, path)
@@ -42,11 +60,9 @@ def list_files(spark: SparkSession, path: str) -> DataFrame:
     if entry.type == fs.FileType.NotFound:
         raise FileNotFoundError(path)
 
-    def list_children(chunks: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for chunk in chunks:
-            for folder in chunk["path"]:
-                if children := _children(file_system, folder):
-                    yield pd.DataFrame([(e.path, not e.is_file, e.size or 0) for e in children])
+    def list_children(folders: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        entries = (entry for chunk in folders for folder in chunk["path"] for entry in children(file_system, folder))
+        return map(pd.DataFrame, chunks_of((entry.path, not entry.is_file, entry.size or 0) for entry in entries))
 
     top = spark.range(1, numPartitions=1).select(
         F.lit(root).alias("path"),
@@ -59,6 +75,15 @@ def list_files(spark: SparkSession, path: str) -> DataFrame:
     return reduce(DataFrame.union, levels).where(~F.col("is_dir")).drop("is_dir")
 
 
+def file_splits(spark: SparkSession, path: str, split_bytes: int = SPLIT_BYTES) -> DataFrame:
+    """`path`, `n_bytes` and `offset` of every split of every file, with about one split's bytes to a task."""
+    files = list_files(spark, path).where(F.col("n_bytes") > 0)
+    cost = files.agg(F.sum(F.col("n_bytes") + min(_OPEN_COST_BYTES, split_bytes))).first()[0] or 0
+    n_tasks = max(math.ceil(cost / split_bytes), spark.sparkContext.defaultParallelism)
+    offsets = F.sequence(F.lit(0), F.col("n_bytes") - 1, F.lit(split_bytes))
+    return files.withColumn("offset", F.explode(offsets)).repartition(n_tasks)
+
+
 def line_counts(spark: SparkSession, path: str, split_bytes: int = SPLIT_BYTES) -> DataFrame:
     """`path` and `n_lines` for every split of every file, so that large files are shared out too.
 
@@ -76,94 +101,5 @@ def line_counts(spark: SparkSession, path: str, split_bytes: int = SPLIT_BYTES)
     def count_lines(paths: pd.Series, offsets: pd.Series, sizes: pd.Series) -> pd.Series:
         return pd.Series(map(count, paths, offsets, sizes))
 
-    offsets = F.sequence(F.lit(0), F.col("n_bytes") - 1, F.lit(split_bytes))
-    splits = list_files(spark, path).where(F.col("n_bytes") > 0).withColumn("offset", F.explode(offsets))
-    return spread_by(splits, "path", "offset").select(
-        "path", count_lines("path", "offset", "n_bytes").alias("n_lines")
-    )
-
-
-def watch_folder(
-    spark: SparkSession, path: str, *, recursive: bool = False, with_text: bool = False
-) -> DataFrame:
-    """A stream with one row for every name that is or appears in a folder.
-
-    Its columns are those of the `folder_entries` feed. File systems keep no creation time, so
-    `created_at` is the time of the last change when the entry was first seen, but never before a
-    listing that lacked it: a file that is moved in with an old time is new all the same. Spark's
-    state holds the names seen. Texts are read once, so move files in when they are complete.
-    """
-    spark.dataSource.register(_FolderListings)
-    listings = spark.readStream.format(_FolderListings.name())
-    entries = listings.load(uri=Folder(spark, path).uri, recursive=recursive).dropDuplicates(["rel_path"])
-    if not with_text:
-        return entries.withColumn("file_text", F.lit(None).cast("string"))
-    file_system, root = open_file_system(spark, path)
-
-    def read(name: str) -> str | None:
-        try:
-            with file_system.open_input_file(f"{root}/{name}") as file:
-                return file.read().decode("utf-8", errors="replace")
-        except FileNotFoundError:
-            return None
-
-    @F.pandas_udf("string")
-    def read_texts(names: pd.Series) -> pd.Series:
-        return names.map(read, na_action="ignore")
-
-    # Marked as nondeterministic so that no filter on the text is pushed ahead of the deduplication.
-    file_name = F.when(~F.col("is_dir"), F.col("rel_path"))
-    return entries.withColumn("file_text", read_texts.asNondeterministic()(file_name))
-
-
-def _children(file_system: fs.FileSystem, folder: str, recursive: bool = False) -> list[fs.FileInfo]:
-    entries = file_system.get_file_info(fs.FileSelector(folder, recursive=recursive))
-    return [entry for entry in entries if entry.type in (fs.FileType.File, fs.FileType.Directory)]
-
-
-class _FolderListings(DataSource):
-    """A stream that gives a folder's whole listing in every batch."""
-
-    @classmethod
-    def name(cls) -> str:
-        return "folder_listings"
-
-    def schema(self) -> str:
-        return "rel_path string, is_dir boolean, created_at timestamp"
-
-    def streamReader(self, schema) -> DataSourceStreamReader:
-        return _ListingReader(self.options["uri"], self.options["recursive"] == "true")
-
-
-@dataclass
-class _Poll(InputPartition):
-    previous_us: int | None
-
-
-@dataclass
-class _ListingReader(DataSourceStreamReader):
-    uri: str
-    recursive: bool
-
-    def initialOffset(self) -> dict:
-        return {"polled_us": None}
-
-    def latestOffset(self) -> dict:
-        return {"polled_us": time.time_ns() // 1000}
-
-    def partitions(self, start: dict, end: dict) -> list[InputPartition]:
-        return [_Poll(start["polled_us"])]
-
-    def read(self, partition: _Poll) -> Iterator[pa.RecordBatch]:
-        file_system, root = fs.FileSystem.from_uri(self.uri)
-        entries = _children(file_system, root, self.recursive)
-        created = [(entry.mtime_ns or 0) // 1000 for entry in entries]
-        if partition.previous_us is not None:
-            created = [max(micros, partition.previous_us) for micros in created]
-        yield pa.record_batch(
-            {
-                "rel_path": pa.array([posixpath.relpath(entry.path, root) for entry in entries], pa.string()),
-                "is_dir": pa.array([not entry.is_file for entry in entries], pa.bool_()),
-                "created_at": pa.array(created, pa.timestamp("us", "UTC")),
-            }
-        )
+    splits = file_splits(spark, path, split_bytes)
+    return splits.select("path", count_lines("path", "offset", "n_bytes").alias("n_lines"))

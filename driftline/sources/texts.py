@@ -1,9 +1,14 @@
 """Plain texts as a table with one `text` column."""
 
-from collections.abc import Iterable
+import io
+from collections.abc import Iterable, Iterator
 
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+
+from driftline.sources.folders import SPLIT_BYTES, chunks_of, file_splits, open_file_system
+
+_BUFFER_BYTES = 2**20
 
 
 def texts_in_memory(spark: SparkSession, texts: Iterable[str]) -> DataFrame:
@@ -11,10 +16,22 @@ def texts_in_memory(spark: SparkSession, texts: Iterable[str]) -> DataFrame:
     return spark.createDataFrame([(text,) for text in texts], "text string")
 
 
-def text_lines(spark: SparkSession, path: str) -> DataFrame:
-    """One row per line of a file, or of the files below a folder that Spark doesn't take as hidden.
+def text_lines(spark: SparkSession, path: str, split_bytes: int = SPLIT_BYTES) -> DataFrame:
+    """One row per line of a file, or of all files below a folder whatever their names.
 
-    Only LF and CRLF end a line; by default Spark would also cut at a lone carriage return.
+    Only LF and CRLF end a line, not a lone carriage return.
     """
-    lines = spark.read.text(path, lineSep="\n", recursiveFileLookup=True)
-    return lines.select(F.regexp_replace("value", r"\r\z", "").alias("text"))
+    file_system, _ = open_file_system(spark, path)
+
+    def lines_starting_in(file_path: str, offset: int) -> Iterator[str]:
+        with io.BufferedReader(file_system.open_input_file(file_path), _BUFFER_BYTES) as file:
+            position = file.seek(offset - 1) + len(file.readline()) if offset else 0
+            while position < offset + split_bytes and (line := file.readline()):
+                position += len(line)
+                yield line.removesuffix(b"\r\n").removesuffix(b"\n").decode(errors="replace")
+
+    def read(splits: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        starts = (start for chunk in splits for start in zip(chunk["path"], chunk["offset"]))
+        return map(pd.DataFrame, chunks_of(line for start in starts for line in lines_starting_in(*start)))
+
+    return file_splits(spark, path, split_bytes).mapInPandas(read, "text string")

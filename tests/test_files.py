@@ -1,4 +1,5 @@
 import os
+import time
 from datetime import UTC, datetime
 
 import pytest
@@ -7,6 +8,7 @@ from driftline.plans.files.counts import count_lines, count_words, line_count_re
 from driftline.plans.files.streams import IngestJob, MissingMarkerJob, NewEntriesJob, RunningWordCountJob
 from driftline.sources.folders import line_counts
 from driftline.sources.texts import text_lines, texts_in_memory
+from driftline.sources.watching import Watching
 from tests.comparing import assert_rows
 
 # Names that Spark's own file sources would skip, unpack or read as patterns, and their lines.
@@ -36,9 +38,10 @@ def test_words_of_texts_in_memory(spark):
     assert_rows(count_words(texts), [("to", 2), ("be", 2), ("or", 2), ("not", 2), *once])
 
 
-def test_text_files_give_a_row_per_line(spark, folder):
-    (folder / "more.txt").write_bytes(b"lone\rreturn\r\n\nend")
-    assert_rows(text_lines(spark, str(folder)), [("one",), ("two",), ("lone\rreturn",), ("",), ("end",)])
+@pytest.mark.parametrize("split_bytes", [4, 1000])
+def test_text_files_of_any_name_give_a_row_per_line(spark, folder, split_bytes):
+    lines = ["one", "two", "no end", "", "", "lone\rreturn", "\ufffd"]
+    assert_rows(text_lines(spark, str(folder), split_bytes), [(line,) for line in lines])
 
 
 def test_lines_are_counted_in_files_of_any_name_and_depth(spark, folder):
@@ -53,6 +56,7 @@ def test_lines_are_counted_in_files_of_any_name_and_depth(spark, folder):
 def test_splitting_files_changes_no_count(spark, folder):
     counts = line_counts(spark, str(folder), split_bytes=2)
     assert counts.count() > len(FILES)
+    assert counts.rdd.getNumPartitions() >= sum(len(content) for content, _ in FILES.values()) / 2
     expected = [(str(folder / name), n_lines) for name, (_, n_lines) in FILES.items() if n_lines]
     assert_rows(counts.groupBy("path").sum("n_lines"), expected)
 
@@ -77,15 +81,39 @@ def test_a_watched_folder_reports_each_new_name_once(spark, folder, output):
 
 
 def test_new_files_of_a_real_folder_are_loaded_once(spark, folder, output):
-    job = IngestJob(spark, output, since=datetime(2000, 1, 1, tzinfo=UTC))
+    job = IngestJob(spark, output, since=datetime(2000, 1, 1, tzinfo=UTC), watching=Watching(settle_ms=0))
     for name, content in (("_a", b"1\r\n\n3"), (".b", b"x\n")):
         (folder / name).write_bytes(content)
         job.catch_up(folder_entries=job.entries_of(str(folder)))
     assert_rows(job.result(), [("_a", 1, "1"), ("_a", 2, ""), ("_a", 3, "3"), (".b", 1, "x")])
 
 
+def test_a_file_that_is_written_across_two_polls_is_loaded_whole_and_once(spark, folder, output):
+    job = IngestJob(spark, output, since=datetime(2000, 1, 1, tzinfo=UTC))
+    (folder / "slow").write_text("one\ntw")
+    assert job.catch_up(folder_entries=job.entries_of(str(folder))).result().isEmpty()
+    (folder / "slow").write_text("one\ntwo\nthree\n")
+    os.utime(folder / "slow", (time.time() - job.watching.settle_ms / 1000,) * 2)
+    for _ in range(2):
+        job.catch_up(folder_entries=job.entries_of(str(folder)))
+        assert_rows(job.result(), [("slow", 1, "one"), ("slow", 2, "two"), ("slow", 3, "three")])
+
+
+def test_the_state_lets_go_of_removed_entries(spark, folder, output):
+    def remembered_after_a_run() -> list[str]:
+        job.catch_up(folder_entries=job.entries_of(str(folder)))
+        groups = spark.read.format("statestore").load(job.checkpoint.path).select("value.groupState.names")
+        return sorted(name for group in groups.collect() for name in group.names)
+
+    job = NewEntriesJob(spark, output, watching=Watching(listing_tasks=3, name_groups=7))
+    assert remembered_after_a_run() == [".hidden", "_sub", "plain.txt"]
+    (folder / "plain.txt").unlink()
+    (folder / ".hidden").unlink()
+    assert remembered_after_a_run() == ["_sub"]
+
+
 def test_words_are_counted_through_a_whole_real_folder(spark, folder, output):
-    job = RunningWordCountJob(spark, output)
+    job = RunningWordCountJob(spark, output, watching=Watching(settle_ms=0))
     job.catch_up(folder_entries=job.entries_of(str(folder)))
     (folder / "_sub" / "more").write_text("Lone lone")
     counts = job.catch_up(folder_entries=job.entries_of(str(folder))).result()
