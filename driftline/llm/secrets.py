@@ -27,7 +27,8 @@ _ENTRY = "blob binary, rule_version string, spans array<struct<start: bigint, en
 class Rule:
     """The leftmost non-overlapping matches of a Java regex that can't match the empty text.
 
-    A match is reported, whole, if its capture `group` has at least `min_length` characters.
+    The secret is the capture `group`, which must end the match. It is reported if it has at least
+    `min_length` characters; a shorter one still uses up its match.
     """
 
     kind: str
@@ -55,7 +56,7 @@ BASE_RULES = (
 FORMAT_RULES = (
     Rule("private_key", r"-----BEGIN [A-Z ]{0,20}PRIVATE KEY-----(?:[A-Za-z0-9+/=\s]++-----END [A-Z ]{1,31}-----)?"),
     Rule("web_token", r"eyJ(?<![\w-]eyJ)[\w-]{8,}+\.eyJ[\w-]{8,}+\.[\w-]{8,}+"),
-    Rule("url_password", r"://[^\s/:@]++:([^\s/@]++)@", min_length=6, group=1),
+    Rule("url_password", r"://[^\s/:@]++:([^\s/@]++)(?=@)", min_length=6, group=1),
     Rule("vendor_token", r"gh[pousr]_[A-Za-z0-9]{36,}+|xox[abprs]-[A-Za-z0-9-]{20,}+"),
 )
 RULES = BASE_RULES + FORMAT_RULES
@@ -161,16 +162,21 @@ def _outcomes(blobs: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     )
     in_order = Window.partitionBy("blob", "rule_version").orderBy("match_no")
     end = F.sum(F.col("gap") + F.col("length")).over(in_order.rowsBetween(Window.unboundedPreceding, 0))
-    span = F.when(F.col("passes"), F.struct((F.col("end") - F.col("length")).alias("start"), "end"))
+    span = F.when(F.col("secret").isNotNull(), F.struct((F.col("end") - F.col("secret")).alias("start"), "end"))
     by_pair = matches.withColumn("end", end).groupBy("blob", "rule_version")
     return by_pair.agg(F.sort_array(F.collect_list(span)).alias("spans"))
 
 
 def _matches(rule: Rule) -> Column:
-    """For each match the `gap` before it, its `length` and whether it `passes`; null if there is none."""
+    """For each match, the lengths of the `gap` before it, of itself and of a long enough `secret`; else null."""
     text, pattern = F.col("text"), F.lit(rule.pattern)
-    gaps = F.transform(F.split(text, pattern), lambda gap: F.length(gap))
-    lengths = F.transform(F.regexp_extract_all(text, pattern, 0), lambda match: F.length(match))
-    passes = F.transform(F.regexp_extract_all(text, pattern, rule.group), lambda of: F.length(of) >= rule.min_length)
-    matches = F.arrays_zip(gaps.alias("gap"), lengths.alias("length"), passes.alias("passes"))
+
+    def lengths(parts: Column, at_least: int = 0) -> Column:
+        return F.transform(parts, lambda part: F.when(F.length(part) >= at_least, F.length(part)))
+
+    matches = F.arrays_zip(
+        lengths(F.split(text, pattern)).alias("gap"),
+        lengths(F.regexp_extract_all(text, pattern, 0)).alias("length"),
+        lengths(F.regexp_extract_all(text, pattern, rule.group), rule.min_length).alias("secret"),
+    )
     return F.when(F.array_contains("due", rule.version) & text.rlike(rule.pattern), matches)

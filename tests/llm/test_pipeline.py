@@ -37,7 +37,7 @@ def test_every_stage_takes_effect_on_what_the_one_before_kept(spark, monkeypatch
 
     assert Counter(row.doc_id for row in sound) == Counter([*clean, 70, 1, 80, 81])
     assert Counter(row.doc_id for row in distinct) == Counter([*clean, 70])
-    texts = clean | {70: leaky.replace("password=made-up-for-a-test", "[REDACTED]")}
+    texts = clean | {70: leaky.replace("made-up-for-a-test", "[REDACTED]")}
     assert {row.doc_id: row.text for row in redacted} == texts
     assert all(row.n_chars == len(row.text) and row.findings == 1 for row in redacted)
     assert all(row[name] == f"my {name}" for row in redacted for name in CLASHING_NAMES)
