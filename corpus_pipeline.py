@@ -5,6 +5,8 @@ but the last return the columns that they were given, whatever those are named,
 turns no rows into no rows.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,7 +15,9 @@ from driftline.llm.quality import QualityRules
 from driftline.llm.queries import read_table, training_mixture, training_sequences
 from driftline.llm.secrets import SecretLedger, redacted
 from driftline.operators.partitions import spread_if_narrow
-from driftline.storage.scratch import materialize
+from driftline.session import build_session
+from driftline.storage.scratch import scratch_path, scratch_scope
+from driftline.storage.tables import write_table
 
 
 def drop_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -32,8 +36,8 @@ def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
     scanned = SecretLedger(spark).scan(docs.select("text", others))
     cleaned = scanned.withColumn("text", redacted(F.col("text"), F.col("findings")))
     n_chars = F.when(F.size("findings") > 0, F.length("text")).otherwise(F.col("others.n_chars"))
-    doc = F.col("others").withField("n_chars", n_chars).withField("text", F.col("text"))
-    return cleaned.select(*(doc[name].alias(name) for name in docs.columns))
+    changed = {"text": F.col("text"), "n_chars": n_chars}
+    return cleaned.select(*(changed.get(name, F.col("others")[name]).alias(name) for name in docs.columns))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -55,9 +59,23 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the folder's `documents`. Each result is written as Parquet and read again."""
+def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
+    """Apply the stages to the folder's `documents`.
+
+    Each result is written as Parquet, under the stage's name in the new folder `output` or else in
+    scratch space, and read again. A stage's own intermediate tables are freed as soon as it is done.
+    """
+    output = output or scratch_path(spark, "corpus")
     docs = read_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
+    for name, stage in STAGES:
+        with scratch_scope():
+            docs = write_table(stage(spark, docs, sf_dir), f"{output}/{name}")
     return docs
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("--data", required=True, metavar="PATH", help="the folder that holds documents.parquet")
+    parser.add_argument("--output", required=True, metavar="PATH", help="a new folder for the stages' results")
+    args = parser.parse_args()
+    run(build_session("corpus pipeline"), args.data, args.output)
