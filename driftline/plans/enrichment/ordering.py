@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from driftline.functions.nulls import is_true
 from driftline.functions.times import MINUTE_MS, add_millis
+from driftline.operators.latest import latest_per_key
 from driftline.operators.scan import running_max, running_sum, scan
 from driftline.operators.timeline import Timeline
 from driftline.plans.enrichment.join import JOINED_FEEDS, TRADE_COLUMNS
@@ -70,12 +71,16 @@ class ResentTradesJob(IncrementalJob):
 
     def step(self, batch: MicroBatch) -> None:
         arrived = batch[TRADES.name]
-        # Only the remembered trades that have a new copy are shuffled.
-        remembered = batch.with_waiting("remembered", arrived.limit(0)).withColumn("trade", F.struct(*TRADE_COLUMNS))
-        repeated = remembered.join(arrived.select(F.struct(*TRADE_COLUMNS).alias("trade")), "trade", "left_semi")
-        trades = arrived.withColumn("is_new", F.lit(True)).unionByName(repeated.drop("trade"), allowMissingColumns=True)
+        # Only the remembered trades that have a new copy are looked at again.
+        trade = F.struct(*TRADE_COLUMNS).alias("trade")
+        remembered = batch.with_waiting("remembered", arrived.limit(0)).select("*", trade)
+        repeated = remembered.join(arrived.select(trade).distinct(), "trade", "left_semi").drop("trade")
+        trades = arrived.withColumn("is_new", F.lit(True)).unionByName(repeated, allowMissingColumns=True)
         timeline = Timeline.of(trades, TRADE_COLUMNS, ARRIVAL_ORDER)
         copies = scan(trades, timeline, previous_at=running_max(F.col("arrived_at"), inclusive=False))
         is_resent = is_true(F.col("arrived_at") < add_millis("previous_at", self.memory_ms))
         batch.emit("trades", copies.where(F.col("is_new") & ~is_resent).drop("is_new", "previous_at"))
-        batch.wait("remembered", arrived, F.unix_micros("arrived_at") + self.memory_ms * 1000, batch.clock_us)
+
+        forgotten_at = add_millis("arrived_at", self.memory_ms)
+        last_copies = latest_per_key(arrived.where(forgotten_at > batch.clock), TRADE_COLUMNS, ARRIVAL_ORDER)
+        batch.wait("remembered", last_copies, F.unix_micros(forgotten_at), batch.clock_us)
