@@ -8,7 +8,7 @@ from collections.abc import Mapping, Sequence
 from functools import reduce
 from operator import or_
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType, TimestampType
 
@@ -61,6 +61,7 @@ def known_asof_join(
     right_known: str,
     prefer: Sequence[str],
     known_by: Mapping[str, Column],
+    sample_from: DataFrame | None = None,
 ) -> DataFrame:
     """An as-of join that sees only the right rows that were known by a given moment.
 
@@ -68,55 +69,62 @@ def known_asof_join(
     rows of its key with `right_time <= left_time` and `right_known <=` the entry's moment, the one
     with the greatest `prefer` columns. It is null if there is none, or if the moment is null.
     `prefer` must begin with `right_time`, and `left_id` must be unique and never null.
+    `sample_from` may name a cheaper table with the same hot keys as `right`.
 
     A plain as-of join answers most rows, because its match was known in time. The others are
     searched for in O(log n) blocks of their key's history. The work is done at once, so the result
     is cheap to read more than once.
     """
-    rows, order = _interleave(left, right, on, [left_time], [right_time], prefer, _BEST)
-    timeline = Timeline.of(rows, on, order)
-    is_right = F.col(_SIDE) != _LEFT
-    scanned = scan(
-        rows, timeline, _rank=running_sum(F.when(is_right, 1)), _match=running_max(F.col(_BEST))
+    times = [left_time], [right_time]
+    rows, order = _interleave(left, right, on, *times, prefer, _BEST)
+    sampled, _ = _interleave(left, right if sample_from is None else sample_from, on, *times, prefer, _BEST)
+    timeline = Timeline.of(sampled, on, order)
+    is_right, known_at = F.col(_SIDE) != _LEFT, F.col(_BEST)[right_known]
+    scanned = (
+        scan(rows, timeline, _rank=running_sum(F.when(is_right, 1)), _match=running_max(F.col(_BEST)))
+        .select(*left.columns, _SIDE, "_rank", F.coalesce(_BEST, "_match").alias(_BEST))
+        .withColumn("_is_open", ~is_right & is_true(reduce(or_, (known_at > at for at in known_by.values()))))
     )
-    scanned = materialize(
-        scanned.select(*left.columns, _SIDE, "_rank", F.coalesce(_BEST, "_match").alias(_BEST))
-    )
-    history = scanned.where(is_right).select(*on, "_rank", f"{_BEST}.*")
-    matched = scanned.where(~is_right).withColumn("_known", F.col(_BEST)[right_known])
+    is_open = F.col("_is_open")
+    if not timeline.cuts:
+        # Each key lies in one task already, so its history learns without a shuffle how far it is asked for.
+        scanned = scanned.withColumn("_reach", F.max(F.when(is_open, F.col("_rank"))).over(Window.partitionBy(*on)))
+    scanned = materialize(scanned)
 
-    known_at = F.col("_known")
     in_time = {name: F.when(known_at <= at, F.col(_BEST)) for name, at in known_by.items()}
-    is_open = is_true(reduce(or_, (known_at > at for at in known_by.values())))
-    settled = matched.where(~is_open).withColumns(in_time).select(*left.columns, *known_by)
-    if matched.where(is_open).isEmpty():
+    settled = scanned.where(~is_right & ~is_open).withColumns(in_time).select(*left.columns, *known_by)
+    if scanned.where(is_open).isEmpty():
         return settled
 
     moments = F.map_from_arrays(F.lit(list(known_by)), F.array(*known_by.values()))
     questions = (
-        matched.where(is_open)
-        .select(left_id, *on, "_rank", known_at, F.explode(moments).alias("_name", "_moment"))
-        .where(known_at > F.col("_moment"))
-        .drop(known_at)
+        scanned.where(is_open)
+        .select(left_id, *on, "_rank", known_at.alias("_known"), F.explode(moments).alias("_name", "_moment"))
+        .where(F.col("_known") > F.col("_moment"))
+        .drop("_known")
     )
-    search = _search_long_histories if timeline.cuts else _search_blocks
-    found = materialize(
-        search(questions, history, on, right_known, prefer)
-        .withColumn(_BEST, F.col(_BEST).dropFields("_rank"))
-        .groupBy(left_id)
+    if timeline.cuts:
+        history = scanned.where(is_right).select(*on, "_rank", f"{_BEST}.*")
+        answers = _search_long_histories(questions, history, on, right_known, prefer)
+    else:
+        asked_for = scanned.where(is_right & present("_reach")).select(*on, "_rank", f"{_BEST}.*", "_reach")
+        answers = _search_blocks(questions, asked_for, on, right_known, prefer)
+    found = (
+        answers.withColumn(_BEST, F.col(_BEST).dropFields("_rank"))
+        .groupBy(*on, left_id)
         .agg(*(F.max(F.when(F.col("_name") == name, F.col(_BEST))).alias(name) for name in known_by))
     )
     searched = (
-        matched.where(is_open)
-        .join(found, left_id, "left")
+        scanned.where(is_open)
+        .join(found, [*on, left_id], "left")
         .withColumns({name: F.coalesce(match, name) for name, match in in_time.items()})
     )
-    return settled.union(searched.select(*settled.columns))
+    return settled.union(materialize(searched.select(*settled.columns)))
 
 
 def _search_blocks(
     questions: DataFrame,
-    history: DataFrame,
+    asked_for: DataFrame,
     on: Sequence[str],
     known: str,
     prefer: Sequence[str],
@@ -126,15 +134,18 @@ def _search_blocks(
 
     A question asks for the best among the first `_rank` rows of its key's history that was known
     by `_moment`. Those rows are the union of a few aligned blocks, and within a block only the
-    moment matters, which makes it an ordinary as-of join.
+    moment matters, which makes it an ordinary as-of join. `asked_for` is the history of the keys
+    that have questions, with the highest `_rank` of those as `_reach`.
     """
-    reach = questions.groupBy(*on).agg(F.max("_rank").alias("_reach"))
-    asked_for = join_per_key(history, reach, on) if has_hot_keys else history.join(reach, list(on))
     offers = prefix_blocks_holding(asked_for, "_rank", "_reach", into="_block")
     asks = prefix_blocks(questions, "_rank", into="_block")
     keys = [*on, "_block"]
     rows, order = _interleave(asks, offers.drop("_reach"), keys, ["_moment"], [known], prefer, _BEST)
-    timeline = Timeline.of(rows, keys, order) if has_hot_keys else Timeline.uncut(rows, keys, order)
+    if has_hot_keys:
+        timeline = Timeline.of(rows, keys, order)
+    else:
+        # Partitioned by whole keys, a question's candidates need no second shuffle to meet.
+        rows, timeline = rows.repartition(*on), Timeline.uncut(rows, keys, order)
     return _carry_best(rows, timeline, _BEST).where(present(_BEST)).select(*questions.columns, _BEST)
 
 
@@ -150,7 +161,9 @@ def _search_long_histories(
         asof_join(questions, history, on=on, left_time=["_moment"], right_time=[known], prefer=prefer, into=_BEST)
     )
     is_in_range = F.col(_BEST)["_rank"] <= F.col("_rank")
-    rest = _search_blocks(tried.where(~is_in_range).drop(_BEST), history, on, known, prefer, has_hot_keys=True)
+    unanswered = tried.where(~is_in_range).drop(_BEST)
+    asked_for = join_per_key(history, unanswered.groupBy(*on).agg(F.max("_rank").alias("_reach")), on)
+    rest = _search_blocks(unanswered, asked_for, on, known, prefer, has_hot_keys=True)
     return tried.where(is_in_range).unionByName(rest)
 
 

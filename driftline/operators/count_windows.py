@@ -9,6 +9,14 @@ from driftline.operators.scan import Trailing, row_number, scan
 from driftline.operators.timeline import Timeline
 
 
+def trailing_values(
+    rows: DataFrame, *, keys: Sequence[str], order: Sequence[str], value: Column, size: int
+) -> DataFrame:
+    """Like `sliding_count_windows` for every row, but without the cost of numbering a hot key's rows."""
+    _require_positive(size=size)
+    return scan(rows, Timeline.of(rows, keys, order), window=Trailing(value, size))
+
+
 def sliding_count_windows(
     rows: DataFrame,
     *,

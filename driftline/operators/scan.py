@@ -81,7 +81,9 @@ def scan(rows: DataFrame, timeline: Timeline, **measures: Running | Trailing) ->
             if chosen := {name: m for name, m in measures.items() if isinstance(m, kind)}:
                 seeds = make_seeds(hot, timeline, chosen)
                 seeded = seeded.unionByName(seeds, allowMissingColumns=True)
-    window = Window.partitionBy(*timeline.keys, SLICE).orderBy(_ROLE, *timeline.forwards)
+    # Whole keys leave the rows partitioned by key alone, which later steps can build on.
+    partition = timeline.keys if timeline.keys and not timeline.cuts else [*timeline.keys, SLICE]
+    window = Window.partitionBy(*partition).orderBy(_ROLE, *timeline.forwards)
     scanned = seeded.withColumns({name: m.over(name, window) for name, m in measures.items()})
     return scanned.where(F.col(_ROLE) == _DATA).drop(_ROLE, SLICE)
 

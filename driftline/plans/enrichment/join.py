@@ -43,7 +43,11 @@ def enrich_trades(trades: DataFrame, updates: DataFrame) -> DataFrame:
 
 
 def match_as_known(
-    trades: DataFrame, updates: DataFrame, known_by: Mapping[str, Column], at: str = "trade_ms"
+    trades: DataFrame,
+    updates: DataFrame,
+    known_by: Mapping[str, Column],
+    at: str = "trade_ms",
+    sample_from: DataFrame | None = None,
 ) -> DataFrame:
     """For each named moment, add the update in force at time `at` among those that had arrived."""
     return known_asof_join(
@@ -56,6 +60,7 @@ def match_as_known(
         right_known="arrived_at",
         prefer=NEWEST,
         known_by=known_by,
+        sample_from=sample_from,
     )
 
 

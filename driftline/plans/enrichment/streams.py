@@ -92,7 +92,7 @@ class EnrichmentJob(CustomerStateJob):
         trades = self._trades_to_answer(batch, watermark)
         moments = {"early": F.when(F.col("is_new"), F.col("arrived_at")), "final": F.col("settles_at")}
         updates = recent.unionByName(batch.lookup(self.settled, trades.select("customer_id")))
-        matched = match_as_known(trades, updates, moments, at="lookup_ms")
+        matched = match_as_known(trades, updates, moments, at="lookup_ms", sample_from=recent)
 
         early = F.when(F.col("early.update_ms") <= F.col("trade_ms"), F.col("early"))
         answers = {

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from driftline.functions.numbers import wide_sum
 from driftline.functions.times import epoch_micros, instant
-from driftline.operators.count_windows import sliding_count_windows
+from driftline.operators.count_windows import trailing_values
 from driftline.plans.sensors.windows import WINDOW_SIZE, complete
 from driftline.sources.feeds import ARRIVAL_ORDER
 from driftline.storage.folders import Folder
@@ -25,7 +25,7 @@ PLAUSIBLE_READINGS = (0, 1000)
 def forecast_examples(observations: DataFrame, n_inputs: int = WINDOW_SIZE) -> DataFrame:
     """Each plausible reading with `inputs`, the plausible readings of its sensor before it."""
     plausible = complete(observations).where(F.col("reading").between(*PLAUSIBLE_READINGS))
-    windows = sliding_count_windows(
+    windows = trailing_values(
         plausible, keys=["sensor_id"], order=ARRIVAL_ORDER, value=F.col("reading"), size=n_inputs + 1
     )
     full = windows.where(F.size("window") > n_inputs)

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from driftline.functions.nulls import present
 from driftline.functions.numbers import array_sum, narrow, wide_sum
 from driftline.functions.text import comma_list
-from driftline.operators.count_windows import sliding_count_windows, tumbling_count_windows
+from driftline.operators.count_windows import sliding_count_windows, trailing_values, tumbling_count_windows
 from driftline.operators.patterns import number_streaks
 from driftline.sources.feeds import ARRIVAL_ORDER
 
@@ -23,7 +23,7 @@ def complete(observations: DataFrame) -> DataFrame:
 
 def last_readings_per_sensor(observations: DataFrame, size: int = WINDOW_SIZE) -> DataFrame:
     """For every reading, the last `size` readings of its sensor and their mean."""
-    windows = sliding_count_windows(
+    windows = trailing_values(
         complete(observations), keys=["sensor_id"], order=ARRIVAL_ORDER, value=F.col("reading"), size=size
     )
     total = array_sum(F.col("window")).cast("double")

@@ -85,11 +85,13 @@ def _value() -> Column:
 def _parse(lines: DataFrame, feed_name: str, parsers: dict) -> DataFrame:
     fields = F.col("_fields")
     numbered = list(enumerate(parsers.items(), start=2))
-    values = {name: parse(F.get(fields, number - 1)) for number, (name, parse) in numbered}
+    values = (parse(F.get(fields, number - 1)).alias(name) for number, (name, parse) in numbered)
+    # Out of a generator, the values can't be copied into later filters, which would parse each line again.
+    parsed_once = F.inline(F.array(F.struct(F.get(fields, 0).alias("symbol"), *values)))
     bad_field = F.coalesce(*(F.when(F.col(name).isNull(), number) for number, (name, _) in numbered))
     return (
         lines.withColumn("_fields", F.split("raw_line", ",", len(parsers) + 2))
-        .withColumns({"feed_name": F.lit(feed_name), "symbol": F.get(fields, 0), **values})
+        .select("*", F.lit(feed_name).alias("feed_name"), parsed_once)
         .withColumn("bad_field", bad_field)
         .drop("_fields")
     )

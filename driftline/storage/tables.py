@@ -127,14 +127,14 @@ class KeyedTable:
             if last and last >= part:
                 return False
         changes = self._stamp(rows, part)
-        if self.precedence and not distinct:
+        if is_shuffled := bool(self.precedence) and not distinct:
             changes = latest_per_key(changes, self.keys, self.precedence)
         if delete is not None:
             gone = delete.select(*self.keys, F.lit(part.name).alias("_part"), F.lit(True).alias("_deleted"))
             changes = changes.unionByName(gone, allowMissingColumns=True)
         definition = {name: getattr(self, name) for name in ("schema", "keys", "precedence", "n_buckets")}
         self.folder.publish_json(_DEFINITION, definition)
-        if not self._publish(part, changes):
+        if not self._publish(part, changes, is_shuffled):
             # That only completed the part of a failed attempt, which outside a stream had other rows.
             return batch_no is None and self.upsert(rows, delete=delete, distinct=distinct)
         if self._is_worth_compacting():
@@ -214,10 +214,13 @@ class KeyedTable:
         columns = (F.col(f.name).cast(f.dataType) for f in StructType.fromDDL(self.schema))
         return rows.select(*columns, F.lit(part.name).alias("_part"), F.lit(False).alias("_deleted"))
 
-    def _publish(self, part: _Part, rows: DataFrame) -> bool:
+    def _publish(self, part: _Part, rows: DataFrame, is_shuffled: bool = False) -> bool:
         if self._n_stored_buckets() == 1:
             return self.folder.publish(part.name, rows, discardable=True)
-        bucketed = rows.withColumn(_BUCKET, self._bucket_of(F.col(self.keys[0]))).hint("rebalance", _BUCKET)
+        bucketed = rows.withColumn(_BUCKET, self._bucket_of(F.col(self.keys[0])))
+        if not is_shuffled:
+            # Many small tasks would each leave a tiny file in every bucket.
+            bucketed = bucketed.hint("rebalance", _BUCKET)
         in_order = bucketed.sortWithinPartitions(_BUCKET, *self.keys)
         return self.folder.publish(part.name, in_order, discardable=True, split_by=_BUCKET)
 

@@ -96,5 +96,9 @@ def test_scans_read_only_what_is_needed(spark, small_dir, plan_of):
     assert "PushedFilters: [IsNotNull(customer_id), IsNotNull(update_ms)]" in plan
 
 
+def test_a_line_is_split_once(spark, small_dir, plan_of):
+    assert plan_of(QUERIES["bids_good"](spark, small_dir)).count("split(") == 1
+
+
 def test_only_the_tails_of_slices_are_shuffled_twice(skewed, plan_of):
     assert re.search(r"row_number\(\), 9, Partial", plan_of(last_readings(skewed)))

@@ -243,4 +243,4 @@ def test_live_asks_decay_while_both_feeds_are_silent(spark, output, tmp_path):
     finally:
         query.stop()
     assert_rows(job.result().select("quantity", "price"), [(2, 10.0), (3, 11.0), (4, 0.5)])
-    assert job.written(f"{output}/quarantine").read().first().raw_line == "not a position"
+    assert job.written("quarantine").read().first().raw_line == "not a position"
