@@ -72,6 +72,8 @@ class MicroBatch:
         self._after = job.saved_batch(number).create()
         self._is_first = number <= 1 and not (self._before / _MEMO).exists()
         self.memo: dict = {} if self._is_first else self._before.read_json(_MEMO)
+        if not self._is_first and "clock" not in self.memo:
+            raise ValueError(f"the state at {job.state_folder.path} is from version 0.1 and has to be built anew")
         self._clock = Clock(**self.memo.get("clock", {}))
         self._waiting: dict[str, WaitingRows] = {}
 
@@ -173,7 +175,8 @@ class MicroBatch:
         self.is_empty = not arrivals
         if has_held_rows or holds_rows:
             now = self.released_before_us - 1 if holds_rows else LONG_MAX
-            self._rows = self.when_due("held_back", self._rows.drop(_FILE), F.coalesce(_ARRIVAL, F.lit(LONG_MIN)), now)
+            arrived = self._rows.where(F.col(_INPUT) != _HEARTBEAT).drop(_FILE)
+            self._rows = self.when_due("held_back", arrived, F.coalesce(_ARRIVAL, F.lit(LONG_MIN)), now)
             self.is_empty = self._rows.isEmpty()
 
     def commit(self) -> None:
