@@ -43,7 +43,8 @@ def assert_meets_targets(allotted: list, docs: list[tuple]) -> None:
 def test_the_query_meets_every_target(spark, medium_dir):
     mixed = source_mix(spark, medium_dir).collect()
     assert all(row.taken == row.size * row.copies for row in mixed)
-    assert_meets_targets(mixed, [(doc["doc_id"], doc["text"], doc["source"]) for doc in stored(medium_dir, "documents")])
+    docs = [(doc["doc_id"], doc["text"], doc["source"]) for doc in stored(medium_dir, "documents")]
+    assert_meets_targets(mixed, docs)
 
 
 def test_awkward_rows_and_reruns_under_another_partitioning(spark):

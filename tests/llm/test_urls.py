@@ -30,7 +30,7 @@ def splits(name: str) -> list[list[str]]:
 @given(st.text("ab", min_size=1, max_size=8), st.dictionaries(st.text("ab", min_size=1, max_size=3), st.integers(1, 9)))
 def test_no_split_is_more_probable(name, counts):
     def score(words: list[str]) -> float:
-        return sum(math.log(counts[word] / 200) if word in counts else len(word) * math.log(0.1 / 200) for word in words)
+        return sum(math.log(counts[word] / 200 if word in counts else (0.1 / 200) ** len(word)) for word in words)
 
     words = most_probable_words(name, counts, 200)
     assert "".join(words) == name
@@ -54,7 +54,7 @@ def test_the_model_is_naive_bayes_and_judges_new_names_by_their_words(spark, lex
         names = [(field, name) for field, text in enumerate((host, path)) for name in re.findall("[a-z]+", text)]
         return [(of, word) for of, name in names for word in most_probable_words(name, Counter(CORPUS.split()), 34)]
 
-    seen = {of: Counter(t for *url, verdict in urls if verdict == of for t in tokens(*url)) for of in ("block", "allow")}
+    seen = {of: Counter(token for *url, verdict in urls if verdict == of for token in tokens(*url)) for of in hosts}
     vocabulary = seen["block"] | seen["allow"]
 
     def log_joint(verdict: str, host: str, path: str) -> float:
@@ -65,7 +65,7 @@ def test_the_model_is_naive_bayes_and_judges_new_names_by_their_words(spark, lex
     pages = table(spark, PAGE, [(no, f"http://{host}{path}") for no, (host, path, _) in enumerate(urls)])
     judged = judge_urls(pages, [UrlRule("block", "bad"), UrlRule("allow", "good")], lexicon).toArrow()
     expected = [(no, log_joint("block", *url) - log_joint("allow", *url)) for no, (*url, _) in enumerate(urls)]
-    assert dict(zip(*judged.select(["page_id", "block_log_odds"]).to_pydict().values())) == pytest.approx(dict(expected))
+    assert {row["page_id"]: row["block_log_odds"] for row in judged.to_pylist()} == pytest.approx(dict(expected))
     by_model = {row["host"]: row["verdict"] for row in judged.to_pylist() if row["rule"] is None}
     assert by_model == {"pokerbonusdeals.test": "block", "townlibrarynews.test": "allow", "xqz.test": "allow"}
 

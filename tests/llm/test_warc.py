@@ -61,7 +61,8 @@ def test_small_payloads_can_be_spared_from_revisits(spark, output):
 
 
 def test_files_lead_with_their_dictionary_and_each_record_is_a_frame(spark, medium_dir, output):
-    index = write_archives(read_table(spark, medium_dir, "pages"), output, ArchiveSettings(file_bytes=150_000)).collect()
+    pages = read_table(spark, medium_dir, "pages")
+    index = write_archives(pages, output, ArchiveSettings(file_bytes=150_000)).collect()
     files = {path.name: path.read_bytes() for path in Path(output).glob("pages-*")}
     assert len(files) > 1 and files.keys() == {entry.file for entry in index}
     without_dictionary = 0
