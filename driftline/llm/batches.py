@@ -3,7 +3,6 @@
 import sys
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from itertools import pairwise
-from typing import Generic, TypeVar
 
 import numpy as np
 import pyarrow as pa
@@ -14,8 +13,6 @@ from pyspark.sql.types import StructType
 
 from driftline.operators.batches import group_starts
 
-T = TypeVar("T")
-
 _BATCH_BYTES = 2**22
 
 
@@ -97,27 +94,24 @@ def places_in_runs(lengths: np.ndarray) -> np.ndarray:
     return np.arange(lengths.sum()) - np.repeat(np.cumsum(lengths) - lengths, lengths)
 
 
-class WordMemo(Generic[T]):
-    """Applies a costly function once per distinct word instead of once per occurrence.
+class WordMemo:
+    """Applies a costly function of binary words once per distinct word instead of once per occurrence.
 
-    `compute` maps a list of words to their results. The memo starts afresh once it has `max_bytes`.
+    Beyond `max_bytes` it keeps only the earlier half of its words, among which are the frequent ones.
     """
 
-    _ENTRY_BYTES = 150
-
-    def __init__(self, compute: Callable[[list[bytes]], Iterable[T]], max_bytes: int = 2**27):
+    def __init__(self, compute: Callable[[pa.Array], pa.Array], max_bytes: int = 2**25):
         self._compute = compute
         self._max_bytes = max_bytes
-        self._known: dict[bytes, T] = {}
-        self._n_bytes = 0
-
-    def __call__(self, words: pa.Array) -> tuple[list[T], np.ndarray]:
-        """The results of the distinct words, and for every word the index of its result."""
-        if self._n_bytes > self._max_bytes:
-            self._known, self._n_bytes = {}, 0
-        encoded = words.dictionary_encode()
-        distinct = as_bytes(encoded.dictionary)
-        if new := [word for word in distinct if word not in self._known]:
-            self._known.update(zip(new, self._compute(new), strict=True))
-            self._n_bytes += self._ENTRY_BYTES * len(new) + 3 * sum(map(len, new))
-        return [self._known[word] for word in distinct], encoded.indices.to_numpy()
+        self._words = pa.array([], pa.large_binary())
+        self._results = compute(self._words)
+
+    def __call__(self, words: pa.Array) -> pa.Array:
+        n_known = len(self._words)
+        if self._words.nbytes + self._results.nbytes > self._max_bytes:
+            n_known //= 2
+        # Values are numbered in order of appearance, so the known words keep their numbers.
+        numbered = pa.concat_arrays([self._words[:n_known], words]).dictionary_encode()
+        self._words = numbered.dictionary
+        self._results = pa.concat_arrays([self._results[:n_known], self._compute(self._words[n_known:])])
+        return self._results.take(numbered.indices[n_known:])

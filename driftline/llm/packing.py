@@ -19,6 +19,7 @@ from driftline.llm.token_ids import ID_TYPE, Encoder
 from driftline.storage.scratch import materialize
 
 _PIECE = "doc_id bigint, piece int, start bigint, length bigint, ids binary"
+_SLICE_BYTES = 2**23
 
 
 def pack_documents(
@@ -43,7 +44,8 @@ def pack_documents(
     rows give no rows.
     """
     texts = docs.select(F.col("doc_id").cast("long"), or_empty("text").alias("text"))
-    cut = partial(_cut, definition=Path(tokenizer_path).read_text("utf-8"), end_id=end_id, max_tokens=fit.max_tokens)
+    encoder = Encoder(Path(tokenizer_path).read_text("utf-8"))
+    cut = partial(_cut, encoder=encoder, end_id=end_id, max_tokens=fit.max_tokens)
     pieces = materialize(texts.mapInArrow(cut, _PIECE), compression="zstd")
 
     is_full = F.col("length") == fit.max_tokens
@@ -72,11 +74,10 @@ def assemble_sequences(pieces: DataFrame) -> DataFrame:
     )
 
 
-def _cut(batches: Iterator[pa.RecordBatch], definition: str, end_id: int, max_tokens: int) -> Iterator[pa.RecordBatch]:
+def _cut(batches: Iterator[pa.RecordBatch], encoder: Encoder, end_id: int, max_tokens: int) -> Iterator[pa.RecordBatch]:
     # Spark already runs one task per core.
     os.environ["TOKENIZERS_PARALLELISM"] = "false"
-    encoder = Encoder(definition)
-    for batch in text_slices(batches):
+    for batch in text_slices(batches, _SLICE_BYTES):
         ids, offsets = encoder.encode(batch["text"])
         ids, sizes = np.insert(ids, offsets[1:], end_id), np.diff(offsets) + 1
         n_pieces = -(-sizes // max_tokens)

@@ -19,7 +19,7 @@ import sentencepiece
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from driftline.llm.batches import WordMemo, cut_bytes, flat_bytes, text_slices
+from driftline.llm.batches import WordMemo, as_bytes, cut_bytes, flat_bytes, text_slices
 from driftline.llm.columns import or_empty
 
 # SentencePiece's sign for a space, and how far below the worst piece it scores an unknown character.
@@ -44,7 +44,7 @@ class UnigramCounter:
             self._automaton.add_word(piece, (len(piece), score, 1))
         self._automaton.make_automaton()
         self._words_are_independent = " " in scores and not any(re.search("[^ ] ", piece) for piece in scores)
-        self._memo = WordMemo(lambda words: [self.count(word.decode()) for word in words])
+        self._memo = WordMemo(lambda words: pa.array([self.count(of.decode()) for of in as_bytes(words)], pa.int64()))
 
     @classmethod
     def of(cls, model: sentencepiece.SentencePieceProcessor) -> UnigramCounter:
@@ -79,8 +79,7 @@ class UnigramCounter:
             is_cut[1:-1] = is_space[1:] & ~is_space[:-1]
         is_cut[offsets] = True
         cuts = np.flatnonzero(is_cut)
-        counts, indexes = self._memo(cut_bytes(data, cuts))
-        before = np.append(0, np.cumsum(np.array(counts, np.int64)[indexes]))
+        before = np.append(0, np.cumsum(self._memo(cut_bytes(data, cuts)).to_numpy()))
         return np.diff(before[np.searchsorted(cuts, offsets)])
 
     def _matches(self, text: str) -> Iterator[tuple[int, tuple[int, float, int]]]:

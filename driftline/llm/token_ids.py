@@ -5,13 +5,16 @@ import string
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
+import tiktoken
 from tokenizers import Tokenizer
 from tokenizers.pre_tokenizers import ByteLevel
 
-from driftline.llm.batches import WordMemo, as_bytes, cut_bytes, flat_bytes
+from driftline.llm.batches import WordMemo, cut_bytes, flat_bytes
 
 ID_TYPE = np.dtype("<u4")
-_WORDS_PER_TEXT = 64
+# Latin or Cyrillic letters, which the splitter leaves in one piece with the space before them.
+_PLAIN_WORD = "^ ?[A-Za-zÀ-ÖØ-öø-ſА-я]{1,64}$"
 _CLAUSE_ENDS = ".,;:!?"
 
 # Kinds of byte. Control codes, and those that can start white space in UTF-8 or a special token, are unsure.
@@ -27,42 +30,47 @@ class Encoder:
     """Encodes without adding special tokens, truncating or padding.
 
     A plain byte-level tokenizer always starts a new token at certain places, such as the space before
-    a word. Texts are cut there, and each distinct word is encoded once. Any other tokenizer gets the
-    texts whole.
+    a word. Texts are cut there, and each distinct word is encoded once, plain words by tiktoken's
+    faster merging of the same vocabulary. Any other tokenizer gets the texts whole.
     """
 
     def __init__(self, definition: str):
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._token_bytes = _token_bytes(json.loads(definition))
-        self._memo = WordMemo(self._encode_words)
+        self._memo = None
+        if _is_plain_byte_level(settings := json.loads(definition)) and _merges_go_by_id(settings, self._tokenizer):
+            ranks = _ranks(settings)
+            self._merger = tiktoken.Encoding("words", pat_str=".+|\n", mergeable_ranks=ranks, special_tokens={})
+            self._line_feed = ranks[b"\n"]
+            self._memo = WordMemo(self._encode_words)
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts end to end, and the offsets at which they start and the last one ends."""
-        if self._token_bytes is None:
+        if self._memo is None:
             return self._encode_whole(texts)
         data, offsets = flat_bytes(texts)
         cuts = _sure_cuts(data, offsets)
-        encoded, indexes = self._memo(cut_bytes(data, cuts))
-        ids, word_offsets = flat_bytes(pa.array(encoded, pa.large_binary()).take(indexes))
+        ids, word_offsets = flat_bytes(self._memo(cut_bytes(data, cuts)))
         return ids.view(ID_TYPE), word_offsets[np.searchsorted(cuts, offsets)] // ID_TYPE.itemsize
 
+    def _encode_words(self, words: pa.Array) -> pa.Array:
+        """Each word's ids, as bytes."""
+        words = words.cast(pa.large_string())
+        is_plain = pc.match_substring_regex(words, _PLAIN_WORD).to_numpy(zero_copy_only=False)
+        kinds = self._encode_whole(words.filter(~is_plain)), self._encode_plain(words.filter(is_plain))
+        encoded = pa.concat_arrays([cut_bytes(ids, offsets * ID_TYPE.itemsize) for ids, offsets in kinds])
+        return encoded.take(np.argsort(np.argsort(is_plain, kind="stable")))
+
     def _encode_whole(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        strings = texts.cast(pa.large_string()).to_pylist()
-        encodings = self._tokenizer.encode_batch_fast(strings, add_special_tokens=False)
+        encodings = self._tokenizer.encode_batch_fast(texts.to_pylist(), add_special_tokens=False)
         ids = pa.array([encoding.ids for encoding in encodings], pa.large_list(pa.uint32()))
         return ids.values.to_numpy().astype(ID_TYPE, copy=False), ids.offsets.to_numpy()
 
-    def _encode_words(self, words: list[bytes]) -> list[bytes]:
-        """Each word's ids. Words after a space go many to a text, and are told apart again by their lengths."""
-        data, offsets = flat_bytes(pa.array(words, pa.large_binary()))
-        kinds, starts = np.append(_KINDS[data], _UNSURE), offsets[:-1]
-        joins = (kinds[starts] == _SPACE) & (kinds[starts + 1] >= _LETTER) & (np.diff(offsets) > 1)
-        joins[::_WORDS_PER_TEXT] = False
-        ids, _ = self._encode_whole(cut_bytes(data, np.append(starts[~joins], len(data))))
-        id_offsets = np.searchsorted(np.cumsum(self._token_bytes[ids]), offsets, "right")
-        return as_bytes(cut_bytes(ids, id_offsets * ID_TYPE.itemsize))
+    def _encode_plain(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        ids = self._merger.encode_to_numpy("\n".join(["", *words.to_numpy(zero_copy_only=False), ""]))
+        breaks = np.flatnonzero(ids == self._line_feed)
+        return np.delete(ids, breaks).astype(ID_TYPE, copy=False), breaks - np.arange(len(breaks))
 
 
 def _sure_cuts(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
@@ -77,23 +85,41 @@ def _sure_cuts(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     return np.flatnonzero(is_cut)
 
 
-def _token_bytes(definition: dict) -> np.ndarray | None:
-    """How many bytes each id stands for; None unless the tokenizer is a plain byte-level one."""
+def _is_plain_byte_level(definition: dict) -> bool:
     splitter, model, added = definition.get("pre_tokenizer") or {}, definition["model"], definition["added_tokens"]
-    is_plain = (
+    return (
         definition.get("normalizer") is None
         and splitter.get("type") == "ByteLevel"
         and splitter.get("use_regex", True)
         and not splitter.get("add_prefix_space")
         and model.get("type") == "BPE"
-        and not (model.get("continuing_subword_prefix") or model.get("end_of_word_suffix") or model.get("dropout"))
+        and not any(map(model.get, ("continuing_subword_prefix", "end_of_word_suffix", "dropout", "ignore_merges")))
         and all(byte in model["vocab"] for byte in ByteLevel.alphabet())
         and not any(token["lstrip"] or token["rstrip"] or token["single_word"] for token in added)
         and all(token["content"].startswith("<") for token in added)
         and all(set(token["content"]).isdisjoint(f" \n{_CLAUSE_ENDS}") for token in added)
     )
-    if not is_plain:
-        return None
-    lengths = {token_id: len(token) for token, token_id in model["vocab"].items()}
-    lengths |= {token["id"]: len(token["content"].encode()) for token in added}
-    return np.bincount(list(lengths), list(lengths.values())).astype(np.int64)
+
+
+def _merges_go_by_id(definition: dict, tokenizer: Tokenizer) -> bool:
+    """Whether always joining the two neighbours that form the least id gives what the list of merges gives.
+
+    It does if ids ascend along that list and each merge's own text ends up as one token, since two
+    neighbours that form a token can then only be its listed halves.
+    """
+    merged, model = _merged_tokens(definition), tokenizer.model
+    ids = [definition["model"]["vocab"][token] for token in merged]
+    return all(np.diff(ids) > 0) and all(len(model.tokenize(token)) == 1 for token in merged)
+
+
+def _ranks(definition: dict) -> dict[bytes, int]:
+    """The ids of the single bytes and of all merges. The file writes unprintable bytes as code points from 256."""
+    alphabet, ids = set(ByteLevel.alphabet()), definition["model"]["vocab"]
+    unprintable = dict(enumerate((byte for byte in range(256) if chr(byte) not in alphabet), start=256))
+    tokens = [*alphabet, *_merged_tokens(definition)]
+    return {token.translate(unprintable).encode("latin-1"): ids[token] for token in tokens}
+
+
+def _merged_tokens(definition: dict) -> list[str]:
+    """A merge is written as a pair or as one text with a space."""
+    return ["".join(merge).replace(" ", "") for merge in definition["model"]["merges"]]
