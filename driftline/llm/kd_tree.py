@@ -4,8 +4,6 @@ from collections.abc import Iterator
 
 import numpy as np
 
-from driftline.llm.batches import places_in_runs
-
 
 class KdCells:
     """The 2^depth boxes that come from splitting points at the median of their widest axis.
@@ -51,27 +49,29 @@ class KdTree:
         leaves = self._cells.cell_of(points)
         self.order = np.argsort(leaves, kind="stable")
         self._points = points[self.order]
+        self._squared_norms = np.einsum("ij,ij->i", self._points, self._points)
         self._sizes = np.bincount(leaves, minlength=2**self._cells.depth)
-        self._starts = np.cumsum(self._sizes) - self._sizes
 
-    def neighbours(self, point: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """Stored places and squared distances of all points, in ascending batches that split no tie.
+    def neighbours(self, point: np.ndarray, within: float = np.inf) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """Stored places and squared distances of the points `within` that, in ascending batches that split no tie.
 
-        Leaves are opened nearest first, and only as the batches are asked for. A point is handed out
-        once no closed leaf can hold a nearer one.
+        Leaves are opened nearest first, and a point is handed out once no closed leaf can hold a
+        nearer one. Without a limit that tells which will be needed, few are opened at a time.
         """
         gaps = self._cells.squared_gaps(point)
-        leaves = np.argsort(gaps)
+        leaves = np.argsort(gaps)[: np.count_nonzero(gaps <= within)]
         places, distances = np.empty(0, np.int64), np.empty(0)
         n_open = 0
         while n_open < len(leaves):
-            opened = leaves[n_open : 4 * n_open + 8]
+            opened = leaves[n_open : 8 * n_open + 16] if within == np.inf else leaves
             n_open += len(opened)
-            new = np.repeat(self._starts[opened], self._sizes[opened]) + places_in_runs(self._sizes[opened])
-            offsets = self._points.take(new, axis=0)
-            offsets -= point
-            places, distances = np.append(places, new), np.append(distances, np.einsum("ij,ij->i", offsets, offsets))
-            is_ready = distances < (gaps[leaves[n_open]] if n_open < len(leaves) else np.inf)
+            is_opened = np.zeros(len(gaps), bool)
+            is_opened[opened] = True
+            new = np.flatnonzero(is_opened.repeat(self._sizes))
+            products = np.einsum("ij,j->i", self._points.take(new, axis=0), -2 * point)
+            places = np.concatenate([places, new])
+            distances = np.concatenate([distances, self._squared_norms[new] + products + point @ point])
+            is_ready = distances < gaps[leaves[n_open]] if n_open < len(leaves) else distances <= within
             if len(ready := np.flatnonzero(is_ready)):
                 ready = ready[np.argsort(distances[ready])]
                 yield places[ready], distances[ready]

@@ -15,7 +15,8 @@ import numpy as np
 from driftline.llm.distributions import chi_square_quantile
 from driftline.llm.kd_tree import KdTree
 
-_FIRST_STEP = 256
+# How many neighbours are verified between two stopping tests.
+_FIRST_STEP, _LAST_STEP = 64, 2048
 _ROUNDING_SLACK = 1e-12
 
 
@@ -65,6 +66,7 @@ class ShardIndex:
         self._projection = projection
         self._tree = KdTree(projection.of_stored(vectors))
         self._ids, self._vectors = ids[self._tree.order], vectors[self._tree.order]
+        self._scaled = (self._vectors / projection.radius).astype(np.float32)
         self.n_verified = 0
 
     def search(
@@ -72,21 +74,27 @@ class ShardIndex:
     ) -> tuple[np.ndarray, np.ndarray]:
         """Ids and scores of the best k found, other than `own_id`, among those that reach `floor`."""
         ids, scores = np.empty(0, np.int64), np.empty(0)
-        norm, step = np.linalg.norm(query), _FIRST_STEP
-        for places, distances in self._tree.neighbours(projected):
+        norm = np.sqrt(query @ query)
+        direction, step = (query / norm).astype(np.float32), _FIRST_STEP if floor == -np.inf else _LAST_STEP
+        for places, distances in self._tree.neighbours(projected, self._projection.reach(floor, norm)):
             start = 0
             while start < len(places):
                 reach = self._projection.reach(floor, norm)
                 if distances[start] > reach:
                     return ids, scores
                 end = distances.searchsorted(min(reach, distances[: start + step][-1]), "right")
-                new_ids = self._ids[places[start:end]]
-                new_scores = np.einsum("ij,j->i", self._vectors.take(places[start:end], axis=0), query)
-                counts = (new_scores >= floor) & (new_ids != own_id)
-                ids, scores = np.append(ids, new_ids[counts]), np.append(scores, new_scores[counts])
-                best = np.lexsort((ids, -scores))[:k]
-                ids, scores = ids[best], scores[best]
-                floor = scores[-1] if len(best) == k else floor
+                if len(hopeful := self._screened(places[start:end], direction, floor / norm)):
+                    new_ids, new_scores = self._ids[hopeful], np.einsum("ij,j->i", self._vectors[hopeful], query)
+                    counts = (new_scores >= floor) & (new_ids != own_id)
+                    ids, scores = np.concatenate([ids, new_ids[counts]]), np.concatenate([scores, new_scores[counts]])
+                    best = np.lexsort((ids, -scores))[:k]
+                    ids, scores = ids[best], scores[best]
+                    floor = scores[-1] if len(best) == k else floor
                 self.n_verified += end - start
-                start, step = end, min(2 * step, 4 * _FIRST_STEP)
+                start, step = end, min(max(step, 4 * (end - start)), _LAST_STEP)
         return ids, scores
+
+    def _screened(self, places: np.ndarray, direction: np.ndarray, least: float) -> np.ndarray:
+        """The places whose product with a unit vector may reach `least`, allowing for single precision's error."""
+        error = (len(direction) + 2) * np.finfo(np.float32).eps
+        return places[self._scaled.take(places, axis=0) @ direction >= least / self._projection.radius - error]
