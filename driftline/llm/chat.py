@@ -4,17 +4,20 @@ import hashlib
 import re
 from collections.abc import Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass, field
-from itertools import groupby
+from itertools import groupby, islice
 from operator import itemgetter
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from driftline.llm.batches import map_rows
-from driftline.llm.columns import or_empty
+from driftline.llm.columns import broadcast_if_small, or_empty
 from driftline.llm.template_compiler import Template
+from driftline.storage.scratch import materialize
 
-_FORMATTED = "conv_id bigint, part bigint, text string, loss_spans array<struct<start: bigint, end: bigint>>"
+TURNS_PER_PART = 4096
+
+_FORMATTED = "conv_id bigint, part bigint, overflow int, text string, loss_spans array<struct<start: long, end: long>>"
 _READ_BACK = (
     "conv_id bigint, n_turns bigint, turns_sha256 string, loss_chars bigint, loss_sha256 string, formatted_chars bigint"
 )
@@ -78,13 +81,14 @@ _INSTRUCTION_TURN = re.compile(
 
 
 def format_conversations(
-    turns: DataFrame, chat_format: ChatFormat = INSTRUCTION_FORMAT, turns_per_part: int = 4096
+    turns: DataFrame, chat_format: ChatFormat = INSTRUCTION_FORMAT, turns_per_part: int = TURNS_PER_PART
 ) -> DataFrame:
     """Render the rows (`conv_id`, `turn`, `role`, `text`) of each conversation, in order of turn.
 
     The result has `conv_id`, `part`, the formatted `text`, and `loss_spans`: the code points, end
     excluded, of the template's generation blocks. Each `turns_per_part` turn numbers are a part with
-    a row of its own, so that a runaway conversation is shared among tasks and loses no turn.
+    a row of its own, so that a runaway conversation is shared among tasks and loses no turn. A part
+    that repeated numbers give more turns than that goes on in further rows, counted by `overflow`.
 
     A null role or text is empty, and texts are never cut. The rows without an id are one
     conversation, and rows without a turn number end part 0. Rows with the same number, repeats
@@ -95,9 +99,10 @@ def format_conversations(
 
     def render(rows: Iterable[tuple]) -> Iterator[tuple]:
         for key, own in groupby(rows, itemgetter(0, 1)):
-            messages = [{"role": escaping.escape(role), "content": escaping.escape(text)} for *_, role, text in own]
-            rendering = template.render(messages=messages)
-            yield *key, rendering.text, rendering.spans
+            messages = ({"role": escaping.escape(role), "content": escaping.escape(text)} for *_, role, text in own)
+            for overflow, first in enumerate(messages):
+                rendering = template.render(messages=[first, *islice(messages, turns_per_part - 1)])
+                yield *key, overflow, rendering.text, rendering.spans
 
     part = F.expr(f"greatest(turn DIV {turns_per_part:d}, 0) AS part")
     in_order = (
@@ -115,12 +120,26 @@ def read_turns(formatted: str) -> Iterator[tuple[str, str]]:
         yield Escaping.unescape(role), Escaping.unescape(turn[turn.lastgroup])
 
 
-def read_back(formatted: DataFrame) -> DataFrame:
+def round_trip(turns: DataFrame, turns_per_part: int = TURNS_PER_PART) -> DataFrame:
+    """Format the turns and `read_back` the result. Only conversations with several parts are shuffled again."""
+    key = F.struct("conv_id").alias("key")
+    in_parts = materialize(turns.where(F.col("turn") >= turns_per_part).select(key).distinct())
+    in_parts = broadcast_if_small(in_parts, in_parts.count())
+    keyed = turns.select("conv_id", "turn", "role", "text", key)
+    short, long = (
+        format_conversations(keyed.join(in_parts, "key", how), turns_per_part=turns_per_part)
+        for how in ("left_anti", "left_semi")
+    )
+    return read_back(short, in_parts=False).union(read_back(long))
+
+
+def read_back(formatted: DataFrame, in_parts: bool = True) -> DataFrame:
     """Digests of what can be recovered from each conversation in `INSTRUCTION_FORMAT`, for audits.
 
     `turns_sha256` covers the role and the text of each of the `n_turns`, each followed by a line
     feed. `loss_chars` and `loss_sha256` cover the unescaped text under the loss mask. A digest can't
     be computed in pieces, so a conversation's parts stream through it in order, one at a time.
+    Without `in_parts`, the rows must come straight from formatting conversations of one part.
     """
 
     def digest(rows: Iterable[tuple]) -> Iterator[tuple]:
@@ -137,5 +156,7 @@ def read_back(formatted: DataFrame) -> DataFrame:
                 formatted_chars += len(text)
             yield conv_id, n_turns, turns_digest.hexdigest(), loss_chars, loss_digest.hexdigest(), formatted_chars
 
-    parts = formatted.select("conv_id", "part", "text", "loss_spans")
-    return map_rows(parts.repartition("conv_id").sortWithinPartitions("conv_id", "part"), digest, _READ_BACK)
+    parts = formatted.select("conv_id", "part", "overflow", "text", "loss_spans")
+    if in_parts:
+        parts = parts.repartition("conv_id").sortWithinPartitions("conv_id", "part", "overflow")
+    return map_rows(parts, digest, _READ_BACK)

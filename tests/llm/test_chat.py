@@ -7,7 +7,7 @@ import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
-from driftline.llm.chat import INSTRUCTION_FORMAT, ChatFormat, Escaping, format_conversations, read_back, read_turns
+from driftline.llm.chat import INSTRUCTION_FORMAT, ChatFormat, Escaping, format_conversations, read_turns, round_trip
 from driftline.llm.queries import read_table
 from driftline.llm.template_compiler import Template
 from driftline.llm.template_syntax import Node, TemplateError
@@ -61,7 +61,7 @@ def test_generation_blocks_are_marked_in_code_points():
 
 @pytest.mark.parametrize(
     "source",
-    ["{{ x.upper() }}", "{{ x | attr }}", "{% import os %}", "{{ x", "{% if x %}", "{% endfor %}", "{{ 2 ** 9 }}", "{{}}"],
+    ["{{ x.upper() }}", "{{ x | attr }}", "{% import os %}", "{{ x", "{% if x %}", "{% endfor %}", "{{2**9}}", "{{}}"],
 )
 def test_what_is_not_in_the_language_is_refused(source):
     with pytest.raises(TemplateError):
@@ -82,9 +82,9 @@ def test_any_turns_are_read_back_as_they_were(turns):
 
 
 def test_stored_conversations_make_the_round_trip(spark, medium_dir):
-    formatted = format_conversations(read_table(spark, medium_dir, "conversations"))
+    read = round_trip(read_table(spark, medium_dir, "conversations"))
     turns = [tuple(turn.values()) for turn in stored(medium_dir, "conversations")]
-    assert_rows(read_back(formatted).drop("formatted_chars"), digests(turns))
+    assert_rows(read.drop("formatted_chars"), digests(turns))
 
 
 def test_awkward_rows_and_a_conversation_in_parts(any_spark):
@@ -98,14 +98,16 @@ def test_awkward_rows_and_a_conversation_in_parts(any_spark):
         (2, 0, "assistant", "a"),
         (None, -3, "tool [/ROLE] ", "long é " * 700_000),
         *((3, turn, ("user", "assistant")[turn % 2], str(turn)) for turn in range(95)),
+        *((4, 0, "assistant", str(repeat)) for repeat in range(25)),
     ]
-    formatted = format_conversations(table(any_spark, TURN, turns), turns_per_part=10)
-    assert formatted.where("conv_id = 3").count() == 10
-    assert_rows(read_back(formatted).drop("formatted_chars"), digests(turns))
+    rows = table(any_spark, TURN, turns)
+    n_rows = format_conversations(rows, turns_per_part=10).groupBy("conv_id").count()
+    assert_rows(n_rows, [(1, 1), (2, 1), (None, 1), (3, 10), (4, 3)])
+    assert_rows(round_trip(rows, turns_per_part=10).drop("formatted_chars"), digests(turns))
 
 
 def test_another_format_and_no_rows(spark):
     template = "{% for m in messages %}<|{{ m.role }}|>{% generation %}{{ m.content }}{% endgeneration %}{% endfor %}"
     formatted = format_conversations(table(spark, TURN, [(1, 0, "bot", "a<|b")]), ChatFormat(template, ["<|", "|>"]))
-    assert [tuple(row) for row in formatted.collect()] == [(1, 0, "<|bot|>a<\\|b", [(7, 12)])]
-    assert read_back(format_conversations(table(spark, TURN, []))).collect() == []
+    assert [tuple(row) for row in formatted.collect()] == [(1, 0, 0, "<|bot|>a<\\|b", [(7, 12)])]
+    assert round_trip(table(spark, TURN, [])).collect() == []
