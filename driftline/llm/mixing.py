@@ -67,17 +67,18 @@ class Mixture:
         partitioning, null ids are fine, and repeated rows or tied ranks share one fate. Other
         columns are ignored, and no rows give no rows.
         """
-        columns = "row.doc_id", "origin.source", "size", "source_size", "target", "copies"
-        return self._with_copies(docs).select(*columns)
+        units = materialize(self._describe(docs).drop("row"))
+        allotted = self._with_copies(units, units)
+        return allotted.select("doc_id", "origin.source", "size", "source_size", "target", "copies")
 
     def mix(self, docs: DataFrame) -> DataFrame:
         """Each row as often as `allot` says, with all its columns unchanged, whatever their names."""
-        repeats = F.explode(F.array_repeat(F.lit(0), F.col("copies")))
-        return self._with_copies(docs).select("row", repeats).select("row.*")
-
-    def _with_copies(self, docs: DataFrame) -> DataFrame:
         described = self._describe(docs)
-        units = materialize(described.drop("row"))
+        allotted = self._with_copies(described, materialize(described.drop("row")))
+        return allotted.select("row", F.explode(F.array_repeat(F.lit(0), F.col("copies")))).select("row.*")
+
+    def _with_copies(self, described: DataFrame, units: DataFrame) -> DataFrame:
+        """Add `copies` to the described rows. `units` are the same rows, stored without their texts."""
         plans = materialize(self._plans(units))
         n_sources = plans.count()
         plans = broadcast_if_small(plans, n_sources)
@@ -97,6 +98,7 @@ class Mixture:
         bits = F.shiftrightunsigned(F.xxhash64(F.lit(self.seed), "doc_id", "text"), 12)
         described = docs.select(
             F.struct("*").alias("row"),
+            "doc_id",
             F.struct("source").alias("origin"),
             size.alias("size"),
             self.preference(size).cast("double").alias("preference"),
