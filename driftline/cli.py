@@ -147,8 +147,7 @@ def _print_gauges(job: StreamJob) -> None:
 
 
 def _query(query: Query, spark: SparkSession, args: argparse.Namespace) -> None:
-    settings = {parameter.name: vars(args)[parameter.name] for parameter in _query_parameters(query)}
-    _deliver(query(spark, args.data, **settings), args)
+    _deliver(query(spark, args.data, **_settings(query, args)), args)
 
 
 def _positions(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -251,8 +250,7 @@ def _parser() -> argparse.ArgumentParser:
     names = query_command.add_subparsers(dest="name", required=True, metavar="NAME")
     for name, query in sorted(all_queries().items()):
         named = with_rows(add(name, partial(_query, query), "--data", doc=inspect.getdoc(query), to=names))
-        for parameter in _query_parameters(query):
-            _add_option(named, parameter.name, parameter.annotation, parameter.default)
+        _add_settings(named, query)
 
     positions = with_rows(add("positions", _positions, "--state"))
     positions.add_argument("--symbols", required=True, help="separated by commas")
@@ -306,15 +304,14 @@ def _add_stream_options(command: argparse.ArgumentParser, job_type: type[StreamJ
     _add_settings(command, job_type)
 
 
-def _setting_fields(owner: type) -> Iterator[tuple[dataclasses.Field, type]]:
-    """The fields of a job, or of a group of its settings, that options can set."""
+def _setting_fields(owner: Callable) -> Iterator[tuple[inspect.Parameter, type]]:
+    """The parameters of a job, a group of settings or a query that options can set."""
     hints = typing.get_type_hints(owner)
-    for field in dataclasses.fields(owner):
-        if field.init and field.name not in ("spark", "feeds"):
-            yield field, hints[field.name]
+    given = ("spark", "data_dir", "output") if inspect.isfunction(owner) else ("spark", "feeds")
+    return ((field, hints[name]) for name, field in inspect.signature(owner).parameters.items() if name not in given)
 
 
-def _add_settings(command: argparse.ArgumentParser, owner: type) -> None:
+def _add_settings(command: argparse.ArgumentParser, owner: Callable) -> None:
     for field, hint in _setting_fields(owner):
         if dataclasses.is_dataclass(hint):
             _add_settings(command, hint)
@@ -322,11 +319,6 @@ def _add_settings(command: argparse.ArgumentParser, owner: type) -> None:
             _add_option(command, field.name, hint, field.default)
 
 
-def _query_parameters(query: Query) -> list[inspect.Parameter]:
-    """The parameters of a query that options can set. Writing its `output` is left to the command."""
-    return [of for of in list(inspect.signature(query).parameters.values())[2:] if of.name != "output"]
-
-
 def _add_option(command: argparse.ArgumentParser, name: str, hint: type, default: object) -> None:
     value_type = (typing.get_args(hint) or [hint])[0]
     if typing.get_origin(hint) is Callable:
@@ -338,14 +330,14 @@ def _add_option(command: argparse.ArgumentParser, name: str, hint: type, default
         how = {"type": _moment if value_type is datetime else value_type}
     if typing.get_origin(hint) in (tuple, Sequence):
         how["nargs"] = "+"
-    if default is dataclasses.MISSING:
+    if default is inspect.Parameter.empty:
         how["required"] = True
     else:
         how.update(default=default, help="default: %(default)s")
     command.add_argument(f"--{name.replace('_', '-')}", **how)
 
 
-def _settings(owner: type, args: argparse.Namespace) -> dict:
+def _settings(owner: Callable, args: argparse.Namespace) -> dict:
     return {
         field.name: hint(**_settings(hint, args)) if dataclasses.is_dataclass(hint) else vars(args)[field.name]
         for field, hint in _setting_fields(owner)

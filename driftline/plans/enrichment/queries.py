@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from driftline.functions.times import HOUR_MS
 from driftline.plans.enrichment import join, reports
 from driftline.plans.enrichment.history import CustomerHistory
 from driftline.plans.enrichment.ordering import LateTradesJob, ReorderJob, ResentTradesJob
@@ -33,9 +34,9 @@ def correction_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.corrections_by_minute(*_trades_and_updates(spark, data_dir))
 
 
-def trades_by_tier(spark: SparkSession, data_dir: str) -> DataFrame:
+def trades_by_tier(spark: SparkSession, data_dir: str, period_ms: int = HOUR_MS) -> DataFrame:
     """Hourly trades and customers by the tier that each customer had when trading."""
-    return reports.activity_by_tier(*_trades_and_updates(spark, data_dir))
+    return reports.activity_by_tier(*_trades_and_updates(spark, data_dir), period_ms)
 
 
 def watermark_backlog(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,5 +1,6 @@
 """The feed profiles over a folder of recorded feeds."""
 
+from collections.abc import Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,19 +13,23 @@ from driftline.storage.scratch import scratch_path
 from driftline.streaming.replay import replay
 
 
-def disorder_bound_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
+def disorder_bound_sweep(
+    spark: SparkSession, data_dir: str, bounds_ms: Sequence[int] = profiles.CANDIDATE_BOUNDS_MS
+) -> DataFrame:
     """For each feed and candidate disorder bound, the number of rows that would be late."""
-    return profiles.late_rows_by_bound(_timed_events(spark, data_dir), [feed.name for feed in EVENT_TIMES])
+    return profiles.late_rows_by_bound(_timed_events(spark, data_dir), [feed.name for feed in EVENT_TIMES], bounds_ms)
 
 
-def approx_delay_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_delay_quantiles(
+    spark: SparkSession, data_dir: str, permilles: Sequence[int] = profiles.PERMILLES
+) -> DataFrame:
     """How far behind their event time each feed's rows arrive, at four quantiles."""
-    return profiles.delay_quantiles(_timed_events(spark, data_dir))
+    return profiles.delay_quantiles(_timed_events(spark, data_dir), permilles)
 
 
-def approx_hot_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_hot_keys(spark: SparkSession, data_dir: str, share: float = 0.01) -> DataFrame:
     """The keys that hold a hundredth or more of a keyed feed."""
-    return profiles.hot_keys(stack(lambda feed: feed.recorded(spark, data_dir), KEYS, "key_id"))
+    return profiles.hot_keys(stack(lambda feed: feed.recorded(spark, data_dir), KEYS, "key_id"), share)
 
 
 def feed_mark_audit(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -54,31 +54,35 @@ def trade_match(spark: SparkSession, data_dir: str) -> DataFrame:
     return match_trades(_valid_lines(spark, data_dir), Pricing(decays=False)).select(*TRADE_COLUMNS)
 
 
-def trade_match_decay(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def trade_match_decay(
+    spark: SparkSession, data_dir: str, output: str | None = None, pricing: Pricing = Pricing()
+) -> DataFrame:
     """A table of the trades that the trading job makes of the recorded lines."""
-    return write_table(match_trades(_valid_lines(spark, data_dir)).select(*TRADE_COLUMNS), output)
+    return write_table(match_trades(_valid_lines(spark, data_dir), pricing).select(*TRADE_COLUMNS), output)
 
 
-def bid_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
+def bid_outcomes(spark: SparkSession, data_dir: str, pricing: Pricing = Pricing()) -> DataFrame:
     """Whether each bid traded, why not, and the holding and ask that it met."""
-    return match_bids(_valid_lines(spark, data_dir)).select(
+    return match_bids(_valid_lines(spark, data_dir), pricing).select(
         "msg_id", "symbol", "outcome", "position_msg_id", "held_quantity", "ask_price"
     )
 
 
-def position_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
+def position_snapshot(spark: SparkSession, data_dir: str, pricing: Pricing = Pricing()) -> DataFrame:
     """Every symbol's shares, prices and profit at the end of the recording."""
-    return reports.final_positions(_valid_lines(spark, data_dir))
+    return reports.final_positions(_valid_lines(spark, data_dir), pricing)
 
 
-def position_history(spark: SparkSession, data_dir: str, every_ms: int = 15 * MINUTE_MS) -> DataFrame:
+def position_history(
+    spark: SparkSession, data_dir: str, every_ms: int = 15 * MINUTE_MS, pricing: Pricing = Pricing()
+) -> DataFrame:
     """What a poll of all holdings would have shown every quarter of an hour."""
-    return reports.polled_positions(_valid_lines(spark, data_dir), every_ms)
+    return reports.polled_positions(_valid_lines(spark, data_dir), every_ms, pricing)
 
 
-def position_lot_profit(spark: SparkSession, data_dir: str) -> DataFrame:
+def position_lot_profit(spark: SparkSession, data_dir: str, pricing: Pricing = Pricing()) -> DataFrame:
     """The sales and the realized profit of every position line."""
-    return reports.lot_profits(_valid_lines(spark, data_dir))
+    return reports.lot_profits(_valid_lines(spark, data_dir), pricing)
 
 
 def tick_size_backtest(spark: SparkSession, data_dir: str, cents: Sequence[int] = (5, 10, 25)) -> DataFrame:
@@ -86,14 +90,14 @@ def tick_size_backtest(spark: SparkSession, data_dir: str, cents: Sequence[int]
     return reports.compare_tick_sizes(_valid_lines(spark, data_dir), cents)
 
 
-def trade_moving_price(spark: SparkSession, data_dir: str, size: int = 10) -> DataFrame:
+def trade_moving_price(spark: SparkSession, data_dir: str, size: int = 10, pricing: Pricing = Pricing()) -> DataFrame:
     """The mean price and the volume of each trade and the nine before it in its symbol."""
-    return reports.moving_prices(_valid_lines(spark, data_dir), size)
+    return reports.moving_prices(_valid_lines(spark, data_dir), size, pricing)
 
 
-def exposure_over_time(spark: SparkSession, data_dir: str) -> DataFrame:
+def exposure_over_time(spark: SparkSession, data_dir: str, pricing: Pricing = Pricing()) -> DataFrame:
     """The number and the value of all holdings, minute by minute."""
-    return reports.exposure_by_minute(_valid_lines(spark, data_dir))
+    return reports.exposure_by_minute(_valid_lines(spark, data_dir), pricing)
 
 
 def bid_fill_model(
