@@ -58,18 +58,22 @@ class Similarity:
             np.minimum(least, permuted.min(axis=1), out=least)
         return least.astype(f"<u{VALUE_BYTES}").tobytes()
 
-    def plausible(self, signatures: np.ndarray, pairs: np.ndarray) -> np.ndarray:
-        """The pairs of rows that survive a comparison of their signatures, a few values at a time.
+    def plausible(self, ones: np.ndarray, others: np.ndarray, is_candidate: np.ndarray) -> np.ndarray:
+        """The candidate pairs that survive a comparison of their signatures, a few values at a time.
 
-        This is BayesLSH-Lite from Satuluri and Parthasarathy (VLDB 2012).
+        `is_candidate` has a row for each of `ones` and a column for each of `others`, and the result
+        has the two indexes of each pair. This is BayesLSH-Lite from Satuluri and Parthasarathy (VLDB 2012).
         """
-        n_matches = np.zeros(len(pairs), np.int64)
+        rows, columns = np.flatnonzero(is_candidate.any(axis=1)), np.flatnonzero(is_candidate.any(axis=0))
+        survives = is_candidate[rows][:, columns]
+        n_matches = np.zeros(survives.shape, np.uint16)
         for start, end, min_matches in self.looks:
-            values = signatures[:, start:end]
-            n_matches += np.count_nonzero(values[pairs[:, 0]] == values[pairs[:, 1]], axis=1)
-            survives = n_matches >= min_matches
-            pairs, n_matches = pairs[survives], n_matches[survives]
-        return pairs
+            n_matches += agreements(ones[rows, start:end], others[columns, start:end]).sum(axis=0, dtype=np.uint8)
+            survives &= n_matches >= min_matches
+            if not survives.any():
+                break
+        row_nos, column_nos = survives.nonzero()
+        return np.column_stack([rows[row_nos], columns[column_nos]])
 
     def verified(self, texts: Sequence[bytes], pairs: np.ndarray) -> np.ndarray:
         """The pairs of texts that are similar, by their shingles themselves rather than by hashes."""
@@ -113,3 +117,8 @@ class Similarity:
         numbers = shingles.dictionary_encode().indices.to_numpy()
         ends = np.cumsum([len(of_text) for of_text in words])
         return [np.unique(numbers[end - len(of) : end - self.shingle_words + 1]) for of, end in zip(words, ends)]
+
+
+def agreements(ones: np.ndarray, others: np.ndarray) -> np.ndarray:
+    """For each column, a matrix that says which rows of the two tables have the same value in it."""
+    return ones.T.copy()[:, :, None] == others.T.copy()[:, None, :]

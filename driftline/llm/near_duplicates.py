@@ -18,16 +18,15 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from driftline.llm.batches import as_bytes, flat_bytes, group_bounds, places_in_runs, text_slices, whole_groups
+from driftline.llm.batches import as_bytes, cut_bytes, flat_bytes, group_bounds, text_slices, whole_groups
 from driftline.llm.columns import MAX_BROADCAST_ROWS, broadcast_if_small, content_id, or_empty
-from driftline.llm.minhash import VALUE_BYTES, Similarity
+from driftline.llm.minhash import VALUE_BYTES, Similarity, agreements
 from driftline.operators.components import component_roots
 from driftline.storage.scratch import materialize
 
 _TILE = ("bucket", "band", "low_block", "high_block")
 # A text fills one place in a block for each so many words, which bounds a tile's memory.
 _WORDS_PER_PLACE = 2000
-_PAIRS_AT_ONCE = 200_000
 
 
 def similarity_classes(docs: DataFrame, similarity: Similarity = Similarity(), block_size: int = 500) -> DataFrame:
@@ -143,8 +142,8 @@ def _prune(batches: Iterator[pa.RecordBatch], similarity: Similarity) -> Iterato
     """The members of tiles that are in some plausible pair."""
     for members in whole_groups(batches, _TILE):
         is_suspect = np.zeros(members.num_rows, bool)
-        for pairs in _plausible_pairs(members, similarity):
-            is_suspect[pairs] = True
+        for tile, pairs in _plausible_pairs(members, similarity):
+            is_suspect[tile][pairs] = True
         yield members.filter(is_suspect)
 
 
@@ -153,38 +152,34 @@ def _verify(batches: Iterator[pa.RecordBatch], similarity: Similarity) -> Iterat
     for members in whole_groups(batches, _TILE):
         ids, n_copies = members["text_id"].to_numpy(), members["n_copies"].to_numpy()
         least_ids, n_links = ids.copy(), np.zeros_like(ids)
-        for start, end in pairwise(group_bounds(members, _TILE)):
-            tile = members.slice(start, end - start)
-            pairs = np.concatenate(list(_plausible_pairs(tile, similarity)))
-            links = similarity.verified(as_bytes(tile["text"]), pairs)
-            np.add.at(n_links, links + start, n_copies[links[:, ::-1] + start])
-            least_ids[start:end] = _least_connected(ids[start:end], links)
+        for tile, pairs in _plausible_pairs(members, similarity):
+            links = similarity.verified(as_bytes(members["text"][tile]), pairs)
+            np.add.at(n_links[tile], links.ravel(), n_copies[tile][links[:, ::-1].ravel()])
+            least_ids[tile] = _least_connected(ids[tile], links)
         yield pa.record_batch({"text_id": ids, "least_id": least_ids, "n_links": n_links}).filter(n_links > 0)
 
 
-def _plausible_pairs(members: pa.RecordBatch, similarity: Similarity) -> Iterator[np.ndarray]:
-    """Pairs of rows of whole tiles. A pair belongs to the first band in which it agrees, so it comes once."""
+def _plausible_pairs(members: pa.RecordBatch, similarity: Similarity) -> Iterator[tuple[slice, np.ndarray]]:
+    """Each tile that has candidates, with the places in it of the pairs that survive pruning.
+
+    A pair is a candidate only in the first band in which it agrees, so it comes once in all.
+    """
     data, _ = flat_bytes(members["signature"])
     signatures = data.view(f"<u{VALUE_BYTES}").reshape(members.num_rows, -1)
-    _, band_keys = np.unique(data.view(f"S{similarity.band_values * VALUE_BYTES}"), return_inverse=True)
-    band_keys = band_keys.astype(np.int32).reshape(members.num_rows, -1)
-    bands = members["band"].to_numpy()
-    for pairs in _tile_pairs(members):
-        agrees = band_keys[pairs[:, 0]] == band_keys[pairs[:, 1]]
-        belongs = agrees.any(axis=1) & (agrees.argmax(axis=1) == bands[pairs[:, 0]])
-        yield similarity.plausible(signatures, pairs[belongs])
-
-
-def _tile_pairs(members: pa.RecordBatch) -> Iterator[np.ndarray]:
-    """Each row with the later rows of its tile; where that has two blocks, only with the other block's."""
-    rows = np.arange(members.num_rows)
-    tiles, blocks = group_bounds(members, _TILE), group_bounds(members, [*_TILE, "block"])
-    has_one_block = members["low_block"].to_numpy() == members["high_block"].to_numpy()
-    first_partner = np.where(has_one_block, rows + 1, np.repeat(blocks[1:], np.diff(blocks)))
-    n_partners = np.repeat(tiles[1:], np.diff(tiles)) - first_partner
-    for part in np.split(rows, np.flatnonzero(np.diff(np.cumsum(n_partners) // _PAIRS_AT_ONCE)) + 1):
-        ones = np.repeat(part, n_partners[part])
-        yield np.column_stack([ones, first_partner[ones] + places_in_runs(n_partners[part])])
+    band_values = cut_bytes(data, np.arange(0, len(data) + 1, similarity.band_values * VALUE_BYTES))
+    band_keys = band_values.dictionary_encode().indices.to_numpy().reshape(members.num_rows, -1)
+    bands, low_blocks, high_blocks, blocks = (members[name].to_numpy() for name in (*_TILE[1:], "block"))
+    for start, end in pairwise(group_bounds(members, _TILE).tolist()):
+        # A tile of one block pairs it with itself, and one of two blocks only each with the other.
+        has_one_block = low_blocks[start] == high_blocks[start]
+        n_low = 0 if has_one_block else blocks[start:end].searchsorted(high_blocks[start])
+        ones, others = slice(start, end if has_one_block else start + n_low), slice(start + n_low, end)
+        agrees = agreements(band_keys[ones, : bands[start] + 1], band_keys[others, : bands[start] + 1])
+        is_candidate = agrees[-1] & ~agrees[:-1].any(axis=0)
+        if is_candidate.any():
+            is_candidate = np.triu(is_candidate, 1) if has_one_block else is_candidate
+            pairs = similarity.plausible(signatures[ones], signatures[others], is_candidate)
+            yield slice(start, end), pairs + [0, n_low]
 
 
 def _least_connected(ids: np.ndarray, links: np.ndarray) -> np.ndarray:

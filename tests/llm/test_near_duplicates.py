@@ -87,4 +87,4 @@ def test_pruning_drops_distant_pairs_and_keeps_those_on_the_threshold(n_common,
     agreement = (signatures[::2] == signatures[1::2]).mean(axis=1)
     assert agreement.mean() == pytest.approx(n_common / 100, abs=0.01)
     assert agreement.var() == pytest.approx(n_common * (100 - n_common) / 100**2 / similarity.n_values, rel=0.2)
-    assert len(similarity.plausible(signatures, np.arange(1000).reshape(-1, 2))) == n_plausible
+    assert len(similarity.plausible(signatures[::2], signatures[1::2], np.eye(500, dtype=bool))) == n_plausible
