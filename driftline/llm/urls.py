@@ -54,14 +54,14 @@ def judge_urls(pages: DataFrame, rules: Sequence[UrlRule], lexicon: DataFrame, s
     )
     n_blocked, n_allowed = urls.agg(*_class_counts()).first()
     prior = F.log(F.lit((n_blocked + smoothing) / (n_allowed + smoothing)))
-    names = urls.select("*", F.inline_outer(F.concat(_names_in("host"), _names_in("path"))))
+    names = urls.select("row_no", "verdict", F.inline(F.concat(_names_in("host"), _names_in("path"))))
     weights = materialize(_name_weights(names, lexicon, smoothing))
 
-    log_odds = prior + F.coalesce(F.sum("weight").cast("double"), F.lit(0.0))
-    weighed = names.join(broadcast_if_small(weights, weights.count()), ["field", "name"], "left")
-    scored = weighed.groupBy(*urls.columns).agg(log_odds.alias("block_log_odds"))
+    weighed = names.join(broadcast_if_small(weights, weights.count()), ["field", "name"])
+    evidence = weighed.groupBy("row_no").agg(F.sum("weight").cast("double").alias("evidence"))
+    scored = urls.join(evidence, "row_no", "left").withColumn("block_log_odds", prior + F.zeroifnull("evidence"))
     by_model = F.when((F.col("block_log_odds") > 0) & F.lit(n_blocked > 0), "block").otherwise("allow")
-    return scored.withColumn("verdict", F.coalesce("verdict", by_model)).drop("row_no")
+    return scored.withColumn("verdict", F.coalesce("verdict", by_model)).drop("row_no", "evidence")
 
 
 def visible_text(html: Column) -> Column:

@@ -71,7 +71,7 @@ def test_the_model_is_naive_bayes_and_judges_new_names_by_their_words(spark, lex
 
 
 def test_awkward_urls_and_the_longest_rule(spark, lexicon):
-    long_name = "casino" * 5000
+    long_name = "casino" * 5000 + "/poker" * 20_000
     cases = [
         (1, None, "", "", None),
         (2, "", "", "", None),
