@@ -22,15 +22,15 @@ class Similarity:
 
     A pair is a candidate if its signatures agree in one of `n_bands` bands of `band_values` values.
     It is dropped once the posterior probability that it is similar falls below `tolerance`. With
-    the defaults, the two steps together miss about one in 100,000 pairs that lie right on the
-    threshold, and fewer than one in 10^10 at 0.9.
+    the defaults, the two steps together miss about one in 100 million pairs that lie right on the
+    threshold, and far fewer above it.
     """
 
     threshold: float = 0.8
     shingle_words: int = 5
-    n_bands: int = 32
+    n_bands: int = 48
     band_values: int = 5
-    tolerance: float = 1e-6
+    tolerance: float = 1e-9
     seed: int = 0
 
     def __post_init__(self) -> None:
