@@ -114,9 +114,10 @@ def _tiles(originals: DataFrame, similarity: Similarity, block_size: int) -> Dat
     entries = originals.selectExpr("text_id", "n_words", f"posexplode(array({', '.join(buckets)})) AS (band, bucket)")
     places = F.sum(F.greatest(F.col("n_words") / _WORDS_PER_PLACE, F.lit(1.0)))
     sizes = entries.groupBy("bucket").agg(F.count("*").alias("n_texts"), F.ceil(places / block_size).alias("n_blocks"))
+    # Stored rather than joined as an aggregate, so that Spark can split a hot bucket in the join.
     shared = materialize(sizes.where("n_texts > 1").selectExpr("bucket", "int(least(n_blocks, n_texts)) AS n_blocks"))
     return (
-        entries.join(broadcast_if_small(shared, shared.count()), "bucket")
+        entries.join(shared, "bucket")
         .withColumn("block", F.pmod(F.hash("text_id"), F.col("n_blocks")))
         .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("n_blocks") - 1)))
         .withColumns({"low_block": F.least("block", "other"), "high_block": F.greatest("block", "other")})
