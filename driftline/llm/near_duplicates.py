@@ -3,9 +3,11 @@
 1. Copies of a text are folded into one, which then stands for all of them.
 2. Texts that agree in a band of their MinHash signatures share a bucket. A large bucket is cut into
    blocks, and each two blocks are a tile, so that no task holds a whole bucket and none is capped.
-3. In a tile, pairs are pruned by their posterior probability of being similar. Only the texts that
+3. In large buckets, texts that are very close to one centre are `cliques`. The pairs within a clique
+   are known to be similar, and a bucket's largest clique has blocks that aren't paired with each other.
+4. In a tile, pairs are pruned by their posterior probability of being similar. Only the texts that
    are left in some pair are fetched, and those pairs are verified exactly.
-4. Pairs never leave their task. A tile reports for each text its number of links and the least text
+5. Pairs never leave their task. A tile reports for each text its number of links and the least text
    that it is connected to, from which the classes follow.
 """
 
@@ -15,18 +17,20 @@ from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from driftline.llm.batches import as_bytes, cut_bytes, flat_bytes, group_bounds, text_slices, whole_groups
+from driftline.llm.cliques import CLIQUE_MEMBER, clique_members
 from driftline.llm.columns import MAX_BROADCAST_ROWS, broadcast_if_small, content_id, or_empty
 from driftline.llm.minhash import VALUE_BYTES, Similarity, agreements
 from driftline.operators.components import component_roots
 from driftline.storage.scratch import materialize
+from driftline.storage.tables import empty_table
 
 _TILE = ("bucket", "band", "low_block", "high_block")
-# A text fills one place in a block for each so many words, which bounds a tile's memory.
-_WORDS_PER_PLACE = 2000
+# A text weighs its words but no less than this, so a block's weight bounds both its memory and its pairs.
+_LEAST_WEIGHT = 2000
 
 
 def similarity_classes(docs: DataFrame, similarity: Similarity = Similarity(), block_size: int = 500) -> DataFrame:
@@ -69,16 +73,11 @@ def _classes(docs: DataFrame, similarity: Similarity, block_size: int) -> DataFr
         documents.groupBy("content").agg(
             F.min("doc_id").alias("text_id"),
             F.count("*").alias("n_copies"),
-            F.first("n_words").alias("n_words"),
+            F.greatest(F.first("n_words"), F.lit(_LEAST_WEIGHT)).alias("weight"),
             F.first("signature").alias("signature"),
         )
     )
-    members = _by_tile(_tiles(originals, similarity, block_size).join(originals.drop("content", "n_words"), "text_id"))
-    suspects = materialize(members.mapInArrow(partial(_prune, similarity=similarity), members.schema))
-    verify = partial(_verify, similarity=similarity)
-    with_texts = _by_tile(suspects.join(_texts_of(suspects, originals, rows), "text_id"))
-    linked = materialize(with_texts.mapInArrow(verify, "text_id bigint, least_id bigint, n_links bigint"))
-
+    linked = _links(originals, rows, similarity, block_size * _LEAST_WEIGHT)
     roots = component_roots(linked, "text_id", "least_id").toDF("text_id", "root")
     links = linked.groupBy("text_id").agg(F.sum("n_links").alias("n_links")).join(roots, "text_id", "left")
     shared = materialize(
@@ -107,19 +106,61 @@ def _sketches(rows: DataFrame, similarity: Similarity) -> DataFrame:
     return by_id.agg(chosen, F.count("*").alias("n_rows")).select("doc_id", "n_rows", "chosen.*")
 
 
-def _tiles(originals: DataFrame, similarity: Similarity, block_size: int) -> DataFrame:
-    """A row for each text and each tile that it is in. Buckets with a single text have no tile."""
+def _links(originals: DataFrame, rows: DataFrame, similarity: Similarity, block_weight: int) -> DataFrame:
+    """Per linked `text_id` and each of its tiles or its clique: the `least_id` and its `n_links` there."""
+    texts_of = partial(_texts_of, originals=originals, rows=rows)
+    # Stored rather than joined as an aggregate, so that Spark can split a hot bucket in the join.
+    buckets = materialize(_entries(originals, similarity).groupBy("bucket").agg(*_sizes()).where("n_texts > 1"))
+    crowded = buckets.where(F.col("weight") > block_weight).select("bucket", "n_texts")
+    cliques = empty_table(rows.sparkSession, CLIQUE_MEMBER)
+    if n_crowded := crowded.count():
+        entries = _entries(originals, similarity).join(broadcast_if_small(crowded, n_crowded), "bucket")
+        cliques = materialize(clique_members(entries, texts_of, similarity, block_weight))
+    texts = originals.join(broadcast_if_small(cliques.drop("n_links"), cliques.count()), "text_id", "left")
+
+    sketches = texts.selectExpr("text_id", "coalesce(clique, text_id) AS clique", "n_copies", "signature")
+    members = _by_tile(_tiles(_entries(texts, similarity), buckets, block_weight).join(sketches, "text_id"))
+    suspects = materialize(members.mapInArrow(partial(_prune, similarity=similarity), members.schema))
+    verify = partial(_verify, similarity=similarity)
+    with_texts = _by_tile(suspects.join(texts_of(suspects), "text_id"))
+    return materialize(with_texts.mapInArrow(verify, "text_id bigint, least_id bigint, n_links bigint")).union(cliques)
+
+
+def _entries(texts: DataFrame, similarity: Similarity) -> DataFrame:
+    """Each text once per `band`, with its `bucket` there."""
     width = similarity.band_values * VALUE_BYTES
     buckets = (f"xxhash64({no}, substring(signature, {no * width + 1}, {width}))" for no in range(similarity.n_bands))
-    entries = originals.selectExpr("text_id", "n_words", f"posexplode(array({', '.join(buckets)})) AS (band, bucket)")
-    places = F.sum(F.greatest(F.col("n_words") / _WORDS_PER_PLACE, F.lit(1.0)))
-    sizes = entries.groupBy("bucket").agg(F.count("*").alias("n_texts"), F.ceil(places / block_size).alias("n_blocks"))
-    # Stored rather than joined as an aggregate, so that Spark can split a hot bucket in the join.
-    shared = materialize(sizes.where("n_texts > 1").selectExpr("bucket", "int(least(n_blocks, n_texts)) AS n_blocks"))
+    return texts.selectExpr("*", f"posexplode(array({', '.join(buckets)})) AS (band, bucket)")
+
+
+def _sizes() -> list[Column]:
+    return [F.count("*").alias("n_texts"), F.sum("weight").alias("weight")]
+
+
+def _tiles(entries: DataFrame, buckets: DataFrame, block_weight: int) -> DataFrame:
+    """A row for each text and each tile that it is in.
+
+    A bucket's largest clique fills its closed blocks, and the other texts the open ones, which are
+    numbered first. Every tile has an open block, so a bucket with a single text or clique has none.
+    """
+
+    def n_blocks(n_texts: str, weight: str) -> str:
+        return f"int(least(ceil(({weight}) / {block_weight}), {n_texts}))"
+
+    by_clique = entries.where("clique IS NOT NULL").groupBy("bucket", "clique").agg(*_sizes())
+    largest = by_clique.groupBy("bucket").agg(F.max(F.struct("weight", "n_texts", "clique")).alias("largest"))
+    closed_texts, closed_weight = "zeroifnull(largest.n_texts)", "zeroifnull(largest.weight)"
+    layouts = buckets.join(largest, "bucket", "left").selectExpr(
+        "bucket",
+        "largest.clique AS closed_clique",
+        n_blocks(closed_texts, closed_weight) + " AS n_closed",
+        n_blocks(f"n_texts - {closed_texts}", f"weight - {closed_weight}") + " AS n_open",
+    )
+    block = "if(clique = closed_clique, n_open + pmod(hash(text_id), n_closed), pmod(hash(text_id), n_open))"
+    other = "explode(sequence(0, if(clique = closed_clique, n_open, n_open + n_closed) - 1))"
     return (
-        entries.join(shared, "bucket")
-        .withColumn("block", F.pmod(F.hash("text_id"), F.col("n_blocks")))
-        .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("n_blocks") - 1)))
+        entries.join(materialize(layouts.where("n_open > 0")), "bucket")
+        .selectExpr("bucket", "band", "text_id", f"{block} AS block", f"{other} AS other")
         .withColumns({"low_block": F.least("block", "other"), "high_block": F.greatest("block", "other")})
         .select(*_TILE, "block", "text_id")
     )
@@ -163,20 +204,22 @@ def _verify(batches: Iterator[pa.RecordBatch], similarity: Similarity) -> Iterat
 def _plausible_pairs(members: pa.RecordBatch, similarity: Similarity) -> Iterator[tuple[slice, np.ndarray]]:
     """Each tile that has candidates, with the places in it of the pairs that survive pruning.
 
-    A pair is a candidate only in the first band in which it agrees, so it comes once in all.
+    A pair is a candidate only in the first band in which it agrees, so it comes once in all, and
+    never if its clique has already counted it.
     """
     data, _ = flat_bytes(members["signature"])
     signatures = data.view(f"<u{VALUE_BYTES}").reshape(members.num_rows, -1)
     band_values = cut_bytes(data, np.arange(0, len(data) + 1, similarity.band_values * VALUE_BYTES))
     band_keys = band_values.dictionary_encode().indices.to_numpy().reshape(members.num_rows, -1)
     bands, low_blocks, high_blocks, blocks = (members[name].to_numpy() for name in (*_TILE[1:], "block"))
+    cliques = members["clique"].to_numpy()
     for start, end in pairwise(group_bounds(members, _TILE).tolist()):
         # A tile of one block pairs it with itself, and one of two blocks only each with the other.
         has_one_block = low_blocks[start] == high_blocks[start]
         n_low = 0 if has_one_block else blocks[start:end].searchsorted(high_blocks[start])
         ones, others = slice(start, end if has_one_block else start + n_low), slice(start + n_low, end)
         agrees = agreements(band_keys[ones, : bands[start] + 1], band_keys[others, : bands[start] + 1])
-        is_candidate = agrees[-1] & ~agrees[:-1].any(axis=0)
+        is_candidate = agrees[-1] & ~agrees[:-1].any(axis=0) & (cliques[ones, None] != cliques[others])
         if is_candidate.any():
             is_candidate = np.triu(is_candidate, 1) if has_one_block else is_candidate
             pairs = similarity.plausible(signatures[ones], signatures[others], is_candidate)

@@ -4,6 +4,7 @@ from itertools import combinations
 import numpy as np
 import pytest
 
+from driftline.llm import near_duplicates
 from driftline.llm.distributions import posterior_at_least
 from driftline.llm.minhash import Similarity
 from driftline.llm.near_duplicates import keep_one_per_class, similarity_classes
@@ -62,6 +63,37 @@ def test_awkward_texts_in_whole_and_in_tiled_buckets(request, session, block_siz
     assert_rows(similarity_classes(docs, block_size=block_size), classes_by_all_pairs(texts))
 
 
+def near_copies(base: list[str], n_copies: int, n_edits: int, seed: int = 0) -> list[str]:
+    pick = random.Random(seed)
+    edits = ({place: f"edit{seed}-{no}" for place in pick.sample(range(len(base)), n_edits)} for no in range(n_copies))
+    return [" ".join(edited.get(place, word) for place, word in enumerate(base)) for edited in edits]
+
+
+def test_links_within_between_and_around_cliques_count_once(spark):
+    base = made_up_words("base", 300)
+    variant = base[:270] + made_up_words("variant", 30)
+    texts = near_copies(base, 80, 1) + near_copies(variant, 60, 1, seed=1)
+    texts += [text for n_edits in range(2, 9) for text in near_copies(base, 10, n_edits, seed=n_edits)]
+    texts = dict(enumerate(texts + texts[::7]))
+    assert_rows(similarity_classes(table(spark, SCHEMA, texts.items()), block_size=16), classes_by_all_pairs(texts))
+
+
+def test_a_flood_of_close_copies_takes_linear_work(spark, monkeypatch):
+    by_tile, n_tile_rows = near_duplicates._by_tile, []
+
+    def counted(members):
+        n_tile_rows.append(members.count())
+        return by_tile(members)
+
+    monkeypatch.setattr(near_duplicates, "_by_tile", counted)
+    base, n_copies = made_up_words("flood", 300), 3000
+    # The last text is too far from the others for their clique, but similar to each of them.
+    texts = [*near_copies(base, n_copies, 1), " ".join(base[:260])]
+    classes = similarity_classes(table(spark, SCHEMA, enumerate(texts)), block_size=50)
+    assert_rows(classes, [(doc_id, 0, n_copies) for doc_id in range(len(texts))])
+    assert max(n_tile_rows) < 1.1 * n_copies * Similarity().n_bands
+
+
 def test_one_row_of_each_class_stays_as_it_is(spark):
     text = " ".join(made_up_words(0, 200))
     staying = [(1, text), (5, "other"), (7, None), (None, text)]
