@@ -31,7 +31,9 @@ def expected_sql(query: Query) -> str | None:
 
     A file may use the result of another in the same folder by naming it in double braces.
     """
-    folder = resources.files(query.__module__.rpartition(".")[0]) / "sql"
+    if not (package := query.__module__.rpartition(".")[0]):
+        return None
+    folder = resources.files(package) / "sql"
 
     def load(name: str) -> str:
         text = (folder / f"{name}.sql").read_text(encoding="utf-8")
