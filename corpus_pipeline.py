@@ -2,7 +2,7 @@
 
 Each stage takes the session, all that the stage before it kept, and the folder of input tables. All
 but the last return the columns that they were given, whatever those are named, and every stage
-turns no rows into no rows.
+turns no rows into no rows. Each first fits the session's batch limits to the lengths of its texts.
 """
 
 import argparse
@@ -10,6 +10,7 @@ import argparse
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from driftline.llm.batch_limits import batch_limits_scope, in_bounded_batches
 from driftline.llm.near_duplicates import keep_one_per_class
 from driftline.llm.quality import QualityRules
 from driftline.llm.queries import read_table, training_mixture, training_sequences
@@ -22,18 +23,18 @@ from driftline.storage.tables import write_table
 
 def drop_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop what the quality rules reject, which includes null and empty texts. Repeated rows fare alike."""
-    return QualityRules().keep_sound(spread_if_narrow(docs))
+    return QualityRules().keep_sound(spread_if_narrow(in_bounded_batches(docs)))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one row, with the least id, of each group of similar texts. Rows without an id all stay."""
-    return keep_one_per_class(docs)
+    return keep_one_per_class(in_bounded_batches(docs))
 
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Mask every secret and correct `n_chars`. No row goes; those without findings or text are unchanged."""
     others = F.struct("*").dropFields("text").alias("others")
-    scanned = SecretLedger(spark).scan(docs.select("text", others))
+    scanned = SecretLedger(spark).scan(in_bounded_batches(docs).select("text", others))
     cleaned = scanned.withColumn("text", redacted(F.col("text"), F.col("findings")))
     n_chars = F.when(F.size("findings") > 0, F.length("text")).otherwise(F.col("others.n_chars"))
     changed = {"text": F.col("text"), "n_chars": n_chars}
@@ -42,12 +43,12 @@ def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Repeat or drop rows so that sources meet their targets. A null source is one; wordless texts go."""
-    return training_mixture().mix(docs)
+    return training_mixture().mix(in_bounded_batches(docs))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Tokenize and pack every row, each repeat again. A null or empty text is just its end token."""
-    return training_sequences(docs)
+    return training_sequences(in_bounded_batches(docs))
 
 
 STAGES = [
@@ -63,12 +64,13 @@ def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFram
     """Apply the stages to the folder's `documents`.
 
     Each result is written as Parquet, under the stage's name in the new folder `output` or else in
-    scratch space, and read again. A stage's own intermediate tables are freed as soon as it is done.
+    scratch space, and read again. A stage's own intermediate tables are freed as soon as it is done,
+    and the session's batch limits are put back.
     """
     output = output or scratch_path(spark, "corpus")
     docs = read_table(spark, sf_dir, "documents")
     for name, stage in STAGES:
-        with scratch_scope():
+        with scratch_scope(), batch_limits_scope(spark):
             docs = write_table(stage(spark, docs, sf_dir), f"{output}/{name}")
     return docs
 
